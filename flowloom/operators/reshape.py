@@ -29,9 +29,9 @@ def aggregate_columns(
     It suits a few simple aggregates per column. The group's ``row_count`` comes with them.
     """
     fields = ", ".join(f"{template} AS {name}" for name, template in aggregates.items())
-    wide = rows.groupBy(*keys).agg(
-        F.count("*").alias("row_count"), array_of(f"struct({fields})", columns).alias("per_column")
-    )
+    no_columns = F.expr(f"slice(array(struct({fields.format('double(NULL)')})), 1, 0)")
+    per_column = array_of(f"struct({fields})", columns) if columns else no_columns
+    wide = rows.groupBy(*keys).agg(F.count("*").alias("row_count"), per_column.alias("per_column"))
     kept = wide.columns[:-1]
     long = wide.select(*kept, F.posexplode("per_column").alias("position", "figures"))
     return long.select(*kept, "position", "figures.*")

@@ -66,8 +66,9 @@ def audit_anomalies(spark: SparkSession, source: str, output_dir: str) -> Report
         profile.largest_rows(flows, "header_length", EXTREME_ROWS).withColumn("attack_type", attack_type())
     )
     write_csv(extremes, output_dir, "top_header_length")
+    shown = [name for name in SHOWN_FEATURES if name in flows.columns]
     reports = {
-        "extreme_flows": lambda: extremes.select("flow_id", "rank_no", "source_file", "attack_type", *SHOWN_FEATURES),
+        "extreme_flows": lambda: extremes.select("flow_id", "rank_no", "source_file", "attack_type", *shown),
         "file_percentiles": lambda: _percentiles_per_file(flows),
     }
     if captures:

@@ -110,6 +110,14 @@ def test_the_linear_fit_reaches_the_optimum_that_mllib_finds(clouds):
     assert model.objectives == pytest.approx([optimum, optimum], abs=0.001)
 
 
+def test_one_extreme_input_on_the_right_side_does_not_stall_the_linear_fit(clouds):
+    objectives = []
+    for rows in (clouds, clouds.withColumn("x", F.expr("if(row_id = 0, 1e12F, x)"))):
+        with Examples(rows) as examples, shards.sharded(examples) as packed:
+            objectives.append(fit_linear(packed)[0].objectives)
+    assert objectives[1] == pytest.approx(objectives[0], abs=0.005)
+
+
 def test_the_gradient_of_the_network_matches_finite_differences():
     rng = np.random.default_rng(0)
     sizes = (3, 4, 5, 2)
