@@ -30,10 +30,15 @@ MISSING_WORDS = (
     "-1.#QNAN",
 )
 
-_DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+MISSING_MARK, TEXT_MARK, INTEGER_MARK = "?", "t", ""
+
+_DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _NUMBER = rf"\A(?:{_DECIMAL}|[+-]?+(?i:infinity|inf))\z"
-_INTEGER = r"\A[+-]?+[0-9]++\z"
-_ONLY_DECIMALS = rf"\A{_DECIMAL}(?:,{_DECIMAL})*+\z"
+_INTEGER = r"\A[+-]?+\d++\z"
+_DECIMAL_CELL = f'(?:{_DECIMAL}|"{_DECIMAL}")'
+_ONLY_DECIMALS = rf"\A{_DECIMAL_CELL}(?:,{_DECIMAL_CELL})*+\z"
+# Digits, commas and single points: most lines, recognised three times faster than by the pattern above.
+_ONLY_UNSIGNED = r"\A[0123456789,]++(?:\.\d++(?:,[0123456789,]*+|\z))*+\z"
 _QUOTED_RUN = r'"[^"]*+"?+'
 _CELL_AFTER_COMMA = rf',((?:[^,"]++|{_QUOTED_RUN})*+)'
 
@@ -44,8 +49,9 @@ def is_blank(line: Column) -> Column:
 
 
 def is_plain(line: Column) -> Column:
-    """Whether a line is nothing but bare decimal numbers, as most are. Those need no cleaning."""
-    return line.rlike(_ONLY_DECIMALS)
+    """Whether a line is nothing but decimal numbers, as most are. Those need no cell-by-cell checks."""
+    has_empty_cell = line.startswith(",") | line.contains(",,") | line.endswith(",")
+    return ~has_empty_cell & (line.rlike(_ONLY_UNSIGNED) | line.rlike(_ONLY_DECIMALS))
 
 
 def cell_count(line: Column) -> Column:
@@ -64,21 +70,40 @@ def header_names(line: Column) -> Column:
 
 def data_cells(line: Column) -> Column:
     """The cells of a data line without quotes and surrounding spaces. Missing cells are null."""
-    cleaned = F.transform(_bare_cells(line), lambda cell: F.when(~cell.isin("", *MISSING_WORDS), cell))
-    return F.when(is_plain(line), F.split(line, ",")).otherwise(cleaned)
+    return F.transform(_bare_cells(line), lambda cell: F.when(~cell.isin("", *MISSING_WORDS), cell))
+
+
+def cell_kinds(line: Column) -> Column:
+    """A data line with every cell reduced to a mark of its kind, so that similar lines become equal.
+
+    The marks are ``MISSING_MARK``, ``TEXT_MARK``, ``INTEGER_MARK`` and, for other numbers, what is
+    left of them without digits and signs.
+    """
+
+    def mark(cell: Column) -> Column:
+        number_mark = F.when(cell.rlike(_INTEGER), INTEGER_MARK).when(cell.rlike(_NUMBER), ".")
+        return F.when(cell.isNull(), MISSING_MARK).otherwise(number_mark.otherwise(TEXT_MARK))
+
+    marked = F.array_join(F.transform(data_cells(line), mark), ",")
+    return F.when(is_plain(line), F.translate(line, '0123456789+-"', "")).otherwise(marked)
 
 
 def data_numbers(line: Column) -> Column:
     """The cells of a data line as doubles. Missing cells and text are null."""
-    return F.when(is_plain(line), F.split(line, ",").cast("array<double>")).otherwise(
-        F.transform(_bare_cells(line), _number)
+    return F.when(is_plain(line), _plain_cells(line).cast("array<double>")).otherwise(
+        F.transform(_bare_cells(line), number)
     )
 
 
 def number_at(line: Column, position: Column) -> Column:
     """The one cell at a position from 0 as a double, leaving the other cells unconverted."""
     chosen = F.array(F.get(_raw_cells(line), position))
-    return F.transform(F.transform(chosen, _bare), _number)[0]
+    return F.transform(F.transform(chosen, _bare), number)[0]
+
+
+def number(cell: Column) -> Column:
+    """One of ``data_cells`` as a double. Null for text and for a missing cell."""
+    return F.when(cell.rlike(_NUMBER), cell.try_cast("double"))
 
 
 def is_text(cell: Column) -> Column:
@@ -86,15 +111,14 @@ def is_text(cell: Column) -> Column:
     return ~cell.rlike(_NUMBER)
 
 
-def is_integer(cell: Column) -> Column:
-    """Whether one of ``data_cells`` is only digits with an optional sign. Null for a missing cell."""
-    return cell.rlike(_INTEGER)
-
-
 def _occurrences(text: Column, character: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character), F.lit("")))
 
 
+def _plain_cells(line: Column) -> Column:
+    return F.split(F.replace(line, F.lit('"'), F.lit("")), ",")
+
+
 def _raw_cells(line: Column) -> Column:
     quote_aware = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL_AFTER_COMMA), 1)
     return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
@@ -111,8 +135,5 @@ def _bare(cell: Column) -> Column:
 
 
 def _bare_cells(line: Column) -> Column:
-    return F.transform(_raw_cells(line), _bare)
-
-
-def _number(cell: Column) -> Column:
-    return F.when(cell.rlike(_NUMBER), cell.try_cast("double"))
+    trimmed = F.transform(F.split(line, ","), lambda cell: F.trim(cell))
+    return F.when(line.contains('"'), F.transform(_raw_cells(line), _bare)).otherwise(trimmed)

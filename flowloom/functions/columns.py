@@ -15,6 +15,7 @@ from flowloom.schema import INDICATOR_PREFIX, ROW_KEYS
 
 # NaN as null, and -0.0 as 0.0.
 PRESENT = "(nanvl(double({0}), NULL) + 0D)"
+IS_MISSING = "(isnull({0}) OR isnan({0}))"
 IS_FINITE = "(abs({0}) < double('inf'))"
 FINITE = f"if({IS_FINITE}, double({{0}}), NULL)"
 
@@ -31,6 +32,11 @@ def double_literal(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
+def double_array(values: Iterable[float | None]) -> Column:
+    """A literal array of doubles."""
+    return F.expr(f"array({', '.join(map(double_literal, values))})").cast("array<double>")
+
+
 def row_key(rows: DataFrame) -> list[str]:
     """The columns that identify a row and order the rows as they were loaded."""
     for key in ROW_KEYS:
@@ -66,6 +72,16 @@ def keeping_names(template: str, names: Iterable[str]) -> list[str]:
     return each(template + " AS {0}", names)
 
 
+def unfused(expressions: Sequence[str]) -> list[str]:
+    """The same SQL expressions, in a form that keeps their projection out of whole-stage code generation.
+
+    That would fuse a formula per column into one Java method beyond the 8,000 bytes that the JVM
+    compiles, and run several times slower. Passing one value through a lambda makes Spark generate
+    many small methods instead, whatever the session's ``hugeMethodLimit``.
+    """
+    return [f"transform(array({first}), same -> same)[0]" for first in expressions[:1]] + list(expressions[1:])
+
+
 def array_of(template: str, names: Iterable[str]) -> Column:
     """An array with the template's value for every column. The template may be an aggregate."""
     return F.expr(f"array({', '.join(each(template, names))})")
@@ -73,7 +89,8 @@ def array_of(template: str, names: Iterable[str]) -> Column:
 
 def count_columns(condition: str, names: Sequence[str]) -> Column:
     """The number of a row's columns for which the condition template is true."""
-    return F.expr(" + ".join(each(f"if({condition}, 1, 0)", names)) or "0")
+    flags = array_of(f"{condition} <=> true", names).cast("array<boolean>")
+    return F.size(F.array_remove(flags, False))
 
 
 def digest(*values: Column) -> list[Column]:

@@ -8,20 +8,19 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowloom.functions.columns import IS_FINITE, array_of, numeric_columns
+from flowloom.functions.columns import IS_FINITE, each, numeric_columns, unfused
 from flowloom.sources.files import write_json
 from flowloom.sources.tables import collect_at_most, local_frame
 
 logger = logging.getLogger(__name__)
 
 MAX_CLASSES = 1_000
-# A model input: the value as a float, or 0 for null, NaN and infinities.
-INPUT = f"if({IS_FINITE.format('float({0})')}, float({{0}}), 0F)"
+_INPUT = f"if({IS_FINITE.format('float({0})')}, float({{0}}), 0F)"
 
 
 def input_array(input_names: Sequence[str]) -> Column:
-    """The named columns as one array of finite floats."""
-    return array_of(INPUT, input_names)
+    """The named columns as one array of floats, with 0 for null, NaN and infinities."""
+    return F.expr(f"array({', '.join(unfused(each(_INPUT, input_names)))})")
 
 
 def label_index(classes: Sequence[str]) -> Column:

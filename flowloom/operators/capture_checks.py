@@ -1,5 +1,7 @@
 """Checks of raw captures: what a folder holds, whether headers agree, and which lines and cells are bad."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,7 +102,9 @@ def faulty_lines(captures: Captures) -> DataFrame:
 def text_cells(captures: Captures) -> DataFrame:
     """``text_cells`` for each ``file_path`` and ``column_name`` that has any."""
     doubtful = captures.data_lines(names_in_use=counted_names()).where(~cells.is_plain(F.col("line_text")))
-    text = _named_cells(doubtful).where(cells.is_text(F.col("cell")))
+    exploded = doubtful.select("*", F.posexplode(cells.data_cells(F.col("line_text"))).alias("position", "cell"))
+    named = exploded.withColumn("column_name", F.get("names_in_use", "position"))
+    text = named.where(F.col("column_name").isNotNull() & cells.is_text(F.col("cell")))
     return text.groupBy("file_path", "column_name").agg(F.count("*").alias("text_cells"))
 
 
@@ -130,20 +134,8 @@ def column_report(captures: Captures) -> DataFrame:
 
     Columns stay rows throughout, so it does not matter how many different names the headers hold.
     """
-    cell, name = F.col("cell"), F.col("column_name")
-    kind = F.when(cells.is_integer(cell), "long").when(cells.is_text(cell), "string").otherwise("double")
-    kinds = _named_cells(captures.data_lines(names_in_use=counted_names())).groupBy(name, kind.alias("kind")).count()
-    unfilled = column_names(captures).select(name, F.lit("double").alias("kind"), F.lit(0).alias("count"))
-    per_column = (
-        kinds.unionByName(unfilled)
-        .groupBy(name)
-        .agg(
-            F.sum("count").alias("filled_cells"),
-            F.expr("sum(if(kind = 'string', count, 0))").alias("text_cells"),
-            F.expr("sum(if(kind = 'long', count, 0))").alias("integer_cells"),
-        )
-        .withColumn("totals", _row_totals(captures).scalar())
-    )
+    name = F.col("column_name")
+    per_column = _cell_counts(captures).withColumn("totals", _row_totals(captures).scalar())
     row_count, duplicate_rows = F.col("totals.row_count"), F.col("totals.duplicate_rows")
     has_text = F.col("text_cells") > 0
     data_type = F.when(has_text, "string").when(F.col("integer_cells") == row_count, "long").otherwise("double")
@@ -170,28 +162,60 @@ def _first_header(captures: Captures) -> tuple[Column, Column]:
     return F.lit(path).cast("string"), F.lit(names).cast("array<string>")
 
 
-def _named_cells(lines: DataFrame) -> DataFrame:
-    """``file_path``, ``column_name`` and ``cell`` for each cell that is not missing."""
-    exploded = lines.select(
-        "file_path", "names_in_use", F.posexplode(cells.data_cells(F.col("line_text"))).alias("position", "cell")
+def _cell_counts(captures: Captures) -> DataFrame:
+    """``filled_cells``, ``text_cells`` and ``integer_cells`` for every ``column_name``.
+
+    Lines are counted by header layout and cell kinds first, so only distinct patterns are split into cells.
+    """
+    layout = F.sha2(F.to_json("names"), 256)
+    patterns = captures.data_lines(layout=layout).groupBy("layout", cells.cell_kinds(F.col("line_text")).alias("kinds"))
+    kinds = (
+        patterns.count()
+        .select("layout", "count", F.posexplode(F.split("kinds", ",")).alias("position", "kind"))
+        .groupBy("layout", "position", "kind")
+        .agg(F.sum("count").alias("count"))
+    )
+    layouts = captures.headers.select("names", "repeats_names").distinct()
+    columns = layouts.select(layout.alias("layout"), counted_names().alias("names")).select(
+        "layout", F.posexplode("names").alias("position", "column_name")
+    )
+
+    def cells_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    return (
+        columns.dropna()
+        .join(kinds, ["layout", "position"], "left")
+        .groupBy("column_name")
+        .agg(
+            cells_where(F.col("kind") != cells.MISSING_MARK).alias("filled_cells"),
+            cells_where(F.col("kind") == cells.TEXT_MARK).alias("text_cells"),
+            cells_where(F.col("kind") == cells.INTEGER_MARK).alias("integer_cells"),
+        )
     )
-    return exploded.select("file_path", F.get("names_in_use", "position").alias("column_name"), "cell").dropna()
 
 
 def _row_totals(captures: Captures) -> DataFrame:
     """One struct with the number of data rows and of those that repeat another in every column.
 
-    A row's digest covers the name and value of its filled cells in name order. Column order and
-    lacking columns therefore make no difference.
+    A row's digest covers its numbers under the standard headers, which of those it lacks, and the
+    name and value of every other filled cell in name order. Column order and absent columns thus
+    make no difference. The last two parts are empty, and skipped, for all but irregular lines.
     """
-    numbered = F.transform(counted_names(), lambda name, position: F.struct(name.alias("name"), position.alias("at")))
-    lines = captures.data_lines(by_name=F.sort_array(F.filter(numbered, lambda column: column["name"].isNotNull())))
-    line = F.col("line_text")
-    parsed = lines.select("by_name", cells.data_cells(line).alias("cells"), cells.data_numbers(line).alias("numbers"))
-    filled = F.expr(
-        """transform(by_name, c -> if(get(cells, c.at) IS NULL, NULL,
-               struct(c.name, get(numbers, c.at), if(get(numbers, c.at) IS NULL, get(cells, c.at), NULL))))"""
-    )
-    copies = parsed.select(filled.alias("filled")).groupBy(*digest(F.col("filled"))).count()
+    standard = list(FEATURE_OF_HEADER)
+    parsed = captures.parsed(standard, names_in_use=counted_names())
+
+    def other_cell(name: Column, cell: Column) -> Column:
+        number = cells.number(cell)
+        entry = F.struct(name.alias("name"), number.alias("number"), F.when(number.isNull(), cell).alias("text"))
+        return F.when(name.isNotNull() & cell.isNotNull() & (cells.is_text(cell) | ~_is_standard(name)), entry)
+
+    lacking = F.expr(f"filter(sequence(0, {len(standard) - 1}), at -> get(chosen_numbers, at) IS NULL)")
+    others = F.sort_array(F.zip_with("names_in_use", cells.data_cells(F.col("line_text")), other_cell))
+    # No cell is NaN, so looking for one gives null exactly if some cell is not a number.
+    has_gap = F.array_contains("chosen_numbers", math.nan).isNull()
+    irregular = has_gap | (F.col("found_cells") != len(standard))
+    contents = parsed.select("chosen_numbers", F.when(irregular, F.struct(lacking, others)).alias("irregularities"))
+    copies = contents.groupBy(*digest(*map(F.col, contents.columns))).count()
     row_count = F.coalesce(F.sum("count"), F.lit(0))
     return copies.agg(F.struct(row_count.alias("row_count"), (row_count - F.count("*")).alias("duplicate_rows")))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.functions.columns import PRESENT, double_literal
+from flowloom.functions.columns import PRESENT, double_array
 from flowloom.functions.labels import category
 from flowloom.functions.numbers import ratio
 from flowloom.operators.profile import FEW_VALUES, distinct_counts
@@ -111,8 +111,7 @@ def _binned(cells: DataFrame, edges: list[list[float | None]], bins: int) -> Dat
     """Replace each value by the number of its feature's edges below it, by a binary search in generated code."""
     steps = (bins - 1).bit_length()
     width = 2**steps
-    padded = [edge for own in edges for edge in own + [math.inf] * (width - len(own))]
-    table = F.expr(f"array({', '.join(map(double_literal, padded))})").cast("array<double>")
+    table = double_array(edge for own in edges for edge in own + [math.inf] * (width - len(own)))
     value, at = F.col("value"), F.col("at")
     searched = cells.withColumn("at", F.col("position") * width)
     for step in (2**power for power in reversed(range(steps))):

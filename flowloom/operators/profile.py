@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.functions.columns import PRESENT, feature_columns, quoted, row_key
+from flowloom.functions.columns import PRESENT, feature_columns, quoted
 from flowloom.functions.labels import attack_type, category, label_rows
 from flowloom.functions.numbers import mean_value, percent, sample_std
 from flowloom.operators.ordering import top_ranked, top_ranked_per_group, with_sum_before
@@ -105,10 +105,14 @@ def value_ranges(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -
 def largest_rows(rows: DataFrame, column: str, count: int, keys: Sequence[str] = ()) -> DataFrame:
     """The ``count`` rows with the largest value, overall or per group, with ``rank_no`` and NaN as null.
 
-    A missing value never qualifies, and ties go to the row that was loaded first.
+    A missing value never qualifies, and ties go to the smaller ``flow_id``. The overall list is
+    chosen from those two columns alone, and only its own rows are then decoded in full.
     """
     value = F.col(quoted(column))
-    candidates = rows.where(value.isNotNull() & ~F.isnan(value))
-    order = [value.desc(), *row_key(rows)]
-    top = top_ranked_per_group(candidates, keys, order, count) if keys else top_ranked(candidates, order, count)
+    candidates, order = rows.where(value.isNotNull() & ~F.isnan(value)), [value.desc(), "flow_id"]
+    if keys:
+        top = top_ranked_per_group(candidates, keys, order, count)
+    else:
+        chosen = [row.flow_id for row in candidates.orderBy(*order).select("flow_id").take(count)]
+        top = top_ranked(rows.where(F.col("flow_id").isin(chosen)), order, count)
     return top.withColumns({name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in feature_columns(rows)})

@@ -26,7 +26,7 @@ QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 
 SORT_LIMIT = 2_000_000
 _SLICES_PER_SPAN = 4096
-_BUCKET_BITS = 6
+_BUCKET_BITS = 7
 # Values beyond this magnitude share a bucket, as rounding them would overflow.
 _LARGEST_BUCKET = 2.0**960
 
@@ -89,12 +89,14 @@ def _interpolate(below: Column, above: Column, share: Column) -> Column:
 
 
 def _bucket(value: Column) -> Column:
-    """The value rounded to a few significant bits by Veltkamp's splitting, which keeps the order.
+    """An id shared by the neighbouring values that round to the same few significant bits.
 
-    That gives 32 buckets per power of two, so a group has at most about 130,000.
+    Veltkamp's splitting does the rounding in three operations. It gives 64 buckets per power of two,
+    so a group has at most about 260,000. Hashing the 64 bits of the result is one-to-one, and makes
+    it a key on which Spark's fast aggregation map does not collide.
     """
     lifted = value * (2.0 ** (53 - _BUCKET_BITS) + 1)
-    return (
+    return F.xxhash64(
         F.when(F.abs(value) < _LARGEST_BUCKET, lifted - (lifted - value))
         .when(is_finite(value), F.signum(value) * _LARGEST_BUCKET)
         .otherwise(value)
@@ -107,8 +109,8 @@ def _extent() -> list[Column]:
 
 def _bucket_spans(cells: DataFrame, group: list[str], count_infinite: bool) -> DataFrame:
     """One span per group and bucket. Cells that do not count make spans of size 0."""
-    bucket, size = F.col("bucket"), F.col("size")
-    counted = F.when(bucket.isNotNull() if count_infinite else is_finite(bucket), size).otherwise(0)
+    low, size = F.col("low"), F.col("size")
+    counted = F.when(low.isNotNull() if count_infinite else is_finite(low), size).otherwise(0)
 
     def group_total(amount: Column) -> Column:
         return F.sum(amount).over(Window.partitionBy(*group))
@@ -117,9 +119,9 @@ def _bucket_spans(cells: DataFrame, group: list[str], count_infinite: bool) -> D
     return histogram.withColumns(
         {
             "value_count": group_total(counted),
-            "missing_cells": group_total(F.when(bucket.isNull(), size).otherwise(0)),
-            "infinite_cells": group_total(F.when(F.abs(bucket) == math.inf, size).otherwise(0)),
-            "first_rank": sum_before(counted, group, ["bucket"]),
+            "missing_cells": group_total(F.when(low.isNull(), size).otherwise(0)),
+            "infinite_cells": group_total(F.when(F.abs(low) == math.inf, size).otherwise(0)),
+            "first_rank": sum_before(counted, group, ["low"]),
             "size": counted,
         }
     )

@@ -24,6 +24,7 @@ logger = logging.getLogger(__name__)
 
 MAX_STRATA = 1_000
 _DRAW_BITS = 64
+_LOWEST_DRAW = -(2 ** (_DRAW_BITS - 1))
 _BITS_PER_PASS = 12
 
 PartSizes = Callable[[Mapping[str, int]], Mapping[str, list[int]]]
@@ -109,7 +110,7 @@ class _Cut:
 
     stratum: str
     rank: int
-    start: int = -(2 ** (_DRAW_BITS - 1))
+    start: int = _LOWEST_DRAW
 
     def narrow(self, histogram: list[tuple[int, int]], shift: int) -> None:
         """Move into the slot of the stratum's histogram that holds the cut."""
@@ -153,13 +154,10 @@ def _deal(rows: DataFrame, stratum: Column, part_sizes: PartSizes, salt: str) ->
         if pending:
             histograms, shift = _zoom(draws, pending, histograms, shift)
 
-    starts = defaultdict(list)
-    for cut in cuts:
-        starts[cut.stratum].append(cut.start)
-    own_starts = _per_stratum(starts, stratum)
-    most_cuts = max(map(len, starts.values()), default=0)
-    passed = [F.when(draw >= F.get(own_starts, index), 1).otherwise(0) for index in range(most_cuts)]
-    return _Deal(sum(passed, F.lit(0)), _per_stratum(sizes, stratum))
+    # A row's part is its draw's place among the last draws of its stratum's parts.
+    last_draws = {name: [max(cut.start - 1, _LOWEST_DRAW) for cut in cuts if cut.stratum == name] for name in counts}
+    place = F.array_position(F.sort_array(F.concat(_per_stratum(last_draws, stratum), F.array(draw))), draw)
+    return _Deal((place - 1).cast("int"), _per_stratum(sizes, stratum))
 
 
 def _histograms(draws: DataFrame, shift: int) -> dict[str, list[tuple[int, int]]]:

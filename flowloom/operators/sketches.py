@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.functions.columns import FINITE, PRESENT, fingerprint, keeping_names
+from flowloom.functions.columns import FINITE, IS_MISSING, PRESENT, double_array, fingerprint, keeping_names
 from flowloom.functions.numbers import percent
 from flowloom.operators.reshape import aggregate_columns, name_features
 
@@ -14,6 +14,7 @@ ALL_CATEGORIES = "all"
 # HyperLogLog precisions, with standard errors of 0.8 % for values and 0.15 % for whole rows.
 _VALUE_PRECISION = 14
 _ROW_PRECISION = 19
+_VALUE_SKETCH = f"hll_sketch_agg({{0}}, {_VALUE_PRECISION})"
 # KLL size, for a rank error of about 0.04 %.
 _QUANTILE_SKETCH_SIZE = 8192
 # Frequent-items size, for a count error that never exceeds 0.2 % of the rows.
@@ -22,22 +23,32 @@ _TASKS_PER_LANE = 256
 
 
 def estimated_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The exact ``value_count`` and the ``distinct_estimate`` of every feature."""
-    return _merged_distinct(_value_sketches(rows, columns, []), columns, [])
+    """The ``distinct_estimate`` of every feature."""
+    sketches = aggregate_columns(_hashed(rows, columns), columns, [_lane()], sketch=_VALUE_SKETCH)
+    return name_features(sketches.groupBy("position").agg(_distinct_estimate().alias("distinct_estimate")), columns)
 
 
 def estimated_distinct_by_category(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``estimated_distinct`` per category and, from the same sketches, for all categories together."""
-    return _merged_distinct(_also_overall(_value_sketches(rows, columns, ["category"])), columns, ["category"])
+    """Every feature's exact ``value_count`` and its ``distinct_estimate``, per category and overall."""
+    hashed = _hashed(rows, columns, "category")
+    sketches = aggregate_columns(hashed, columns, ["category", _lane()], value_count="count({0})", sketch=_VALUE_SKETCH)
+    merged = (
+        _also_overall(sketches)
+        .groupBy("category", "position")
+        .agg(F.sum("value_count").alias("value_count"), _distinct_estimate().alias("distinct_estimate"))
+    )
+    return name_features(merged, columns)
 
 
 def estimated_duplicates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The estimated number of different rows and share of duplicates, per category and overall."""
-    sketches = rows.groupBy("category", _lane()).agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg(fingerprint(columns)[0], _ROW_PRECISION).alias("sketch")
+    sketches = (
+        rows.select("category", fingerprint(columns)[0].alias("content"))
+        .groupBy("category", _lane())
+        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("content", _ROW_PRECISION).alias("sketch"))
     )
     row_count = F.sum("row_count")
-    estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), row_count)
+    estimate = F.least(_distinct_estimate(), row_count)
     return (
         _also_overall(sketches)
         .groupBy("category")
@@ -54,25 +65,18 @@ def estimated_percentiles(
 ) -> DataFrame:
     """Estimated percentiles of each column's finite values, between their exact minimum and maximum."""
     finite = rows.selectExpr(*keys, *keeping_names(FINITE, columns))
-    sketches = aggregate_columns(
-        finite,
-        columns,
-        [*keys, _lane()],
-        value_count="count({0})",
-        low="min({0})",
-        high="max({0})",
-        sketch=f"kll_sketch_agg_double({{0}}, {_QUANTILE_SKETCH_SIZE})",
+    sketch = f"kll_sketch_agg_double({{0}}, {_QUANTILE_SKETCH_SIZE})"
+    merged = (
+        aggregate_columns(finite, columns, [*keys, _lane()], sketch=sketch)
+        .groupBy(*keys, "position")
+        .agg(F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
     )
-    merged = sketches.groupBy(*keys, "position").agg(
-        F.sum("value_count").alias("value_count"),
-        F.min("low").alias("min_value"),
-        F.max("high").alias("max_value"),
-        F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
-    )
-    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(wanted.values())))
+    fractions = {"min_value": 0.0, **wanted, "max_value": 1.0}
+    estimates = F.kll_sketch_get_quantile_double("sketch", double_array(fractions.values()))
     read = name_features(merged.withColumn("estimates", F.when(F.col("value_count") > 0, estimates)), columns)
-    named = [F.get("estimates", index).alias(name) for index, name in enumerate(wanted)]
-    return read.select(*keys, "feature", "value_count", "min_value", *named, "max_value")
+    named = [F.get("estimates", index).alias(name) for index, name in enumerate(fractions)]
+    return read.select(*keys, "feature", "value_count", *named)
 
 
 def estimated_frequent_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -107,17 +111,9 @@ def _also_overall(sketches: DataFrame) -> DataFrame:
     return sketches.withColumn("category", F.explode(F.array("category", F.lit(ALL_CATEGORIES))))
 
 
-def _value_sketches(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    hashed = rows.selectExpr(*keys, *keeping_names("if({0} IS NULL OR isnan({0}), NULL, xxhash64({0}))", columns))
-    return aggregate_columns(
-        hashed, columns, [*keys, _lane()], value_count="count({0})", sketch=f"hll_sketch_agg({{0}}, {_VALUE_PRECISION})"
-    )
+def _hashed(rows: DataFrame, columns: Sequence[str], *keys: str) -> DataFrame:
+    return rows.selectExpr(*keys, *keeping_names(f"if({IS_MISSING}, NULL, xxhash64({{0}}))", columns))
 
 
-def _merged_distinct(sketches: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    value_count = F.sum("value_count")
-    estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), value_count)
-    merged = sketches.groupBy(*keys, "position").agg(
-        value_count.alias("value_count"), estimate.alias("distinct_estimate")
-    )
-    return name_features(merged, columns)
+def _distinct_estimate() -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg("sketch"))

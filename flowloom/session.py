@@ -15,6 +15,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM does not compile larger methods; beyond this size Spark then generates several small ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every Column is slow for tables this wide.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,6 +1,6 @@
 """Capture files as typed rows, with columns matched by header name and never by position."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,8 +35,8 @@ class Captures:
     """The non-blank ``lines`` of capture files, and the ``headers`` that say how to read them.
 
     ``headers`` has one row per capture with a header: ``file_path``, ``header_line_no``,
-    ``line_count`` and ``names``. Lines are joined to their header rather than grouped by file, so
-    a huge capture is parsed by many tasks, and any number of column layouts share one plan.
+    ``line_count``, ``names`` and ``repeats_names``. Lines are joined to their header rather than
+    grouped by file, so many tasks share a huge capture, and all column layouts share one plan.
     """
 
     lines: DataFrame
@@ -51,7 +51,9 @@ class Captures:
             F.count("*").alias("line_count"),
             F.min_by("line_text", "line_no").alias("names"),
         )
-        return cls(lines, materialize(first_lines.withColumn("names", cells.header_names(F.col("names")))))
+        headers = first_lines.withColumn("names", cells.header_names(F.col("names")))
+        repeats_names = F.size(F.array_distinct("names")) < F.size("names")
+        return cls(lines, materialize(headers.withColumn("repeats_names", repeats_names)))
 
     def only(self, files: DataFrame) -> "Captures":
         """The captures whose ``file_path`` occurs in ``files``."""
@@ -99,11 +101,17 @@ class Captures:
 
         A value is null if its cell is missing or text, or if the line or the file lacks it.
         """
-        headers = F.lit(list(columns.values())).cast("array<string>")
-        lines = self.data_lines(positions=F.transform(headers, _position_of))
-        parsed = lines.withColumns({"source_file": base_name(), "numbers": cells.data_numbers(F.col("line_text"))})
-        values = [f"get(numbers, get(positions, {index})) AS {quoted(name)}" for index, name in enumerate(columns)]
-        return with_labels(parsed).selectExpr("file_path", "line_no", "source_file", *LABEL_COLUMNS, *values)
+        parsed = with_labels(self.parsed(list(columns.values())).withColumn("source_file", base_name()))
+        values = [f"get(chosen_numbers, {index}) AS {quoted(name)}" for index, name in enumerate(columns)]
+        return parsed.selectExpr("file_path", "line_no", "source_file", *LABEL_COLUMNS, *values)
+
+    def parsed(self, headers: Sequence[str], **per_file: Column) -> DataFrame:
+        """Data lines with their cells as ``numbers``, and those under the given headers as ``chosen_numbers``."""
+        wanted = F.lit(list(headers)).cast("array<string>")
+        lines = self.data_lines(positions=F.when(F.col("names") != wanted, F.transform(wanted, _position_of)), **per_file)
+        return lines.withColumn("numbers", cells.data_numbers(F.col("line_text"))).withColumn(
+            "chosen_numbers", F.expr("if(positions IS NULL, numbers, transform(positions, at -> get(numbers, at)))")
+        )
 
     def feature(self, name: str) -> DataFrame:
         """One standard feature of every data line, without converting the other cells."""
@@ -123,7 +131,8 @@ def shape_problem() -> Column:
 
 def counted_names() -> Column:
     """A header's ``names`` with null for every repeat, since only the first column of a name counts."""
-    return F.transform("names", lambda name, position: F.when(_position_of(name) == position, name))
+    firsts = F.transform("names", lambda name, position: F.when(_position_of(name) == position, name))
+    return F.when(F.col("repeats_names"), firsts).otherwise(F.col("names"))
 
 
 def _position_of(header: Column) -> Column:

@@ -49,7 +49,7 @@ def stream_capture_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_per_capture(tables: BatchedTables) -> DataFrame:
-    null_cells = F.sum(count_columns("{0} IS NULL", FEATURES)).alias("null_cells")
+    null_cells = F.sum(count_columns("isnull({0})", FEATURES)).alias("null_cells")
     stored = tables.read("flows").groupBy("file_path").agg(F.count("*").alias("stored_rows"), null_cells)
     rejected = tables.read("quarantine").groupBy("file_path").agg(F.count("*").alias("rejected_lines"))
     named = tables.read("headers").withColumn("source_file", base_name())

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowloom.functions.columns import PRESENT, count_columns, feature_columns, fingerprint
+from flowloom.functions.columns import IS_MISSING, count_columns, feature_columns, fingerprint
 from flowloom.functions.labels import category
 from flowloom.functions.numbers import is_fractional
 from flowloom.operators import metrics
@@ -83,7 +83,7 @@ def quality_counts(flows: DataFrame) -> DataFrame:
     """The validation figures of each file. Rows shrink to their findings and a fingerprint before any shuffle."""
     features = feature_columns(flows)
     findings = {
-        "missing_cells": count_columns(f"{PRESENT} IS NULL", features),
+        "missing_cells": count_columns(IS_MISSING, features),
         "negative_iat_flows": F.col("iat") < 0,
         "fractional_protocol_flows": is_fractional(F.col("protocol_type")),
         "undated_flows": F.col("captured_at").isNull(),

@@ -13,8 +13,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from flowloom.sources.batches import BatchedTables
 from flowloom.sources.tables import table_path
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# What a stream runs with unless the session says otherwise. RocksDB keeps state off the heap.
+STREAM_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 COMPACT_AFTER_BATCHES = 16
 
 
@@ -87,18 +94,17 @@ class KeyedTable:
 def _run(spark: SparkSession, writer: DataStreamWriter, output_dir: str, follow: bool) -> None:
     """Process what has arrived and stop, or with ``follow`` run until the query is stopped.
 
-    State goes to RocksDB unless the session names a store. A query copies the session's settings
-    when it starts, so the session is left as it was.
+    A query copies the session's settings when it starts, so ``STREAM_DEFAULTS`` are withdrawn at once.
     """
     writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint")
-    choose_store = spark.conf.get(STATE_STORE_SETTING, None) is None
-    if choose_store:
-        spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+    defaults = {key: value for key, value in STREAM_DEFAULTS.items() if spark.conf.get(key, None) is None}
     try:
+        for key, value in defaults.items():
+            spark.conf.set(key, value)
         query = (writer if follow else writer.trigger(availableNow=True)).start()
     finally:
-        if choose_store:
-            spark.conf.unset(STATE_STORE_SETTING)
+        for key in defaults:
+            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:

@@ -101,6 +101,7 @@ def test_the_bounds_hold_when_full_sketches_are_merged(spark, monkeypatch):
     )
     quartiles = sketches.estimated_percentiles(rows, ["ramp"], REPORT_PERCENTILES).first()
     assert_percentiles_close(quartiles, np.arange(count), REPORT_PERCENTILES)
+    assert (quartiles.min_value, quartiles.max_value) == (0, count - 1)
     assert sketches.estimated_distinct(rows, ["ramp"]).first().distinct_estimate == pytest.approx(count, rel=0.05)
     assert sketches.estimated_duplicates(rows, ["ramp"]).first().distinct_estimate == pytest.approx(count, rel=0.01)
     (frequent,) = sketches.estimated_frequent_values(rows, ["ramp", "spiked"]).collect()
