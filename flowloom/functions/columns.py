@@ -4,6 +4,7 @@ Flow tables have some fifty features. Expressions over all of them are written a
 with ``{0}`` for the column, which reach the JVM in one call instead of several per column.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -34,7 +35,14 @@ def double_literal(value: float | None) -> str:
 
 def double_array(values: Iterable[float | None]) -> Column:
     """A literal array of doubles."""
-    return F.expr(f"array({', '.join(map(double_literal, values))})").cast("array<double>")
+    return F.expr(f"CAST(array({', '.join(map(double_literal, values))}) AS array<double>)")
+
+
+def string_array(values: Iterable[str]) -> Column:
+    """A literal array of strings."""
+    escaped = (re.sub(r"([\\'{])", r"\\\1", value) for value in values)
+    literals = ", ".join(f"'{value}'" for value in escaped)
+    return F.expr(f"CAST(array({literals}) AS array<string>)")
 
 
 def row_key(rows: DataFrame) -> list[str]:

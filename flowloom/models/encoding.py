@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowloom.functions.columns import IS_FINITE, each, numeric_columns, unfused
+from flowloom.functions.columns import IS_FINITE, each, numeric_columns, string_array, unfused
 from flowloom.sources.files import write_json
 from flowloom.sources.tables import collect_at_most, local_frame
 
@@ -25,13 +25,13 @@ def input_array(input_names: Sequence[str]) -> Column:
 
 def label_index(classes: Sequence[str]) -> Column:
     """The place of a row's ``category`` among the classes, from 0. Null if it is not one of them."""
-    place = F.array_position(_class_list(classes), F.col("category"))
+    place = F.array_position(string_array(classes), F.col("category"))
     return F.when(place > 0, place - 1).cast("int")
 
 
 def best_class(classes: Sequence[str], scores: Column | str) -> Column:
     """The class with the highest score, the first one on ties."""
-    return F.get(_class_list(classes), (F.array_position(scores, F.array_max(scores)) - 1).cast("int"))
+    return F.get(string_array(classes), (F.array_position(scores, F.array_max(scores)) - 1).cast("int"))
 
 
 def balanced_weights(class_rows: np.ndarray) -> np.ndarray:
@@ -94,7 +94,3 @@ class Encoding:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Keep the class list and input order, without which encoded rows cannot be interpreted."""
         write_json(spark, f"{folder}/encoding.json", {"classes": self.classes, "inputs": self.input_names})
-
-
-def _class_list(classes: Sequence[str]) -> Column:
-    return F.lit(list(classes)).cast("array<string>")

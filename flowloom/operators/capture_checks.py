@@ -6,15 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.functions import cells
-from flowloom.functions.columns import digest
+from flowloom.functions.columns import digest, string_array
 from flowloom.functions.labels import attack_type, base_name, category, is_capture, label_rows
 from flowloom.functions.numbers import percent
 from flowloom.schema import FEATURE_OF_HEADER
+from flowloom.session import concurrently
 from flowloom.sources.captures import Captures, counted_names, shape_problem
 from flowloom.sources.tables import local_frame
+from flowloom.sources.workspace import materialize
 
-# Lower-cased names of columns that are categorical by nature, and the status texts of the column report.
-CATEGORICAL_NAMES = ("protocol type", "protocol")
+# Names of columns that are categorical by nature, in any letter case, and the status texts of the column report.
+CATEGORICAL_NAMES = r"(?i)\A(protocol type|protocol)\z"
 STATUS_CATEGORICAL = "Expected Categorical"
 STATUS_TEXT = "FLAG: Might need numeric conversion"
 STATUS_OK = "OK"
@@ -120,7 +122,7 @@ def ingest_losses(captures: Captures) -> DataFrame:
         "file_path",
         F.coalesce("text_cells", F.lit(0)).alias("text_cells"),
         F.sort_array(F.coalesce("text_columns", F.array())).alias("text_columns"),
-        F.sort_array(F.array_except("names", F.lit(list(FEATURE_OF_HEADER)))).alias("ignored_columns"),
+        F.sort_array(F.array_except("names", string_array(FEATURE_OF_HEADER))).alias("ignored_columns"),
     )
 
 
@@ -135,11 +137,13 @@ def column_report(captures: Captures) -> DataFrame:
     Columns stay rows throughout, so it does not matter how many different names the headers hold.
     """
     name = F.col("column_name")
-    per_column = _cell_counts(captures).withColumn("totals", _row_totals(captures).scalar())
-    row_count, duplicate_rows = F.col("totals.row_count"), F.col("totals.duplicate_rows")
+    per_column, totals = concurrently(
+        captures.lines.sparkSession, [lambda: materialize(_cell_counts(captures)), lambda: _row_totals(captures)]
+    )
+    row_count, duplicate_rows = (F.lit(total).cast("long") for total in totals)
     has_text = F.col("text_cells") > 0
     data_type = F.when(has_text, "string").when(F.col("integer_cells") == row_count, "long").otherwise("double")
-    status = F.when(F.lower(name).isin(*CATEGORICAL_NAMES), STATUS_CATEGORICAL).when(has_text, STATUS_TEXT)
+    status = F.when(name.rlike(CATEGORICAL_NAMES), STATUS_CATEGORICAL).when(has_text, STATUS_TEXT)
     return per_column.select(
         name,
         (row_count - F.col("filled_cells")).alias("missing_cells"),
@@ -153,13 +157,13 @@ def column_report(captures: Captures) -> DataFrame:
 
 
 def _is_standard(name: Column) -> Column:
-    return name.isin(*FEATURE_OF_HEADER)
+    return name.rlike(rf"\A({'|'.join(FEATURE_OF_HEADER)})\z")
 
 
 def _first_header(captures: Captures) -> tuple[Column, Column]:
     """The smallest path among the captures and its header names, as literals."""
     path, names = captures.headers.select("file_path", "names").orderBy("file_path").first() or (None, [])
-    return F.lit(path).cast("string"), F.lit(names).cast("array<string>")
+    return F.lit(path).cast("string"), string_array(names)
 
 
 def _cell_counts(captures: Captures) -> DataFrame:
@@ -195,8 +199,8 @@ def _cell_counts(captures: Captures) -> DataFrame:
     )
 
 
-def _row_totals(captures: Captures) -> DataFrame:
-    """One struct with the number of data rows and of those that repeat another in every column.
+def _row_totals(captures: Captures) -> tuple[int, int]:
+    """The number of data rows, and of those that repeat another in every column.
 
     A row's digest covers its numbers under the standard headers, which of those it lacks, and the
     name and value of every other filled cell in name order. Column order and absent columns thus
@@ -217,5 +221,5 @@ def _row_totals(captures: Captures) -> DataFrame:
     irregular = has_gap | (F.col("found_cells") != len(standard))
     contents = parsed.select("chosen_numbers", F.when(irregular, F.struct(lacking, others)).alias("irregularities"))
     copies = contents.groupBy(*digest(*map(F.col, contents.columns))).count()
-    row_count = F.coalesce(F.sum("count"), F.lit(0))
-    return copies.agg(F.struct(row_count.alias("row_count"), (row_count - F.count("*")).alias("duplicate_rows")))
+    row_count, different_rows = copies.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+    return row_count, row_count - different_rows

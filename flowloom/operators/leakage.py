@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.functions.columns import PRESENT, double_array
+from flowloom.functions.columns import PRESENT, double_array, string_array
 from flowloom.functions.labels import category
 from flowloom.functions.numbers import ratio
 from flowloom.operators.profile import FEW_VALUES, distinct_counts
 from flowloom.operators.quantiles import order_statistics
-from flowloom.operators.reshape import aggregate_columns, name_features, to_cells
+from flowloom.operators.reshape import aggregate_columns, for_every_feature, name_features, to_cells
 from flowloom.operators.sketches import estimated_distinct
 from flowloom.schema import CATEGORY_WORDS, UNKNOWN_CATEGORY
 from flowloom.sources.tables import local_frame
@@ -34,7 +34,7 @@ def constant_files(flows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.count_if(F.col("low").isNull()).alias("empty_files"),
         F.count_distinct(constant).alias("constant_values"),
     )
-    return name_features(counts, columns)
+    return for_every_feature(name_features(counts, columns), columns, **dict.fromkeys(counts.columns[1:], 0))
 
 
 def distinct_per_category(flows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -42,7 +42,7 @@ def distinct_per_category(flows: DataFrame, columns: Sequence[str]) -> DataFrame
 
     The categories of a value are kept as bits of one integer, which needs a single large shuffle.
     """
-    names = F.lit([*CATEGORY_WORDS, UNKNOWN_CATEGORY])
+    names = string_array([*CATEGORY_WORDS, UNKNOWN_CATEGORY])
     numbered = flows.withColumn("category_no", (F.array_position(names, category()) - 1).cast("int"))
     owners = (
         to_cells(numbered, columns, ["category_no"])
@@ -86,7 +86,8 @@ def few_valued_columns(flows: DataFrame, columns: Sequence[str]) -> list[str]:
 
 def value_information(flows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Mutual information between each column and each label, plain and as a share of the label's entropy."""
-    return name_features(_information(to_cells(flows, columns, ["source_file"])), columns).drop("outcomes")
+    found = _information(to_cells(flows, columns, ["source_file"])).drop("outcomes")
+    return for_every_feature(name_features(found, columns), columns, **dict.fromkeys(found.columns[1:], 0))
 
 
 def binned_information(flows: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFrame:
@@ -95,11 +96,8 @@ def binned_information(flows: DataFrame, columns: Sequence[str], bins: int = 50)
     A value's bin is ``floor(bins * smaller / n)``. That equals the number of edges below the value,
     where edge ``b`` is the value of rank ``ceil(b * n / bins) - 1``, so no column is ranked in full.
     """
-
-    def edge_ranks(count: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.lit(bins - 1)), lambda edge: F.ceil(edge * count / bins) - 1)
-
-    found = order_statistics(flows, columns, edge_ranks, count_infinite=True).select("position", "values").collect()
+    ranks = f"array({', '.join(f'ceil({edge} * value_count / {bins}) - 1' for edge in range(1, bins))})"
+    found = order_statistics(flows, columns, ranks, count_infinite=True).select("position", "ranked_values").collect()
     edges = [values for _, values in sorted(found)]
     information = _information(_binned(to_cells(flows, columns, ["source_file"]), edges, bins))
     return name_features(information, columns).select(
@@ -130,21 +128,12 @@ def _information(cells: DataFrame) -> DataFrame:
     table = cells.groupBy("position", "value", "source_file").count().withColumn("category", category())
     outcomes = table.groupingSets([["position", *margin] for margin in margins], "position", *dimensions).agg(
         F.sum("count").alias("count"),
-        F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in dimensions]).alias("margin"),
+        F.concat_ws("_", *[F.when(F.grouping(name) == 0, name) for name in dimensions]).alias("margin"),
     )
-
-    def counts_of(*margin: str) -> Column:
-        return F.when(F.col("margin") == ",".join(margin), F.col("count"))
-
-    def entropy(*margin: str) -> Column:
-        counts = counts_of(*margin)
-        spread = F.log(F.sum(counts)) - F.sum(counts * F.log(counts)) / F.sum(counts)
-        return F.when(F.count(counts) > 1, spread).otherwise(0.0).alias("_".join(["h", *margin]))
-
     entropies = outcomes.groupBy("position").agg(
-        F.count(counts_of("value")).alias("outcomes"),
-        F.count(F.when(F.col("margin") == "value", F.col("value"))).alias("distinct_values"),
-        *[entropy(*margin) for margin in margins],
+        F.expr("count_if(margin = 'value')").alias("outcomes"),
+        F.expr("count_if(margin = 'value' AND value IS NOT NULL)").alias("distinct_values"),
+        *[_entropy("_".join(margin)) for margin in margins],
     )
     shared = {
         label: F.expr(f"greatest(0D, least(h_value + h_{label} - h_value_{label}, h_value, h_{label}))")
@@ -157,3 +146,9 @@ def _information(cells: DataFrame) -> DataFrame:
         *[shared[label].alias(f"mi_{label}") for label in LABELS],
         *[ratio(shared[label], F.col(f"h_{label}")).alias(f"nmi_{label}") for label in LABELS],
     )
+
+
+def _entropy(margin: str) -> Column:
+    """Aggregate: the entropy of a margin's counts, as ``h_<margin>``. It is exactly 0 for a single outcome."""
+    rows = f"if(margin = '{margin}', count, NULL)"
+    return F.expr(f"if(count({rows}) > 1, ln(sum({rows})) - sum({rows} * ln({rows})) / sum({rows}), 0D) AS h_{margin}")

@@ -9,7 +9,7 @@ from flowloom.functions.columns import PRESENT, feature_columns, quoted
 from flowloom.functions.labels import attack_type, category, label_rows
 from flowloom.functions.numbers import mean_value, percent, sample_std
 from flowloom.operators.ordering import top_ranked, top_ranked_per_group, with_sum_before
-from flowloom.operators.reshape import aggregate_columns, name_features, to_cells
+from flowloom.operators.reshape import aggregate_columns, for_every_feature, name_features, to_cells
 
 # A feature with fewer distinct values than this is few-valued.
 FEW_VALUES = 100
@@ -84,7 +84,8 @@ def distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             (F.count("value") < FEW_VALUES).alias("few_valued"),
         )
     )
-    return name_features(counts, columns)
+    named = name_features(counts, columns)
+    return for_every_feature(named, columns, distinct_values=0, missing_cells=0, few_valued=True)
 
 
 def value_ranges(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:

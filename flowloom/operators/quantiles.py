@@ -9,11 +9,12 @@ concerned, split the others until they do. Counts combine on the map side, so no
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowloom.functions.columns import IS_FINITE, double_literal, quoted
 from flowloom.functions.numbers import is_finite
 from flowloom.operators.joins import join_lookup, table_bytes
 from flowloom.operators.ordering import sum_before
@@ -39,67 +40,53 @@ def percentiles(
     Returns ``keys``, ``feature``, ``value_count``, ``missing_cells``, ``infinite_cells`` and one
     column for each entry of ``wanted``. Fractions 0 and 1 give the minimum and maximum.
     """
-
-    def places(count: Column) -> list[Column]:
-        return [(count - 1) * fraction for fraction in wanted.values()]
-
-    def neighbours(count: Column) -> list[Column]:
-        return [side(place) for place in places(count) for side in (F.floor, F.ceil)]
-
-    found = order_statistics(rows, columns, lambda count: F.array(*neighbours(count)), keys)
-    interpolated = {}
-    for index, (name, place) in enumerate(zip(wanted, places(F.col("value_count")), strict=True)):
-        below, above = F.get("values", 2 * index), F.get("values", 2 * index + 1)
-        interpolated[name] = _interpolate(below, above, place - F.floor(place))
-    return name_features(found.withColumns(interpolated).drop("values"), columns)
+    places = [f"((value_count - 1) * {double_literal(fraction)})" for fraction in wanted.values()]
+    neighbours = ", ".join(f"floor({place}), ceil({place})" for place in places)
+    found = order_statistics(rows, columns, f"array({neighbours})", keys)
+    interpolated = [
+        f"{_interpolated(index, place)} AS {quoted(name)}"
+        for index, (name, place) in enumerate(zip(wanted, places, strict=True))
+    ]
+    return name_features(found.selectExpr("* EXCEPT (ranked_values)", *interpolated), columns)
 
 
 def order_statistics(
-    rows: DataFrame,
-    columns: Sequence[str],
-    ranks: Callable[[Column], Column],
-    keys: Sequence[str] = (),
-    count_infinite: bool = False,
+    rows: DataFrame, columns: Sequence[str], ranks: str, keys: Sequence[str] = (), count_infinite: bool = False
 ) -> DataFrame:
     """The values at chosen ranks of each column, per group of non-null ``keys``.
 
-    ``ranks`` turns a group's number of values into an array of ranks, counted from 0. The result
-    has ``keys``, ``position``, ``value_count``, ``missing_cells``, ``infinite_cells`` and
-    ``values``, with one entry per rank that is null if the rank does not exist.
+    ``ranks`` is SQL for an array of ranks, counted from 0, in terms of a group's ``value_count``.
+    The result has ``keys``, ``position``, ``value_count``, ``missing_cells``, ``infinite_cells``
+    and ``ranked_values``, with one entry per rank that is null if the rank does not exist.
     """
-    group = [*keys, "position"]
-    counts = ["value_count", "missing_cells", "infinite_cells"]
-    spans = _bucket_spans(to_cells(rows, columns, keys), group, count_infinite)
-    spans = _holding_ranks(spans.withColumn("ranks", ranks(F.col("value_count"))))
-    spans = _settled(spans, rows, columns, keys)
-    gathered = spans.groupBy(*group, *counts).agg(
-        F.collect_list(F.struct("first_rank", "size", "low", "high")).alias("spans")
-    )
-    values = F.expr(
-        """transform(ranks, r -> get(transform(
-               filter(spans, s -> r >= s.first_rank AND r < s.first_rank + s.size),
-               s -> if(r = s.first_rank, s.low, s.high)), 0))"""
-    )
-    return gathered.withColumn("ranks", ranks(F.col("value_count"))).select(*group, *counts, values.alias("values"))
+    described = [*keys, "position", "value_count", "missing_cells", "infinite_cells"]
+    buckets = _bucket_spans(to_cells(rows, columns, keys), [*keys, "position"], count_infinite)
+    spans = _settled(_holding_ranks(buckets.withColumn("ranks", F.expr(ranks))), rows, columns, keys)
+    answers = F.expr("flatten(collect_list(transform(ranks, r -> (r, if(r = first_rank, low, high)))))")
+    gathered = spans.groupBy(*described).agg(F.map_from_entries(F.array_distinct(answers)).alias("value_at"))
+    return gathered.selectExpr(*described, f"transform({ranks}, r -> try_element_at(value_at, r)) AS ranked_values")
 
 
-def _interpolate(below: Column, above: Column, share: Column) -> Column:
-    gap = above - below
-    return F.when(is_finite(gap), below + gap * share).otherwise(below * (1 - share) + above * share)
+def _interpolated(index: int, place: str) -> str:
+    """SQL for the value at a fractional rank from its pair of neighbours, also where their distance overflows."""
+    below, above, share = f"ranked_values[{2 * index}]", f"ranked_values[{2 * index + 1}]", f"({place} % 1)"
+    gap = f"({above} - {below})"
+    return f"if({IS_FINITE.format(gap)}, {below} + {gap} * {share}, {below} * (1 - {share}) + {above} * {share})"
 
 
-def _bucket(value: Column) -> Column:
+def _bucket() -> Column:
     """An id shared by the neighbouring values that round to the same few significant bits.
 
     Veltkamp's splitting does the rounding in three operations. It gives 64 buckets per power of two,
     so a group has at most about 260,000. Hashing the 64 bits of the result is one-to-one, and makes
     it a key on which Spark's fast aggregation map does not collide.
     """
-    lifted = value * (2.0 ** (53 - _BUCKET_BITS) + 1)
-    return F.xxhash64(
-        F.when(F.abs(value) < _LARGEST_BUCKET, lifted - (lifted - value))
-        .when(is_finite(value), F.signum(value) * _LARGEST_BUCKET)
-        .otherwise(value)
+    lifted = f"(value * {double_literal(2.0 ** (53 - _BUCKET_BITS) + 1)})"
+    largest = double_literal(_LARGEST_BUCKET)
+    return F.expr(
+        f"""xxhash64(CASE WHEN abs(value) < {largest} THEN {lifted} - ({lifted} - value)
+                          WHEN {IS_FINITE.format("value")} THEN signum(value) * {largest}
+                          ELSE value END)"""
     )
 
 
@@ -115,7 +102,7 @@ def _bucket_spans(cells: DataFrame, group: list[str], count_infinite: bool) -> D
     def group_total(amount: Column) -> Column:
         return F.sum(amount).over(Window.partitionBy(*group))
 
-    histogram = cells.groupBy(*group, _bucket(F.col("value")).alias("bucket")).agg(*_extent())
+    histogram = cells.groupBy(*group, _bucket().alias("bucket")).agg(*_extent())
     return histogram.withColumns(
         {
             "value_count": group_total(counted),
@@ -129,8 +116,11 @@ def _bucket_spans(cells: DataFrame, group: list[str], count_infinite: bool) -> D
 
 def _holding_ranks(spans: DataFrame) -> DataFrame:
     """Keep the spans with a wanted rank, and those that stand for a group without values."""
-    narrowed = spans.withColumn("ranks", F.expr("filter(ranks, r -> r >= first_rank AND r < first_rank + size)"))
-    return narrowed.where("array_size(ranks) > 0 OR value_count = 0")
+    # Sorted in among the ranks, a span's ends land apart if one lies between them. Unlike a lambda,
+    # this test is compiled, which matters because every bucket of every group has to take it.
+    before = "array_position(sort_array(concat(ranks, array({0}))), {0})"
+    holding = spans.where(f"{before.format('first_rank')} < {before.format('first_rank + size')} OR value_count = 0")
+    return holding.withColumn("ranks", F.expr("filter(ranks, r -> r >= first_rank AND r < first_rank + size)"))
 
 
 def _settled(spans: DataFrame, rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
@@ -156,7 +146,7 @@ def _split(spans: DataFrame, spans_bytes: int, cells: DataFrame, group: list[str
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     span = [*group, "first_rank"]
     outlines = spans.select(*span, "bucket", "size", "low", "high")
-    bucketed = cells.withColumn("bucket", _bucket(value))
+    bucketed = cells.withColumn("bucket", _bucket())
     inside = join_lookup(bucketed, outlines, [*group, "bucket"], "size", spans_bytes).where(value.between(low, high))
     slice_no = F.rint((value - low) / (high - low) * _SLICES_PER_SPAN)
     piece = F.when(F.col("size") <= SORT_LIMIT, value).otherwise(slice_no)

@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.functions.columns import array_of
+from flowloom.functions.columns import array_of, string_array
 from flowloom.functions.numbers import nan_to_null
+from flowloom.sources.tables import local_frame
 
 
 def to_cells(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -39,5 +40,13 @@ def aggregate_columns(
 
 def name_features(rows: DataFrame, columns: Sequence[str], name: str = "feature") -> DataFrame:
     """Replace ``position`` by the column name that it stands for."""
-    names = F.lit(list(columns)).cast("array<string>")
-    return rows.withColumn("position", F.get(names, "position")).withColumnRenamed("position", name)
+    return rows.withColumn("position", F.get(string_array(columns), "position")).withColumnRenamed("position", name)
+
+
+def for_every_feature(found: DataFrame, columns: Sequence[str], **without_rows: float) -> DataFrame:
+    """A per-feature result that has all features even if the input was empty, with the given figures then.
+
+    ``found`` has at most one row per column, which bounds its broadcast.
+    """
+    features = local_frame(found.sparkSession, [(name,) for name in columns], "feature string")
+    return features.join(F.broadcast(found), "feature", "left").fillna(without_rows)

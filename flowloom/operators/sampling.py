@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.errors import InputError
-from flowloom.functions.columns import row_key
+from flowloom.functions.columns import row_key, string_array
 from flowloom.schema import DEFAULT_FOLDS, DEFAULT_SEED, SPLIT_NAMES
 from flowloom.sources.tables import collect_at_most
 
@@ -185,5 +185,6 @@ def _zoom(
 
 def _per_stratum(numbers: Mapping[str, list[int]], stratum: Column) -> Column:
     """The list of numbers that belongs to a row's stratum, null if there is none."""
-    entries = [part for name, own in numbers.items() for part in (F.lit(name), F.lit(own).cast("array<bigint>"))]
-    return F.try_element_at(F.create_map(*entries).cast("map<string,array<bigint>>"), stratum)
+    lists = ", ".join(f"array({', '.join(f'{number}L' for number in own)})" for own in numbers.values())
+    by_stratum = F.map_from_arrays(string_array(numbers), F.expr(f"CAST(array({lists}) AS array<array<bigint>>)"))
+    return F.try_element_at(by_stratum, stratum)

@@ -58,6 +58,12 @@ class FlowStore:
         for start, end in pairwise(first + (last + 1 - first) * step // loads for step in range(loads + 1)):
             self.load(listing.where((moment >= start) & (moment < end)), captures)
 
+    def compact(self) -> None:
+        """Rewrite the store as one batch without replaced rows. The earlier batch folders may then be expired."""
+        tables = {"flows": self.flows(), "quarantine": self.quarantine(), "ledger": self.ledger()}
+        merged = {name: rows.drop("batch_no") for name, rows in tables.items()}
+        self._tables.commit(self._tables.batches().stop, merged, supersede=True)
+
     def ledger(self) -> DataFrame:
         """Every delivery ever recorded, with the ``batch_no`` of its load."""
         return self._tables.read("ledger")
@@ -90,13 +96,15 @@ class FlowStore:
         return rows.drop("batch_no", "line_count")
 
 
-def update_store(spark: SparkSession, folder: str, store_dir: str) -> Reports:
+def update_store(spark: SparkSession, folder: str, store_dir: str, compact: bool = False) -> Reports:
     """Merge the captures that are new in a landing folder into a stored flow table."""
     store = FlowStore(spark, store_dir)
     unseen = materialize(store.unseen(list_files(spark, folder)))
     oldest = F.coalesce(F.min("modified_at"), F.current_timestamp())
     lines = read_lines(spark, folder, modified_from_ms=unseen.agg(F.unix_millis(oldest)).first()[0])
     store.load(unseen, Captures.from_lines(lines))
+    if compact:
+        store.compact()
     return Reports(captures=store.summary, quarantine=store.quarantine)
 
 

@@ -14,7 +14,7 @@ from flowloom.session import concurrently
 from flowloom.sources.captures import Captures, open_captures
 from flowloom.sources.folders import list_files
 from flowloom.sources.tables import read_table, table_path, write_table
-from flowloom.sources.workspace import materialize, scratch_folder
+from flowloom.sources.workspace import scratch_folder
 
 
 def count_captures(spark: SparkSession, source: str) -> Reports:
@@ -36,7 +36,7 @@ def validate(spark: SparkSession, source: str) -> Reports:
 
 def validation_reports(captures: Captures) -> Reports:
     """The findings of ``validate``. None of them stops a job or changes the data."""
-    columns = cache(lambda: materialize(capture_checks.column_report(captures)))
+    columns = cache(lambda: capture_checks.column_report(captures))
     row_totals = [F.max(name).alias(name) for name in ("row_count", "duplicate_rows", "duplicate_pct")]
     return Reports(
         columns=columns,

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from flowloom.errors import InputError
 from flowloom.functions import cells
-from flowloom.functions.columns import quoted
+from flowloom.functions.columns import quoted, string_array
 from flowloom.functions.labels import base_name, is_capture, with_labels
 from flowloom.operators.joins import join_lookup
 from flowloom.schema import CAPTURE_SUFFIX, LABEL_COLUMNS, STANDARD_HEADERS
 from flowloom.sources.folders import read_lines
-from flowloom.sources.tables import is_table
+from flowloom.sources.tables import is_table, spread
 from flowloom.sources.workspace import materialize
 
 
@@ -66,7 +66,7 @@ class Captures:
         more cells than its header. ``per_file`` adds columns computed once per file from ``names``.
         """
         layouts = self.headers.withColumns({"expected_cells": F.size("names"), **per_file}).drop("names")
-        lines = join_lookup(self.lines, layouts, ["file_path"], "line_count")
+        lines = join_lookup(spread(self.lines, "file_path", "line_no"), layouts, ["file_path"], "line_count")
         return (
             lines.where(F.col("line_no") > F.col("header_line_no"))
             .withColumn("found_cells", cells.cell_count(F.col("line_text")))
@@ -107,7 +107,7 @@ class Captures:
 
     def parsed(self, headers: Sequence[str], **per_file: Column) -> DataFrame:
         """Data lines with their cells as ``numbers``, and those under the given headers as ``chosen_numbers``."""
-        wanted = F.lit(list(headers)).cast("array<string>")
+        wanted = string_array(headers)
         lines = self.data_lines(positions=F.when(F.col("names") != wanted, F.transform(wanted, _position_of)), **per_file)
         return lines.withColumn("numbers", cells.data_numbers(F.col("line_text"))).withColumn(
             "chosen_numbers", F.expr("if(positions IS NULL, numbers, transform(positions, at -> get(numbers, at)))")

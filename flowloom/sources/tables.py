@@ -16,6 +16,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_BYTES_WORTH_A_TASK = 256 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -63,3 +65,14 @@ def collect_at_most(rows: DataFrame, bound: int, what: str) -> list[Row]:
     if len(collected) > bound:
         raise InputError(f"The input has more than {bound:,} {what}")
     return collected
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out by key if their files are too small to be split among the cores. Large inputs pass unchanged.
+
+    This pays off before work that costs far more per row than a shuffle, such as parsing or writing text.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(cores, estimated_bytes // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks, *keys) if tasks > 1 + 2 * estimated_bytes // _SMALLEST_SPLIT_BYTES else rows

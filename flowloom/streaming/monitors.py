@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowloom.functions.columns import IS_MISSING, count_columns, feature_columns, fingerprint
+from flowloom.functions.columns import FINGERPRINT, IS_MISSING, count_columns, feature_columns, fingerprint
 from flowloom.functions.labels import category
 from flowloom.functions.numbers import is_fractional
 from flowloom.operators import metrics
@@ -55,7 +55,7 @@ def monitor_predictions(spark: SparkSession, source: str, output_dir: str, follo
         scores.upsert(evaluation_scores(touched), batch_no)
 
     predictions = read_stream(spark, source).select(*EVALUATION, "row_id", *OUTCOME)
-    once = predictions.dropDuplicates([*EVALUATION, "row_id"])
+    once = first_arrivals(predictions, [*EVALUATION, "row_id"])
     for_each_batch(metrics.confusion(once, EVALUATION), store, output_dir, follow)
     return Reports(table=scores.read)
 
@@ -74,8 +74,8 @@ def hourly_counts(flows: DataFrame) -> DataFrame:
     )
     return _added_up(
         ["hour_start", "category"],
-        (first_arrivals(placed), {"flow_count": F.lit(1)}),
-        (placed.dropDuplicates(["hour_start", "source_file"]), {"file_count": F.lit(1)}),
+        (first_arrivals(placed.drop("source_file")), {"flow_count": F.lit(1)}),
+        (first_arrivals(placed.drop("flow_id"), ["hour_start", "source_file"]), {"file_count": F.lit(1)}),
     )
 
 
@@ -89,7 +89,7 @@ def quality_counts(flows: DataFrame) -> DataFrame:
         "undated_flows": F.col("captured_at").isNull(),
     }
     checked = flows.select("flow_id", "source_file", *[found.cast("int").alias(name) for name, found in findings.items()])
-    different = flows.select("source_file", *fingerprint(features)).dropDuplicates()
+    different = first_arrivals(flows.select("source_file", *fingerprint(features)), ["source_file", *FINGERPRINT])
     # Every flow counts as a duplicate, and every different row takes one back.
     per_flow = {"flow_count": F.lit(1), "duplicate_flows": F.lit(1), **{name: F.col(name) for name in findings}}
     return _added_up(

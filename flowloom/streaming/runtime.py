@@ -4,8 +4,10 @@ Each job keeps its offsets and state in ``<output_dir>/checkpoint``. Started aga
 ``output_dir``, it goes on where it stopped, and neither loses nor doubles a row.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -34,13 +36,22 @@ def read_stream(spark: SparkSession, source: str, files_per_batch: int | None =
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(pattern)
 
 
-def first_arrivals(flows: DataFrame) -> DataFrame:
-    """Each ``flow_id`` once.
+def first_arrivals(rows: DataFrame, keys: Sequence[str] = ("flow_id",)) -> DataFrame:
+    """The first row of every key in a stream.
 
-    A flow may be sent again after any delay, so there is no watermark. The state is one key per
-    flow, spread evenly by hash and kept on disk by RocksDB.
+    A row may be sent again after any delay, so there is no watermark; the state is the keys alone.
+    Spark's streaming deduplication has no map-side step and would send all copies of a hot key to
+    one task. Each Arrow batch therefore sheds its own repeats before the shuffle.
     """
-    return flows.dropDuplicates(["flow_id"])
+    keys = list(keys)
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("place", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(firsts["place_min"].to_numpy())
+
+    return rows.mapInArrow(thinned, rows.schema).dropDuplicates(keys)
 
 
 def append_rows(rows: DataFrame, output_dir: str, name: str, follow: bool) -> DataFrame:

@@ -1,5 +1,8 @@
 """Every query that SQL can state returns what DuckDB computes, on ordinary and on awkward tables."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from flowloom.operators import joins, quantiles
@@ -21,6 +24,24 @@ MODULES = (
     monitors,
     scoring,
 )
+# Queries with a row per feature or a total, which they keep when the tables have no rows.
+ROWS_WITHOUT_INPUT = {
+    "load_and_count": 1,
+    "protocol_audit": 1,
+    "leakage_audit": 6,
+    "robust_scaler_fit": 43,
+    "feature_distinct_counts": 45,
+    "constant_feature_scan": 45,
+    "label_information": 45,
+}
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory, odd_dir):
+    folder = tmp_path_factory.mktemp("empty-tables")
+    for path in Path(odd_dir).glob("*.parquet"):
+        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
+    return str(folder)
 
 
 def query_named(name):
@@ -44,3 +65,8 @@ def test_the_paths_for_large_inputs_give_the_same_result(spark, odd_dir, monkeyp
     monkeypatch.setattr(joins, "HOT_KEYS", 2)
     monkeypatch.setattr(quantiles, "SORT_LIMIT", 3)
     assert_matches_sql(query_named(name)(spark, odd_dir), name, odd_dir)
+
+
+@pytest.mark.parametrize("name", statements())
+def test_empty_tables_are_no_error(spark, empty_dir, name):
+    assert len(query_named(name)(spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from flowloom.operators import quantiles
 from flowloom.sources.tables import local_frame
@@ -46,5 +45,5 @@ def test_every_rank_is_found_exactly(spark, groups, monkeypatch):
     monkeypatch.setattr(quantiles, "SORT_LIMIT", 10)
     values = [*np.concatenate([own[:60] for own in groups.values()]).tolist(), math.inf, math.inf, -math.inf]
     table = local_frame(spark, [(value,) for value in values], "x double")
-    found = quantiles.order_statistics(table, ["x"], lambda count: F.sequence(F.lit(0), count), count_infinite=True)
-    assert found.first()["values"] == [*sorted(values), None]
+    found = quantiles.order_statistics(table, ["x"], "sequence(0, value_count)", count_infinite=True)
+    assert found.first().ranked_values == [*sorted(values), None]
