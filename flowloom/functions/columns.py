@@ -34,8 +34,9 @@ def double_literal(value: float | None) -> str:
 
 
 def double_array(values: Iterable[float | None]) -> Column:
-    """A literal array of doubles."""
-    return F.expr(f"CAST(array({', '.join(map(double_literal, values))}) AS array<double>)")
+    """A literal array of doubles. As one text it adds little to a plan, where Spark folds it to a constant."""
+    texts = ["" if value is None else repr(float(value)) for value in values]
+    return F.expr(f"try_cast(slice(split('{','.join(texts)}', ','), 1, {len(texts)}) AS array<double>)")
 
 
 def string_array(values: Iterable[str]) -> Column:

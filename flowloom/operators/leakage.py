@@ -10,7 +10,7 @@ from flowloom.functions.columns import PRESENT, double_array, string_array
 from flowloom.functions.labels import category
 from flowloom.functions.numbers import ratio
 from flowloom.operators.profile import FEW_VALUES, distinct_counts
-from flowloom.operators.quantiles import order_statistics
+from flowloom.operators.quantiles import neighbours_of
 from flowloom.operators.reshape import aggregate_columns, for_every_feature, name_features, to_cells
 from flowloom.operators.sketches import estimated_distinct
 from flowloom.schema import CATEGORY_WORDS, UNKNOWN_CATEGORY
@@ -94,11 +94,17 @@ def binned_information(flows: DataFrame, columns: Sequence[str], bins: int = 50)
     """The share of each label's entropy that a column explains once cut into equally filled bins.
 
     A value's bin is ``floor(bins * smaller / n)``. That equals the number of edges below the value,
-    where edge ``b`` is the value of rank ``ceil(b * n / bins) - 1``, so no column is ranked in full.
+    where edge ``b`` is the value of rank ``ceil(b * n / bins) - 1``, a neighbour of the fraction
+    ``b / bins``. So no column is ranked in full.
     """
-    ranks = f"array({', '.join(f'ceil({edge} * value_count / {bins}) - 1' for edge in range(1, bins))})"
-    found = order_statistics(flows, columns, ranks, count_infinite=True).select("position", "ranked_values").collect()
-    edges = [values for _, values in sorted(found)]
+    found = neighbours_of(flows, columns, [edge / bins for edge in range(1, bins)], count_infinite=True)
+    edges = [
+        [
+            below if (edge * row.value_count - 1) // bins <= place else above
+            for edge, (place, below, above) in enumerate(row.neighbours, start=1)
+        ]
+        for row in sorted(found.collect(), key=lambda row: row.position)
+    ]
     information = _information(_binned(to_cells(flows, columns, ["source_file"]), edges, bins))
     return name_features(information, columns).select(
         "feature", F.col("outcomes").cast("int").alias("bins"), *[f"nmi_{label}" for label in LABELS]

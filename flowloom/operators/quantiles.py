@@ -1,9 +1,9 @@
-"""Exact order statistics and percentiles of many columns, for groups of any size.
+"""Exact percentiles of many columns, for groups of any size.
 
 Spark's ``percentile`` holds all distinct values of a group in one task. Here the values are never
 sorted or shuffled as a whole. A first scan counts them in narrow buckets. A *span* is such a run of
-neighbouring values, described by its first rank, size, lowest and highest value. Only spans with a
-wanted rank are kept, and most of them already tell the answer. Further scans, of only the columns
+neighbouring values, described by its first rank, size, lowest and highest value. Only spans at a
+wanted rank are kept, and most of them hold a single value. Further scans, of only the columns
 concerned, split the others until they do. Counts combine on the map side, so no task sees more than
 ``SORT_LIMIT`` values of a span, however skewed the groups or the values are.
 """
@@ -11,11 +11,10 @@ concerned, split the others until they do. Counts combine on the map side, so no
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.functions.columns import IS_FINITE, double_literal, quoted
-from flowloom.functions.numbers import is_finite
+from flowloom.functions.columns import IS_FINITE, double_array, double_literal, quoted
 from flowloom.operators.joins import join_lookup, table_bytes
 from flowloom.operators.ordering import sum_before
 from flowloom.operators.reshape import name_features, to_cells
@@ -30,6 +29,7 @@ _SLICES_PER_SPAN = 4096
 _BUCKET_BITS = 7
 # Values beyond this magnitude share a bucket, as rounding them would overflow.
 _LARGEST_BUCKET = 2.0**960
+_GROUP_COUNTS = ("value_count", "missing_cells", "infinite_cells")
 
 
 def percentiles(
@@ -40,38 +40,55 @@ def percentiles(
     Returns ``keys``, ``feature``, ``value_count``, ``missing_cells``, ``infinite_cells`` and one
     column for each entry of ``wanted``. Fractions 0 and 1 give the minimum and maximum.
     """
-    places = [f"((value_count - 1) * {double_literal(fraction)})" for fraction in wanted.values()]
-    neighbours = ", ".join(f"floor({place}), ceil({place})" for place in places)
-    found = order_statistics(rows, columns, f"array({neighbours})", keys)
-    interpolated = [
-        f"{_interpolated(index, place)} AS {quoted(name)}"
-        for index, (name, place) in enumerate(zip(wanted, places, strict=True))
-    ]
-    return name_features(found.selectExpr("* EXCEPT (ranked_values)", *interpolated), columns)
-
-
-def order_statistics(
-    rows: DataFrame, columns: Sequence[str], ranks: str, keys: Sequence[str] = (), count_infinite: bool = False
+    # The second form is for neighbours so far apart that their distance overflows.
+    interpolated = F.expr(
+        f"""transform(neighbours, n -> if({IS_FINITE.format("n.above - n.below")},
+                n.below + (n.above - n.below) * (n.place % 1), n.below * (1 - n.place % 1) + n.above * (n.place % 1)))"""
+    )
+    found = neighbours_of(rows, columns, list(wanted.values()), keys).withColumn("interpolated", interpolated)
+    named = [f"interpolated[{index}] AS {quoted(name)}" for index, name in enumerate(wanted)]
+    return name_features(found.selectExpr(*keys, "position", *_GROUP_COUNTS, *named), columns)
+
+
+def neighbours_of(
+    rows: DataFrame,
+    columns: Sequence[str],
+    fractions: Sequence[float],
+    keys: Sequence[str] = (),
+    count_infinite: bool = False,
 ) -> DataFrame:
-    """The values at chosen ranks of each column, per group of non-null ``keys``.
+    """The values on either side of chosen fractions of each sorted column, per group of non-null ``keys``.
 
-    ``ranks`` is SQL for an array of ranks, counted from 0, in terms of a group's ``value_count``.
-    The result has ``keys``, ``position``, ``value_count``, ``missing_cells``, ``infinite_cells``
-    and ``ranked_values``, with one entry per rank that is null if the rank does not exist.
+    Returns ``keys``, ``position``, ``value_count``, ``missing_cells``, ``infinite_cells`` and
+    ``neighbours``. That array has, per fraction, its ``place`` among the ranks from 0, and the values
+    ``below`` and ``above`` at the place's floor and ceiling. They are null for a group without values.
     """
-    described = [*keys, "position", "value_count", "missing_cells", "infinite_cells"]
-    buckets = _bucket_spans(to_cells(rows, columns, keys), [*keys, "position"], count_infinite)
-    spans = _settled(_holding_ranks(buckets.withColumn("ranks", F.expr(ranks))), rows, columns, keys)
-    answers = F.expr("flatten(collect_list(transform(ranks, r -> (r, if(r = first_rank, low, high)))))")
-    gathered = spans.groupBy(*described).agg(F.map_from_entries(F.array_distinct(answers)).alias("value_at"))
-    return gathered.selectExpr(*described, f"transform({ranks}, r -> try_element_at(value_at, r)) AS ranked_values")
+    group, targets = [*keys, "position"], double_array(fractions)
+    spans = _bucket_spans(to_cells(rows, columns, keys), group, count_infinite).where(_is_near(targets))
 
+    is_open = F.expr("low < high AND size > 2")
+    largest = math.inf
+    while largest > SORT_LIMIT:
+        spans = materialize(spans)
+        open_spans = spans.where(is_open)
+        largest, positions, size = open_spans.agg(F.max("size"), F.collect_set("position"), table_bytes(spans)).first()
+        if not positions:
+            break
+        cells = to_cells(rows, [columns[position] for position in positions], keys)
+        cells = cells.withColumns({"position": F.get(F.lit(positions), "position"), "bucket": _bucket()})
+        inside = join_lookup(cells, open_spans, [*group, "bucket"], "size", size).where("value BETWEEN low AND high")
+        spans = spans.where(~is_open).unionByName(_finer_spans(inside, group).where(_is_near(targets)))
 
-def _interpolated(index: int, place: str) -> str:
-    """SQL for the value at a fractional rank from its pair of neighbours, also where their distance overflows."""
-    below, above, share = f"ranked_values[{2 * index}]", f"ranked_values[{2 * index + 1}]", f"({place} % 1)"
-    gap = f"({above} - {below})"
-    return f"if({IS_FINITE.format(gap)}, {below} + {gap} * {share}, {below} * (1 - {share}) + {above} * {share})"
+    def value_at(rank: str) -> str:
+        holding = f"filter(spans, s -> {rank} >= s.first_rank AND {rank} < s.first_rank + s.size)"
+        return f"get(transform({holding}, s -> if({rank} = s.first_rank, s.low, s.high)), 0)"
+
+    gathered = spans.groupBy(*group, *_GROUP_COUNTS).agg(
+        F.expr("collect_list(struct(first_rank, size, low, high)) AS spans"),
+        F.transform(targets, lambda fraction: fraction * (F.col("value_count") - 1)).alias("places"),
+    )
+    neighbours = f"struct(place AS place, {value_at('floor(place)')} AS below, {value_at('ceil(place)')} AS above)"
+    return gathered.selectExpr(*group, *_GROUP_COUNTS, f"transform(places, place -> {neighbours}) AS neighbours")
 
 
 def _bucket() -> Column:
@@ -91,66 +108,42 @@ def _bucket() -> Column:
 
 
 def _extent() -> list[Column]:
-    return [F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")]
+    return [F.expr("count(*) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high")]
 
 
 def _bucket_spans(cells: DataFrame, group: list[str], count_infinite: bool) -> DataFrame:
     """One span per group and bucket. Cells that do not count make spans of size 0."""
-    low, size = F.col("low"), F.col("size")
-    counted = F.when(low.isNotNull() if count_infinite else is_finite(low), size).otherwise(0)
-
-    def group_total(amount: Column) -> Column:
-        return F.sum(amount).over(Window.partitionBy(*group))
-
+    counted = f"if({'low IS NOT NULL' if count_infinite else IS_FINITE.format('low')}, size, 0)"
+    in_group = f"PARTITION BY {', '.join(group)}"
     histogram = cells.groupBy(*group, _bucket().alias("bucket")).agg(*_extent())
-    return histogram.withColumns(
-        {
-            "value_count": group_total(counted),
-            "missing_cells": group_total(F.when(low.isNull(), size).otherwise(0)),
-            "infinite_cells": group_total(F.when(F.abs(low) == math.inf, size).otherwise(0)),
-            "first_rank": sum_before(counted, group, ["low"]),
-            "size": counted,
-        }
+    return histogram.selectExpr(
+        "* EXCEPT (size)",
+        f"sum({counted}) OVER ({in_group}) AS value_count",
+        f"sum(if(low IS NULL, size, 0)) OVER ({in_group}) AS missing_cells",
+        f"sum(if(abs(low) = double('inf'), size, 0)) OVER ({in_group}) AS infinite_cells",
+        f"sum({counted}) OVER ({in_group} ORDER BY low ROWS UNBOUNDED PRECEDING) - {counted} AS first_rank",
+        f"{counted} AS size",
     )
 
 
-def _holding_ranks(spans: DataFrame) -> DataFrame:
-    """Keep the spans with a wanted rank, and those that stand for a group without values."""
-    # Sorted in among the ranks, a span's ends land apart if one lies between them. Unlike a lambda,
-    # this test is compiled, which matters because every bucket of every group has to take it.
-    before = "array_position(sort_array(concat(ranks, array({0}))), {0})"
-    holding = spans.where(f"{before.format('first_rank')} < {before.format('first_rank + size')} OR value_count = 0")
-    return holding.withColumn("ranks", F.expr("filter(ranks, r -> r >= first_rank AND r < first_rank + size)"))
+def _finer_spans(inside: DataFrame, group: list[str]) -> DataFrame:
+    """From cells joined to their span: small spans split into distinct values, large ones into equal slices."""
+    span = [*group, "first_rank"]
+    piece = F.expr(f"if(size <= {SORT_LIMIT}, value, rint((value - low) / (high - low) * {_SLICES_PER_SPAN}))")
+    pieces = inside.groupBy(*span, "bucket", *_GROUP_COUNTS, piece.alias("piece")).agg(*_extent()).drop("piece")
+    return pieces.withColumn("first_rank", F.col("first_rank") + sum_before(F.col("size"), span, ["low"]))
 
 
-def _settled(spans: DataFrame, rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Split spans until each wanted rank lies at the end of one, or in one of equal values."""
-    is_open = F.expr("low < high AND exists(ranks, r -> r > first_rank AND r < first_rank + size - 1)")
-    largest = math.inf
-    while largest > SORT_LIMIT:
-        spans = materialize(spans)
-        open_spans = spans.where(is_open)
-        largest, positions, open_bytes = open_spans.agg(
-            F.max("size"), F.sort_array(F.collect_set("position")), table_bytes(open_spans)
-        ).first()
-        if not positions:
-            break
-        cells = to_cells(rows, [columns[position] for position in positions], keys)
-        cells = cells.withColumn("position", F.get(F.lit(positions), "position"))
-        spans = spans.where(~is_open).unionByName(_split(open_spans, open_bytes, cells, [*keys, "position"]))
-    return spans
+def _is_near(fractions: Column) -> Column:
+    """Whether a span may hold a neighbour of one of the fractions, or stands for a group of at most one value.
 
+    Sorted in among the fractions, the span's two ends land apart if one lies between them. Unlike a
+    lambda this test is compiled, which matters because every bucket of every group takes it.
+    """
 
-def _split(spans: DataFrame, spans_bytes: int, cells: DataFrame, group: list[str]) -> DataFrame:
-    """Split small spans into their distinct values and large ones into slices of equal width."""
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    span = [*group, "first_rank"]
-    outlines = spans.select(*span, "bucket", "size", "low", "high")
-    bucketed = cells.withColumn("bucket", _bucket())
-    inside = join_lookup(bucketed, outlines, [*group, "bucket"], "size", spans_bytes).where(value.between(low, high))
-    slice_no = F.rint((value - low) / (high - low) * _SLICES_PER_SPAN)
-    piece = F.when(F.col("size") <= SORT_LIMIT, value).otherwise(slice_no)
-    pieces = inside.groupBy(*span, piece.alias("piece")).agg(*_extent())
-    placed = pieces.join(spans.drop("size", "low", "high"), span)
-    first_rank = F.col("first_rank") + sum_before(F.col("size"), span, ["piece"])
-    return _holding_ranks(placed.withColumn("first_rank", first_rank).drop("piece"))
+    def fractions_before(rank: str) -> Column:
+        own = F.expr(f"({rank}) / greatest(value_count - 1, 1)")
+        return F.array_position(F.sort_array(F.concat(fractions, F.array(own))), own)
+
+    straddles = fractions_before("first_rank - 1.25D") < fractions_before("first_rank + size + 0.25D")
+    return straddles | (F.col("value_count") <= 1)

@@ -1,6 +1,7 @@
 """Exact percentiles agree with NumPy, however the values are spread and however often spans must be split."""
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -45,5 +46,6 @@ def test_every_rank_is_found_exactly(spark, groups, monkeypatch):
     monkeypatch.setattr(quantiles, "SORT_LIMIT", 10)
     values = [*np.concatenate([own[:60] for own in groups.values()]).tolist(), math.inf, math.inf, -math.inf]
     table = local_frame(spark, [(value,) for value in values], "x double")
-    found = quantiles.order_statistics(table, ["x"], "sequence(0, value_count)", count_infinite=True)
-    assert found.first().ranked_values == [*sorted(values), None]
+    midpoints = [(rank + 0.5) / (len(values) - 1) for rank in range(len(values) - 1)]
+    found = quantiles.neighbours_of(table, ["x"], midpoints, count_infinite=True).first().neighbours
+    assert [(pair.below, pair.above) for pair in found] == list(pairwise(sorted(values)))
