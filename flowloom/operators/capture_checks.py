@@ -1,6 +1,7 @@
 """Checks of raw captures: what a folder holds, whether headers agree, and which lines and cells are bad."""
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from flowloom.functions import cells
 from flowloom.functions.columns import digest, string_array
 from flowloom.functions.labels import attack_type, base_name, category, is_capture, label_rows
 from flowloom.functions.numbers import percent
-from flowloom.schema import FEATURE_OF_HEADER
+from flowloom.schema import FEATURE_OF_HEADER, STANDARD_HEADERS
 from flowloom.session import concurrently
 from flowloom.sources.captures import Captures, counted_names, shape_problem
 from flowloom.sources.tables import local_frame
@@ -28,7 +29,7 @@ def label_counts(captures: Captures) -> DataFrame:
     labelled = per_file.withColumn("source_file", base_name()).select(
         label_rows(total=F.lit("all"), category=category(), attack_type=attack_type()), "row_count"
     )
-    no_rows = local_frame(per_file.sparkSession, [("total", "all", 0)], "label_kind string, label string, row_count long")
+    no_rows = local_frame(per_file.sparkSession, [("total", "all", 0)], labelled.schema.toDDL())
     return (
         labelled.unionByName(no_rows)
         .groupBy("label_kind", "label")
@@ -110,11 +111,12 @@ def text_cells(captures: Captures) -> DataFrame:
     return text.groupBy("file_path", "column_name").agg(F.count("*").alias("text_cells"))
 
 
-def ingest_losses(captures: Captures) -> DataFrame:
-    """What a typed table leaves out of each capture: text under standard headers, and other columns."""
+def ingest_losses(captures: Captures, columns: Mapping[str, str] = STANDARD_HEADERS) -> DataFrame:
+    """What ``Captures.flows(columns)`` leaves out of each capture: text in those columns, and all other columns."""
+    headers = string_array(columns.values())
     text = (
         text_cells(captures)
-        .where(_is_standard(F.col("column_name")))
+        .where(F.array_contains(headers, F.col("column_name")))
         .groupBy("file_path")
         .agg(F.sum("text_cells").alias("text_cells"), F.collect_list("column_name").alias("text_columns"))
     )
@@ -122,7 +124,7 @@ def ingest_losses(captures: Captures) -> DataFrame:
         "file_path",
         F.coalesce("text_cells", F.lit(0)).alias("text_cells"),
         F.sort_array(F.coalesce("text_columns", F.array())).alias("text_columns"),
-        F.sort_array(F.array_except("names", string_array(FEATURE_OF_HEADER))).alias("ignored_columns"),
+        F.sort_array(F.array_except("names", headers)).alias("ignored_columns"),
     )
 
 

@@ -43,7 +43,8 @@ def percentiles(
     # The second form is for neighbours so far apart that their distance overflows.
     interpolated = F.expr(
         f"""transform(neighbours, n -> if({IS_FINITE.format("n.above - n.below")},
-                n.below + (n.above - n.below) * (n.place % 1), n.below * (1 - n.place % 1) + n.above * (n.place % 1)))"""
+                n.below + (n.above - n.below) * (n.place % 1),
+                n.below * (1 - n.place % 1) + n.above * (n.place % 1)))"""
     )
     found = neighbours_of(rows, columns, list(wanted.values()), keys).withColumn("interpolated", interpolated)
     named = [f"interpolated[{index}] AS {quoted(name)}" for index, name in enumerate(wanted)]

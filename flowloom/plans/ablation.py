@@ -11,20 +11,26 @@ from flowloom.models.examples import Examples
 from flowloom.models.forest import ABLATION_TREES, fit_forest
 from flowloom.operators import cleaning, metrics
 from flowloom.operators.preparation import Scaler
-from flowloom.operators.sampling import with_holdout
+from flowloom.operators.sampling import uniform_sample, with_holdout
 from flowloom.plans.reports import Reports
 from flowloom.schema import CLASS_METRICS, DEFAULT_SEED, SUSPECT_FEATURES
 from flowloom.session import concurrently
 from flowloom.sources.flows import open_flows
 from flowloom.sources.splits import open_splits
 from flowloom.sources.tables import local_frame, read_table, table_path
+from flowloom.sources.workspace import stage
 
 NOTHING_DROPPED = "none"
 
 
-def ablate_header_length(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) -> Reports:
-    """Compare two forests on the same 80/20 split of raw flows, one with header length and one without."""
+def ablate_header_length(spark: SparkSession, source: str, seed: int = DEFAULT_SEED, sample_rows: int = 0) -> Reports:
+    """Compare two forests on the same 80/20 split of raw flows, one with header length and one without.
+
+    All flows take part, unless ``sample_rows`` asks for a quick look at a uniform sample.
+    """
     flows = open_flows(spark, source)
+    if sample_rows:
+        flows = stage(uniform_sample(flows, sample_rows, seed), "sample")
     variants = {NOTHING_DROPPED: [], "header_length": ["header_length"]}
     forests, report = ablate(*_scaled_holdout(flows, seed), variants, seed)
     averages = [*metrics.overall_scores(), *metrics.averages("precision"), *metrics.averages("recall")]

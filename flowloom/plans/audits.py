@@ -17,7 +17,7 @@ from flowloom.plans.reports import Reports
 from flowloom.schema import SUSPECT_FEATURES
 from flowloom.sources.captures import open_captures
 from flowloom.sources.flows import open_flows, parse_flows
-from flowloom.sources.tables import is_table, local_frame, read_table, table_path, write_csv
+from flowloom.sources.tables import is_table, local_frame, open_table, read_table, table_path, write_csv
 from flowloom.sources.workspace import materialize, scratch_folder, stage
 
 logger = logging.getLogger(__name__)
@@ -46,7 +46,7 @@ def audit_leakage(spark: SparkSession, source: str) -> Reports:
 def audit_protocol(spark: SparkSession, source: str) -> Reports:
     """Check how often the protocol is not a whole number, loading no other column."""
     if is_table(source):
-        values = spark.read.parquet(source).select("protocol_type")
+        values = open_table(spark, source).select("protocol_type")
     else:
         values = stage(open_captures(spark, source).feature("protocol_type"), "protocols")
     return Reports(
@@ -73,6 +73,7 @@ def audit_anomalies(spark: SparkSession, source: str, output_dir: str) -> Report
     }
     if captures:
         reports["header_order"] = lambda: capture_checks.header_order_differences(captures)
+        reports["header_sets"] = lambda: capture_checks.header_set_differences(captures)
     return Reports(**reports)
 
 

@@ -10,17 +10,23 @@ from pyspark.sql import functions as F
 
 from flowloom.operators import capture_checks
 from flowloom.plans.reports import Reports
+from flowloom.schema import STANDARD_HEADERS
 from flowloom.session import concurrently
 from flowloom.sources.captures import Captures, open_captures
+from flowloom.sources.flows import numeric_headers
 from flowloom.sources.folders import list_files
 from flowloom.sources.tables import read_table, table_path, write_table
 from flowloom.sources.workspace import scratch_folder
 
 
 def count_captures(spark: SparkSession, source: str) -> Reports:
-    """Label every data row by its file name and count rows per label; list the rejected lines."""
+    """Combine captures by column name, label the rows by file name and count them; list the rejected lines."""
     captures = open_captures(spark, source)
-    return Reports(label_counts=lambda: capture_checks.label_counts(captures), rejected_lines=captures.rejected_lines)
+    return Reports(
+        label_counts=lambda: capture_checks.label_counts(captures).orderBy(F.desc("label_kind"), F.desc("row_count")),
+        rejected_lines=captures.rejected_lines,
+        labelled_rows=lambda: captures.flows(numeric_headers(captures)),
+    )
 
 
 def take_inventory(spark: SparkSession, folder: str) -> Reports:
@@ -48,22 +54,28 @@ def validation_reports(captures: Captures) -> Reports:
     )
 
 
-def ingest(spark: SparkSession, source: str, output_dir: str) -> Reports:
-    """Parse captures into ``flows.parquet`` and put broken lines into ``quarantine.parquet``, replacing both."""
-    return store_captures(open_captures(spark, source), output_dir)
+def ingest(spark: SparkSession, source: str, output_dir: str, all_columns: bool = False) -> Reports:
+    """Parse captures into ``flows.parquet`` and put broken lines into ``quarantine.parquet``, replacing both.
+
+    The table has the 45 standard features, or with ``all_columns`` whatever numeric columns the files hold.
+    """
+    return store_captures(open_captures(spark, source), output_dir, all_columns)
 
 
-def store_captures(captures: Captures, output_dir: str) -> Reports:
+def store_captures(captures: Captures, output_dir: str, all_columns: bool = False) -> Reports:
     """The work of ``ingest``. ``losses`` tells each file's text cells and ignored columns."""
+    columns = numeric_headers(captures) if all_columns else STANDARD_HEADERS
     flows, quarantine = concurrently(
         captures.lines.sparkSession,
         [
-            lambda: write_table(captures.flows(), output_dir, "flows"),
+            lambda: write_table(captures.flows(columns), output_dir, "flows"),
             lambda: write_table(captures.rejected_lines(), output_dir, "quarantine"),
         ],
     )
     return Reports(
-        flows=lambda: flows, quarantine=lambda: quarantine, losses=lambda: capture_checks.ingest_losses(captures)
+        flows=lambda: flows,
+        quarantine=lambda: quarantine,
+        losses=lambda: capture_checks.ingest_losses(captures, columns),
     )
 
 

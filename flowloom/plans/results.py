@@ -7,7 +7,7 @@ from flowloom.operators import epochs, experiments, metrics
 from flowloom.operators.metrics import EVALUATION
 from flowloom.plans.reports import Reports
 from flowloom.sources.comparisons import COMPARISON_OUTPUT, open_comparison
-from flowloom.sources.tables import read_table, table_path, write_csv
+from flowloom.sources.tables import open_table, read_table, table_path, write_csv
 from flowloom.sources.workspace import materialize, scratch_folder
 
 
@@ -22,7 +22,7 @@ def report_cross_validation(spark: SparkSession, source: str, output_dir: str) -
 
 def compare_predictions(spark: SparkSession, source: str, output_dir: str) -> Reports:
     """Build the model comparison from a Parquet table of predictions; write the CSV ``model_comparison``."""
-    report = _class_report(spark.read.parquet(source))
+    report = _class_report(open_table(spark, source))
     comparison = materialize(metrics.comparison(report, EVALUATION))
     write_csv(comparison, output_dir, COMPARISON_OUTPUT)
     return Reports(comparison=lambda: comparison, per_category=lambda: report)

@@ -12,7 +12,8 @@ WITH figures AS (
     SELECT experiment_id, base_model, category, line_no, count(*) FILTER (metric = 'f1') AS fold_rows,
            avg(value) FILTER (metric = 'precision') AS precision_mean,
            stddev_samp(value) FILTER (metric = 'precision') AS precision_std,
-           avg(value) FILTER (metric = 'recall') AS recall_mean, stddev_samp(value) FILTER (metric = 'recall') AS recall_std,
+           avg(value) FILTER (metric = 'recall') AS recall_mean,
+           stddev_samp(value) FILTER (metric = 'recall') AS recall_std,
            avg(value) FILTER (metric = 'f1') AS f1_mean, stddev_samp(value) FILTER (metric = 'f1') AS f1_std
     FROM lines LEFT JOIN figures USING (experiment_id, base_model, prefix)
     GROUP BY ALL

@@ -2,7 +2,8 @@ WITH cells AS $flow_cells,
 binned AS (
     SELECT feature, source_file, category,
            CASE WHEN value IS NOT NULL THEN
-               50 * (rank() OVER (PARTITION BY feature ORDER BY value NULLS LAST) - 1) // count(value) OVER (PARTITION BY feature)
+               50 * (rank() OVER (PARTITION BY feature ORDER BY value NULLS LAST) - 1)
+                   // count(value) OVER (PARTITION BY feature)
            END AS bin
     FROM cells
     WHERE feature IN (SELECT feature FROM cells GROUP BY feature HAVING count(DISTINCT value) >= 100)
@@ -17,7 +18,8 @@ binned AS (
     FROM binned
 )
 SELECT feature, count(DISTINCT coalesce(bin, -1))::INT AS bins,
-       coalesce(avg(ln(with_file * total / (of_bin * of_file))) / nullif(avg(ln(total / of_file)), 0), 0) AS nmi_source_file,
+       coalesce(avg(ln(with_file * total / (of_bin * of_file))) / nullif(avg(ln(total / of_file)), 0), 0)
+           AS nmi_source_file,
        coalesce(avg(ln(with_category * total / (of_bin * of_category))) / nullif(avg(ln(total / of_category)), 0), 0)
            AS nmi_category
 FROM pointwise

@@ -6,7 +6,8 @@ folds AS (
     WHERE contains(model_name, 'CV')
     GROUP BY ALL
 ), singles AS (
-    SELECT experiment_id, base_model, avg(macro_f1) AS single_f1 FROM named WHERE model_name = base_model || ' (Single)' GROUP BY ALL
+    SELECT experiment_id, base_model, avg(macro_f1) AS single_f1 FROM named
+    WHERE model_name = base_model || ' (Single)' GROUP BY ALL
 )
 SELECT *, (row_number() OVER (PARTITION BY experiment_id ORDER BY round(cv_mean, 9) DESC, base_model))::INT AS rank_no
 FROM folds LEFT JOIN singles USING (experiment_id, base_model)

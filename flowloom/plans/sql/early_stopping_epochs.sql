@@ -3,7 +3,8 @@ WITH marked AS (
                                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS improves
     FROM $epoch_losses
 ), waited AS (
-    SELECT *, NOT bool_or(improves) OVER (PARTITION BY training_id ORDER BY epoch_no ROWS 2 PRECEDING) AS gives_up FROM marked
+    SELECT *, NOT bool_or(improves) OVER (PARTITION BY training_id ORDER BY epoch_no ROWS 2 PRECEDING) AS gives_up
+    FROM marked
 ), stopped AS (
     SELECT *, min(epoch_no) FILTER (gives_up) OVER (PARTITION BY training_id) AS early_stop FROM waited
 )

@@ -1,4 +1,5 @@
-SELECT nearest_whole, (row_number() OVER (ORDER BY count(*) DESC, nearest_whole))::INT AS rank_no, count(*) AS row_count,
+SELECT nearest_whole, (row_number() OVER (ORDER BY count(*) DESC, nearest_whole))::INT AS rank_no,
+       count(*) AS row_count,
        100 * count(*) / sum(count(*)) OVER () AS pct, avg(abs(protocol_type - nearest_whole)) AS mean_distance
 FROM (
     SELECT protocol_type, round_even(protocol_type, 0)::BIGINT AS nearest_whole

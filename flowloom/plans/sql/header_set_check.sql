@@ -3,9 +3,11 @@ WITH compared AS (
     FROM $capture_headers
 ), differences AS (
     SELECT file_path, reference_file,
-           list_sort(list_distinct(list_filter(expected, lambda name: NOT list_contains(names, name)))) AS missing_columns,
+           list_sort(list_distinct(list_filter(expected, lambda name: NOT list_contains(names, name))))
+               AS missing_columns,
            list_sort(list_distinct(list_filter(names, lambda name: NOT list_contains(expected, name)))) AS extra_columns
     FROM compared
 )
-SELECT file_path, reference_file, missing_columns = [] AND extra_columns = [] AS same_columns, missing_columns, extra_columns
+SELECT file_path, reference_file, missing_columns = [] AND extra_columns = [] AS same_columns, missing_columns,
+       extra_columns
 FROM differences

@@ -5,7 +5,8 @@ WITH texts AS (
     GROUP BY file_path
 ), others AS (
     SELECT file_path, list(DISTINCT column_name) AS ignored_columns
-    FROM (SELECT file_path, unnest(names) AS column_name FROM $capture_headers) ANTI JOIN $standard_headers USING (column_name)
+    FROM (SELECT file_path, unnest(names) AS column_name FROM $capture_headers)
+    ANTI JOIN $standard_headers USING (column_name)
     GROUP BY file_path
 )
 SELECT file_path, coalesce(text_cells, 0) AS text_cells, list_sort(coalesce(text_columns, [])) AS text_columns,

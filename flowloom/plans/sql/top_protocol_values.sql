@@ -1,6 +1,7 @@
 WITH counted AS (
     SELECT cell_number + 0 AS protocol_value, count(*) AS row_count
-    FROM $capture_body LEFT JOIN (SELECT * FROM $capture_cells WHERE column_name = 'Protocol Type') USING (file_path, line_no)
+    FROM $capture_body LEFT JOIN (SELECT * FROM $capture_cells WHERE column_name = 'Protocol Type')
+        USING (file_path, line_no)
     WHERE NOT rejected
     GROUP BY protocol_value
 )

@@ -1,6 +1,7 @@
 WITH cells AS $capture_cells,
 contents AS (
-    SELECT list((column_name, cell_number + 0, CASE WHEN cell_number IS NULL THEN cell END) ORDER BY column_name) AS content
+    SELECT list((column_name, cell_number + 0, CASE WHEN cell_number IS NULL THEN cell END) ORDER BY column_name)
+        AS content
     FROM $capture_body LEFT JOIN cells USING (file_path, line_no)
     WHERE NOT rejected
     GROUP BY file_path, line_no

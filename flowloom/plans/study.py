@@ -1,6 +1,7 @@
 """The whole study, from raw captures to the cross-validation report, in stages that can be resumed."""
 
 import logging
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,10 @@ from flowloom.sources.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
 
+STAGES = ["validate", "preprocess", "verify", "train", "report"]
 
+
+@dataclass(frozen=True)
 class Study:
     """Five stages, each of which reads what the one before wrote and writes a subfolder of its own name.
 
@@ -32,43 +36,35 @@ class Study:
     unfinished stages run again.
     """
 
-    def __init__(self, spark: SparkSession, source: str, study_dir: str, seed: int = DEFAULT_SEED):
-        self.spark, self.source, self.study_dir, self.seed = spark, source, study_dir, seed
-        self._stages = {
-            "validate": self._validate,
-            "preprocess": self._preprocess,
-            "verify": self._verify,
-            "train": self._train,
-            "report": self._report,
-        }
-
-    @property
-    def stages(self) -> list[str]:
-        """The names of all stages, in order."""
-        return list(self._stages)
+    spark: SparkSession
+    source: str
+    study_dir: str
+    seed: int = DEFAULT_SEED
+    all_columns: bool = False
 
     def finished(self) -> list[str]:
         """The stages whose results stand."""
         progress = read_json(self.spark, self._path("progress.json"))
-        if progress and (progress["source"], progress["seed"]) != (self.source, self.seed):
-            raise InputError(f"{self.study_dir} holds a study of {progress['source']} with seed {progress['seed']}")
+        if progress and progress["settings"] != self._settings():
+            raise InputError(f"{self.study_dir} holds a study with other settings: {progress['settings']}")
         return progress["finished"] if progress else []
 
     def resume(self) -> None:
         """Run all unfinished stages."""
-        for name in self.stages[len(self.finished()) :]:
+        for name in STAGES[len(self.finished()) :]:
             self.run_stage(name)
 
     def run_stage(self, name: str) -> None:
         """Run one stage, even if it has finished before. The stages after it become unfinished."""
-        if name not in self._stages:
-            raise InputError(f"There is no stage {name!r}; choose from {', '.join(self.stages)}")
-        earlier = self.stages[: self.stages.index(name)]
+        if name not in STAGES:
+            raise InputError(f"There is no stage {name!r}; choose from {', '.join(STAGES)}")
+        earlier = STAGES[: STAGES.index(name)]
         if self.finished()[: len(earlier)] != earlier:
             raise InputError(f"The stage {name} needs the stage {earlier[-1]} to have finished")
         logger.info("Starting stage %s", name)
         self._record(earlier)
-        self._stages[name](self._path(name))
+        work = (self._validate, self._preprocess, self._verify, self._train, self._report)[len(earlier)]
+        work(self._path(name))
         self._record([*earlier, name])
 
     def scores(self) -> DataFrame:
@@ -87,7 +83,7 @@ class Study:
     def _validate(self, output_dir: str) -> None:
         captures = open_captures(self.spark, self.source)
         findings = partial(self._save, validation_reports(captures), output_dir, "columns", "header_sets")
-        concurrently(self.spark, [findings, partial(store_captures, captures, output_dir)])
+        concurrently(self.spark, [findings, partial(store_captures, captures, output_dir, self.all_columns)])
 
     def _preprocess(self, output_dir: str) -> None:
         prepare_splits(read_table(self.spark, self._path("validate"), "flows"), output_dir, self.seed)
@@ -107,23 +103,35 @@ class Study:
         concurrently(self.spark, [lambda name=name: write_table(reports[name], output_dir, name) for name in names])
 
     def _record(self, finished: list[str]) -> None:
-        progress = {"source": self.source, "seed": self.seed, "finished": finished}
-        write_json(self.spark, self._path("progress.json"), progress)
+        write_json(self.spark, self._path("progress.json"), {"settings": self._settings(), "finished": finished})
+
+    def _settings(self) -> dict:
+        return {"source": self.source.rstrip("/"), "seed": self.seed, "all_columns": self.all_columns}
 
     def _path(self, name: str) -> str:
         return f"{self.study_dir}/{name}"
 
 
-def run_study(spark: SparkSession, source: str, study_dir: str, seed: int = DEFAULT_SEED, stage: str = "") -> Reports:
-    """Run or resume the whole study on raw captures, or run one stage: validate, preprocess, verify, train, report."""
-    study = Study(spark, source, study_dir, seed)
+def run_study(
+    spark: SparkSession,
+    source: str,
+    study_dir: str,
+    seed: int = DEFAULT_SEED,
+    stage: str = "",
+    all_columns: bool = False,
+) -> Reports:
+    """Run or resume the whole study on raw captures, or run one stage: validate, preprocess, verify, train, report.
+
+    The study uses the 45 standard features, or with ``all_columns`` whatever numeric columns the files hold.
+    """
+    study = Study(spark, source, study_dir, seed, all_columns)
     if stage:
         study.run_stage(stage)
     else:
         study.resume()
     finished = study.finished()
-    states = [(name, name in finished) for name in study.stages]
-    scores = {"scores": study.scores} if finished == study.stages else {}
+    states = [(name, name in finished) for name in STAGES]
+    scores = {"scores": study.scores} if finished == STAGES else {}
     return Reports(**scores, progress=lambda: local_frame(spark, states, "stage string, finished boolean"))
 
 

@@ -13,7 +13,7 @@ from flowloom.functions.labels import base_name, is_capture, with_labels
 from flowloom.operators.joins import join_lookup
 from flowloom.schema import CAPTURE_SUFFIX, LABEL_COLUMNS, STANDARD_HEADERS
 from flowloom.sources.folders import read_lines
-from flowloom.sources.tables import is_table, spread
+from flowloom.sources.tables import is_table, open_table, spread
 from flowloom.sources.workspace import materialize
 
 
@@ -23,7 +23,7 @@ def open_captures(spark: SparkSession, source: str, required: bool = True) -> "C
     A folder without captures is an error, as its name is probably wrong, unless none are ``required``.
     """
     if is_table(source):
-        return Captures.from_lines(spark.read.parquet(source))
+        return Captures.from_lines(open_table(spark, source))
     captures = Captures.from_lines(read_lines(spark, source))
     if required and captures.headers.isEmpty():
         raise InputError(f"No *{CAPTURE_SUFFIX} file with any content was found in {source}")
@@ -108,7 +108,9 @@ class Captures:
     def parsed(self, headers: Sequence[str], **per_file: Column) -> DataFrame:
         """Data lines with their cells as ``numbers``, and those under the given headers as ``chosen_numbers``."""
         wanted = string_array(headers)
-        lines = self.data_lines(positions=F.when(F.col("names") != wanted, F.transform(wanted, _position_of)), **per_file)
+        # Files that already have the wanted layout get no positions, and their cells are not rearranged.
+        positions = F.when(F.col("names") != wanted, F.transform(wanted, _position_of))
+        lines = self.data_lines(positions=positions, **per_file)
         return lines.withColumn("numbers", cells.data_numbers(F.col("line_text"))).withColumn(
             "chosen_numbers", F.expr("if(positions IS NULL, numbers, transform(positions, at -> get(numbers, at)))")
         )

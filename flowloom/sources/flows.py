@@ -10,7 +10,7 @@ from flowloom.operators.joins import join_lookup
 from flowloom.operators.ordering import with_sum_before
 from flowloom.schema import FEATURE_OF_HEADER, RESERVED_COLUMNS, STANDARD_HEADERS
 from flowloom.sources.captures import Captures, open_captures
-from flowloom.sources.tables import collect_at_most, is_table
+from flowloom.sources.tables import collect_at_most, is_table, open_table
 from flowloom.sources.workspace import materialize, stage
 
 logger = logging.getLogger(__name__)
@@ -22,7 +22,7 @@ def open_flows(spark: SparkSession, source: str) -> DataFrame:
     """Rows of ``flow_id``, ``source_file`` and numeric features from a table or a capture folder."""
     if not is_table(source):
         return parse_flows(open_captures(spark, source))
-    table = spark.read.parquet(source)
+    table = open_table(spark, source)
     return table if "flow_id" in table.columns else with_flow_id(table)
 
 

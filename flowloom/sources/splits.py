@@ -11,7 +11,7 @@ from flowloom.functions.columns import quoted
 from flowloom.schema import FEATURE_OF_HEADER, LABEL_COLUMNS, SPLIT_NAMES
 from flowloom.session import concurrently
 from flowloom.sources.files import exists
-from flowloom.sources.tables import is_table, read_csv, write_csv
+from flowloom.sources.tables import is_table, open_table, read_csv, write_csv
 from flowloom.sources.workspace import stage
 
 
@@ -42,7 +42,7 @@ def open_splits(spark: SparkSession, source: str, names: Sequence[str] | None =
     once, which keeps the numbers fixed when a task is run again.
     """
     if is_table(source):
-        table = spark.read.parquet(source)
+        table = open_table(spark, source)
         return table.where(F.col("split_name").isin(*names)) if names else table
     rows = read_splits(spark, source, names or SPLIT_NAMES)
     return stage(rows.select(F.monotonically_increasing_id().alias("row_id"), "*"), "splits")

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,9 +31,19 @@ def is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def open_table(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet table at a path."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise InputError(f"There is no Parquet data at {path}") from None
+        raise
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named Parquet table of a folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return open_table(spark, table_path(data_dir, name))
 
 
 def write_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:

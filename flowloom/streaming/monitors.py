@@ -88,7 +88,8 @@ def quality_counts(flows: DataFrame) -> DataFrame:
         "fractional_protocol_flows": is_fractional(F.col("protocol_type")),
         "undated_flows": F.col("captured_at").isNull(),
     }
-    checked = flows.select("flow_id", "source_file", *[found.cast("int").alias(name) for name, found in findings.items()])
+    amounts = [found.cast("int").alias(name) for name, found in findings.items()]
+    checked = flows.select("flow_id", "source_file", *amounts)
     different = first_arrivals(flows.select("source_file", *fingerprint(features)), ["source_file", *FINGERPRINT])
     # Every flow counts as a duplicate, and every different row takes one back.
     per_flow = {"flow_count": F.lit(1), "duplicate_flows": F.lit(1), **{name: F.col(name) for name in findings}}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flowloom.sources.batches import BatchedTables
-from flowloom.sources.tables import table_path
+from flowloom.sources.tables import open_table, table_path
 
 # What a stream runs with unless the session says otherwise. RocksDB keeps state off the heap.
 STREAM_DEFAULTS = {
@@ -32,7 +32,7 @@ def read_stream(spark: SparkSession, source: str, files_per_batch: int | None =
     parent, slash, name = source.rstrip("/").rpartition("/")
     # Spark streams from folders and patterns only; in braces, a single file's name is a pattern.
     pattern = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.schema(spark.read.parquet(source).schema)
+    reader = spark.readStream.schema(open_table(spark, source).schema)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(pattern)
 
 
@@ -43,15 +43,17 @@ def first_arrivals(rows: DataFrame, keys: Sequence[str] = ("flow_id",)) -> DataF
     Spark's streaming deduplication has no map-side step and would send all copies of a hot key to
     one task. Each Arrow batch therefore sheds its own repeats before the shuffle.
     """
-    keys = list(keys)
+    # ``mapInArrow`` cannot take column names with dots.
+    renamed = rows.toDF(*[f"column_{position}" for position in range(len(rows.columns))])
+    renamed_keys = [renamed.columns[rows.columns.index(key)] for key in keys]
 
     def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("place", pa.array(np.arange(len(batch))))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("place", "min")])
+            numbered = pa.table(batch).append_column("place", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(renamed_keys, use_threads=False).aggregate([("place", "min")])
             yield batch.take(firsts["place_min"].to_numpy())
 
-    return rows.mapInArrow(thinned, rows.schema).dropDuplicates(keys)
+    return renamed.mapInArrow(thinned, renamed.schema).toDF(*rows.columns).dropDuplicates(list(keys))
 
 
 def append_rows(rows: DataFrame, output_dir: str, name: str, follow: bool) -> DataFrame:
@@ -105,10 +107,14 @@ class KeyedTable:
 def _run(spark: SparkSession, writer: DataStreamWriter, output_dir: str, follow: bool) -> None:
     """Process what has arrived and stop, or with ``follow`` run until the query is stopped.
 
-    A query copies the session's settings when it starts, so ``STREAM_DEFAULTS`` are withdrawn at once.
+    A query copies the session's settings when it starts, so the defaults are withdrawn at once.
     """
     writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint")
-    defaults = {key: value for key, value in STREAM_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    defaults, context = dict(STREAM_DEFAULTS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Every shuffle partition is a state store, and Spark's 200 would only slow one machine down.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    defaults = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     try:
         for key, value in defaults.items():
             spark.conf.set(key, value)

@@ -13,7 +13,7 @@ from tests.odd_tables import write_odd_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session started outside the repository, so that its workers, like a cluster's, cannot import the package."""
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
     with pytest.MonkeyPatch.context() as patch:
         patch.chdir(tmp_path_factory.mktemp("spark"))
         session = build_session("local[*]", settings)

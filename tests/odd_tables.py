@@ -115,7 +115,8 @@ def _incoming_flows(rng: random.Random) -> pa.Table:
 
 def _captures(rng: random.Random) -> tuple[pa.Table, pa.Table]:
     numbers = ["6", "6.0", "+6.", "0", "-0", ".5", "1e3", "1E+3", " 17 ", '"17"', '" 2.5 "', "inf", "-Infinity", "+INF"]
-    texts = ["64d", "0x40", "1.2.3", "e5", "-", "nAn", "١٢", "1\t", "infinit", '"a,b"', '"say ""hi"""', "9" * 9000 + "x"]
+    texts = ["64d", "0x40", "1.2.3", "e5", "-", "nAn", "١٢", "1\t", "infinit", '"a,b"', '"say ""hi"""']
+    texts.append("9" * 9000 + "x")
 
     def cell() -> str:
         return rng.choice(rng.choices([numbers, texts, ["", " ", '""', '"NA"', *MISSING_WORDS]], [30, 1, 2])[0])

@@ -103,6 +103,11 @@ def test_ingest_quarantines_reports_and_replaces_its_outputs(spark, tmp_path):
     assert_rows(again["flows"].select("iat"), [(9.0,)])
     assert again["quarantine"].isEmpty()
 
+    write_files(tmp_path / "in", {"DoS_train.pcap.csv": "IAT,AVG,Note\n9,8,x\n"})
+    everything = loading.ingest(spark, folder, output, all_columns=True)
+    assert everything["flows"].columns[5:] == ["iat", "AVG"]
+    assert everything["losses"].first().ignored_columns == ["Note"]
+
 
 def test_flows_of_a_folder_have_its_numeric_columns_and_rising_ids(spark, tmp_path):
     contents = {"b_train.pcap.csv": "Tot sum.x,IAT,Note\n3,30,ok\n", "a_train.pcap.csv": "IAT,category\n10,1\n20,2\n"}

@@ -20,7 +20,8 @@ from tests.support import assert_rows, read_csv_output, read_pandas, rows_of, sq
 def landing(tmp_path_factory):
     benign = "Header_Length,Protocol Type,IAT,Number,Tot sum\n" + "".join(f"{n},6,{n - 2},5,{n}\n" for n in range(30))
     flood = "Number,IAT,Protocol Type,Header_Length,Tot sum\n" + "".join(f"9,1,16.5,{100 + n},0\n" for n in range(10))
-    return write_files(tmp_path_factory.mktemp("landing"), {"Benign_train.pcap.csv": benign, "DoS_train.pcap.csv": flood})
+    contents = {"Benign_train.pcap.csv": benign, "DoS_train.pcap.csv": flood}
+    return write_files(tmp_path_factory.mktemp("landing"), contents)
 
 
 def test_explore_writes_one_line_per_category_for_the_columns_it_finds(spark, landing, tmp_path):
@@ -123,7 +124,7 @@ def test_verifying_faulty_split_files_warns_and_goes_on(spark, tmp_path, caplog)
 
 def test_the_pilot_reads_only_train_and_scales_its_times(spark, tmp_path):
     rows = "".join(f"{n % 7},{'DoS' if n % 7 else 'Benign'},x\n" for n in range(20_000))
-    folder = write_files(tmp_path, {"train.csv": "Rate,category,attack_type\n" + rows})
+    folder = write_files(tmp_path, {"train.csv": "pkts.per s,category,attack_type\n" + rows})
     estimate = training.run_pilot(spark, folder)["estimate"].toPandas()
     assert list(estimate.base_model) == ["SGD", "RF", "LSTM"]
     assert (set(estimate.sample_rows), set(estimate.scale_factor)) == ({10_000}, {2})
@@ -176,3 +177,5 @@ def test_the_command_line_runs_a_job_and_explains_bad_input(spark, landing, tmp_
     assert read_pandas(str(tmp_path / "reports"), "sizes").row_count.sum() == 8
     assert cli.main(["count", str(tmp_path / "nowhere")]) == 2
     assert "does not exist" in capsys.readouterr().err
+    assert cli.main(["verify", str(tmp_path / "nowhere.parquet")]) == 2
+    assert "no Parquet data" in capsys.readouterr().err

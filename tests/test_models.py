@@ -24,9 +24,8 @@ from tests.support import read_csv_output, read_pandas, rows_of, write_files
 
 def macro_f1(answers: pd.DataFrame) -> float:
     true, predicted = answers.category, answers.predicted_category
-    scores = [2 * ((true == name) & (predicted == name)).sum() / ((true == name).sum() + (predicted == name).sum())
-              for name in true.unique()]
-    return float(np.mean(scores))
+    sides = [(true == name, predicted == name) for name in true.unique()]
+    return float(np.mean([2 * (actual & claimed).sum() / (actual.sum() + claimed.sum()) for actual, claimed in sides]))
 
 
 def split_of(data_dir: str, name: str) -> pd.DataFrame:
@@ -102,7 +101,8 @@ def test_published_objectives_belong_to_the_published_weights(spark, request, ta
 def test_the_linear_fit_reaches_the_optimum_that_mllib_finds(clouds):
     with Examples(clouds, balanced=False) as examples, shards.sharded(examples) as packed:
         (model,) = fit_linear(packed, tolerance=training.CONVERGED)
-    labelled = clouds.select(array_to_vector(F.array("x", "y")).alias("features"), F.expr("int(category = 'DoS') label"))
+    features = array_to_vector(F.array("x", "y")).alias("features")
+    labelled = clouds.select(features, F.expr("int(category = 'DoS') AS label"))
     other = LinearSVC(regParam=PENALTY, standardization=False, maxIter=30).fit(labelled.coalesce(1))
     table = clouds.toPandas()
     signs = np.where(table.category == "DoS", 1, -1)
