@@ -15,7 +15,7 @@ from flowloom.sources.tables import collect_at_most
 VALIDATION = 0
 
 _MOST_ROWS_PER_PARTITION = 200_000
-_FEWEST_ROWS_PER_PARTITION = 1_000
+_ROWS_FOR_ONE_PARTITION = 1_000
 _PARTITION_STEP = 8
 # Flows that agree in these take the same paths through a tree. Kept side by side, they stay in the
 # processor's cache, which nearly halves the time that a forest takes to grow.
@@ -91,6 +91,10 @@ def _rows_per_category_and_fold(rows: DataFrame) -> dict[str, dict[int, int]]:
 
 
 def _partition_count(train_rows: int) -> int:
-    """Enough partitions to bound a task's memory, in steps that keep cores evenly busy."""
-    steps = math.ceil(train_rows / (_MOST_ROWS_PER_PARTITION * _PARTITION_STEP))
-    return min(steps * _PARTITION_STEP, math.ceil(train_rows / _FEWEST_ROWS_PER_PARTITION))
+    """Enough partitions to bound a task's memory, in steps that keep cores evenly busy.
+
+    Small inputs get fewer, because every task also has to receive and return a whole model.
+    """
+    if train_rows < _ROWS_FOR_ONE_PARTITION * _PARTITION_STEP**2:
+        return math.ceil(math.sqrt(train_rows / _ROWS_FOR_ONE_PARTITION))
+    return _PARTITION_STEP * math.ceil(train_rows / (_MOST_ROWS_PER_PARTITION * _PARTITION_STEP))

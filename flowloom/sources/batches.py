@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowloom.errors import InputError
@@ -30,7 +29,7 @@ class BatchedTables:
         return range(manifest["first"], manifest["last"] + 1) if manifest else range(0)
 
     def commit(self, batch_no: int, tables: dict[str, DataFrame], supersede: bool = False) -> None:
-        """Add a batch to every table. With ``supersede`` the earlier batches stop counting."""
+        """Add the next batch to every table. With ``supersede`` the earlier batches stop counting."""
         earlier = self.batches()
         concurrently(self.spark, [partial(self._write, name, rows, batch_no) for name, rows in tables.items()])
         manifest = {
@@ -46,8 +45,11 @@ class BatchedTables:
         if manifest is None:
             raise InputError(f"Nothing has been stored in {self.folder} yet")
         schema = StructType.fromJson(manifest["schemas"][name]).add("batch_no", "long")
-        stored = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
-        return stored.where(F.col("batch_no").between(manifest["first"], manifest["last"]))
+        paths = [self._path(name, batch_no) for batch_no in range(manifest["first"], manifest["last"] + 1)]
+        return self.spark.read.schema(schema).option("basePath", f"{self.folder}/{name}").parquet(*paths)
 
     def _write(self, name: str, rows: DataFrame, batch_no: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch_no={batch_no}")
+        rows.write.mode("overwrite").parquet(self._path(name, batch_no))
+
+    def _path(self, name: str, batch_no: int) -> str:
+        return f"{self.folder}/{name}/batch_no={batch_no}"

@@ -133,8 +133,9 @@ def test_the_gradient_of_the_network_matches_finite_differences():
 
 def test_partial_sums_add_up_through_several_tree_levels(clouds, monkeypatch):
     monkeypatch.setattr(shards, "FAN_IN", 2)
+    monkeypatch.setattr("flowloom.models.examples._ROWS_FOR_ONE_PARTITION", 100)
     with Examples(clouds) as examples, shards.sharded(examples) as packed:
-        assert examples.partitions > 2
+        assert examples.partitions > 4
         assert packed.total(lambda shard: np.bincount(shard.labels, minlength=2)).tolist() == [1000, 3000]
 
 
