@@ -15,19 +15,20 @@ from flowloom.sources.workspace import materialize, stage
 
 
 def copied_flows(flows: DataFrame) -> DataFrame:
-    """Every flow that has an equal, with ``first_flow_id``, ``first_source_file`` and ``copies`` of its set."""
+    """Every flow that has an equal, with the ``first_flow_id`` and number of ``copies`` of its set."""
     prints = stage(flows.select("flow_id", "source_file", *fingerprint(feature_columns(flows))), "fingerprints")
-    sets = prints.groupBy(*FINGERPRINT).agg(
-        F.min("flow_id").alias("first_flow_id"),
-        F.min_by("source_file", "flow_id").alias("first_source_file"),
-        F.count("*").alias("copies"),
-    )
+    sets = prints.groupBy(*FINGERPRINT).agg(F.min("flow_id").alias("first_flow_id"), F.count("*").alias("copies"))
     return join_lookup(prints, materialize(sets.where("copies > 1")), FINGERPRINT, "copies").drop(*FINGERPRINT)
 
 
 def repeats(copies: DataFrame) -> DataFrame:
-    """The ``copied_flows`` that repeat a flow with a smaller ``flow_id``."""
-    return copies.where("flow_id != first_flow_id")
+    """The ``copied_flows`` that repeat a flow with a smaller ``flow_id``, with that first flow's file."""
+    firsts = copies.where("flow_id = first_flow_id").selectExpr(
+        "first_flow_id", "source_file AS first_source_file", "copies"
+    )
+    later = copies.where("flow_id != first_flow_id").drop("copies")
+    paired = join_lookup(later, materialize(firsts), ["first_flow_id"], "copies")
+    return paired.select("flow_id", "source_file", *firsts.columns)
 
 
 def repeats_per_file(flows: DataFrame, copies: DataFrame) -> DataFrame:

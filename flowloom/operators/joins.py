@@ -42,6 +42,17 @@ def join_lookup(
     return hot.unionByName(cold)
 
 
+def likely_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_bytes: int) -> DataFrame:
+    """Drop most rows that a join to ``lookup`` would drop, if that is small enough to broadcast.
+
+    Probing for one hash of the keys is several times cheaper than probing for the keys themselves.
+    """
+    if lookup_bytes > BROADCAST_BYTES:
+        return rows
+    hashes = F.broadcast(lookup.select(F.xxhash64(*keys).alias("key_hash")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("key_hash"), "left_semi")
+
+
 def _value_bytes(value: str, kind: DataType) -> str:
     """SQL for the size of a value in Spark's row format, rounded up."""
     if isinstance(kind, StringType):

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.functions.columns import IS_FINITE, double_array, double_literal, quoted
-from flowloom.operators.joins import join_lookup, table_bytes
+from flowloom.operators.joins import join_lookup, likely_matches, table_bytes
 from flowloom.operators.ordering import sum_before
 from flowloom.operators.reshape import name_features, to_cells
 from flowloom.sources.workspace import materialize
@@ -75,9 +75,7 @@ def neighbours_of(
         largest, positions, size = open_spans.agg(F.max("size"), F.collect_set("position"), table_bytes(spans)).first()
         if not positions:
             break
-        cells = to_cells(rows, [columns[position] for position in positions], keys)
-        cells = cells.withColumns({"position": F.get(F.lit(positions), "position"), "bucket": _bucket()})
-        inside = join_lookup(cells, open_spans, [*group, "bucket"], "size", size).where("value BETWEEN low AND high")
+        inside = _cells_in(open_spans, size, to_cells(rows, [columns[at] for at in positions], keys), positions)
         spans = spans.where(~is_open).unionByName(_finer_spans(inside, group).where(_is_near(targets)))
 
     def value_at(rank: str) -> str:
@@ -127,6 +125,14 @@ def _bucket_spans(cells: DataFrame, group: list[str], count_infinite: bool) -> D
     )
 
 
+def _cells_in(spans: DataFrame, spans_bytes: int, cells: DataFrame, positions: list[int]) -> DataFrame:
+    """The cells that lie in a span, joined to it. ``cells`` holds only the columns at the given positions."""
+    cells = cells.withColumns({"position": F.get(F.lit(positions), "position"), "bucket": _bucket()})
+    keys = [name for name in cells.columns if name != "value"]
+    candidates = likely_matches(cells, spans, keys, spans_bytes)
+    return join_lookup(candidates, spans, keys, "size", spans_bytes).where("value BETWEEN low AND high")
+
+
 def _finer_spans(inside: DataFrame, group: list[str]) -> DataFrame:
     """From cells joined to their span: small spans split into distinct values, large ones into equal slices."""
     span = [*group, "first_rank"]
