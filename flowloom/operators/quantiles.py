@@ -72,7 +72,8 @@ def neighbours_of(
     while largest > SORT_LIMIT:
         spans = materialize(spans)
         open_spans = spans.where(is_open)
-        largest, positions, size = open_spans.agg(F.max("size"), F.collect_set("position"), table_bytes(spans)).first()
+        open_positions = F.sort_array(F.collect_set("position"))
+        largest, positions, size = open_spans.agg(F.max("size"), open_positions, table_bytes(spans)).first()
         if not positions:
             break
         inside = _cells_in(open_spans, size, to_cells(rows, [columns[at] for at in positions], keys), positions)

@@ -28,6 +28,13 @@ class BatchedTables:
         manifest = read_json(self.spark, self._manifest_path)
         return range(manifest["first"], manifest["last"] + 1) if manifest else range(0)
 
+    def is_repeat(self, batch_no: int) -> bool:
+        """Whether a stream's batch is the last committed one again. Fails if it is neither that nor the next."""
+        expected = self.batches().stop
+        if batch_no not in (expected - 1, expected):
+            raise InputError(f"{self.folder} expects batch {expected}, not {batch_no}; it has another checkpoint")
+        return batch_no < expected
+
     def commit(self, batch_no: int, tables: dict[str, DataFrame], supersede: bool = False) -> None:
         """Add the next batch to every table. With ``supersede`` the earlier batches stop counting."""
         earlier = self.batches()

@@ -12,7 +12,7 @@ from flowloom.sources.captures import Captures
 from flowloom.sources.folders import CAPTURE_SCAN_OPTIONS, number_lines, with_origin
 from flowloom.sources.tables import is_table, table_path
 from flowloom.sources.workspace import scratch_folder, scratch_scope
-from flowloom.streaming.runtime import for_each_batch, read_stream
+from flowloom.streaming.runtime import ANY_FILE_AGE, for_each_batch, read_stream
 
 
 def watch_captures(spark: SparkSession, source: str, output_dir: str, follow: bool = False) -> Reports:
@@ -25,10 +25,10 @@ def watch_captures(spark: SparkSession, source: str, output_dir: str, follow: bo
     if is_table(source):
         lines = read_stream(spark, source, files_per_batch=None)
     else:
-        lines = with_origin(spark.readStream.options(**CAPTURE_SCAN_OPTIONS).text(source), source)
+        lines = with_origin(spark.readStream.options(**CAPTURE_SCAN_OPTIONS, **ANY_FILE_AGE).text(source), source)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        if batch_no in tables.batches():
+        if tables.is_repeat(batch_no):
             return
         with scratch_scope(spark):
             captures = Captures.from_lines(batch if is_table(source) else number_lines(batch))

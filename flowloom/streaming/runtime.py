@@ -24,6 +24,8 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
+# By default Spark silently skips a new file that was last modified a week before the newest one.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 COMPACT_AFTER_BATCHES = 16
 
 
@@ -32,7 +34,7 @@ def read_stream(spark: SparkSession, source: str, files_per_batch: int | None =
     parent, slash, name = source.rstrip("/").rpartition("/")
     # Spark streams from folders and patterns only; in braces, a single file's name is a pattern.
     pattern = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.schema(open_table(spark, source).schema)
+    reader = spark.readStream.schema(open_table(spark, source).schema).options(**ANY_FILE_AGE)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(pattern)
 
 
@@ -81,11 +83,10 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, batch_no: int) -> None:
         """Store a batch's changed rows."""
-        stored = self._tables.batches()
-        if batch_no in stored:
+        if self._tables.is_repeat(batch_no):
             # The batch is being repeated after a stop. It must still run, for Spark to commit its state.
             changes.write.format("noop").mode("append").save()
-        elif len(stored) < COMPACT_AFTER_BATCHES:
+        elif len(self._tables.batches()) < COMPACT_AFTER_BATCHES:
             self._tables.commit(batch_no, {"rows": changes})
         else:
             versions = changes.withColumn("batch_no", F.lit(batch_no)).unionByName(self._tables.read("rows"))
