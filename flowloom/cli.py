@@ -20,6 +20,7 @@ from flowloom.plans import (
     verification,
 )
 from flowloom.plans.reports import Reports
+from flowloom.queries import run_query
 from flowloom.session import build_session
 from flowloom.sources.tables import write_table
 from flowloom.sources.workspace import scratch_scope
@@ -59,6 +60,7 @@ JOBS: dict[str, Callable[..., Reports]] = {
     "watch-predictions": monitors.monitor_predictions,
     "prepare-arrivals": scoring.prepare_arrivals,
     "classify-arrivals": scoring.classify_arrivals,
+    "query": run_query,
 }
 
 

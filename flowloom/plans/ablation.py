@@ -15,9 +15,9 @@ from flowloom.operators.sampling import uniform_sample, with_holdout
 from flowloom.plans.reports import Reports
 from flowloom.schema import CLASS_METRICS, DEFAULT_SEED, SUSPECT_FEATURES
 from flowloom.session import concurrently
-from flowloom.sources.flows import open_flows
+from flowloom.sources.flows import open_flows, read_flows
 from flowloom.sources.splits import open_splits
-from flowloom.sources.tables import local_frame, read_table, table_path
+from flowloom.sources.tables import local_frame, table_path
 from flowloom.sources.workspace import stage
 
 NOTHING_DROPPED = "none"
@@ -76,7 +76,7 @@ def suspect_feature_ablation(spark: SparkSession, data_dir: str, seed: int = DEF
 
 def forest_feature_importance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """All features ranked by their importance to a forest that predicts the category."""
-    train, _ = _scaled_holdout(read_table(spark, data_dir, "flows"), seed)
+    train, _ = _scaled_holdout(read_flows(spark, data_dir), seed)
     with Examples(train, balanced=False) as examples:
         return fit_forest(examples, seed=seed, trees=ABLATION_TREES).importances(spark)
 

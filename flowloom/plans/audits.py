@@ -16,8 +16,8 @@ from flowloom.operators.sketches import estimated_percentiles
 from flowloom.plans.reports import Reports
 from flowloom.schema import SUSPECT_FEATURES
 from flowloom.sources.captures import open_captures
-from flowloom.sources.flows import open_flows, parse_flows
-from flowloom.sources.tables import is_table, local_frame, open_table, read_table, table_path, write_csv
+from flowloom.sources.flows import open_flows, parse_flows, read_flows
+from flowloom.sources.tables import is_table, local_frame, open_table, table_path, write_csv
 from flowloom.sources.workspace import materialize, scratch_folder, stage
 
 logger = logging.getLogger(__name__)
@@ -94,19 +94,19 @@ def suspect_distinct_by_category(spark: SparkSession, data_dir: str) -> DataFram
 
 def constant_feature_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every feature, the files in which it never varies: the mark of a column that names the file."""
-    flows = read_table(spark, data_dir, "flows")
+    flows = read_flows(spark, data_dir)
     return leakage.constant_files(flows, feature_columns(flows))
 
 
 def label_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every few-valued feature tells about the file and the category."""
-    flows = read_table(spark, data_dir, "flows")
+    flows = read_flows(spark, data_dir)
     return leakage.value_information(flows, leakage.few_valued_columns(flows, feature_columns(flows)))
 
 
 def binned_label_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every continuous feature tells about the file and the category, once cut into 50 bins."""
-    flows = read_table(spark, data_dir, "flows")
+    flows = read_flows(spark, data_dir)
     features = feature_columns(flows)
     few_valued = leakage.few_valued_columns(flows, features)
     return leakage.binned_information(flows, [name for name in features if name not in few_valued])
@@ -135,18 +135,18 @@ def anomaly_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_header_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 flows with the largest header length in every file, since one file can fill the overall list."""
-    top = profile.largest_rows(read_table(spark, data_dir, "flows"), "header_length", EXTREME_ROWS, ["source_file"])
+    top = profile.largest_rows(read_flows(spark, data_dir), "header_length", EXTREME_ROWS, ["source_file"])
     return top.select("flow_id", "source_file", "rank_no", *SHOWN_FEATURES)
 
 
 def file_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles and extremes of header length and inter-arrival time in every file."""
-    return _percentiles_per_file(read_table(spark, data_dir, "flows"))
+    return _percentiles_per_file(read_flows(spark, data_dir))
 
 
 def approx_file_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """``file_percentiles`` estimated in a single scan, to within 0.1 % of a file's rows."""
-    flows = read_table(spark, data_dir, "flows")
+    flows = read_flows(spark, data_dir)
     return estimated_percentiles(flows, UNRULY_FEATURES, REPORT_PERCENTILES, ["source_file"])
 
 

@@ -8,8 +8,8 @@ from flowloom.functions.labels import with_labels
 from flowloom.operators import duplicates, profile, sketches
 from flowloom.operators.quantiles import REPORT_PERCENTILES, percentiles
 from flowloom.plans.reports import Reports
-from flowloom.sources.flows import open_flows
-from flowloom.sources.tables import read_table, table_path, write_csv
+from flowloom.sources.flows import open_flows, read_flows
+from flowloom.sources.tables import table_path, write_csv
 from flowloom.sources.workspace import materialize, scratch_folder
 
 # The features of the short view.
@@ -48,24 +48,24 @@ def explore_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class imbalance: rows, share and rank of every category and attack type."""
-    return profile.class_shares(read_table(spark, data_dir, "flows"))
+    return profile.class_shares(read_flows(spark, data_dir))
 
 
 def missing_values_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files lack which features, and in how many rows."""
-    flows = read_table(spark, data_dir, "flows")
+    flows = read_flows(spark, data_dir)
     return profile.missing_cells(flows, feature_columns(flows), ["source_file"])
 
 
 def feature_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of distinct values of every feature, to tell few-valued ones from continuous ones."""
-    flows = read_table(spark, data_dir, "flows")
+    flows = read_flows(spark, data_dir)
     return profile.distinct_counts(flows, feature_columns(flows))
 
 
 def category_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of every feature in every category, which long tails do not distort."""
-    flows = read_table(spark, data_dir, "flows")
+    flows = read_flows(spark, data_dir)
     found = percentiles(with_labels(flows), feature_columns(flows), REPORT_PERCENTILES, ["category"])
     return found.select("category", "feature", "value_count", *REPORT_PERCENTILES)
 
@@ -87,17 +87,17 @@ def conflicting_label_duplicates(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of every feature, per category and overall."""
-    flows = read_table(spark, data_dir, "flows")
+    flows = read_flows(spark, data_dir)
     return sketches.estimated_distinct_by_category(with_labels(flows), feature_columns(flows))
 
 
 def approx_duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated share of duplicate flows, per category and overall."""
-    flows = read_table(spark, data_dir, "flows")
+    flows = read_flows(spark, data_dir)
     return sketches.estimated_duplicates(with_labels(flows), feature_columns(flows))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that fill about 1 % of a feature's rows or more, with estimated counts."""
-    flows = read_table(spark, data_dir, "flows")
+    flows = read_flows(spark, data_dir)
     return sketches.estimated_frequent_values(flows, feature_columns(flows))

@@ -10,7 +10,7 @@ from flowloom.operators.joins import join_lookup
 from flowloom.operators.ordering import with_sum_before
 from flowloom.schema import FEATURE_OF_HEADER, RESERVED_COLUMNS, STANDARD_HEADERS
 from flowloom.sources.captures import Captures, open_captures
-from flowloom.sources.tables import collect_at_most, is_table, open_table
+from flowloom.sources.tables import collect_at_most, is_table, open_table, table_path
 from flowloom.sources.workspace import materialize, stage
 
 logger = logging.getLogger(__name__)
@@ -26,6 +26,11 @@ def open_flows(spark: SparkSession, source: str) -> DataFrame:
     return table if "flow_id" in table.columns else with_flow_id(table)
 
 
+def read_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``flows`` table of a folder, which may also be one that ingesting wrote."""
+    return open_flows(spark, table_path(data_dir, "flows"))
+
+
 def parse_flows(captures: Captures) -> DataFrame:
     """Parse the captures once into a staged table of the numeric columns that they really have."""
     return with_flow_id(stage(captures.flows(numeric_headers(captures)), "flows"))

@@ -4,7 +4,9 @@ Each job keeps its offsets and state in ``<output_dir>/checkpoint``. Started aga
 ``output_dir``, it goes on where it stopped, and neither loses nor doubles a row.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ STREAM_DEFAULTS = {
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 COMPACT_AFTER_BATCHES = 16
 
+_STARTING = threading.Lock()
+
 
 def read_stream(spark: SparkSession, source: str, files_per_batch: int | None = 10_000) -> DataFrame:
     """A Parquet file, or a folder to which Parquet files keep being added, as a stream."""
@@ -106,24 +110,28 @@ class KeyedTable:
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, output_dir: str, follow: bool) -> None:
-    """Process what has arrived and stop, or with ``follow`` run until the query is stopped.
-
-    A query copies the session's settings when it starts, so the defaults are withdrawn at once.
-    """
+    """Process what has arrived and stop, or with ``follow`` run until the query is stopped."""
     writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint")
+    with _STARTING, _stream_defaults(spark):
+        query = (writer if follow else writer.trigger(availableNow=True)).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in unset settings just long enough for a query to start, which is when it copies them."""
     defaults, context = dict(STREAM_DEFAULTS), spark.sparkContext
     if context.master.startswith("local"):
         # Every shuffle partition is a state store, and Spark's 200 would only slow one machine down.
         defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    defaults = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     try:
-        for key, value in defaults.items():
-            spark.conf.set(key, value)
-        query = (writer if follow else writer.trigger(availableNow=True)).start()
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        yield
     finally:
-        for key in defaults:
+        for key in unset:
             spark.conf.unset(key)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()

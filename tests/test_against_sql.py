@@ -6,24 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from flowloom.operators import joins, quantiles
-from flowloom.plans import audits, exploration, incremental, loading, preprocessing, results, training, verification
+from flowloom.queries import named_queries
 from flowloom.statements import statements
-from flowloom.streaming import ingest, monitors, scoring
 from tests.support import assert_matches_sql
 
-MODULES = (
-    loading,
-    incremental,
-    exploration,
-    audits,
-    preprocessing,
-    verification,
-    training,
-    results,
-    ingest,
-    monitors,
-    scoring,
-)
+QUERIES = named_queries()
 # Queries with a row per feature or a total, which they keep when the tables have no rows.
 ROWS_WITHOUT_INPUT = {
     "load_and_count": 1,
@@ -44,16 +31,11 @@ def empty_dir(tmp_path_factory, odd_dir):
     return str(folder)
 
 
-def query_named(name):
-    (query,) = [getattr(module, name) for module in MODULES if hasattr(module, name)]
-    return query
-
-
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
 @pytest.mark.parametrize("name", statements())
 def test_query_matches_its_statement(spark, request, name, tables):
     folder = request.getfixturevalue(tables)
-    assert_matches_sql(query_named(name)(spark, folder), name, folder)
+    assert_matches_sql(QUERIES[name](spark, folder), name, folder)
 
 
 @pytest.mark.parametrize(
@@ -64,9 +46,9 @@ def test_the_paths_for_large_inputs_give_the_same_result(spark, odd_dir, monkeyp
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEYS", 2)
     monkeypatch.setattr(quantiles, "SORT_LIMIT", 3)
-    assert_matches_sql(query_named(name)(spark, odd_dir), name, odd_dir)
+    assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)
 
 
 @pytest.mark.parametrize("name", statements())
 def test_empty_tables_are_no_error(spark, empty_dir, name):
-    assert len(query_named(name)(spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -179,3 +179,11 @@ def test_the_command_line_runs_a_job_and_explains_bad_input(spark, landing, tmp_
     assert "does not exist" in capsys.readouterr().err
     assert cli.main(["verify", str(tmp_path / "nowhere.parquet")]) == 2
     assert "no Parquet data" in capsys.readouterr().err
+
+
+def test_named_queries_run_on_an_ingested_table(spark, landing, tmp_path, capsys):
+    assert cli.main(["ingest", landing, str(tmp_path), "--show", "0"]) == 0
+    assert cli.main(["query", "top_header_rows_per_file", str(tmp_path), "--save-reports", str(tmp_path)]) == 0
+    assert len(read_pandas(str(tmp_path), "top_header_rows_per_file")) == 20 + 10
+    assert cli.main(["query", "nothing", str(tmp_path)]) == 2
+    assert "choose from aggregate_cv_results" in capsys.readouterr().err
