@@ -17,8 +17,9 @@ FILTERS_PER_WIDTH = 8
 _SPAN = max(WIDTHS)
 _STEM_LETTERS = 5
 _CHUNK_WORDS = 1 << 14
-_BATCH_TEXTS = 16
-_LEARNING_RATE = 0.05
+# Negative and positive texts in a batch, whatever their shares in the data.
+_BATCH_TEXTS = (12, 4)
+_LEARNING_RATE = 0.4
 
 
 @dataclass
@@ -77,7 +78,7 @@ def hashed_words(texts: Sequence[str]) -> list[np.ndarray]:
 
 
 def train_network(texts: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed: int) -> TextCnn:
-    """Fit a network on batches that hold both classes equally. Lacking a class, it answers a constant."""
+    """Fit a network by stochastic gradient descent. Lacking a class, it answers a constant."""
     random = np.random.default_rng(seed)
     network = _initial_network(texts, labels, random)
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
@@ -86,7 +87,7 @@ def train_network(texts: Sequence[np.ndarray], labels: np.ndarray, steps: int, s
         network.output_bias[:] = math.log((len(classes[1]) + 0.5) / (len(classes[0]) + 1))
         return network
     for step in range(steps):
-        batch = np.concatenate([random.choice(members, _BATCH_TEXTS // 2) for members in classes])
+        batch = np.concatenate(list(map(random.choice, classes, _BATCH_TEXTS)))
         network.descend([texts[row] for row in batch], labels[batch], _LEARNING_RATE * (1 - step / steps))
     return network
 

@@ -20,7 +20,7 @@ def fit_toxicity_model(
     labels: DataFrame,
     examples_per_class: int = 8000,
     max_words: int = 8_000_000,
-    steps: int = 1500,
+    steps: int = 1000,
     seed: int = 42,
 ) -> TextCnn:
     """Train on the whole texts of documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
