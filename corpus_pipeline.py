@@ -22,7 +22,7 @@ MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or resemble no language of the corpus, and fill in a missing ``lang``."""
+    """Drop texts that are null, have no letter or resemble no language of the corpus; fill in a null ``lang``."""
     rows = docs.select(F.struct("*").alias("row"), "text")
     accepted = identify_languages(rows, fit_language_model(docs)).filter(F.col("score") >= MIN_LANGUAGE_SCORE)
     labelled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))

@@ -54,7 +54,7 @@ class _Layout:
         if draw < 0.08 and self.style != "anonymous":
             return self.random.choice([self.advert, self.advert, self.form, self.sidebar, self.notice, self.hidden])()
         if draw < 0.12:
-            return "<{0}>{1}</{0}>".format(self.random.choice(["ul", "ol"]), self.repeated(lambda: self.content("li", 20)))
+            return self.block(["ul", "ol"], self.repeated(lambda: self.content("li", 20)))
         if draw < 0.13:
             cell = self.random.choice(["td", "td", "th"])
             return f"<table>{self.repeated(lambda: '<tr>' + self.content(cell, 4) + self.content('td', 9))}</table>"

@@ -55,14 +55,15 @@ def find_personal_data(documents: DataFrame, model: SpanModel | None = None, thr
 
 
 def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
-    """The documents with each span replaced by its kind, as in ``[EMAIL]``. Other texts and columns stay as they are."""
+    """The documents with each span replaced by its kind, as in ``[EMAIL]``. All else stays as it is."""
     cut = F.struct("end_byte", "start_byte", "covered", "kind")
     cuts = spans.withColumn("covered", _covered_bytes()).filter("end_byte > covered")
     cuts = cuts.groupBy("doc_id").agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
     rows = identified(documents).select("doc_id", F.struct("*").alias("row")).join(cuts, "doc_id", "left")
 
     def up_to_label(cut: Column) -> Column:
-        kept = F.substring("content", (cut["covered"] + 1).cast("int"), (cut["start_byte"] - cut["covered"]).cast("int"))
+        resume, start = cut["covered"].cast("int"), cut["start_byte"].cast("int")
+        kept = F.substring("content", resume + 1, start - resume)
         return F.concat(kept.cast("string"), F.lit("["), F.upper(cut["kind"]), F.lit("]"))
 
     rest = F.substr(F.col("content"), (F.element_at("cuts", -1)["end_byte"] + 1).cast("int")).cast("string")

@@ -114,7 +114,8 @@ def _triage(spans: DataFrame) -> tuple[DataFrame, DataFrame]:
     first = F.min(F.struct(*[name for name in spans.columns if name not in kind]))
     distinct = summarize(spans, kind, _PLACE, F.count("*").alias("copies"), first.alias("first"))
     distinct = stored(distinct.select(*kind, "copies", "salts", "first.*"), "distinct")
-    copied = join_summary(spans.select(*kind, *_RUN), distinct.filter("copies > 1").select(*kind, "salts"), kind, _PLACE)
+    with_equals = distinct.filter("copies > 1").select(*kind, "salts")
+    copied = join_summary(spans.select(*kind, *_RUN), with_equals, kind, _PLACE)
 
     sizes = [F.count("*").alias("bucket_size"), F.min("copies").alias("fewest_copies")]
     buckets = summarize(distinct, ["bucket"], ["fingerprint"], *sizes).filter("bucket_size > 1 AND fewest_copies = 1")

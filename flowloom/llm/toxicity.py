@@ -36,7 +36,8 @@ def fit_toxicity_model(
     sample = documents.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
     hashed = map_texts(text_of(), lambda texts: [[words.tobytes() for words in hashed_words(texts)]], "words binary")
     examples = with_fields(sample, hashed).select(F.xxhash64(F.lit(seed), "words").alias("key"), "words", "toxic")
-    examples = stored(examples.groupBy("key").agg(F.first("words").alias("words"), F.max("toxic").alias("toxic")), "fit")
+    distinct = examples.groupBy("key").agg(F.first("words").alias("words"), F.max("toxic").alias("toxic"))
+    examples = stored(distinct, "examples")
 
     sizes = sorted(examples.select("key", "toxic", F.length("words") / 8).collect())
     by_class = [[size for size in sizes if size.toxic == label] for label in (0, 1)]
@@ -83,7 +84,7 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int
 
 
 def flag_toxic(scored: DataFrame, thresholds: dict[str, float]) -> DataFrame:
-    """Add the ``threshold`` of each row's ``lang``, 0.5 if it has none, and whether the score reaches it: ``flagged``."""
+    """Add the ``threshold`` of each row's ``lang``, 0.5 if it has none, and ``flagged`` for scores from it up."""
     choices = [F.when(F.col("lang") == lang, threshold) for lang, threshold in thresholds.items()]
     threshold = F.coalesce(*choices, F.lit(DEFAULT_THRESHOLD))
     return scored.withColumns({"threshold": threshold, "flagged": F.col("score") >= threshold})
