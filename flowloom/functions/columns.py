@@ -9,10 +9,10 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StringType
 
 from flowloom.errors import InputError
-from flowloom.schema import INDICATOR_PREFIX, ROW_KEYS
+from flowloom.schema import INDICATOR_PREFIX, RESERVED_COLUMNS, ROW_KEYS
 
 # NaN as null, and -0.0 as 0.0.
 PRESENT = "(nanvl(double({0}), NULL) + 0D)"
@@ -60,6 +60,12 @@ def numeric_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType) and field.name not in keys]
 
 
+def text_columns(rows: DataFrame) -> list[str]:
+    """The string columns that came with the data, unlike labels, keys and file names."""
+    strings = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    return [name for name in strings if name not in RESERVED_COLUMNS]
+
+
 def indicator_columns(rows: DataFrame) -> list[str]:
     """The 0/1 protocol columns, whose prefix may be in either letter case."""
     return [name for name in rows.columns if name.lower().startswith(INDICATOR_PREFIX.lower())]

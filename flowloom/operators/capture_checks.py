@@ -1,7 +1,7 @@
 """Checks of raw captures: what a folder holds, whether headers agree, and which lines and cells are bad."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +23,15 @@ STATUS_TEXT = "FLAG: Might need numeric conversion"
 STATUS_OK = "OK"
 
 
-def label_counts(captures: Captures) -> DataFrame:
-    """Data rows, and the files that gave any: in total, per category and per attack type."""
-    per_file = captures.data_lines().groupBy("file_path").agg(F.count("*").alias("row_count"))
+def line_tally(captures: Captures) -> DataFrame:
+    """From one scan: each file's ``row_count`` of data rows, and a row for each ``rejected`` line."""
+    rejected = F.when(F.col("rejected"), F.struct("line_no", shape_problem().alias("reason"), "line_text"))
+    return captures.body().groupBy("file_path", rejected.alias("rejected")).agg(F.count("*").alias("row_count"))
+
+
+def label_counts(tally: DataFrame) -> DataFrame:
+    """Data rows in a ``line_tally``, and the files that gave any: in total, per category and per attack type."""
+    per_file = tally.where(F.col("rejected").isNull())
     labelled = per_file.withColumn("source_file", base_name()).select(
         label_rows(total=F.lit("all"), category=category(), attack_type=attack_type()), "row_count"
     )
@@ -111,8 +117,10 @@ def text_cells(captures: Captures) -> DataFrame:
     return text.groupBy("file_path", "column_name").agg(F.count("*").alias("text_cells"))
 
 
-def ingest_losses(captures: Captures, columns: Mapping[str, str] = STANDARD_HEADERS) -> DataFrame:
-    """What ``Captures.flows(columns)`` leaves out of each capture: text in those columns, and all other columns."""
+def ingest_losses(
+    captures: Captures, columns: Mapping[str, str] = STANDARD_HEADERS, text_headers: Sequence[str] = ()
+) -> DataFrame:
+    """What ``Captures.flows`` leaves out of each capture: text in numeric ``columns``, and all other columns."""
     headers = string_array(columns.values())
     text = (
         text_cells(captures)
@@ -124,13 +132,13 @@ def ingest_losses(captures: Captures, columns: Mapping[str, str] = STANDARD_HEAD
         "file_path",
         F.coalesce("text_cells", F.lit(0)).alias("text_cells"),
         F.sort_array(F.coalesce("text_columns", F.array())).alias("text_columns"),
-        F.sort_array(F.array_except("names", headers)).alias("ignored_columns"),
+        F.sort_array(F.array_except("names", F.concat(headers, string_array(text_headers)))).alias("ignored_columns"),
     )
 
 
 def column_names(captures: Captures) -> DataFrame:
     """Every ``column_name`` that occurs in any header."""
-    return captures.headers.select(F.explode("names").alias("column_name")).distinct()
+    return captures.layouts.select(F.explode("names").alias("column_name")).distinct()
 
 
 def column_report(captures: Captures) -> DataFrame:
@@ -173,18 +181,14 @@ def _cell_counts(captures: Captures) -> DataFrame:
 
     Lines are counted by header layout and cell kinds first, so only distinct patterns are split into cells.
     """
-    layout = F.sha2(F.to_json("names"), 256)
-    patterns = captures.data_lines(layout=layout).groupBy("layout", cells.cell_kinds(F.col("line_text")).alias("kinds"))
+    patterns = captures.data_lines().groupBy("layout", cells.cell_kinds(F.col("line_text")).alias("kinds"))
     kinds = (
         patterns.count()
         .select("layout", "count", F.posexplode(F.split("kinds", ",")).alias("position", "kind"))
         .groupBy("layout", "position", "kind")
         .agg(F.sum("count").alias("count"))
     )
-    layouts = captures.headers.select("names", "repeats_names").distinct()
-    columns = layouts.select(layout.alias("layout"), counted_names().alias("names")).select(
-        "layout", F.posexplode("names").alias("position", "column_name")
-    )
+    columns = captures.layouts.select("layout", F.posexplode(counted_names()).alias("position", "column_name"))
 
     def cells_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
@@ -10,6 +10,7 @@ from flowloom.functions.columns import quoted
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEYS = 10_000
+HOT_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 48
 
 
@@ -25,9 +26,9 @@ def join_lookup(
     """Inner-join ``rows`` to a materialized ``lookup`` whose ``weight`` column counts each key's rows.
 
     A lookup measured at no more than ``BROADCAST_BYTES`` is broadcast. Of a larger one only the
-    ``HOT_KEYS`` heaviest keys are, so their rows stay where they are. The other keys are joined by
-    shuffle, and none of them can hold more than 1 / ``HOT_KEYS`` of the rows. Pass ``lookup_bytes``
-    if ``table_bytes`` has been computed already.
+    ``HOT_KEYS`` heaviest keys are, as far as they fit into ``HOT_BYTES``, so their rows stay where they
+    are. The other keys are joined by shuffle; after ``n`` broadcast keys none can hold more than 1 / ``n``
+    of the rows. Pass ``lookup_bytes`` if ``table_bytes`` has been computed already.
     """
     keys = list(keys)
     if lookup_bytes is None:
@@ -35,8 +36,11 @@ def join_lookup(
     if lookup_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), keys)
 
-    key_weights = lookup.groupBy(*keys).agg(F.sum(weight).alias(weight))
-    hot_keys = F.broadcast(key_weights.orderBy(F.desc(weight), *keys).limit(HOT_KEYS).select(*keys))
+    per_key = lookup.groupBy(*keys).agg(F.sum(weight).alias(weight), table_bytes(lookup).alias("key_bytes"))
+    order = [F.desc(weight), *keys]
+    heaviest = per_key.orderBy(*order).limit(HOT_KEYS)
+    fitting = heaviest.withColumn("fits", F.sum("key_bytes").over(Window.orderBy(*order)) <= HOT_BYTES).where("fits")
+    hot_keys = F.broadcast(fitting.select(*keys))
     hot = rows.join(F.broadcast(lookup.join(hot_keys, keys, "left_semi")), keys)
     cold = rows.join(hot_keys, keys, "left_anti").join(lookup.hint("merge"), keys)
     return hot.unionByName(cold)

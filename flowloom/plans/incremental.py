@@ -9,10 +9,11 @@ from flowloom.functions.labels import base_name, category, is_capture
 from flowloom.operators.joins import join_lookup
 from flowloom.plans.reports import Reports
 from flowloom.sources.batches import BatchedTables
-from flowloom.sources.captures import Captures, open_captures
-from flowloom.sources.folders import list_files, read_lines
+from flowloom.sources.captures import Captures, LandingFolder, in_loads, open_captures
+from flowloom.sources.flows import parsed_tables
+from flowloom.sources.folders import list_files
 from flowloom.sources.tables import read_table, table_path
-from flowloom.sources.workspace import materialize, scratch_folder
+from flowloom.sources.workspace import materialize, output_folder
 
 _DELIVERY = ["file_path", "modified_at"]
 
@@ -27,29 +28,27 @@ class FlowStore:
     costs what its own files cost, however large the table has become.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, all_columns: bool = False):
         self._tables = BatchedTables(spark, folder)
+        self._all_columns = all_columns
 
     def unseen(self, listing: DataFrame) -> DataFrame:
         """The captures in a listing of ``file_path`` and ``modified_at`` that no load has recorded."""
         deliveries = listing.where(is_capture()).select(*_DELIVERY).distinct()
         return deliveries.join(self.ledger(), _DELIVERY, "left_anti") if self._tables.batches() else deliveries
 
-    def load(self, listing: DataFrame, captures: Captures) -> None:
-        """Record a listing's unseen deliveries and store those that are now current. Stale ones are not parsed."""
+    def load(self, listing: DataFrame, captures: Captures | LandingFolder) -> None:
+        """Record a listing's unseen deliveries and store those that are now current. Only these are opened."""
         earlier = self._tables.batches()
-        sizes = captures.headers.select("file_path", "line_count")
-        entries = self.unseen(listing).withColumn("source_file", base_name()).join(sizes, "file_path", "left")
-        entries = materialize(entries.fillna(0, "line_count"))
+        entries = materialize(self.unseen(listing).withColumn("source_file", base_name()))
         if earlier and entries.isEmpty():
             return
-        ledger = entries.withColumn("batch_no", F.lit(earlier.stop))
+        ledger = entries.withColumns({"batch_no": F.lit(earlier.stop), "line_count": F.lit(0)})
         if earlier:
             ledger = ledger.unionByName(self.ledger())
         winners = captures.only(_current(ledger).where(F.col("batch_no") == earlier.stop))
-        self._tables.commit(
-            earlier.stop, {"flows": winners.flows(), "quarantine": winners.rejected_lines(), "ledger": entries}
-        )
+        sized = entries.join(winners.headers.select("file_path", "line_count"), "file_path", "left").fillna(0)
+        self._tables.commit(earlier.stop, parsed_tables(winners, self._all_columns) | {"ledger": sized})
 
     def load_backlog(self, listing: DataFrame, captures: Captures, loads: int) -> None:
         """Work off a listing in several loads of equal time spans, so that a stop loses at most one."""
@@ -60,8 +59,8 @@ class FlowStore:
 
     def compact(self) -> None:
         """Rewrite the store as one batch without replaced rows. The earlier batch folders may then be expired."""
-        tables = {"flows": self.flows(), "quarantine": self.quarantine(), "ledger": self.ledger()}
-        merged = {name: rows.drop("batch_no") for name, rows in tables.items()}
+        tables = {"flows": self.flows(), "quarantine": self.quarantine(), "losses": self.losses()}
+        merged = {name: rows.drop("batch_no") for name, rows in (tables | {"ledger": self.ledger()}).items()}
         self._tables.commit(self._tables.batches().stop, merged, supersede=True)
 
     def ledger(self) -> DataFrame:
@@ -76,13 +75,17 @@ class FlowStore:
         """The rejected lines of every version that was stored."""
         return self._tables.read("quarantine")
 
+    def losses(self) -> DataFrame:
+        """The text cells and ignored columns of every version that was stored."""
+        return self._tables.read("losses")
+
     def summary(self) -> DataFrame:
         """One row per capture: its current version, its number of deliveries, and the rows in the table."""
         current = materialize(_current(self.ledger()))
-        stored = (
-            self._rows_of(current)
-            .groupBy("file_path")
-            .agg(F.count("*").alias("stored_rows"), F.count_if(F.col("iat").isNull()).alias("missing_iat"))
+        rows = self._rows_of(current)
+        no_iat = F.col("iat").isNull() if "iat" in rows.columns else F.lit(True)
+        stored = rows.groupBy("file_path").agg(
+            F.count("*").alias("stored_rows"), F.count_if(no_iat).alias("missing_iat")
         )
         return (
             current.join(stored, "file_path", "left")
@@ -96,21 +99,24 @@ class FlowStore:
         return rows.drop("batch_no", "line_count")
 
 
-def update_store(spark: SparkSession, folder: str, store_dir: str, compact: bool = False) -> Reports:
-    """Merge the captures that are new in a landing folder into a stored flow table."""
-    store = FlowStore(spark, store_dir)
-    unseen = materialize(store.unseen(list_files(spark, folder)))
-    oldest = F.coalesce(F.min("modified_at"), F.current_timestamp())
-    lines = read_lines(spark, folder, modified_from_ms=unseen.agg(F.unix_millis(oldest)).first()[0])
-    store.load(unseen, Captures.from_lines(lines))
+def update_store(
+    spark: SparkSession, folder: str, store_dir: str, compact: bool = False, all_columns: bool = False
+) -> Reports:
+    """Merge the captures that are new in a landing folder into a stored flow table.
+
+    The table has the 45 standard features, or with ``all_columns`` every numeric column that any file brings.
+    """
+    store = FlowStore(spark, store_dir, all_columns)
+    for listing in in_loads(materialize(store.unseen(list_files(spark, folder)))):
+        store.load(listing, LandingFolder(spark, folder))
     if compact:
         store.compact()
-    return Reports(captures=store.summary, quarantine=store.quarantine)
+    return Reports(captures=store.summary, quarantine=store.quarantine, losses=store.losses)
 
 
-def incremental_capture_load(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
+def incremental_capture_load(spark: SparkSession, data_dir: str, loads: int = 2, output_dir: str = "") -> DataFrame:
     """The current version and stored rows of every capture, after the deliveries were merged in several loads."""
-    store = FlowStore(spark, scratch_folder(spark, "flow-store"))
+    store = FlowStore(spark, output_folder(spark, output_dir))
     captures = open_captures(spark, table_path(data_dir, "capture_lines"))
     store.load_backlog(read_table(spark, data_dir, "capture_files"), captures, loads)
     return store.summary()

@@ -3,30 +3,30 @@
 A ``source`` is a landing folder of ``*_train.pcap.csv`` files, or a Parquet table of their lines.
 """
 
-from functools import cache
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.operators import capture_checks
-from flowloom.plans.reports import Reports
-from flowloom.schema import STANDARD_HEADERS
+from flowloom.plans.reports import Reports, shared
 from flowloom.session import concurrently
 from flowloom.sources.captures import Captures, open_captures
-from flowloom.sources.flows import numeric_headers
+from flowloom.sources.flows import own_columns, parsed_tables
 from flowloom.sources.folders import list_files
 from flowloom.sources.tables import read_table, table_path, write_table
-from flowloom.sources.workspace import scratch_folder
+from flowloom.sources.workspace import materialize, output_folder
 
 
-def count_captures(spark: SparkSession, source: str) -> Reports:
+def count_captures(spark: SparkSession, source: str, output_dir: str = "") -> Reports:
     """Combine captures by column name, label the rows by file name and count them; list the rejected lines."""
     captures = open_captures(spark, source)
+    tally = materialize(capture_checks.line_tally(captures))
     return Reports(
-        label_counts=lambda: capture_checks.label_counts(captures).orderBy(F.desc("label_kind"), F.desc("row_count")),
-        rejected_lines=captures.rejected_lines,
-        labelled_rows=lambda: captures.flows(numeric_headers(captures)),
-    )
+        label_counts=lambda: capture_checks.label_counts(tally).orderBy(F.desc("label_kind"), F.desc("row_count")),
+        rejected_lines=lambda: tally.where("rejected IS NOT NULL").select("file_path", "rejected.*"),
+        labelled_rows=lambda: captures.flows(own_columns(captures).numeric),
+    ).saved(output_dir, "label_counts", "rejected_lines")
 
 
 def take_inventory(spark: SparkSession, folder: str) -> Reports:
@@ -35,14 +35,14 @@ def take_inventory(spark: SparkSession, folder: str) -> Reports:
     return Reports(inventory=lambda: capture_checks.inventory(listing, captures))
 
 
-def validate(spark: SparkSession, source: str) -> Reports:
+def validate(spark: SparkSession, source: str, output_dir: str = "") -> Reports:
     """Check captures before use: column types, missing cells, duplicates, differing headers and bad lines."""
-    return validation_reports(open_captures(spark, source))
+    return validation_reports(open_captures(spark, source), output_dir)
 
 
-def validation_reports(captures: Captures) -> Reports:
+def validation_reports(captures: Captures, output_dir: str = "") -> Reports:
     """The findings of ``validate``. None of them stops a job or changes the data."""
-    columns = cache(lambda: capture_checks.column_report(captures))
+    columns = shared(lambda: capture_checks.column_report(captures))
     row_totals = [F.max(name).alias(name) for name in ("row_count", "duplicate_rows", "duplicate_pct")]
     return Reports(
         columns=columns,
@@ -51,47 +51,42 @@ def validation_reports(captures: Captures) -> Reports:
         header_order=lambda: capture_checks.header_order_differences(captures),
         rejected_lines=captures.rejected_lines,
         faulty_lines=lambda: capture_checks.faulty_lines(captures),
-    )
+    ).saved(output_dir, "columns", "totals", "header_sets", "rejected_lines")
 
 
-def ingest(spark: SparkSession, source: str, output_dir: str, all_columns: bool = False) -> Reports:
+def ingest(
+    spark: SparkSession, source: str, output_dir: str, all_columns: bool = False, keep_text: bool = False
+) -> Reports:
     """Parse captures into ``flows.parquet`` and put broken lines into ``quarantine.parquet``, replacing both.
 
-    The table has the 45 standard features, or with ``all_columns`` whatever numeric columns the files hold.
+    The table has the 45 standard features, or with ``all_columns`` whatever numeric columns the files hold,
+    or with ``keep_text`` their text columns as well. ``losses.parquet`` tells what each file had beyond that.
     """
-    return store_captures(open_captures(spark, source), output_dir, all_columns)
-
-
-def store_captures(captures: Captures, output_dir: str, all_columns: bool = False) -> Reports:
-    """The work of ``ingest``. ``losses`` tells each file's text cells and ignored columns."""
-    columns = numeric_headers(captures) if all_columns else STANDARD_HEADERS
-    flows, quarantine = concurrently(
-        captures.lines.sparkSession,
-        [
-            lambda: write_table(captures.flows(columns), output_dir, "flows"),
-            lambda: write_table(captures.rejected_lines(), output_dir, "quarantine"),
-        ],
-    )
-    return Reports(
-        flows=lambda: flows,
-        quarantine=lambda: quarantine,
-        losses=lambda: capture_checks.ingest_losses(captures, columns),
-    )
+    return store_captures(open_captures(spark, source), output_dir, all_columns, keep_text)
+
+
+def store_captures(captures: Captures, output_dir: str, all_columns: bool = False, keep_text: bool = False) -> Reports:
+    """The work of ``ingest``."""
+    tables = parsed_tables(captures, all_columns, keep_text)
+    writes = {name: shared(partial(write_table, rows, output_dir, name)) for name, rows in tables.items()}
+    concurrently(captures.lines.sparkSession, writes.values())
+    return Reports(**writes)
 
 
-def load_and_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_and_count(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Data rows and files of the captures: in total, per category and per attack type."""
-    return count_captures(spark, table_path(data_dir, "capture_lines"))["label_counts"]
+    source = table_path(data_dir, "capture_lines")
+    return count_captures(spark, source, output_folder(spark, output_dir))["label_counts"]
 
 
-def validate_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_captures(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Missing cells, text cells, type and status of every column, with the duplicate rows of all captures."""
-    return validate(spark, table_path(data_dir, "capture_lines"))["columns"]
+    return validate(spark, table_path(data_dir, "capture_lines"), output_folder(spark, output_dir))["columns"]
 
 
-def ingest_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_captures(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """The typed, labelled flow table that ingesting the captures writes, with each row's file and line."""
-    return ingest(spark, table_path(data_dir, "capture_lines"), scratch_folder(spark, "ingest"))["flows"]
+    return ingest(spark, table_path(data_dir, "capture_lines"), output_folder(spark, output_dir))["flows"]
 
 
 def capture_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,51 @@
 """What a job hands back."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
+from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from flowloom.session import concurrently
+from flowloom.sources.tables import write_table
+
+
+def shared(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """A table that is built when it is first needed, and only once even if several threads need it."""
+    lock, cached = threading.Lock(), cache(build)
+
+    def built() -> DataFrame:
+        with lock:
+            return cached()
+
+    return built
 
 
 class Reports(Mapping[str, DataFrame]):
     """A job's result tables by name, the main one first.
 
-    Each is built when it is first asked for, so a caller pays only for the reports that it reads.
+    Each is built when it is first asked for or saved, so a caller pays only for the reports that it wants.
     """
 
     def __init__(self, **builders: Callable[[], DataFrame]):
-        self._builders = builders
-        self._built: dict[str, DataFrame] = {}
+        self._builders = {name: shared(build) for name, build in builders.items()}
+        self._saved: dict[str, DataFrame] = {}
+
+    def saved(self, output_dir: str, *names: str) -> "Reports":
+        """Write the named reports, or all, whole to ``<output_dir>/reports``, and serve them from there.
+
+        Without a folder nothing is written.
+        """
+
+        def save(name: str) -> None:
+            self._saved[name] = write_table(self[name], f"{output_dir}/reports", name)
+
+        if output_dir:
+            concurrently(SparkSession.active(), [partial(save, name) for name in names or self])
+        return self
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._built:
-            self._built[name] = self._builders[name]()
-        return self._built[name]
+        return self._saved[name] if name in self._saved else self._builders[name]()
 
     def __contains__(self, name: object) -> bool:
         return name in self._builders

@@ -48,7 +48,8 @@ LABEL_COLUMNS = ("category", "attack_type")
 ROW_KEYS = (("flow_id",), ("row_id",), ("file_path", "line_no"))
 INDICATOR_PREFIX = "Proto_"
 # Columns that jobs put beside the features, and whose names no feature may take.
-RESERVED_COLUMNS = (*LABEL_COLUMNS, *sum(ROW_KEYS, ()), "source_file", "split_name", "fold_no", "proto_column")
+_BOOKKEEPING = ("source_file", "split_name", "fold_no", "proto_column", "batch_no")
+RESERVED_COLUMNS = (*LABEL_COLUMNS, *sum(ROW_KEYS, ()), *_BOOKKEEPING)
 
 SPLIT_NAMES = ("train", "val", "test")
 # Result files call the linear model SGD, the forest RF and the network LSTM.

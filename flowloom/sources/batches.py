@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from flowloom.errors import InputError
 from flowloom.session import concurrently
-from flowloom.sources.files import read_json, write_json
+from flowloom.sources.files import literal_path, read_json, write_json
 
 
 class BatchedTables:
@@ -15,7 +15,8 @@ class BatchedTables:
 
     A batch is written to ``<table>/batch_no=<n>`` and counts only once ``manifest.json`` names it.
     A job that stops before then writes the same partitions again when it restarts, so rows are
-    neither lost nor doubled. One writer at a time may use the folder.
+    neither lost nor doubled. A batch may bring new columns, which are null in the others. One writer
+    at a time may use the folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -37,22 +38,32 @@ class BatchedTables:
 
     def commit(self, batch_no: int, tables: dict[str, DataFrame], supersede: bool = False) -> None:
         """Add the next batch to every table. With ``supersede`` the earlier batches stop counting."""
-        earlier = self.batches()
+        earlier = None if supersede else read_json(self.spark, self._manifest_path)
+        manifest = (earlier or {"first": batch_no, "schemas": {}}) | {"last": batch_no}
         concurrently(self.spark, [partial(self._write, name, rows, batch_no) for name, rows in tables.items()])
-        manifest = {
-            "first": earlier.start if earlier and not supersede else batch_no,
-            "last": batch_no,
-            "schemas": {name: rows.schema.jsonValue() for name, rows in tables.items()},
-        }
+        for name, rows in tables.items():
+            fields = manifest["schemas"].setdefault(name, StructType().jsonValue())["fields"]
+            known = {field["name"].lower() for field in fields}
+            fields += [field.jsonValue() for field in rows.schema if field.name.lower() not in known]
         write_json(self.spark, self._manifest_path, manifest)
 
+    def append(self, batch_no: int, tables: dict[str, DataFrame], max_batches: int) -> None:
+        """Commit the next batch. If ``max_batches`` count already, it absorbs them, so readers never open more."""
+        full = len(self.batches()) >= max_batches
+        if full:
+            tables = {
+                name: self.read(name).drop("batch_no").unionByName(rows, allowMissingColumns=True)
+                for name, rows in tables.items()
+            }
+        self.commit(batch_no, tables, supersede=full)
+
     def read(self, name: str) -> DataFrame:
         """The committed rows of a table, each with its ``batch_no``."""
         manifest = read_json(self.spark, self._manifest_path)
-        if manifest is None:
-            raise InputError(f"Nothing has been stored in {self.folder} yet")
+        if manifest is None or name not in manifest["schemas"]:
+            raise InputError(f"No {name} have been stored in {self.folder} yet")
         schema = StructType.fromJson(manifest["schemas"][name]).add("batch_no", "long")
-        paths = [self._path(name, batch_no) for batch_no in range(manifest["first"], manifest["last"] + 1)]
+        paths = [literal_path(self._path(name, number)) for number in range(manifest["first"], manifest["last"] + 1)]
         return self.spark.read.schema(schema).option("basePath", f"{self.folder}/{name}").parquet(*paths)
 
     def _write(self, name: str, rows: DataFrame, batch_no: int) -> None:

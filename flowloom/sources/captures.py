@@ -1,21 +1,27 @@
 """Capture files as typed rows, with columns matched by header name and never by position."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowloom.errors import InputError
 from flowloom.functions import cells
-from flowloom.functions.columns import quoted, string_array
+from flowloom.functions.columns import FINGERPRINT, digest, quoted, string_array
 from flowloom.functions.labels import base_name, is_capture, with_labels
-from flowloom.operators.joins import join_lookup
+from flowloom.operators.joins import join_lookup, table_bytes
+from flowloom.operators.ordering import sum_before
 from flowloom.schema import CAPTURE_SUFFIX, LABEL_COLUMNS, STANDARD_HEADERS
-from flowloom.sources.folders import read_lines
+from flowloom.sources.folders import scan_files, scan_folder
 from flowloom.sources.tables import is_table, open_table, spread
 from flowloom.sources.workspace import materialize
 
+FILES_PER_LOAD = 10_000
+_SPLIT = ("file_path", "split_start")
+
 
 def open_captures(spark: SparkSession, source: str, required: bool = True) -> "Captures":
     """The captures in a landing folder, or in a Parquet table of their lines.
@@ -24,58 +30,130 @@ def open_captures(spark: SparkSession, source: str, required: bool = True) -> "C
     """
     if is_table(source):
         return Captures.from_lines(open_table(spark, source))
-    captures = Captures.from_lines(read_lines(spark, source))
+    captures = Captures.from_scan(scan_folder(spark, source))
     if required and captures.headers.isEmpty():
         raise InputError(f"No *{CAPTURE_SUFFIX} file with any content was found in {source}")
     return captures
 
 
+@dataclass(frozen=True)
+class LandingFolder:
+    """A folder of captures from which a load opens just the files that it needs."""
+
+    spark: SparkSession
+    path: str
+
+    def only(self, files: DataFrame) -> "Captures":
+        """The captures whose ``file_path`` occurs in ``files``, which must be no more than one of ``in_loads``."""
+        paths = sorted(row.file_path for row in files.select("file_path").collect())
+        return Captures.from_scan(scan_files(self.spark, self.path, paths))
+
+
+def in_loads(files: DataFrame) -> list[DataFrame]:
+    """A listing in one or more parts of about ``FILES_PER_LOAD`` files. Files of one base name stay together."""
+    loads = max(math.ceil(files.count() / FILES_PER_LOAD), 1)
+    return [files.where(F.pmod(F.xxhash64(base_name()), F.lit(loads)) == load) for load in range(loads)]
+
+
 @dataclass(frozen=True)
 class Captures:
-    """The non-blank ``lines`` of capture files, and the ``headers`` that say how to read them.
+    """The ``lines`` of capture files, and their ``splits``, which say how to read them.
 
-    ``headers`` has one row per capture with a header: ``file_path``, ``header_line_no``,
-    ``line_count``, ``names`` and ``repeats_names``. Lines are joined to their header rather than
-    grouped by file, so many tasks share a huge capture, and all column layouts share one plan.
+    A split is the part of a file that one task reads. Its row holds the file's header and the ``shift``
+    that turns a line's ``read_no`` into its number in the file. Lines are joined to it rather than grouped
+    by file, so many tasks share a huge capture, and all column layouts share one plan. Text is parsed
+    straight from the scan and is neither copied nor, at scale, shuffled.
     """
 
     lines: DataFrame
-    headers: DataFrame
+    splits: DataFrame
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "Captures":
         """Find the headers in rows of ``file_path``, ``line_no`` and ``line_text``. Other files are left out."""
-        lines = lines.where(is_capture() & ~cells.is_blank(F.col("line_text")))
-        first_lines = lines.groupBy("file_path").agg(
-            F.min("line_no").alias("header_line_no"),
-            F.count("*").alias("line_count"),
-            F.min_by("line_text", "line_no").alias("names"),
+        whole_files = lines.where(is_capture()).withColumn("split_start", F.lit(0))
+        return cls._indexed(whole_files.withColumnRenamed("line_no", "read_no"), F.lit(0))
+
+    @classmethod
+    def from_scan(cls, lines: DataFrame) -> "Captures":
+        """Find the headers in a scan of files. A split's lines are numbered on from those of the splits before it."""
+        earlier_lines = sum_before(F.col("split_lines"), ["file_path"], ["split_start"])
+        return cls._indexed(lines, earlier_lines + 1 - F.col("first_read_no"))
+
+    @classmethod
+    def _indexed(cls, lines: DataFrame, shift: Column) -> "Captures":
+        filled = ~cells.is_blank(F.col("line_text"))
+        filled_no = F.when(filled, F.col("read_no"))
+        sizes = lines.groupBy(*_SPLIT).agg(
+            F.count("*").alias("split_lines"),
+            F.min("read_no").alias("first_read_no"),
+            F.min(filled_no).alias("first_filled_no"),
+            F.min_by("line_text", filled_no).alias("first_text"),
+        )
+        opening = F.struct((F.col("first_filled_no") + F.col("shift")).alias("line_no"), "first_text")
+        file = Window.partitionBy("file_path")
+        splits = (
+            sizes.withColumn("shift", shift)
+            .where(F.col("first_filled_no").isNotNull())
+            .select("*", F.min(opening).over(file).alias("header"), F.sum("split_lines").over(file).alias("line_count"))
+            .select(
+                *_SPLIT,
+                "split_lines",
+                "shift",
+                "line_count",
+                F.col("header.line_no").alias("header_line_no"),
+                (F.col("header") == opening).alias("holds_header"),
+                cells.header_names(F.col("header.first_text")).alias("names"),
+            )
         )
-        headers = first_lines.withColumn("names", cells.header_names(F.col("names")))
         repeats_names = F.size(F.array_distinct("names")) < F.size("names")
-        return cls(lines, materialize(headers.withColumn("repeats_names", repeats_names)))
+        described = splits.withColumns({"repeats_names": repeats_names, "layout": F.xxhash64("names")})
+        return cls(lines.where(filled), materialize(described))
+
+    @property
+    def headers(self) -> DataFrame:
+        """One row per capture with a header: ``file_path``, ``line_count`` and the header's ``names``."""
+        return self.splits.where("holds_header").select("file_path", "line_count", "names")
+
+    @cached_property
+    def layouts(self) -> DataFrame:
+        """The few distinct headers: their number ``layout``, ``names``, ``repeats_names`` and ``layout_lines``."""
+        distinct = self.splits.groupBy("layout", "names", "repeats_names")
+        return materialize(distinct.agg(F.sum("split_lines").alias("layout_lines")))
+
+    @cached_property
+    def split_lookup(self) -> tuple[DataFrame, int]:
+        """What a line needs to know of its split, as six numbers whatever the header, and that table's bytes."""
+        lookup = self.splits.select(*digest(*_SPLIT), "split_lines", "shift", "header_line_no", "layout")
+        return lookup, lookup.agg(table_bytes(lookup)).first()[0]
 
     def only(self, files: DataFrame) -> "Captures":
         """The captures whose ``file_path`` occurs in ``files``."""
-        return Captures(self.lines, materialize(self.headers.join(files, "file_path", "left_semi")))
+        return Captures(self.lines, materialize(self.splits.join(files, "file_path", "left_semi")))
 
-    def body(self, **per_file: Column) -> DataFrame:
-        """The lines after the headers with ``expected_cells``, ``found_cells`` and ``rejected``.
+    def body(self, **per_layout: Column) -> DataFrame:
+        """The non-blank lines after the headers with ``line_no``, ``expected_cells``, ``found_cells`` and ``rejected``.
 
         A line is rejected if a quote stays open, which leaves ``found_cells`` null, or if it has
-        more cells than its header. ``per_file`` adds columns computed once per file from ``names``.
+        more cells than its header. ``per_layout`` adds columns computed once per layout from ``names``.
         """
-        layouts = self.headers.withColumns({"expected_cells": F.size("names"), **per_file}).drop("names")
-        lines = join_lookup(spread(self.lines, "file_path", "line_no"), layouts, ["file_path"], "line_count")
+        lookup, lookup_bytes = self.split_lookup
+        keyed = spread(self.lines, "file_path", "read_no").select("*", *digest(*_SPLIT))
+        numbered = (
+            join_lookup(keyed, lookup, FINGERPRINT, "split_lines", lookup_bytes)
+            .withColumn("line_no", F.col("read_no") + F.col("shift"))
+            .where(F.col("line_no") > F.col("header_line_no"))
+        )
+        layouts = self.layouts.withColumns({"expected_cells": F.size("names"), **per_layout}).drop("names")
         return (
-            lines.where(F.col("line_no") > F.col("header_line_no"))
+            join_lookup(numbered, layouts, ["layout"], "layout_lines")
             .withColumn("found_cells", cells.cell_count(F.col("line_text")))
             .withColumn("rejected", F.coalesce(F.col("found_cells") > F.col("expected_cells"), F.lit(True)))
         )
 
-    def data_lines(self, **per_file: Column) -> DataFrame:
+    def data_lines(self, **per_layout: Column) -> DataFrame:
         """The lines of ``body`` that are not rejected."""
-        return self.body(**per_file).where(~F.col("rejected"))
+        return self.body(**per_layout).where(~F.col("rejected"))
 
     def rejected_lines(self) -> DataFrame:
         """The quarantine: every rejected line with its file, number, ``reason`` and whole text."""
@@ -96,21 +174,26 @@ class Captures:
             "coalesce(rejected_lines, 0) AS rejected_lines",
         )
 
-    def flows(self, columns: Mapping[str, str] = STANDARD_HEADERS) -> DataFrame:
-        """One labelled row per data line. ``columns`` maps each output column to its header.
+    def flows(self, columns: Mapping[str, str] = STANDARD_HEADERS, text_headers: Sequence[str] = ()) -> DataFrame:
+        """One labelled row per data line. ``columns`` maps each numeric output column to its header.
 
-        A value is null if its cell is missing or text, or if the line or the file lacks it.
+        A number is null if its cell is missing or text, or if the line or the file lacks it. The cells
+        under ``text_headers`` follow as strings.
         """
-        parsed = with_labels(self.parsed(list(columns.values())).withColumn("source_file", base_name()))
+        places = {f"text_at_{index}": _position_of(F.lit(header)) for index, header in enumerate(text_headers)}
+        parsed = with_labels(self.parsed(list(columns.values()), **places).withColumn("source_file", base_name()))
         values = [f"get(chosen_numbers, {index}) AS {quoted(name)}" for index, name in enumerate(columns)]
-        return parsed.selectExpr("file_path", "line_no", "source_file", *LABEL_COLUMNS, *values)
+        texts = [f"get(line_cells, {at}) AS {quoted(name)}" for at, name in zip(places, text_headers, strict=True)]
+        return parsed.withColumn("line_cells", cells.data_cells(F.col("line_text"))).selectExpr(
+            "file_path", "line_no", "source_file", *LABEL_COLUMNS, *values, *texts
+        )
 
-    def parsed(self, headers: Sequence[str], **per_file: Column) -> DataFrame:
+    def parsed(self, headers: Sequence[str], **per_layout: Column) -> DataFrame:
         """Data lines with their cells as ``numbers``, and those under the given headers as ``chosen_numbers``."""
         wanted = string_array(headers)
         # Files that already have the wanted layout get no positions, and their cells are not rearranged.
         positions = F.when(F.col("names") != wanted, F.transform(wanted, _position_of))
-        lines = self.data_lines(positions=positions, **per_file)
+        lines = self.data_lines(positions=positions, **per_layout)
         return lines.withColumn("numbers", cells.data_numbers(F.col("line_text"))).withColumn(
             "chosen_numbers", F.expr("if(positions IS NULL, numbers, transform(positions, at -> get(numbers, at)))")
         )

@@ -1,12 +1,21 @@
-"""Small files on whatever file system the cluster uses: manifests and progress records."""
+"""Paths, listings and small files, such as manifests, on whatever file system the cluster uses."""
 
 import json
+import re
 import uuid
+from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from flowloom.session import concurrently
+
+_LISTING_THREADS = 8
+_FOLDERS_PER_ROUND = 2_000
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves a path, and the fully qualified path."""
@@ -15,6 +24,34 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return file_system, file_system.makeQualified(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with the scheme of its file system."""
+    return hadoop_path(spark, path)[1].toString()
+
+
+def literal_path(path: str) -> str:
+    """A path for Spark's readers, which would take brackets, braces, ``*`` and ``?`` for a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The relative path and the modification time, in epoch milliseconds, of every file below a folder.
+
+    Several threads list many folders at once, and entries cross from the JVM in bulk, not one by one.
+    """
+    root = qualified(spark, folder).rstrip("/")
+    pending = [root]
+    while pending:
+        now, pending = pending[:_FOLDERS_PER_ROUND], pending[_FOLDERS_PER_ROUND:]
+        shares = filter(None, (now[thread::_LISTING_THREADS] for thread in range(_LISTING_THREADS)))
+        listings = concurrently(spark, [partial(_entries, spark, share) for share in shares], _LISTING_THREADS)
+        for path, is_folder, modified_ms in chain(*listings):
+            if is_folder == "true":
+                pending.append(path)
+            else:
+                yield path[len(root) + 1 :], int(modified_ms)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = hadoop_path(spark, path)
@@ -46,3 +83,18 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
     hadoop.FileContext.getFileContext(location.toUri(), file_system.getConf()).rename(draft, location, options)
+
+
+def _entries(spark: SparkSession, folders: list[str]) -> list[tuple[str, str, str]]:
+    """Path, folder flag and modification time of all that lies directly in the folders, each as text."""
+    apache = spark._jvm.org.apache
+    strings, collections = apache.commons.lang3.StringUtils, apache.commons.collections4
+    paths = apache.hadoop.util.StringUtils.stringToPath(strings.split("\0".join(folders), "\0"))
+    listed = hadoop_path(spark, folders[0])[0].listStatus(paths)
+    statuses = collections.IteratorUtils.toList(collections.IteratorUtils.getIterator(listed))
+
+    def of_all(getter: str) -> list[str]:
+        values = collections.CollectionUtils.collect(statuses, collections.TransformerUtils.invokerTransformer(getter))
+        return strings.join(values, "\0").split("\0") if values else []
+
+    return list(zip(*map(of_all, ("getPath", "isDirectory", "getModificationTime")), strict=True))

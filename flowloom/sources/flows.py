@@ -1,11 +1,13 @@
 """Opening flows wherever they are: in a Parquet table or still in a folder of captures."""
 
 import logging
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowloom.operators.capture_checks import column_names, text_cells
+from flowloom.operators.capture_checks import column_names, ingest_losses, text_cells
 from flowloom.operators.joins import join_lookup
 from flowloom.operators.ordering import with_sum_before
 from flowloom.schema import FEATURE_OF_HEADER, RESERVED_COLUMNS, STANDARD_HEADERS
@@ -18,10 +20,20 @@ logger = logging.getLogger(__name__)
 MAX_COLUMNS = 2_000
 
 
-def open_flows(spark: SparkSession, source: str) -> DataFrame:
-    """Rows of ``flow_id``, ``source_file`` and numeric features from a table or a capture folder."""
+class OwnColumns(NamedTuple):
+    """The columns of some captures: each ``numeric`` one with its header, and the headers kept as ``text``."""
+
+    numeric: dict[str, str]
+    text: list[str]
+
+
+def open_flows(spark: SparkSession, source: str, keep_text: bool = False) -> DataFrame:
+    """Rows of ``flow_id``, ``source_file`` and features from a table or a capture folder, for jobs of many passes.
+
+    A folder gives its numeric columns, and with ``keep_text`` also those that hold text.
+    """
     if not is_table(source):
-        return parse_flows(open_captures(spark, source))
+        return parse_flows(open_captures(spark, source), keep_text)
     table = open_table(spark, source)
     return table if "flow_id" in table.columns else with_flow_id(table)
 
@@ -31,27 +43,53 @@ def read_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_flows(spark, table_path(data_dir, "flows"))
 
 
-def parse_flows(captures: Captures) -> DataFrame:
-    """Parse the captures once into a staged table of the numeric columns that they really have."""
-    return with_flow_id(stage(captures.flows(numeric_headers(captures)), "flows"))
+def scan_flows(spark: SparkSession, source: str, features: Sequence[str] | None = None) -> DataFrame:
+    """Flows without ids for a job of one pass. A folder is parsed on the fly, only for ``features`` if given."""
+    if is_table(source):
+        return open_table(spark, source)
+    captures = open_captures(spark, source)
+    if features is None:
+        return captures.flows(own_columns(captures).numeric)
+    standard = _standard_columns(_header_names(captures))
+    return captures.flows({name: header for name, header in standard.items() if name in features})
+
+
+def parse_flows(captures: Captures, keep_text: bool = False) -> DataFrame:
+    """Parse the captures once into a staged table of the columns that they really have."""
+    numeric, text = own_columns(captures, keep_text)
+    return with_flow_id(stage(captures.flows(numeric, text), "flows"))
+
 
+def parsed_tables(captures: Captures, all_columns: bool = False, keep_text: bool = False) -> dict[str, DataFrame]:
+    """What every loader stores: the typed ``flows``, the ``quarantine`` of broken lines and each file's ``losses``.
 
-def numeric_headers(captures: Captures) -> dict[str, str]:
-    """Column name to header, for the standard headers present and all others that never hold text."""
-    names = {row.column_name for row in collect_at_most(column_names(captures), MAX_COLUMNS, "column names")}
-    columns = {feature: header for feature, header in STANDARD_HEADERS.items() if header in names}
-    others = sorted(names - set(FEATURE_OF_HEADER))
+    The flows have the 45 standard features, or with ``all_columns`` whatever numeric columns the files
+    hold, or with ``keep_text`` those and their text columns.
+    """
+    numeric, text = own_columns(captures, keep_text) if all_columns or keep_text else (STANDARD_HEADERS, [])
+    return {
+        "flows": captures.flows(numeric, text),
+        "quarantine": captures.rejected_lines(),
+        "losses": ingest_losses(captures, numeric, text),
+    }
+
+
+def own_columns(captures: Captures, keep_text: bool = False) -> OwnColumns:
+    """The standard headers present and all others that never hold text, and with ``keep_text`` also the rest."""
+    names = _header_names(captures)
+    columns, others = OwnColumns(_standard_columns(names), []), sorted(names - set(FEATURE_OF_HEADER))
     if not others:
         return columns
     textual = {row.column_name for row in text_cells(captures).select("column_name").distinct().collect()}
     for header in others:
-        taken = {"", *RESERVED_COLUMNS, *map(str.lower, columns)}
-        if header in textual:
-            logger.warning("Column %r holds text and is left out", header)
-        elif header.lower() in taken:
+        if header.lower() in {"", *RESERVED_COLUMNS, *map(str.lower, [*columns.numeric, *columns.text])}:
             logger.warning("Column %r has no name of its own and is left out", header)
+        elif header not in textual:
+            columns.numeric[header] = header
+        elif keep_text:
+            columns.text.append(header)
         else:
-            columns[header] = header
+            logger.warning("Column %r holds text and is left out; keep_text carries it along", header)
     return columns
 
 
@@ -62,3 +100,11 @@ def with_flow_id(rows: DataFrame) -> DataFrame:
     numbered = join_lookup(rows, starts, ["file_path"], "file_lines")
     flow_id = (F.col("file_start") + F.col("line_no")).alias("flow_id")
     return numbered.select(flow_id, "*").drop("file_path", "line_no", "file_lines", "file_start")
+
+
+def _header_names(captures: Captures) -> set[str]:
+    return {row.column_name for row in collect_at_most(column_names(captures), MAX_COLUMNS, "column names")}
+
+
+def _standard_columns(headers: set[str]) -> dict[str, str]:
+    return {feature: header for feature, header in STANDARD_HEADERS.items() if header in headers}

@@ -1,58 +1,103 @@
-"""Turning a landing folder into a listing and a table of numbered lines.
+"""Listing a landing folder and scanning the lines of its captures, whatever they are called.
 
 Paths are relative to the landing folder, so results do not change when the folder moves.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import islice
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.errors import InputError
-from flowloom.operators.joins import join_lookup
-from flowloom.operators.ordering import sum_before
 from flowloom.schema import CAPTURE_SUFFIX
-from flowloom.sources.files import exists, hadoop_path
+from flowloom.sources.files import exists, literal_path, qualified, walk
 from flowloom.sources.tables import local_frame
-from flowloom.sources.workspace import materialize, scratch_folder, stage
+from flowloom.sources.workspace import scratch_folder
 
-CAPTURE_SCAN_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{CAPTURE_SUFFIX}"}
 LISTING_PAGE = 100_000
+# Spark's scans pass over files and folders whose names begin like this.
+_HIDDEN_PREFIXES = (".", "_")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path`` and ``modified_at`` of all files in a folder and its subfolders.
 
-    Spark's own scans pass over empty files, which matter here, so the file system's listing is
-    paged into a table.
+    Spark's own scans pass over empty and hidden files, which matter here, so the file system's listing
+    is paged into a table.
     """
     _require_folder(spark, folder)
     schema = "file_path string, modified_ms long"
-    listing, entries = scratch_folder(spark, "listing"), _walk(spark, folder)
+    listing, entries = scratch_folder(spark, "listing"), walk(spark, folder)
     while True:
         page = list(islice(entries, LISTING_PAGE))
         local_frame(spark, page, schema).write.mode("append").parquet(listing)
         if len(page) < LISTING_PAGE:
             break
-    pages = spark.read.schema(schema).parquet(listing)
+    pages = spark.read.schema(schema).parquet(literal_path(listing))
     return pages.select("file_path", F.timestamp_millis("modified_ms").alias("modified_at"))
 
 
-def read_lines(spark: SparkSession, folder: str, modified_from_ms: int | None = None) -> DataFrame:
-    """``file_path``, ``line_no`` and ``line_text`` of every capture in a folder and its subfolders.
+def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of every capture in a folder and its subfolders. Nothing is copied, so files must not change meanwhile.
 
-    Files last modified before ``modified_from_ms``, in epoch milliseconds, are not opened.
+    A line has its ``file_path``, the ``split_start`` of the part of the file that one task reads, a
+    ``read_no`` that counts up within that part, and its ``line_text``.
     """
     _require_folder(spark, folder)
-    text = spark.read.options(**CAPTURE_SCAN_OPTIONS).text(folder)
-    if modified_from_ms is not None:
-        text = text.where(F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(modified_from_ms)))
-    return number_lines(with_origin(text, folder))
-
-
-def with_origin(text: DataFrame, folder: str) -> DataFrame:
-    """The lines of a text scan or stream, each with its file and the offset of its file split."""
+    reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter=f"*{CAPTURE_SUFFIX}")
+    passed_over = [
+        path
+        for path, _ in walk(spark, folder)
+        if path.endswith(CAPTURE_SUFFIX) and any(name.startswith(_HIDDEN_PREFIXES) for name in path.split("/"))
+    ]
+    return _pinned([_lines(reader.text(literal_path(folder)), folder), *_scans(spark, folder, passed_over)])
+
+
+def scan_files(spark: SparkSession, folder: str, paths: Sequence[str]) -> DataFrame:
+    """``scan_folder`` for exactly the given files. No other file is opened."""
+    no_lines = local_frame(spark, [], "file_path string, split_start long, line_text string")
+    return _pinned([no_lines, *_scans(spark, folder, paths)])
+
+
+def _scans(spark: SparkSession, folder: str, paths: Sequence[str]) -> list[DataFrame]:
+    """Spark opens a file in a hidden folder when asked by name. One that is hidden itself is read through a copy."""
+    hidden = {path for path in paths if path.rpartition("/")[2].startswith(_HIDDEN_PREFIXES)}
+    named = [literal_path(f"{folder}/{path}") for path in paths if path not in hidden]
+    scans = [_lines(spark.read.option("recursiveFileLookup", "true").text(named), folder)] if named else []
+    if hidden:
+        copies = _visible_copies(spark, folder, sorted(hidden))
+        lines = _lines(spark.read.option("recursiveFileLookup", "true").text(literal_path(copies)), copies)
+        scans.append(lines.withColumn("file_path", F.regexp_replace("file_path", "(^|/)-", "$1")))
+    return scans
+
+
+def _visible_copies(spark: SparkSession, folder: str, paths: Sequence[str]) -> str:
+    """A scratch folder to which the executors have copied files, with a hyphen before every name in their paths."""
+    copies = scratch_folder(spark, "hidden-captures")
+    roots = [qualified(spark, root).removeprefix("file:").replace("s3a://", "s3://") for root in (folder, copies)]
+
+    def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            try:
+                (origin, source_root), (scratch, target_root) = map(pyarrow.fs.FileSystem.from_uri, roots)
+                target = f"{target_root}/-{path.replace('/', '/-')}"
+                scratch.create_dir(target.rpartition("/")[0])
+                pyarrow.fs.copy_files(f"{source_root}/{path}", target, origin, scratch)
+            except (OSError, pa.ArrowException) as error:
+                yield pa.record_batch({"problem": [f"{path} cannot be read under its hidden name: {error}"]})
+
+    files = local_frame(spark, [(path,) for path in paths], "path string")
+    problem = files.mapInArrow(copy, "problem string").agg(F.min("problem")).first()[0]
+    if problem:
+        raise InputError(problem)
+    return copies
+
+
+def _lines(text: DataFrame, folder: str) -> DataFrame:
     return text.select(
         _relative_path(text.sparkSession, folder, F.col("_metadata.file_path")).alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -60,20 +105,13 @@ def with_origin(text: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Number the lines of ``with_origin`` from 1 in each file, while many tasks share a large file.
+def _pinned(scans: Sequence[DataFrame]) -> DataFrame:
+    """Plan the scans once, so that every pass, and every task that is run again, gives a line the same ``read_no``.
 
-    A task numbers the lines of its own split, which are then shifted by the line counts of the
-    file's earlier splits. The lines are staged first: that fixes their numbers, and gives all
-    later passes the same compressed snapshot of the folder.
+    Spark would otherwise cut the files anew for each action, by the number of cores at that moment.
     """
-    staged = stage(lines.withColumn("read_no", F.monotonically_increasing_id()), "lines")
-    split = ["file_path", "split_start"]
-    sizes = staged.groupBy(*split).agg(F.count("*").alias("line_count"), F.min("read_no").alias("first_read_no"))
-    shift = sum_before(F.col("line_count"), ["file_path"], ["split_start"]) + 1 - F.col("first_read_no")
-    shifts = materialize(sizes.select(*split, "line_count", shift.alias("shift")))
-    numbered = join_lookup(staged, shifts, split, "line_count")
-    return numbered.select("file_path", (F.col("read_no") + F.col("shift")).alias("line_no"), "line_text")
+    lines = reduce(DataFrame.union, scans).withColumn("read_no", F.monotonically_increasing_id())._jdf
+    return DataFrame(lines.sparkSession().createDataFrame(lines.rdd(), lines.schema()), scans[0].sparkSession)
 
 
 def _require_folder(spark: SparkSession, folder: str) -> None:
@@ -81,23 +119,8 @@ def _require_folder(spark: SparkSession, folder: str) -> None:
         raise InputError(f"The capture folder {folder} does not exist")
 
 
-def _root(spark: SparkSession, folder: str) -> str:
-    return hadoop_path(spark, folder)[1].toUri().getPath().rstrip("/") + "/"
-
-
-def _walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
-    """Path and modification time of each file. Like Spark, this skips names that begin with . or _."""
-    file_system, location = hadoop_path(spark, folder)
-    root, statuses = _root(spark, folder), file_system.listFiles(location, True)
-    while statuses.hasNext():
-        status = statuses.next()
-        path = status.getPath().toUri().getPath().removeprefix(root)
-        if not any(part.startswith((".", "_")) for part in path.split("/")):
-            yield path, status.getModificationTime()
-
-
 def _relative_path(spark: SparkSession, folder: str, uri: Column) -> Column:
     """A file URI as a plain path below the folder. In a URI's path, ``+`` stands for itself."""
-    root = _root(spark, folder)
-    encoded = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
-    return F.substr(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), F.lit(len(root) + 1))
+    depth = qualified(spark, folder).replace("://", ":", 1).rstrip("/").count("/")
+    below = F.regexp_extract(uri, rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.*)", 1)
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))

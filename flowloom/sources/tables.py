@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowloom.errors import InputError
+from flowloom.sources.files import literal_path
 
 # RFC 4180 quoting, and labels keep their outer spaces.
 CSV_OPTIONS = {
@@ -34,7 +35,7 @@ def is_table(path: str) -> bool:
 def open_table(spark: SparkSession, path: str) -> DataFrame:
     """The Parquet table at a path."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.parquet(literal_path(path))
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise InputError(f"There is no Parquet data at {path}") from None
@@ -50,12 +51,12 @@ def write_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Write the named Parquet table in place of an earlier one, and return it as stored."""
     path = table_path(output_dir, name)
     rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file or output folder as strings. Fails if the headers of its part files disagree."""
-    return spark.read.options(**CSV_OPTIONS, enforceSchema="false").csv(path)
+    return spark.read.options(**CSV_OPTIONS, enforceSchema="false").csv(literal_path(path))
 
 
 def write_csv(rows: DataFrame, output_dir: str, name: str) -> None:

@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,7 +11,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from flowloom.errors import InputError
-from flowloom.sources.files import hadoop_path
+from flowloom.sources.files import hadoop_path, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -19,14 +21,14 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
         if not configured and not context.master.startswith("local"):
             raise InputError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="flowloom-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
@@ -35,6 +37,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scope.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output_dir: str) -> str:
+    """Where a named query writes its files: to the folder that it was given, or else to scratch."""
+    return output_dir or scratch_folder(spark, "outputs")
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Put the scratch folders of a piece of work into one new folder, and remove that when the work ends."""
@@ -54,8 +61,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute a large table once into Parquet, so that later passes read only the columns they need."""
+def stage(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+    """Compute a large table once into Parquet, so that later passes read only the columns and partitions they need."""
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="flowloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

@@ -1,57 +1,89 @@
 """Appending capture files to a typed flow table as they land, each exactly once."""
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowloom.functions.columns import count_columns
-from flowloom.functions.labels import base_name, category
+from flowloom.functions.columns import count_columns, feature_columns
+from flowloom.functions.labels import base_name, category, is_capture
 from flowloom.plans.reports import Reports
-from flowloom.schema import FEATURES
 from flowloom.sources.batches import BatchedTables
-from flowloom.sources.captures import Captures
-from flowloom.sources.folders import CAPTURE_SCAN_OPTIONS, number_lines, with_origin
+from flowloom.sources.captures import Captures, LandingFolder, in_loads
+from flowloom.sources.flows import parsed_tables
+from flowloom.sources.folders import list_files
 from flowloom.sources.tables import is_table, table_path
-from flowloom.sources.workspace import scratch_folder, scratch_scope
-from flowloom.streaming.runtime import ANY_FILE_AGE, for_each_batch, read_stream
+from flowloom.sources.workspace import materialize, output_folder, scratch_scope
+from flowloom.streaming.runtime import for_each_batch, read_stream
+
+POLL_SECONDS = 10
 
 
-def watch_captures(spark: SparkSession, source: str, output_dir: str, follow: bool = False) -> Reports:
+def watch_captures(
+    spark: SparkSession,
+    source: str,
+    output_dir: str,
+    follow: bool = False,
+    all_columns: bool = False,
+    max_batches: int = 256,
+) -> Reports:
     """Append each new capture in a landing folder to a flow table, and its broken lines to a quarantine.
 
-    Files must appear whole, as they do when moved into place. ``source`` may also be a Parquet
-    table of capture lines, in which the lines of one capture must arrive together.
+    Files must appear whole, as they do when moved into place. ``source`` may also be a Parquet table of
+    capture lines, in which the lines of one capture must arrive together. The table has the 45 standard
+    features, or with ``all_columns`` every numeric column that any file brings. It is compacted into one
+    batch whenever it has ``max_batches``.
     """
     tables = BatchedTables(spark, output_dir)
-    if is_table(source):
-        lines = read_stream(spark, source, files_per_batch=None)
-    else:
-        lines = with_origin(spark.readStream.options(**CAPTURE_SCAN_OPTIONS, **ANY_FILE_AGE).text(source), source)
 
-    def store(batch: DataFrame, batch_no: int) -> None:
-        if tables.is_repeat(batch_no):
-            return
-        with scratch_scope(spark):
-            captures = Captures.from_lines(batch if is_table(source) else number_lines(batch))
-            outputs = {"flows": captures.flows(), "quarantine": captures.rejected_lines(), "headers": captures.headers}
-            tables.commit(batch_no, outputs)
+    def store(captures: Captures, files: DataFrame, batch_no: int) -> None:
+        tables.append(batch_no, parsed_tables(captures, all_columns) | {"files": files}, max_batches)
+
+    def store_lines(lines: DataFrame, batch_no: int) -> None:
+        if not tables.is_repeat(batch_no):
+            captures = Captures.from_lines(lines)
+            store(captures, captures.headers.select("file_path"), batch_no)
 
-    for_each_batch(lines, store, output_dir, follow)
+    if is_table(source):
+        for_each_batch(read_stream(spark, source, files_per_batch=None), store_lines, output_dir, follow)
+    else:
+        _poll(LandingFolder(spark, source), tables, store, follow)
     return Reports(
         captures=lambda: _stored_per_capture(tables),
         flows=lambda: tables.read("flows"),
         quarantine=lambda: tables.read("quarantine"),
+        losses=lambda: tables.read("losses"),
     )
 
 
-def stream_capture_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_capture_ingest(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """The stored rows, null cells and rejected lines of every capture, once all captures have been streamed."""
-    return watch_captures(spark, table_path(data_dir, "capture_lines"), scratch_folder(spark, "landed"))["captures"]
+    return watch_captures(spark, table_path(data_dir, "capture_lines"), output_folder(spark, output_dir))["captures"]
+
+
+def _poll(
+    landing: LandingFolder, tables: BatchedTables, store: Callable[[Captures, DataFrame, int], None], follow: bool
+) -> None:
+    """Store the listed captures that no batch has recorded. Spark's file stream would miss those with hidden names."""
+    while True:
+        with scratch_scope(landing.spark):
+            new = list_files(landing.spark, landing.path).where(is_capture()).select("file_path")
+            if tables.batches():
+                new = materialize(new.join(tables.read("files"), "file_path", "left_anti"))
+            if not (tables.batches() and new.isEmpty()):
+                for files in in_loads(new):
+                    store(landing.only(files), files, tables.batches().stop)
+        if not follow:
+            return
+        time.sleep(POLL_SECONDS)
 
 
 def _stored_per_capture(tables: BatchedTables) -> DataFrame:
-    null_cells = F.sum(count_columns("isnull({0})", FEATURES)).alias("null_cells")
-    stored = tables.read("flows").groupBy("file_path").agg(F.count("*").alias("stored_rows"), null_cells)
+    flows = tables.read("flows").drop("batch_no")
+    null_cells = F.sum(count_columns("isnull({0})", feature_columns(flows))).alias("null_cells")
+    stored = flows.groupBy("file_path").agg(F.count("*").alias("stored_rows"), null_cells)
     rejected = tables.read("quarantine").groupBy("file_path").agg(F.count("*").alias("rejected_lines"))
-    named = tables.read("headers").withColumn("source_file", base_name())
-    files = named.select("file_path", category().alias("category"))
+    with_header = tables.read("losses").withColumn("source_file", base_name())
+    files = with_header.select("file_path", category().alias("category"))
     return files.join(stored, "file_path", "left").join(rejected, "file_path", "left").fillna(0)

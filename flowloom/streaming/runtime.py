@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flowloom.sources.batches import BatchedTables
+from flowloom.sources.files import literal_path
 from flowloom.sources.tables import open_table, table_path
 
 # What a stream runs with unless the session says otherwise. RocksDB keeps state off the heap.
@@ -35,7 +36,7 @@ _STARTING = threading.Lock()
 
 def read_stream(spark: SparkSession, source: str, files_per_batch: int | None = 10_000) -> DataFrame:
     """A Parquet file, or a folder to which Parquet files keep being added, as a stream."""
-    parent, slash, name = source.rstrip("/").rpartition("/")
+    parent, slash, name = literal_path(source).rstrip("/").rpartition("/")
     # Spark streams from folders and patterns only; in braces, a single file's name is a pattern.
     pattern = f"{parent}{slash}{{{name}}}"
     reader = spark.readStream.schema(open_table(spark, source).schema).options(**ANY_FILE_AGE)

@@ -13,6 +13,7 @@ from flowloom.functions import cells
 from flowloom.functions.labels import with_labels
 from flowloom.plans import loading
 from flowloom.sources import folders
+from flowloom.sources.captures import open_captures
 from flowloom.sources.flows import open_flows
 from flowloom.sources.tables import local_frame
 from tests.support import assert_matches_sql, assert_rows, rows_of, write_files, write_landing_folder
@@ -78,9 +79,11 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path)
     folder = write_files(tmp_path, {"a_train.pcap.csv": text, "b_train.pcap.csv": "﻿1\n2"})
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    lines = folders.read_lines(session, folder)
-    assert lines.count() == 5002
-    assert lines.where("string(line_no) != line_text").isEmpty()
+    captures = open_captures(session, folder)
+    assert captures.lines.count() == 5002 and captures.splits.count() > 20
+    assert_rows(captures.headers.select("names"), [(["1"],), (["1"],)])
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    assert captures.body().where("string(line_no) = line_text").count() == 5000
 
 
 def test_a_folder_without_captures_is_a_clear_error(spark, tmp_path):
