@@ -1,16 +1,25 @@
 """Checks of prepared train, validation and test sets. They report findings and never raise."""
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
-from flowloom.functions.columns import count_columns, feature_columns, indicator_columns, quoted
+from flowloom.functions.cells import MISSING_WORDS
+from flowloom.functions.columns import feature_columns, indicator_columns, quoted, string_array
 from flowloom.functions.labels import label_rows
 from flowloom.functions.numbers import rounded_percent
+from flowloom.operators.ordering import top_ranked_per_group
 from flowloom.operators.quantiles import QUARTILES, percentiles
 from flowloom.operators.reshape import name_features, to_cells
+from flowloom.schema import LABEL_COLUMNS
 
+# A one-byte indicator cannot take more values. One that was scaled by mistake can, and shows its smallest.
+LISTED_VALUES = 256
 _NOT_BINARY = "({0} IS NULL OR {0} NOT IN (0, 1))"
+_FILLED_CELL = f"if(trim({{0}}) IN {('', *MISSING_WORDS)}, NULL, {{0}})"
 
 
 def data_columns(prepared: DataFrame) -> list[str]:
@@ -18,52 +27,87 @@ def data_columns(prepared: DataFrame) -> list[str]:
     return [name for name in prepared.columns if name not in ("row_id", "split_name")]
 
 
-def split_summary(prepared: DataFrame) -> DataFrame:
+def table_cells(prepared: DataFrame) -> DataFrame:
+    """Per split and column of a typed table: ``row_count``, ``missing_cells``, ``text_cells`` and ``bad_cells``.
+
+    ``bad_cells`` counts those of an indicator that are not 0 or 1, and is null for other columns.
+    """
+    fractional = {field.name for field in prepared.schema if isinstance(field.dataType, FractionalType)}
+    filled = {name: "nanvl({0}, NULL)" if name in fractional else "{0}" for name in data_columns(prepared)}
+    return _cells(prepared, ["split_name"], {name: (value, value) for name, value in filled.items()})
+
+
+def file_cells(files: Mapping[str, DataFrame], textual: Sequence[str]) -> DataFrame:
+    """``table_cells`` for splits read as strings, each by its own header. Without one, the column is null."""
+
+    def of_split(split_name: str, rows: DataFrame) -> DataFrame:
+        number = "nanvl(try_cast({0} AS float), NULL)"
+        readings = {name: (_FILLED_CELL, _FILLED_CELL if name in textual else number) for name in data_columns(rows)}
+        return _cells(rows, [], readings).withColumn("split_name", F.lit(split_name))
+
+    return reduce(DataFrame.unionByName, [of_split(*split) for split in files.items()])
+
+
+def label_counts(prepared: DataFrame) -> DataFrame:
+    """The ``count`` of rows per split, category and attack type."""
+    return prepared.groupBy("split_name", *LABEL_COLUMNS).count()
+
+
+def split_summary(cells: DataFrame, labels: DataFrame) -> DataFrame:
     """Per split: shape, labels, missing cells, whether header length is gone, and bad indicator cells."""
-    columns, indicators = data_columns(prepared), indicator_columns(prepared)
-    cells = prepared.groupBy("split_name").agg(
-        F.count("*").alias("row_count"),
-        _missing_per_column(prepared).alias("missing"),
-        F.sum(count_columns(_NOT_BINARY, indicators)).alias("bad_proto_cells"),
-    )
-    labels = prepared.groupBy("split_name").agg(
+    distinct = labels.groupBy("split_name").agg(
         F.count_distinct("category").alias("categories"), F.count_distinct("attack_type").alias("attack_types")
     )
-    has_header_length = "header_length" in map(str.lower, columns)
-    return cells.join(labels, "split_name").select(
-        "split_name",
-        "row_count",
-        F.lit(len(columns)).alias("column_count"),
-        "categories",
-        "attack_types",
-        F.expr("aggregate(missing, 0L, (total, cells) -> total + cells)").alias("missing_cells"),
-        F.expr("size(array_remove(missing, 0L))").alias("columns_with_missing"),
-        F.when(F.array_max("missing") == 0, "PASS").otherwise("WARNING").alias("missing_status"),
-        F.lit("FAIL" if has_header_length else "PASS").alias("header_length_status"),
-        F.lit(len(indicators)).alias("proto_columns"),
-        "bad_proto_cells",
-    )
+    figures = [
+        "max(row_count) AS row_count",
+        "int(count(column_name)) AS column_count",
+        "coalesce(max(categories), 0) AS categories",
+        "coalesce(max(attack_types), 0) AS attack_types",
+        "coalesce(sum(missing_cells), 0) AS missing_cells",
+        "int(count_if(missing_cells > 0)) AS columns_with_missing",
+        "if(bool_or(missing_cells > 0), 'WARNING', 'PASS') AS missing_status",
+        "if(bool_or(lower(column_name) = 'header_length'), 'FAIL', 'PASS') AS header_length_status",
+        "int(count(bad_cells)) AS proto_columns",
+        "coalesce(sum(bad_cells), 0) AS bad_proto_cells",
+    ]
+    return cells.join(distinct, "split_name", "left").groupBy("split_name").agg(*map(F.expr, figures))
 
 
-def columns_with_missing(prepared: DataFrame) -> DataFrame:
-    """``missing_cells`` for each split and ``column_name`` that has any."""
-    counts = prepared.groupBy("split_name").agg(_missing_per_column(prepared).alias("missing"))
-    listed = counts.select("split_name", F.posexplode("missing").alias("position", "missing_cells"))
-    return name_features(listed.where("missing_cells > 0"), data_columns(prepared), "column_name")
+def layout_findings(cells: DataFrame) -> DataFrame:
+    """What is wrong with the splits as files: a ``finding`` per split and kind, with the ``columns`` concerned."""
 
+    def in_order(name: Column) -> Column:
+        return F.array_compact(F.sort_array(F.collect_list(F.struct("position", name.alias("name"))))["name"])
 
-def label_shares(prepared: DataFrame) -> DataFrame:
+    splits = cells.groupBy("split_name", "row_count").agg(
+        in_order(F.col("column_name")).alias("names"),
+        in_order(F.when(F.col("text_cells") > 0, F.col("column_name"))).alias("with_text"),
+    )
+    compared = splits.withColumn("expected", splits.where("split_name = 'train'").select("names").scalar())
+    names, expected = F.col("names"), F.col("expected")
+    concerned = {
+        "lacks_labels": F.array_except(string_array(LABEL_COLUMNS), names),
+        "lacks_columns": F.array_except(expected, names),
+        "adds_columns": F.array_except(names, expected),
+        "holds_text": F.col("with_text"),
+    }
+    findings = {finding: F.when(F.size(columns) > 0, columns) for finding, columns in concerned.items()}
+    findings["other_order"] = F.when(F.array_intersect(names, expected) != F.array_intersect(expected, names), names)
+    findings["no_rows"] = F.when(F.col("row_count") == 0, string_array([]))
+    listed = F.map_from_arrays(string_array(findings), F.array(*findings.values()))
+    return compared.select("split_name", F.explode(listed).alias("finding", "columns")).dropna()
+
+
+def label_shares(labels: DataFrame) -> DataFrame:
     """The percentage of each category and attack type in each split, beside that in the whole table."""
     rows = F.col("row_count")
     counts = (
-        prepared.groupBy("split_name", "category", "attack_type")
-        .count()
-        .select("split_name", label_rows(category=F.col("category"), attack_type=F.col("attack_type")), "count")
+        labels.select("split_name", label_rows(category=F.col("category"), attack_type=F.col("attack_type")), "count")
         .groupBy("split_name", "label_kind", "label")
         .agg(F.sum("count").alias("row_count"))
         .withColumn("label_rows", F.sum(rows).over(Window.partitionBy("label_kind", "label")))
     )
-    splits = prepared.groupBy("split_name").agg(F.count("*").alias("split_rows"))
+    splits = labels.groupBy("split_name").agg(F.sum("count").alias("split_rows"))
     return counts.join(splits, "split_name").select(
         "split_name",
         "label_kind",
@@ -74,27 +118,29 @@ def label_shares(prepared: DataFrame) -> DataFrame:
     )
 
 
-def indicator_values(prepared: DataFrame) -> DataFrame:
+def indicator_values(prepared: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     """The values found in each indicator column of each split, and whether they are only 0 and 1.
 
-    ``found_values`` holds integers for integer columns, and doubles for columns read from CSV.
+    ``found_values`` holds the smallest ``LISTED_VALUES``: integers for integer columns, and doubles for
+    columns read from CSV. The counts cover all rows. With ``cells``, a split has only its own columns.
     """
-    indicators = indicator_columns(prepared)
+    indicators, column = indicator_columns(prepared), ["split_name", "position"]
     fractional = any(isinstance(prepared.schema[name].dataType, FractionalType) for name in indicators)
     value = F.col("value").cast("double" if fractional else "int")
+    counts = to_cells(prepared, indicators, ["split_name"]).groupBy(*column, "value").count()
+    smallest = top_ranked_per_group(counts, column, [F.asc_nulls_last("value"), "count"], LISTED_VALUES)
+    totals = counts.groupBy(*column).agg(
+        F.expr("sum(if(value = 1, count, 0))").alias("one_rows"),
+        F.expr(f"sum(if({_NOT_BINARY.format('value')}, count, 0))").alias("bad_rows"),
+    )
     found = (
-        to_cells(prepared, indicators, ["split_name"])
-        .groupBy("split_name", "position", "value")
-        .count()
-        .groupBy("split_name", "position")
-        .agg(
-            F.sort_array(F.collect_list(value)).alias("found_values"),
-            F.expr("sum(if(value = 1, count, 0))").alias("one_rows"),
-            F.expr(f"sum(if({_NOT_BINARY.format('value')}, count, 0))").alias("bad_rows"),
-        )
+        smallest.groupBy(*column)
+        .agg(F.sort_array(F.collect_list(value)).alias("found_values"))
+        .join(totals, column)
         .withColumn("status", F.when(F.col("bad_rows") == 0, "PASS").otherwise("FAIL"))
     )
-    return name_features(found, indicators, "column_name")
+    named = name_features(found, indicators, "column_name")
+    return named if cells is None else named.join(cells, ["split_name", "column_name"], "left_semi")
 
 
 def scaling_summary(prepared: DataFrame) -> DataFrame:
@@ -111,10 +157,16 @@ def scaling_summary(prepared: DataFrame) -> DataFrame:
     )
 
 
-def _missing_per_column(prepared: DataFrame) -> Column:
-    """Aggregate: an array with the number of null and NaN cells of each data column."""
-    present = [
-        f"nanvl({quoted(name)}, NULL)" if isinstance(prepared.schema[name].dataType, FractionalType) else quoted(name)
-        for name in data_columns(prepared)
-    ]
-    return F.expr(f"array({', '.join(f'count(*) - count({value})' for value in present)})")
+def _cells(rows: DataFrame, keys: Sequence[str], readings: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Of a column's two SQL templates, the first is null if a cell is missing, and the second also if it is text."""
+    indicators, figures = indicator_columns(rows), []
+    for name, templates in readings.items():
+        filled, usable = (template.format(quoted(name)) for template in templates)
+        bad = f"count_if({_NOT_BINARY.format(usable)})" if name in indicators else "bigint(NULL)"
+        figures.append(f"struct(count(*) - count({filled}), count({filled}) - count({usable}), {bad})")
+    kind = "array<struct<missing_cells: bigint, text_cells: bigint, bad_cells: bigint>>"
+    per_column = F.expr(f"array({', '.join(figures)})").cast(kind).alias("per_column")
+    wide = rows.groupBy(*keys).agg(F.count("*").alias("row_count"), per_column)
+    long = wide.select(*keys, "row_count", F.posexplode_outer("per_column").alias("position", "figures"))
+    column_name = F.get(string_array(readings), "position").alias("column_name")
+    return long.select(*keys, "row_count", "position", column_name, "figures.*")

@@ -1,36 +1,52 @@
 """Checking prepared train, validation and test sets before anything is trained on them."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowloom.operators import duplicates, split_checks
-from flowloom.plans.reports import Reports
-from flowloom.sources.splits import open_splits
-from flowloom.sources.tables import local_frame, table_path
-from flowloom.sources.workspace import materialize
+from flowloom.plans.reports import Reports, shared
+from flowloom.sources.splits import combine_splits, meant_as_text, read_split_files
+from flowloom.sources.tables import is_table, open_table, table_path
+from flowloom.sources.workspace import materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
-
-def verify(spark: SparkSession, source: str) -> Reports:
-    """Verify a folder of CSV splits or a table of prepared flows. Findings warn and never stop the job."""
-    prepared = open_splits(spark, source)
-    names = list(enumerate(split_checks.data_columns(prepared)))
+_SAVED = ("summary", "findings", "label_shares", "missing_cells", "columns", "indicators")
+
+
+def verify(spark: SparkSession, source: str, output_dir: str = "") -> Reports:
+    """Verify a folder of CSV splits or a table of prepared flows. Findings warn and never stop the job.
+
+    Each CSV split is judged by its own header. ``findings`` names splits without rows, headers that differ
+    from train's, absent labels and text in number columns. With ``output_dir`` the reports are saved,
+    but for the two that cost further passes: ``scaling`` and ``seen_in_train``.
+    """
+    if is_table(source):
+        prepared = open_table(spark, source)
+        count_cells = partial(split_checks.table_cells, prepared)
+    else:
+        files, textual = read_split_files(spark, source), meant_as_text(spark, source)
+        prepared = combine_splits(files, textual)
+        count_cells = partial(split_checks.file_cells, files, textual)
+    cells = shared(lambda: materialize(count_cells()))
+    labels = shared(lambda: materialize(split_checks.label_counts(prepared)))
     return Reports(
-        summary=lambda: _with_warnings(split_checks.split_summary(prepared)),
-        label_shares=lambda: split_checks.label_shares(prepared),
-        missing_cells=lambda: split_checks.columns_with_missing(prepared),
-        columns=lambda: local_frame(spark, names, "position int, column_name string"),
-        indicators=lambda: split_checks.indicator_values(prepared),
+        summary=lambda: _warn_of_cells(materialize(split_checks.split_summary(cells(), labels()))),
+        findings=lambda: _warn_of_findings(materialize(split_checks.layout_findings(cells()))),
+        label_shares=lambda: split_checks.label_shares(labels()),
+        missing_cells=lambda: cells().where("missing_cells > 0").select("split_name", "column_name", "missing_cells"),
+        columns=lambda: cells().select("split_name", "position", "column_name").dropna(),
+        indicators=lambda: split_checks.indicator_values(prepared, None if is_table(source) else cells()),
         scaling=lambda: split_checks.scaling_summary(prepared),
         seen_in_train=lambda: duplicates.seen_in_train(prepared),
-    )
+    ).saved(output_dir, *_SAVED)
 
 
-def verify_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_splits(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Shape, labels, missing cells, the dropped column and the protocol indicators of every split."""
-    return _verified(spark, data_dir)["summary"]
+    return verify(spark, table_path(data_dir, "prepared_flows"), output_folder(spark, output_dir))["summary"]
 
 
 def split_label_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +78,9 @@ def _verified(spark: SparkSession, data_dir: str) -> Reports:
     return verify(spark, table_path(data_dir, "prepared_flows"))
 
 
-def _with_warnings(summary: DataFrame) -> DataFrame:
-    summary = materialize(summary)
-    findings = summary.where("missing_cells > 0 OR header_length_status = 'FAIL' OR bad_proto_cells > 0")
-    for split in findings.toLocalIterator():
+def _warn_of_cells(summary: DataFrame) -> DataFrame:
+    faulty = summary.where("missing_cells > 0 OR header_length_status = 'FAIL' OR bad_proto_cells > 0")
+    for split in faulty.toLocalIterator():
         logger.warning(
             "Split %r: %d missing cells, %d bad indicator cells, header length check %s",
             split.split_name,
@@ -74,3 +89,9 @@ def _with_warnings(summary: DataFrame) -> DataFrame:
             split.header_length_status,
         )
     return summary
+
+
+def _warn_of_findings(findings: DataFrame) -> DataFrame:
+    for split_name, finding, columns in findings.toLocalIterator():
+        logger.warning("Split %r: %s %s", split_name, finding.replace("_", " "), ", ".join(columns))
+    return findings

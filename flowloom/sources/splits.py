@@ -1,38 +1,72 @@
 """The train, validation and test sets as CSV outputs."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.errors import InputError
-from flowloom.functions.columns import quoted
-from flowloom.schema import FEATURE_OF_HEADER, LABEL_COLUMNS, SPLIT_NAMES
+from flowloom.functions.columns import quoted, text_columns
+from flowloom.schema import FEATURE_OF_HEADER, LABEL_COLUMNS, SPLIT_NAMES, STANDARD_HEADERS
 from flowloom.session import concurrently
-from flowloom.sources.files import exists
+from flowloom.sources.files import exists, read_json, write_json
 from flowloom.sources.tables import is_table, open_table, read_csv, write_csv
 from flowloom.sources.workspace import stage
 
 
-def write_splits(rows: DataFrame, columns: Sequence[str], output_dir: str) -> None:
+def write_splits(rows: DataFrame, columns: Sequence[str], output_dir: str, original_headers: bool = False) -> None:
     """Write the columns to ``train``, ``val`` and ``test`` by ``split_name``, replacing earlier outputs.
 
-    Three filtered writes run side by side. Unlike one partitioned write they sort nothing, and a
-    split without rows still gets its header.
+    Three writes run side by side, so that a split without rows still gets its header. With
+    ``original_headers`` the features are spelled as in the captures, such as ``Tot size``.
     """
-    parts = {name: rows.where(F.col("split_name") == name).selectExpr(*map(quoted, columns)) for name in SPLIT_NAMES}
+    spelled = STANDARD_HEADERS if original_headers else {}
+    written = [f"{quoted(name)} AS {quoted(spelled.get(name, name))}" for name in columns]
+    parts = {name: rows.where(F.col("split_name") == name).selectExpr(*written) for name in SPLIT_NAMES}
     concurrently(rows.sparkSession, [partial(write_csv, part, output_dir, name) for name, part in parts.items()])
+    write_json(rows.sparkSession, _text_list(output_dir), [name for name in text_columns(rows) if name in columns])
 
 
-def read_splits(spark: SparkSession, folder: str, names: Sequence[str] = SPLIT_NAMES) -> DataFrame:
-    """The named splits of a folder, combined by column name, with their ``split_name``.
+def read_split_files(spark: SparkSession, folder: str, names: Sequence[str] = SPLIT_NAMES) -> dict[str, DataFrame]:
+    """Each named split as strings under its own header, with the standard features in their table spelling.
+
+    A split is a folder of part files such as ``train``, or one file such as ``train.csv``.
+    """
+
+    def read(name: str) -> DataFrame:
+        path = next((path for path in (f"{folder}/{name}", f"{folder}/{name}.csv") if exists(spark, path)), None)
+        if path is None:
+            raise InputError(f"{folder} holds neither {name} nor {name}.csv")
+        cells = read_csv(spark, path)
+        return cells.toDF(*[FEATURE_OF_HEADER.get(header, header) for header in cells.columns])
+
+    return dict(zip(names, concurrently(spark, [partial(read, name) for name in names]), strict=True))
+
+
+def meant_as_text(spark: SparkSession, folder: str) -> list[str]:
+    """The columns of a folder's splits that are no numbers: the labels, and text that preprocessing carried along."""
+    return [*LABEL_COLUMNS, *(read_json(spark, _text_list(folder)) or [])]
 
-    A split is a folder of part files such as ``train``, or one file such as ``train.csv``. All
-    columns but the labels are read as floats, so that an indicator scaled by mistake shows.
+
+def combine_splits(files: Mapping[str, DataFrame], textual: Sequence[str]) -> DataFrame:
+    """The splits combined by column name, with their ``split_name``. A column or label that a split lacks is null.
+
+    All columns but the ``textual`` ones become floats, so that an indicator scaled by mistake shows.
     """
-    parts = concurrently(spark, [partial(_read_split, spark, folder, name) for name in names])
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+    def typed(name: str) -> str:
+        return quoted(name) if name in textual else f"try_cast({quoted(name)} AS float) AS {quoted(name)}"
+
+    parts = [rows.selectExpr(f"'{name}' AS split_name", *map(typed, rows.columns)) for name, rows in files.items()]
+    combined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    absent = [name for name in LABEL_COLUMNS if name not in combined.columns]
+    return combined.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+
+
+def read_splits(spark: SparkSession, folder: str, names: Sequence[str] = SPLIT_NAMES) -> DataFrame:
+    """The named splits of a folder as one typed table."""
+    return combine_splits(read_split_files(spark, folder, names), meant_as_text(spark, folder))
 
 
 def open_splits(spark: SparkSession, source: str, names: Sequence[str] | None = None) -> DataFrame:
@@ -48,15 +82,5 @@ def open_splits(spark: SparkSession, source: str, names: Sequence[str] | None =
     return stage(rows.select(F.monotonically_increasing_id().alias("row_id"), "*"), "splits")
 
 
-def _read_split(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    path = next((path for path in (f"{folder}/{name}", f"{folder}/{name}.csv") if exists(spark, path)), None)
-    if path is None:
-        raise InputError(f"{folder} holds neither {name} nor {name}.csv")
-    text = read_csv(spark, path)
-    typed = [
-        header
-        if header in LABEL_COLUMNS
-        else f"try_cast({quoted(header)} AS float) AS {quoted(FEATURE_OF_HEADER.get(header, header))}"
-        for header in text.columns
-    ]
-    return text.selectExpr(f"'{name}' AS split_name", *typed)
+def _text_list(folder: str) -> str:
+    return f"{folder}/text_columns.json"
