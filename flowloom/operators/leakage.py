@@ -37,16 +37,28 @@ def constant_files(flows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return for_every_feature(name_features(counts, columns), columns, **dict.fromkeys(counts.columns[1:], 0))
 
 
-def distinct_per_category(flows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def value_counts(flows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``count`` of each ``value`` per ``source_file`` and column ``position``: all that the audit needs."""
+    return _counted(to_cells(flows, columns, ["source_file"]))
+
+
+def ranges_per_file(value_counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Minimum, maximum and exact distinct count per file and feature."""
+    ranges = value_counts.groupBy("source_file", "position").agg(
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"), F.count("value").alias("distinct_values")
+    )
+    return name_features(ranges, columns)
+
+
+def distinct_per_category(value_counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct values per category and feature, and how many of them no other category has.
 
     The categories of a value are kept as bits of one integer, which needs a single large shuffle.
     """
     names = string_array([*CATEGORY_WORDS, UNKNOWN_CATEGORY])
-    numbered = flows.withColumn("category_no", (F.array_position(names, category()) - 1).cast("int"))
+    numbered = value_counts.withColumn("category_no", (F.array_position(names, category()) - 1).cast("int"))
     owners = (
-        to_cells(numbered, columns, ["category_no"])
-        .groupBy("position", "value")
+        numbered.groupBy("position", "value")
         .agg(F.expr("bit_or(shiftleft(1, category_no))").alias("owners"))
         .groupBy("position", "owners")
         .agg(F.count("value").alias("value_count"))
@@ -63,15 +75,24 @@ def distinct_per_category(flows: DataFrame, columns: Sequence[str]) -> DataFrame
     return name_features(counts, columns)
 
 
-def leakage_summary(flows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def leakage_summary(value_counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct values and constant files of every feature, and what the few-valued ones tell of the labels."""
-    counts = distinct_counts(flows, columns).select("feature", "distinct_values").collect()
-    few_valued = [feature for feature, distinct_values in counts if distinct_values < FEW_VALUES]
-    information = value_information(flows, few_valued).select("feature", *[f"nmi_{label}" for label in LABELS])
+    distinct = dict(value_counts.groupBy("position").agg(F.count_distinct("value")).collect())
+    counts = [(name, distinct.get(position, 0)) for position, name in enumerate(columns)]
+    few_valued = [position for position, (_, values) in enumerate(counts) if values < FEW_VALUES]
+    information = name_features(_information(value_counts.where(F.col("position").isin(few_valued))), columns)
+    files = (
+        ranges_per_file(value_counts, columns)
+        .groupBy("feature")
+        .agg(F.count_if(F.col("distinct_values") == 1).alias("constant_files"), F.count("*").alias("total_files"))
+    )
+    shares = [f"nmi_{label}" for label in LABELS]
     return (
-        local_frame(flows.sparkSession, counts, "feature string, distinct_values long")
-        .join(constant_files(flows, columns).select("feature", "constant_files", "total_files"), "feature")
-        .join(information, "feature", "left")
+        local_frame(value_counts.sparkSession, counts, "feature string, distinct_values long")
+        .join(files, "feature", "left")
+        .join(information.select("feature", *shares), "feature", "left")
+        .fillna(0)
+        .withColumns({name: F.when(F.col("distinct_values") < FEW_VALUES, F.col(name)) for name in shares})
     )
 
 
@@ -86,7 +107,7 @@ def few_valued_columns(flows: DataFrame, columns: Sequence[str]) -> list[str]:
 
 def value_information(flows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Mutual information between each column and each label, plain and as a share of the label's entropy."""
-    found = _information(to_cells(flows, columns, ["source_file"])).drop("outcomes")
+    found = _information(value_counts(flows, columns)).drop("outcomes")
     return for_every_feature(name_features(found, columns), columns, **dict.fromkeys(found.columns[1:], 0))
 
 
@@ -105,7 +126,7 @@ def binned_information(flows: DataFrame, columns: Sequence[str], bins: int = 50)
         ]
         for row in sorted(found.collect(), key=lambda row: row.position)
     ]
-    information = _information(_binned(to_cells(flows, columns, ["source_file"]), edges, bins))
+    information = _information(_counted(_binned(to_cells(flows, columns, ["source_file"]), edges, bins)))
     return name_features(information, columns).select(
         "feature", F.col("outcomes").cast("int").alias("bins"), *[f"nmi_{label}" for label in LABELS]
     )
@@ -123,7 +144,11 @@ def _binned(cells: DataFrame, edges: list[list[float | None]], bins: int) -> Dat
     return searched.withColumn("value", F.when(value.isNotNull(), at % width)).drop("at")
 
 
-def _information(cells: DataFrame) -> DataFrame:
+def _counted(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("position", "value", "source_file").count()
+
+
+def _information(value_counts: DataFrame) -> DataFrame:
     """Per feature, what ``value`` tells about each label. A missing value is one more outcome.
 
     Mutual information is H(value) + H(label) - H(value, label). Each entropy is a plain sum over
@@ -131,7 +156,7 @@ def _information(cells: DataFrame) -> DataFrame:
     """
     dimensions = ["value", *LABELS]
     margins = [["value"], *[[label] for label in LABELS], *[["value", label] for label in LABELS]]
-    table = cells.groupBy("position", "value", "source_file").count().withColumn("category", category())
+    table = value_counts.withColumn("category", category())
     outcomes = table.groupingSets([["position", *margin] for margin in margins], "position", *dimensions).agg(
         F.sum("count").alias("count"),
         F.concat_ws("_", *[F.when(F.grouping(name) == 0, name) for name in dimensions]).alias("margin"),

@@ -88,21 +88,6 @@ def distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return for_every_feature(named, columns, distinct_values=0, missing_cells=0, few_valued=True)
 
 
-def value_ranges(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Minimum, maximum and exact distinct count per group and feature."""
-    ranges = (
-        to_cells(rows, columns, keys)
-        .distinct()
-        .groupBy(*keys, "position")
-        .agg(
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.count("value").alias("distinct_values"),
-        )
-    )
-    return name_features(ranges, columns)
-
-
 def largest_rows(rows: DataFrame, column: str, count: int, keys: Sequence[str] = ()) -> DataFrame:
     """The ``count`` rows with the largest value, overall or per group, with ``rank_no`` and NaN as null.
 

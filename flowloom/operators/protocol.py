@@ -7,14 +7,20 @@ from flowloom.functions.numbers import is_finite, is_fractional, nan_to_null, ne
 from flowloom.operators.ordering import top_ranked
 
 
-def protocol_summary(flows: DataFrame) -> DataFrame:
+def value_counts(flows: DataFrame) -> DataFrame:
+    """The ``row_count`` of every ``protocol_value``, from which all reports follow. Missing values form one group."""
+    value = nan_to_null(F.col("protocol_type")) + 0.0
+    return flows.groupBy(value.alias("protocol_value")).agg(F.count("*").alias("row_count"))
+
+
+def protocol_summary(counts: DataFrame) -> DataFrame:
     """One row: how many values are whole, and how far the fractional ones lie from a whole number.
 
     Missing and infinite values are not whole, so they count among the fractional rows.
     """
     value, rows = F.col("protocol_value"), F.col("row_count")
     fractional = F.when(is_fractional(value), rows)
-    totals = _value_counts(flows).agg(
+    totals = counts.agg(
         F.coalesce(F.sum(rows), F.lit(0)).alias("row_count"),
         F.coalesce(F.sum(F.when(value.isNull(), rows)), F.lit(0)).alias("missing_rows"),
         F.count("*").alias("distinct_values"),
@@ -34,17 +40,16 @@ def protocol_summary(flows: DataFrame) -> DataFrame:
     )
 
 
-def frequent_protocols(flows: DataFrame, count: int = 20) -> DataFrame:
-    """The most frequent values with their share of all rows. Missing values form one group."""
-    counts = _value_counts(flows)
+def frequent_protocols(counts: DataFrame, count: int = 20) -> DataFrame:
+    """The most frequent values with their share of all rows."""
     top = top_ranked(counts, [F.desc("row_count"), F.asc_nulls_last("protocol_value")], count)
     return _with_share(top, counts).select("rank_no", "protocol_value", "row_count", "pct")
 
 
-def fractional_clusters(flows: DataFrame, count: int = 10) -> DataFrame:
+def fractional_clusters(counts: DataFrame, count: int = 10) -> DataFrame:
     """The whole numbers that most fractional values lie nearest to, with their share of those values."""
     value, rows = F.col("protocol_value"), F.col("row_count")
-    fractional = _value_counts(flows.where(is_fractional(F.col("protocol_type"))))
+    fractional = counts.where(is_fractional(value))
     clusters = fractional.groupBy(nearest_whole(value).cast("long").alias("nearest_whole")).agg(
         F.sum(rows).alias("row_count"),
         (F.sum(rows * F.abs(value - nearest_whole(value))) / F.sum(rows)).alias("mean_distance"),
@@ -53,11 +58,5 @@ def fractional_clusters(flows: DataFrame, count: int = 10) -> DataFrame:
     return _with_share(top, fractional).select("nearest_whole", "rank_no", "row_count", "pct", "mean_distance")
 
 
-def _value_counts(flows: DataFrame) -> DataFrame:
-    value = nan_to_null(F.col("protocol_type")) + 0.0
-    return flows.groupBy(value.alias("protocol_value")).agg(F.count("*").alias("row_count"))
-
-
 def _with_share(top: DataFrame, counts: DataFrame) -> DataFrame:
-    """The total comes from the same shuffle as the top list, so the flows are scanned once."""
     return top.withColumn("pct", percent(F.col("row_count"), counts.agg(F.sum("row_count")).scalar()))

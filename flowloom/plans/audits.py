@@ -16,9 +16,9 @@ from flowloom.operators.sketches import estimated_percentiles
 from flowloom.plans.reports import Reports
 from flowloom.schema import SUSPECT_FEATURES
 from flowloom.sources.captures import open_captures
-from flowloom.sources.flows import open_flows, parse_flows, read_flows
+from flowloom.sources.flows import open_flows, parse_flows, read_flows, scan_flows
 from flowloom.sources.tables import is_table, local_frame, open_table, table_path, write_csv
-from flowloom.sources.workspace import materialize, scratch_folder, stage
+from flowloom.sources.workspace import materialize, output_folder, stage
 
 logger = logging.getLogger(__name__)
 
@@ -28,32 +28,31 @@ SHOWN_FEATURES = ("header_length", "duration", "rate", "iat", "protocol_type")
 UNRULY_FEATURES = ("header_length", "iat")
 
 
-def audit_leakage(spark: SparkSession, source: str) -> Reports:
-    """Check whether the six window statistics give away the file or the category."""
-    flows = open_flows(spark, source)
+def audit_leakage(spark: SparkSession, source: str, output_dir: str = "") -> Reports:
+    """Check whether the six window statistics give away the file or the category. The flows are read once."""
+    flows = scan_flows(spark, source, SUSPECT_FEATURES)
     suspects = [name for name in SUSPECT_FEATURES if name in flows.columns]
     absent = [name for name in SUSPECT_FEATURES if name not in suspects]
     if absent:
         logger.warning("The input lacks these suspect features, which are skipped: %s", absent)
+    counts = stage(leakage.value_counts(flows, suspects), "suspect-values")
     return Reports(
-        summary=lambda: leakage.leakage_summary(flows, suspects),
-        per_file=lambda: profile.value_ranges(flows, suspects, ["source_file"]),
-        per_category=lambda: leakage.distinct_per_category(flows, suspects),
+        summary=lambda: leakage.leakage_summary(counts, suspects),
+        per_file=lambda: leakage.ranges_per_file(counts, suspects),
+        per_category=lambda: leakage.distinct_per_category(counts, suspects),
         absent_features=lambda: local_frame(spark, [(name,) for name in absent], "feature string"),
-    )
+    ).saved(output_dir)
 
 
-def audit_protocol(spark: SparkSession, source: str) -> Reports:
-    """Check how often the protocol is not a whole number, loading no other column."""
-    if is_table(source):
-        values = open_table(spark, source).select("protocol_type")
-    else:
-        values = stage(open_captures(spark, source).feature("protocol_type"), "protocols")
+def audit_protocol(spark: SparkSession, source: str, output_dir: str = "") -> Reports:
+    """Check how often the protocol is not a whole number, in one scan that loads no other column."""
+    flows = open_table(spark, source) if is_table(source) else open_captures(spark, source).feature("protocol_type")
+    counts = materialize(protocol.value_counts(flows))
     return Reports(
-        summary=lambda: protocol.protocol_summary(values),
-        frequent_values=lambda: protocol.frequent_protocols(values),
-        fractional_clusters=lambda: protocol.fractional_clusters(values),
-    )
+        summary=lambda: protocol.protocol_summary(counts),
+        frequent_values=lambda: protocol.frequent_protocols(counts),
+        fractional_clusters=lambda: protocol.fractional_clusters(counts),
+    ).saved(output_dir)
 
 
 def audit_anomalies(spark: SparkSession, source: str, output_dir: str) -> Reports:
@@ -74,12 +73,12 @@ def audit_anomalies(spark: SparkSession, source: str, output_dir: str) -> Report
     if captures:
         reports["header_order"] = lambda: capture_checks.header_order_differences(captures)
         reports["header_sets"] = lambda: capture_checks.header_set_differences(captures)
-    return Reports(**reports)
+    return Reports(**reports).saved(output_dir)
 
 
-def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def leakage_audit(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Per suspect feature: distinct values, files in which it is constant, and how well it predicts the labels."""
-    return audit_leakage(spark, table_path(data_dir, "flows"))["summary"]
+    return audit_leakage(spark, table_path(data_dir, "flows"), output_folder(spark, output_dir))["summary"]
 
 
 def suspect_ranges_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +111,9 @@ def binned_label_information(spark: SparkSession, data_dir: str) -> DataFrame:
     return leakage.binned_information(flows, [name for name in features if name not in few_valued])
 
 
-def protocol_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def protocol_audit(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """How many protocol values are fractional, and how far they lie from a whole number."""
-    return audit_protocol(spark, table_path(data_dir, "flows"))["summary"]
+    return audit_protocol(spark, table_path(data_dir, "flows"), output_folder(spark, output_dir))["summary"]
 
 
 def fractional_protocol_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,12 +124,12 @@ def fractional_protocol_clusters(spark: SparkSession, data_dir: str) -> DataFram
 def top_protocol_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most frequent protocol values, taken straight from the raw captures."""
     captures = open_captures(spark, table_path(data_dir, "capture_lines"))
-    return protocol.frequent_protocols(captures.feature("protocol_type"))
+    return protocol.frequent_protocols(protocol.value_counts(captures.feature("protocol_type")))
 
 
-def anomaly_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_audit(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """The 20 flows with the largest header length."""
-    return audit_anomalies(spark, table_path(data_dir, "flows"), scratch_folder(spark, "anomalies"))["extreme_flows"]
+    return audit_anomalies(spark, table_path(data_dir, "flows"), output_folder(spark, output_dir))["extreme_flows"]
 
 
 def top_header_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:

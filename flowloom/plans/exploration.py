@@ -8,9 +8,9 @@ from flowloom.functions.labels import with_labels
 from flowloom.operators import duplicates, profile, sketches
 from flowloom.operators.quantiles import REPORT_PERCENTILES, percentiles
 from flowloom.plans.reports import Reports
-from flowloom.sources.flows import open_flows, read_flows
+from flowloom.sources.flows import open_flows, read_flows, scan_flows
 from flowloom.sources.tables import table_path, write_csv
-from flowloom.sources.workspace import materialize, scratch_folder
+from flowloom.sources.workspace import materialize, output_folder
 
 # The features of the short view.
 HEADLINE_FEATURES = ("header_length", "duration", "rate", "tot_size", "iat")
@@ -18,7 +18,7 @@ HEADLINE_FEATURES = ("header_length", "duration", "rate", "tot_size", "iat")
 
 def explore(spark: SparkSession, source: str, output_dir: str) -> Reports:
     """Profile every numeric column per category, and write the CSV ``descriptive_statistics``."""
-    flows = open_flows(spark, source)
+    flows = scan_flows(spark, source)
     features = feature_columns(flows)
     statistics = materialize(profile.feature_statistics(with_labels(flows), features, ["category"]))
     one_line_per_category = profile.statistics_side_by_side(statistics, features).coalesce(1).orderBy("category")
@@ -27,7 +27,7 @@ def explore(spark: SparkSession, source: str, output_dir: str) -> Reports:
         statistics=lambda: statistics,
         class_shares=lambda: profile.class_shares(flows).orderBy(F.desc("label_kind"), "rank_no"),
         short_view=lambda: statistics.where(F.col("feature").isin(*HEADLINE_FEATURES)).orderBy("category", "feature"),
-    )
+    ).saved(output_dir)
 
 
 def find_duplicates(spark: SparkSession, source: str) -> Reports:
@@ -41,9 +41,9 @@ def find_duplicates(spark: SparkSession, source: str) -> Reports:
     )
 
 
-def explore_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def explore_by_category(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Mean, standard deviation, minimum and maximum of every feature in every category."""
-    return explore(spark, table_path(data_dir, "flows"), scratch_folder(spark, "explore"))["statistics"]
+    return explore(spark, table_path(data_dir, "flows"), output_folder(spark, output_dir))["statistics"]
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from flowloom.operators.metrics import EVALUATION
 from flowloom.plans.reports import Reports
 from flowloom.sources.comparisons import COMPARISON_OUTPUT, open_comparison
 from flowloom.sources.tables import open_table, read_table, table_path, write_csv
-from flowloom.sources.workspace import materialize, scratch_folder
+from flowloom.sources.workspace import materialize, output_folder
 
 
 def report_cross_validation(spark: SparkSession, source: str, output_dir: str) -> Reports:
@@ -28,10 +28,10 @@ def compare_predictions(spark: SparkSession, source: str, output_dir: str) -> Re
     return Reports(comparison=lambda: comparison, per_category=lambda: report)
 
 
-def aggregate_cv_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def aggregate_cv_results(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Mean and spread over the folds of every model's per-category metrics, with their Markdown lines."""
     source = table_path(data_dir, "model_results")
-    return report_cross_validation(spark, source, scratch_folder(spark, "cv-report"))["lines"]
+    return report_cross_validation(spark, source, output_folder(spark, output_dir))["lines"]
 
 
 def cv_model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +39,10 @@ def cv_model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.model_ranking(read_table(spark, data_dir, "model_results"))
 
 
-def model_comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_comparison_table(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """One line per evaluation with its accuracy, averaged F1 and per-category metrics."""
     source = table_path(data_dir, "predictions")
-    return compare_predictions(spark, source, scratch_folder(spark, "comparison"))["comparison"]
+    return compare_predictions(spark, source, output_folder(spark, output_dir))["comparison"]
 
 
 def per_class_report(spark: SparkSession, data_dir: str) -> DataFrame:

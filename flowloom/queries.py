@@ -37,9 +37,13 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str) -> Reports:
-    """Run one named query over a folder of Parquet tables."""
+def run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str = "") -> Reports:
+    """Run one named query over a folder of Parquet tables.
+
+    With ``output_dir``, its result and all the files, models and side reports that it writes are kept there.
+    """
     queries = named_queries()
     if name not in queries:
         raise InputError(f"There is no query {name!r}; choose from {', '.join(sorted(queries))}")
-    return Reports(**{name: lambda: queries[name](spark, data_dir)})
+    options = {"output_dir": output_dir} if "output_dir" in inspect.signature(queries[name]).parameters else {}
+    return Reports(**{name: lambda: queries[name](spark, data_dir, **options)}).saved(output_dir)

@@ -18,7 +18,7 @@ from flowloom.operators.metrics import EVALUATION, OUTCOME
 from flowloom.operators.profile import feature_statistics
 from flowloom.plans.reports import Reports
 from flowloom.sources.tables import table_path
-from flowloom.sources.workspace import scratch_folder
+from flowloom.sources.workspace import output_folder
 from flowloom.streaming.runtime import KeyedTable, first_arrivals, for_each_batch, read_stream
 
 _HOUR_MICROS = 3_600_000_000
@@ -112,24 +112,24 @@ def evaluation_scores(counts: DataFrame) -> DataFrame:
     return sizes.join(scores.drop("scored_rows"), list(EVALUATION), "left")
 
 
-def stream_hourly_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_class_counts(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Flows and files per hour and category, once all incoming flows have been streamed."""
-    return monitor_hourly_counts(spark, _incoming(data_dir), scratch_folder(spark, "hourly-counts"))["table"]
+    return monitor_hourly_counts(spark, _incoming(data_dir), output_folder(spark, output_dir))["table"]
 
 
-def stream_category_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_category_statistics(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """The statistics of every feature per category, once all incoming flows have been streamed."""
-    return monitor_statistics(spark, _incoming(data_dir), scratch_folder(spark, "statistics"))["table"]
+    return monitor_statistics(spark, _incoming(data_dir), output_folder(spark, output_dir))["table"]
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """The validation figures of every file, once all incoming flows have been streamed."""
-    return monitor_quality(spark, _incoming(data_dir), scratch_folder(spark, "quality"))["table"]
+    return monitor_quality(spark, _incoming(data_dir), output_folder(spark, output_dir))["table"]
 
 
-def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_metrics(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """The accuracy and averaged F1 of every evaluation, once all predictions have been streamed."""
-    return monitor_predictions(spark, table_path(data_dir, "predictions"), scratch_folder(spark, "metrics"))["table"]
+    return monitor_predictions(spark, table_path(data_dir, "predictions"), output_folder(spark, output_dir))["table"]
 
 
 def _incoming(data_dir: str) -> str:

@@ -37,6 +37,16 @@ def test_a_large_lookup_leaves_the_rows_of_a_hot_key_spread_out(unmerged, monkey
     assert "SortMergeJoin" in final_plan(joined)
 
 
+def test_the_hot_keys_of_a_large_lookup_are_broadcast_only_as_far_as_they_fit(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_BYTES", 2500)
+    broadcast = []
+    monkeypatch.setattr(F, "broadcast", lambda rows: broadcast.append(rows.count()) or rows)
+    lookup = spark.range(100).selectExpr("id", "id AS weight", "repeat('x', 1000) AS payload")
+    assert joins.join_lookup(spark.range(100), lookup, ["id"], "weight").count() == 100
+    assert broadcast == [2, 2]
+
+
 def test_running_totals_continue_across_ranges(unmerged):
     rows = unmerged.range(1000).selectExpr("id", "id % 2 AS parity")
     found = with_sum_before(rows, "before", F.col("id"), ["parity"], [F.desc("id")])
@@ -52,8 +62,11 @@ def test_copies_of_a_hot_key_are_dropped_before_a_stream_shuffles_them(spark, tm
     assert query.lastProgress["stateOperators"][0]["customMetrics"]["numDroppedDuplicateRows"] < 10
 
 
-def test_the_protocol_audit_reads_one_column(spark, small_dir):
-    plan = final_plan(audits.protocol_audit(spark, small_dir))
+def test_the_protocol_audit_reads_one_column_once(spark, small_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(audits, "materialize", lambda rows: plans.append(final_plan(rows)) or rows.checkpoint())
+    reports = audits.audit_protocol(spark, f"{small_dir}/flows.parquet")
+    plan = "".join([*plans, *map(final_plan, reports.values())])
     assert re.findall(r"ReadSchema: (\S+)", plan) == ["struct<protocol_type:double>"]
 
 
