@@ -96,3 +96,11 @@ def test_the_named_sampling_queries(spark, data_dir):
 
     folds = training.stratified_folds(spark, data_dir).toPandas()
     assert sorted(folds.row_id) == sorted(read_pandas(data_dir, "prepared_flows").query("split_name == 'train'").row_id)
+
+
+def test_the_uniform_sample_of_a_larger_table_has_exactly_its_size(spark, tmp_path):
+    flows = spark.range(150_000).selectExpr("id AS flow_id", "if(id < 50000, 'DoS', 'Benign') AS source_file")
+    flows.write.parquet(f"{tmp_path}/flows.parquet")
+    drawn = preprocessing.uniform_sample(spark, str(tmp_path)).toPandas()
+    assert len(drawn) == drawn.flow_id.nunique() == 100_000
+    assert (drawn.category == "DoS").mean() == pytest.approx(1 / 3, abs=0.005)
