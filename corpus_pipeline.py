@@ -6,11 +6,14 @@ were given, and an empty table passes through all of them. From the second stage
 ``doc_id`` go and rows that share one count once.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.llm.decontamination import find_contamination
-from flowloom.llm.frames import identified, stored
+from flowloom.llm.frames import identified, join_findings, stored_alone
 from flowloom.llm.jaccard_join import join_similar_texts
 from flowloom.llm.language import fit_language_model, identify_languages
 from flowloom.llm.mixing import cyclic_weights, mix_sources
@@ -31,13 +34,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near copies, keep the document with the smallest id. Null texts all stay."""
-    return _without(docs, join_similar_texts(docs).filter("NOT kept"))
+    return _without(docs, lambda: join_similar_texts(docs).filter("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that quote ten consecutive words of a benchmark item, or all of a shorter one."""
-    overlap = find_contamination(build_index(docs), read_table(spark, sf_dir, "benchmark"), slop=0)
-    return _without(docs, overlap.filter("contaminated"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return _without(docs, lambda: find_contamination(build_index(docs), benchmark, slop=0).filter("contaminated"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,10 +71,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, writing each result to the shared folder and reading it back."""
     docs = read_table(spark, sf_dir, "documents")
     for name, apply_stage in STAGES:
-        docs = stored(apply_stage(spark, docs, sf_dir), name)
+        docs = stored_alone(spark, partial(apply_stage, spark, docs, sf_dir), name)
     return docs
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    docs, ids = identified(docs), stored(rejected.select("doc_id"), "rejected")
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+def _without(docs: DataFrame, find_rejected: Callable[[], DataFrame]) -> DataFrame:
+    ids, docs = stored_alone(docs.sparkSession, lambda: find_rejected().select("doc_id"), "rejected"), identified(docs)
+    return join_findings(docs, ids, docs["doc_id"] == ids["doc_id"], "left_anti")

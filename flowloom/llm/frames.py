@@ -1,11 +1,12 @@
 """DataFrame steps that the corpus operators share: unique ids, and groups that may hold most of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowloom.sources.workspace import stage
+from flowloom.sources.files import literal_path
+from flowloom.sources.workspace import scratch_folder, scratch_scope
 
 SALTS = 1024
 TILE_KEYS = ("low_block", "high_block")
@@ -14,13 +15,14 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write a step's result to the shared folder, where it outlives executors, and let Spark free its shuffles."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
-        return stage(rows, purpose)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def stored_alone(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store the result of ``build``, and remove the intermediate tables that it made on the way."""
+    path = scratch_folder(spark, purpose)
+    with scratch_scope(spark):
+        return _written(build(), path)
 
 
 def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -50,6 +52,14 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return widened.drop(*names).withColumnsRenamed(dict(zip(spare, names, strict=True)))
 
 
+def join_findings(documents: DataFrame, findings: DataFrame, key: str | Column, how: str = "inner") -> DataFrame:
+    """Join texts to at most one small row each, by hashing those rows partition by partition.
+
+    The texts are not sorted, and the findings, which grow with the corpus, are not broadcast at any size.
+    """
+    return documents.join(findings.hint("shuffle_hash"), key, how)
+
+
 def summarize(rows: DataFrame, keys: Sequence[str], member: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate by ``keys`` for ``join_summary``. The ``member`` columns tell a group's rows apart."""
     return rows.groupBy(*keys).agg(*aggregates, F.collect_set(salt(*member)).alias("salts"))
@@ -89,3 +99,14 @@ def tiled(members: DataFrame, blocks: Column) -> DataFrame:
             "side": F.signum(F.col("block") - F.col("other_block")).cast("tinyint"),
         }
     ).drop("block", "other_block")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))

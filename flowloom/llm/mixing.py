@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flowloom.errors import InputError
-from flowloom.llm.frames import identified, stored, text_of
+from flowloom.llm.frames import identified, join_findings, stored, text_of
 
 TOKEN = r"[^\x20\x09-\x0D]+"
 _STRETCHES = 4096
@@ -46,7 +46,7 @@ class Mixture:
         """The pieces with their tokens as ``text``, joined by spaces. Each document is shuffled and split once."""
         fields = [name for name in self.pieces.columns if name != "doc_id"]
         wanted = self.pieces.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("pieces"))
-        joined = self.documents.select("doc_id", "text").join(wanted, "doc_id")
+        joined = join_findings(self.documents.select("doc_id", "text"), wanted, "doc_id")
         tokens = joined.select("doc_id", "pieces", F.regexp_extract_all(text_of(), F.lit(TOKEN), 0).alias("tokens"))
 
         def with_text(piece: Column) -> Column:

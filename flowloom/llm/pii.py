@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowloom.llm.frames import identified, stored, text_of
+from flowloom.llm.frames import identified, join_findings, stored, text_of
 from flowloom.llm.pii_labelers import FINDERS, KINDS, is_valid, labelers
 from flowloom.llm.weak_supervision import estimate_reliabilities, fit_logistic, logit
 
@@ -59,7 +59,7 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
     cut = F.struct("end_byte", "start_byte", "covered", "kind")
     cuts = spans.withColumn("covered", _covered_bytes()).filter("end_byte > covered")
     cuts = cuts.groupBy("doc_id").agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
-    rows = identified(documents).select("doc_id", F.struct("*").alias("row")).join(cuts, "doc_id", "left")
+    rows = join_findings(identified(documents).select("doc_id", F.struct("*").alias("row")), cuts, "doc_id", "left")
 
     def up_to_label(cut: Column) -> Column:
         resume, start = cut["covered"].cast("int"), cut["start_byte"].cast("int")
