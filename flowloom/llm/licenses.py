@@ -39,7 +39,7 @@ class _Template(NamedTuple):
 class _Passage(NamedTuple):
     license: str
     dice: float
-    shared: int
+    strength: float
     first_word: int
     last_word: int
 
@@ -50,9 +50,10 @@ def scan_licenses(
     """Add to every row the licences that its whole ``text`` states. ``templates`` are (licence, wording) pairs.
 
     ``matches`` lists the passages that reach ``threshold``, strongest first, each with its ``license``,
-    ``dice``, ``start`` and ``end`` (code points, end exclusive). Strength is the coefficient times the shared
-    bigrams; of overlapping passages the strongest stays, and ties go to the earlier, then to the licence
-    that sorts first. ``license`` and ``dice`` repeat the first match, or are null and 0.
+    ``dice``, ``start`` and ``end`` (code points, end exclusive). Strength is the template's size times the
+    cubed coefficient, so a whole licence beats a notice inside it, and a close wording a longer relative. Of
+    overlapping passages the strongest stays; ties go to the earlier, then to the licence that sorts first.
+    ``license`` and ``dice`` repeat the first match, or are null and 0.
 
     Null and empty texts match nothing. Repeated rows and null ids are scanned like any other, and an empty
     table stays empty. Nothing is shuffled.
@@ -102,7 +103,7 @@ def _matches(text: str, templates: list[_Template], owners: dict[Bigram, list[in
     places = [word.span() for word in _WORD.finditer(text)]
     taken: set[int] = set()
     matches = []
-    for passage in sorted(passages, key=lambda found: (-found.dice * found.shared, found.first_word, found.license)):
+    for passage in sorted(passages, key=lambda found: (-found.strength, found.first_word, found.license)):
         words = range(passage.first_word, passage.last_word + 1)
         if taken.isdisjoint(words):
             taken.update(words)
@@ -118,12 +119,12 @@ def _passages(template: _Template, hits: list[tuple[int, Bigram]], threshold: fl
         if hits[first + template.fewest_shared - 1][0] >= limit:
             continue
         unused, size = dict(template.bigrams), template.bigrams.total()
-        shared, best = 0, (0.0, 0, 0)
+        shared, best = 0, (0.0, 0)
         for position, bigram in hits[first : first + template.longest_passage]:
             if position < limit and unused[bigram]:
                 unused[bigram] -= 1
                 shared += 1
-                best = max(best, (2 * shared / (size + position - start + 1), shared, position + 1))
-        dice, shared, last_word = best
+                best = max(best, (2 * shared / (size + position - start + 1), position + 1))
+        dice, last_word = best
         if dice >= threshold:
-            yield _Passage(template.license, dice, shared, start, last_word)
+            yield _Passage(template.license, dice, size * dice**3, start, last_word)
