@@ -85,7 +85,7 @@ def link_similar_vectors(embeddings: DataFrame, descent: Descent = Descent()) ->
     nodes = distinct.select("id", "space", "vector", "copies")
 
     graph, recall = _descend(nodes, descent)
-    edges = graph.filter(~F.col("bridge") & (F.col("cosine") >= descent.threshold))
+    edges = _links(graph, descent)
     reachable = graph.filter(F.col("bridge") | ((F.col("cosine") >= descent.threshold) & ~F.col("saturated")))
     components = connected_components(reachable.select("id", "neighbour"))
     labelled = label_copies(rows, distinct, _link_counts(nodes, edges, components, descent), components)
@@ -97,19 +97,16 @@ def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
     """Refine the graph until a round adds next to no links and the audit is met. A failed audit plants more trees."""
     truth = _true_link_counts(nodes, descent)
     graph = _best_entries(_tree_neighbours(nodes, descent, 0).withColumn("round", F.lit(0)), descent)
-    recall = 1.0
+    recall = _audit(graph, truth, descent)
     for round_no in range(1, descent.max_rounds + 1):
         proposals = _neighbours_of_neighbours(nodes, graph, descent, round_no)
         if recall < descent.target_recall:
             proposals = proposals.unionByName(_tree_neighbours(nodes, descent, round_no))
         proposals = proposals.withColumn("round", F.lit(round_no))
         graph = _best_entries(graph.drop("saturated").unionByName(proposals), descent)
-
-        links = graph.filter(~F.col("bridge") & (F.col("cosine") >= descent.threshold))
-        audited = truth.join(links.groupBy("id").count(), "id", "left").fillna(0)
-        share_found = F.least(F.col("count") / F.least("n_links", F.lit(descent.max_neighbours)), F.lit(1.0))
-        recall = audited.agg(F.coalesce(F.avg(share_found), F.lit(1.0))).first()[0]
-        new, total = links.filter("NOT saturated").agg(F.count_if(F.col("round") == round_no), F.count("*")).first()
+        recall = _audit(graph, truth, descent)
+        links = _links(graph, descent).filter("NOT saturated")
+        new, total = links.agg(F.count_if(F.col("round") == round_no), F.count("*")).first()
         log.info("Round %d added %d of %d links; audited recall %.4f", round_no, new, total, recall)
         if recall >= descent.target_recall and new <= _SETTLED_SHARE * total:
             break
@@ -118,6 +115,17 @@ def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
     return graph, recall
 
 
+def _links(graph: DataFrame, descent: Descent) -> DataFrame:
+    return graph.filter(~F.col("bridge") & (F.col("cosine") >= descent.threshold))
+
+
+def _audit(graph: DataFrame, truth: DataFrame, descent: Descent) -> float:
+    """The mean share of their true links that the audited vectors list, as far as the longest list has room."""
+    audited = truth.join(_links(graph, descent).groupBy("id").count(), "id", "left").fillna(0)
+    share_found = F.least(F.col("count") / F.least("n_links", F.lit(descent.max_neighbours)), F.lit(1.0))
+    return audited.agg(F.coalesce(F.avg(share_found), F.lit(1.0))).first()[0]
+
+
 def _tree_neighbours(nodes: DataFrame, descent: Descent, round_no: int) -> DataFrame:
     """Compare the vectors that lie side by side when sorted by their path through random hyperplanes."""
     trees, seed = descent.trees, descent.seed
