@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 
 from flowloom.errors import InputError
+from flowloom.models.recipe import Recipe
 from flowloom.plans import (
     ablation,
     audits,
@@ -68,6 +69,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run a job and show its reports. Returns the exit status: 2 if the input is unusable."""
     arguments = vars(_parser().parse_args(argv))
     job, shown_rows, reports_dir = JOBS[arguments.pop("job")], arguments.pop("show"), arguments.pop("save_reports")
+    if "recipe" in inspect.signature(job).parameters:
+        arguments["recipe"] = Recipe(**{name: arguments.pop(name) for name in inspect.signature(Recipe).parameters})
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("flowloom").setLevel(logging.INFO)
     spark = build_session(arguments.pop("master"))
@@ -98,7 +101,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     option = "--" + parameter.name.replace("_", "-")
-    if parameter.default is parameter.empty:
+    if parameter.annotation is Recipe:
+        for setting in inspect.signature(Recipe).parameters.values():
+            _add_argument(command, setting)
+    elif parameter.default is parameter.empty:
         command.add_argument(parameter.name, type=parameter.annotation)
     elif parameter.annotation is bool:
         command.add_argument(option, action="store_true")

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.errors import InputError
-from flowloom.functions.columns import numeric_columns, quoted, row_key
+from flowloom.functions.columns import array_of, indicator_columns, numeric_columns, quoted, row_key
 from flowloom.models.encoding import MAX_CLASSES, balanced_weights, label_index, warn_of_unknown
+from flowloom.models.recipe import DEFAULT_RECIPE, Recipe
+from flowloom.operators.sampling import stratified_sample
+from flowloom.schema import DEFAULT_SEED
 from flowloom.sources.tables import collect_at_most
 
 # Validation rows carry this ``fold_no``; train rows carry 1 and up.
@@ -16,10 +19,6 @@ VALIDATION = 0
 
 _MOST_ROWS_PER_PARTITION = 200_000
 _ROWS_FOR_ONE_PARTITION = 1_000
-_PARTITION_STEP = 8
-# Flows that agree in these take the same paths through a tree. Kept side by side, they stay in the
-# processor's cache, which nearly halves the time that a forest takes to grow.
-_TRAFFIC_KIND = ("net_tcp", "net_udp", "syn_share", "ack_share", "rate")
 
 
 class Examples:
@@ -28,45 +27,59 @@ class Examples:
     A *trial* is one fit, named by the fold that it holds out. Trial ``VALIDATION`` learns from all
     of train; trial ``k`` learns from the train rows outside fold ``k``. No trial learns from val.
 
-    Rows are placed by key into a number of partitions that follows from the size of train alone. So
-    a model does not depend on file layout, cluster size or other splits, and a partition that is
+    Train and val are each placed by key into a number of partitions that follows from their own size.
+    So a model does not depend on file layout, cluster size or other splits, and a partition that is
     lost with its executor comes back the same. Use this as a context manager to release the cache.
     """
 
-    def __init__(self, train: DataFrame, val: DataFrame | None = None, balanced: bool = True):
-        self.balanced = balanced
+    def __init__(
+        self,
+        train: DataFrame,
+        val: DataFrame | None = None,
+        balanced: bool = True,
+        recipe: Recipe = DEFAULT_RECIPE,
+        seed: int = DEFAULT_SEED,
+    ):
+        self.balanced, self.recipe = balanced, recipe
         self.input_names = tuple(name for name in numeric_columns(train) if name != "fold_no")
-        key = row_key(train)
-        kept = [*key, "category", *map(quoted, self.input_names)]
-        rows = train.selectExpr(*kept, "fold_no" if "fold_no" in train.columns else "1 AS fold_no")
-        if val is not None:
-            rows = rows.union(val.selectExpr(*kept, f"{VALIDATION} AS fold_no"))
+        kept = [*row_key(train), "category", *map(quoted, self.input_names)]
+        train = train.selectExpr(*kept, "fold_no" if "fold_no" in train.columns else "1 AS fold_no")
+        val = (train.limit(0) if val is None else val).selectExpr(*kept, f"{VALIDATION} AS fold_no")
+        learned = stratified_sample(train, recipe.max_train_rows, seed) if recipe.max_train_rows else train
 
-        self._fold_rows = _rows_per_category_and_fold(rows)
+        self._fold_rows = _rows_per_category_and_fold(learned.union(val))
         self.classes = tuple(sorted(name for name, folds in self._fold_rows.items() if set(folds) != {VALIDATION}))
         if not self.classes or not self.input_names:
             raise InputError("There are no train rows with numeric inputs to learn from")
         warn_of_unknown(self._fold_rows, self.classes, "val")
 
-        self.partitions = _partition_count(int(self.class_rows(VALIDATION).sum()))
-        kind = [name for name in _TRAFFIC_KIND if name in self.input_names]
-        placed = rows.repartition(self.partitions, *key).sortWithinPartitions("category", *kind, *key)
-        self.rows = placed.withColumn("label_index", label_index(self.classes))
+        train_partitions = partition_count(int(self.class_rows(VALIDATION).sum()))
+        val_partitions = partition_count(sum(folds.get(VALIDATION, 0) for folds in self._fold_rows.values()))
+        self.partitions = train_partitions + val_partitions
+        self._learned, self._val = self._placed(learned, train_partitions), self._placed(val, val_partitions)
+        self._train = train if recipe.max_train_rows else self._learned
 
     def __enter__(self) -> "Examples":
-        self.rows.persist()
+        self._learned.persist()
+        self._val.persist()
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self.rows.unpersist()
+        self._learned.unpersist()
+        self._val.unpersist()
+
+    @property
+    def rows(self) -> DataFrame:
+        """The train rows that are learned from and then the val rows, in at most ``partitions`` partitions."""
+        return self._learned.union(self._val)
 
     def learning_rows(self, trial: int) -> DataFrame:
         """The rows from which a trial learns."""
-        return self.rows.where(~F.col("fold_no").isin(VALIDATION, trial))
+        return self._learned.where(F.col("fold_no") != trial)
 
     def held_out_rows(self, trial: int) -> DataFrame:
-        """The rows on which a trial is scored."""
-        return self.rows.where(F.col("fold_no") == trial)
+        """The rows on which a trial is scored, also those that the recipe keeps from learning."""
+        return self._val if trial == VALIDATION else self._train.where(F.col("fold_no") == trial)
 
     def class_rows(self, trial: int) -> np.ndarray:
         """For each class, the rows from which a trial learns."""
@@ -80,6 +93,13 @@ class Examples:
             raise InputError(f"No train rows are left to learn from when fold {trial} is held out")
         return balanced_weights(rows) if self.balanced else (rows > 0).astype(float)
 
+    def _placed(self, rows: DataFrame, partitions: int) -> DataFrame:
+        # Rows with the same protocol and on the same side of the medians take similar paths through a tree.
+        # Side by side they stay in the processor's cache, and forests grow faster.
+        kind = array_of("signum({0})", dict.fromkeys([*indicator_columns(rows), *self.input_names]))
+        placed = rows.repartition(partitions, *row_key(rows)).sortWithinPartitions("category", kind, *row_key(rows))
+        return placed.withColumn("label_index", label_index(self.classes))
+
 
 def _rows_per_category_and_fold(rows: DataFrame) -> dict[str, dict[int, int]]:
     counts = rows.groupBy("category", "fold_no").count()
@@ -90,11 +110,10 @@ def _rows_per_category_and_fold(rows: DataFrame) -> dict[str, dict[int, int]]:
     return found
 
 
-def _partition_count(train_rows: int) -> int:
-    """Enough partitions to bound a task's memory, in steps that keep cores evenly busy.
+def partition_count(rows: int) -> int:
+    """One rule for all sizes: 2 partitions for 2,000 rows, 41 for 1.2 million and 6,001 for a billion.
 
-    Small inputs get fewer, because every task also has to receive and return a whole model.
+    Every task receives and returns a whole model, which the square root weighs against the work on its
+    rows. The linear term keeps a partition below ``_MOST_ROWS_PER_PARTITION``.
     """
-    if train_rows < _ROWS_FOR_ONE_PARTITION * _PARTITION_STEP**2:
-        return math.ceil(math.sqrt(train_rows / _ROWS_FOR_ONE_PARTITION))
-    return _PARTITION_STEP * math.ceil(train_rows / (_MOST_ROWS_PER_PARTITION * _PARTITION_STEP))
+    return int(math.sqrt(rows / _ROWS_FOR_ONE_PARTITION) + rows / _MOST_ROWS_PER_PARTITION) + 1

@@ -52,15 +52,21 @@ def stratified_sample(rows: DataFrame, size: int, seed: int = DEFAULT_SEED) -> D
 
 def with_holdout(rows: DataFrame, seed: int = DEFAULT_SEED, train_percent: int = 80) -> DataFrame:
     """Add ``split_name``, train or test, and the ``category_train_rows`` that the row's category gets."""
+    return holdout_with_counts(rows, seed, train_percent)[0]
+
+
+def holdout_with_counts(
+    rows: DataFrame, seed: int = DEFAULT_SEED, train_percent: int = 80
+) -> tuple[DataFrame, dict[str, int]]:
+    """``with_holdout``, and the rows of each category, which splitting has counted anyway."""
 
     def sizes(counts: Mapping[str, int]) -> dict[str, list[int]]:
         train = proportional_shares(counts, sum(counts.values()) * train_percent // 100)
         return {name: [train[name]] for name in counts}
 
     deal = _deal(rows, F.col("category"), sizes, f"holdout:{seed}")
-    return rows.withColumns(
-        {"split_name": F.get(F.lit(["train", "test"]), deal.part), "category_train_rows": deal.sizes[0]}
-    )
+    added = {"split_name": F.get(F.lit(["train", "test"]), deal.part), "category_train_rows": deal.sizes[0]}
+    return rows.withColumns(added), deal.counts
 
 
 def with_split(rows: DataFrame, seed: int = DEFAULT_SEED, train_percent: int = 70) -> DataFrame:
@@ -98,10 +104,11 @@ def with_folds(rows: DataFrame, folds: int = DEFAULT_FOLDS, seed: int = DEFAULT_
 
 @dataclass(frozen=True)
 class _Deal:
-    """A row's part, from 0, and the sizes of all but the last part of its stratum."""
+    """A row's part, from 0, the sizes of all but the last part of its stratum, and the rows of every stratum."""
 
     part: Column
     sizes: Column
+    counts: dict[str, int]
 
 
 @dataclass
@@ -157,7 +164,7 @@ def _deal(rows: DataFrame, stratum: Column, part_sizes: PartSizes, salt: str) ->
     # A row's part is its draw's place among the last draws of its stratum's parts.
     last_draws = {name: [max(cut.start - 1, _LOWEST_DRAW) for cut in cuts if cut.stratum == name] for name in counts}
     place = F.array_position(F.sort_array(F.concat(_per_stratum(last_draws, stratum), F.array(draw))), draw)
-    return _Deal((place - 1).cast("int"), _per_stratum(sizes, stratum))
+    return _Deal((place - 1).cast("int"), _per_stratum(sizes, stratum), counts)
 
 
 def _histograms(draws: DataFrame, shift: int) -> dict[str, list[tuple[int, int]]]:

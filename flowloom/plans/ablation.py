@@ -1,29 +1,40 @@
 """Which features the forest needs: importances, and retraining without some of them."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowloom.errors import InputError
-from flowloom.functions.columns import feature_columns
+from flowloom.functions.columns import feature_columns, keeping_names
 from flowloom.functions.labels import with_labels
 from flowloom.models.evaluation import ablate
 from flowloom.models.examples import Examples
 from flowloom.models.forest import ABLATION_TREES, fit_forest
+from flowloom.models.recipe import DEFAULT_RECIPE, Recipe
 from flowloom.operators import cleaning, metrics
 from flowloom.operators.preparation import Scaler
-from flowloom.operators.sampling import uniform_sample, with_holdout
+from flowloom.operators.quantiles import QUARTILES, percentiles
+from flowloom.operators.sampling import holdout_with_counts, uniform_sample
 from flowloom.plans.reports import Reports
 from flowloom.schema import CLASS_METRICS, DEFAULT_SEED, SUSPECT_FEATURES
 from flowloom.session import concurrently
 from flowloom.sources.flows import open_flows, read_flows
 from flowloom.sources.splits import open_splits
 from flowloom.sources.tables import local_frame, table_path
-from flowloom.sources.workspace import stage
+from flowloom.sources.workspace import output_folder, stage
 
 NOTHING_DROPPED = "none"
 
 
-def ablate_header_length(spark: SparkSession, source: str, seed: int = DEFAULT_SEED, sample_rows: int = 0) -> Reports:
+def ablate_header_length(
+    spark: SparkSession,
+    source: str,
+    seed: int = DEFAULT_SEED,
+    sample_rows: int = 0,
+    recipe: Recipe = DEFAULT_RECIPE,
+    output_dir: str = "",
+) -> Reports:
     """Compare two forests on the same 80/20 split of raw flows, one with header length and one without.
 
     All flows take part, unless ``sample_rows`` asks for a quick look at a uniform sample.
@@ -32,22 +43,25 @@ def ablate_header_length(spark: SparkSession, source: str, seed: int = DEFAULT_S
     if sample_rows:
         flows = stage(uniform_sample(flows, sample_rows, seed), "sample")
     variants = {NOTHING_DROPPED: [], "header_length": ["header_length"]}
-    forests, report = ablate(*_scaled_holdout(flows, seed), variants, seed)
+    train, test, category_rows = _scaled_holdout(flows, seed)
+    forests, report = ablate(train, test, variants, seed, recipe)
     averages = [*metrics.overall_scores(), *metrics.averages("precision"), *metrics.averages("recall")]
     return Reports(
-        per_category=lambda: _with_and_without(flows, report),
+        per_category=lambda: _with_and_without(category_rows, report),
         averages=lambda: report.groupBy("dropped").agg(*averages),
         importances=lambda: forests[NOTHING_DROPPED].importances(spark),
         header_length_rank=lambda: forests[NOTHING_DROPPED].importances(spark).where("feature = 'header_length'"),
-    )
+    ).saved(output_dir)
 
 
-def ablate_suspects(spark: SparkSession, source: str, seed: int = DEFAULT_SEED) -> Reports:
+def ablate_suspects(
+    spark: SparkSession, source: str, seed: int = DEFAULT_SEED, recipe: Recipe = DEFAULT_RECIPE
+) -> Reports:
     """Retrain the forest on prepared splits without each suspect feature, and without all six."""
     prepared = open_splits(spark, source, ["train", "val"])
     train, val = prepared.where("split_name = 'train'"), prepared.where("split_name = 'val'")
     variants = {NOTHING_DROPPED: [], **{name: [name] for name in SUSPECT_FEATURES}, "all_six": SUSPECT_FEATURES}
-    forests, report = ablate(train, val, variants, seed)
+    forests, report = ablate(train, val, variants, seed, recipe)
     widths = [(name, len(forest.input_names)) for name, forest in forests.items()]
     scores = report.join(local_frame(spark, widths, "dropped string, input_count int"), "dropped")
     baseline = F.when(F.col("dropped") == NOTHING_DROPPED, F.col("class_f1"))
@@ -64,42 +78,59 @@ def ablate_suspects(spark: SparkSession, source: str, seed: int = DEFAULT_SEED)
     )
 
 
-def header_length_ablation(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def header_length_ablation(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, recipe: Recipe = DEFAULT_RECIPE, output_dir: str = ""
+) -> DataFrame:
     """Whether header length is worth keeping: per-category metrics of a forest with it and one without."""
-    return ablate_header_length(spark, table_path(data_dir, "flows"), seed)["per_category"]
+    source, output_dir = table_path(data_dir, "flows"), output_folder(spark, output_dir)
+    return ablate_header_length(spark, source, seed, recipe=recipe, output_dir=output_dir)["per_category"]
 
 
-def suspect_feature_ablation(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def suspect_feature_ablation(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, recipe: Recipe = DEFAULT_RECIPE
+) -> DataFrame:
     """Whether the forest leans on the suspect features: per-category F1 and its change without them."""
-    return ablate_suspects(spark, table_path(data_dir, "prepared_flows"), seed)["per_category"]
+    return ablate_suspects(spark, table_path(data_dir, "prepared_flows"), seed, recipe)["per_category"]
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def forest_feature_importance(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, recipe: Recipe = DEFAULT_RECIPE
+) -> DataFrame:
     """All features ranked by their importance to a forest that predicts the category."""
-    train, _ = _scaled_holdout(read_flows(spark, data_dir), seed)
-    with Examples(train, balanced=False) as examples:
+    train, _, _ = _scaled_holdout(read_flows(spark, data_dir), seed)
+    with Examples(train, balanced=False, recipe=recipe, seed=seed) as examples:
         return fit_forest(examples, seed=seed, trees=ABLATION_TREES).importances(spark)
 
 
-def _scaled_holdout(flows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Train and test rows with ``iat`` clipped, header length capped and logged, and every feature scaled."""
+def _scaled_holdout(flows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """Train and test rows, cleaned and with every feature scaled, and the rows of each category."""
     if "header_length" not in flows.columns:
         raise InputError("The input has no header length column, so there is nothing to compare")
-
-    def tamed(rows: DataFrame, cap: float | None) -> DataFrame:
-        capped = cleaning.with_capped_header(cleaning.clip_iat(rows), cap)
-        return capped.withColumn("header_length", F.col("header_log")).drop("header_capped", "header_log")
-
-    def fit() -> tuple[float | None, Scaler]:
-        cap = cleaning.header_cap(flows)
-        return cap, Scaler.fit(tamed(flows, cap), feature_columns(flows))
-
-    (cap, scaler), split = concurrently(flows.sparkSession, [fit, lambda: with_holdout(with_labels(flows), seed)])
-    scaled = scaler.apply(tamed(split.drop("category_train_rows"), cap))
-    return scaled.where("split_name = 'train'"), scaled.where("split_name = 'test'")
-
-
-def _with_and_without(flows: DataFrame, report: DataFrame) -> DataFrame:
+    flows = cleaning.clip_iat(flows)
+    (cap, scaler), (split, category_rows) = concurrently(
+        flows.sparkSession, [lambda: _cap_and_scaler(flows), lambda: holdout_with_counts(with_labels(flows), seed)]
+    )
+    logged = cleaning.with_capped_header(split, cap).withColumn("header_length", F.col("header_log"))
+    scaled = scaler.apply(logged.drop("category_train_rows", "header_capped", "header_log"))
+    return scaled.where("split_name = 'train'"), scaled.where("split_name = 'test'"), category_rows
+
+
+def _cap_and_scaler(flows: DataFrame) -> tuple[float | None, Scaler]:
+    """One search gives the cap and all quartiles. Capping and the logarithm keep the order, and so the quartiles."""
+    features = feature_columns(flows)
+    others = keeping_names("float({0})", [name for name in features if name != "header_length"])
+    wanted = {**QUARTILES, "cap": cleaning.HEADER_CAP_FRACTION}
+    cap, parameters = None, {}
+    for found in percentiles(flows.selectExpr("header_length", *others), features, wanted).collect():
+        quartiles = [found[name] or 0.0 for name in QUARTILES]
+        if found.feature == "header_length":
+            cap, quartiles = found.cap, [math.log1p(max(value, 0)) for value in quartiles]
+        low, median, high = quartiles
+        parameters[found.feature] = (median, high - low or 1.0)
+    return cap, Scaler(parameters)
+
+
+def _with_and_without(category_rows: dict[str, int], report: DataFrame) -> DataFrame:
     """Both forests' metrics side by side, with zeros for a category too small to be held out."""
     sides = {"with": NOTHING_DROPPED, "without": "header_length"}
     figures = [
@@ -108,5 +139,5 @@ def _with_and_without(flows: DataFrame, report: DataFrame) -> DataFrame:
         for metric in CLASS_METRICS
     ]
     scores = report.groupBy("category").agg(F.max("true_rows").alias("test_rows"), *figures)
-    sizes = with_labels(flows).groupBy("category").agg(F.count("*").alias("row_count"))
+    sizes = local_frame(report.sparkSession, category_rows.items(), "category string, row_count long")
     return sizes.join(scores, "category", "left").fillna(0).withColumn("f1_delta", F.expr("f1_with - f1_without"))

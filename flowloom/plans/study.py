@@ -1,13 +1,14 @@
 """The whole study, from raw captures to the cross-validation report, in stages that can be resumed."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.errors import InputError
+from flowloom.models.recipe import DEFAULT_RECIPE, Recipe
 from flowloom.plans.loading import store_captures, validation_reports
 from flowloom.plans.preprocessing import prepare_splits
 from flowloom.plans.reports import Reports
@@ -19,8 +20,8 @@ from flowloom.session import concurrently
 from flowloom.sources.captures import open_captures
 from flowloom.sources.comparisons import COMPARISON_OUTPUT
 from flowloom.sources.files import read_json, write_json
-from flowloom.sources.tables import local_frame, read_table, table_path, write_table
-from flowloom.sources.workspace import scratch_folder
+from flowloom.sources.tables import local_frame, read_table, table_path
+from flowloom.sources.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -41,6 +42,7 @@ class Study:
     study_dir: str
     seed: int = DEFAULT_SEED
     all_columns: bool = False
+    recipe: Recipe = DEFAULT_RECIPE
 
     def finished(self) -> list[str]:
         """The stages whose results stand."""
@@ -69,8 +71,8 @@ class Study:
 
     def scores(self) -> DataFrame:
         """The result of a finished study: every model's cross-validated F1 per category."""
-        sizes = read_table(self.spark, self._path("verify"), "summary")
-        return read_table(self.spark, self._path("report"), "lines").select(
+        sizes = read_table(self.spark, self._path("verify/reports"), "summary")
+        return read_table(self.spark, self._path("report/reports"), "lines").select(
             "base_model",
             "category",
             sizes.agg(F.sum("row_count")).scalar().alias("data_rows"),
@@ -82,31 +84,27 @@ class Study:
 
     def _validate(self, output_dir: str) -> None:
         captures = open_captures(self.spark, self.source)
-        findings = partial(self._save, validation_reports(captures), output_dir, "columns", "header_sets")
+        findings = partial(validation_reports, captures, output_dir)
         concurrently(self.spark, [findings, partial(store_captures, captures, output_dir, self.all_columns)])
 
     def _preprocess(self, output_dir: str) -> None:
         prepare_splits(read_table(self.spark, self._path("validate"), "flows"), output_dir, self.seed)
 
     def _verify(self, output_dir: str) -> None:
-        reports = verify(self.spark, self._path("preprocess"))
-        self._save(reports, output_dir, "summary", "label_shares", "missing_cells", "indicators")
+        verify(self.spark, self._path("preprocess"), output_dir)
 
     def _train(self, output_dir: str) -> None:
-        train_baselines(self.spark, self._path("preprocess"), output_dir, self.seed)
+        train_baselines(self.spark, self._path("preprocess"), output_dir, self.seed, self.recipe)
 
     def _report(self, output_dir: str) -> None:
-        reports = report_cross_validation(self.spark, self._path(f"train/{COMPARISON_OUTPUT}"), output_dir)
-        self._save(reports, output_dir, "lines")
-
-    def _save(self, reports: Reports, output_dir: str, *names: str) -> None:
-        concurrently(self.spark, [lambda name=name: write_table(reports[name], output_dir, name) for name in names])
+        report_cross_validation(self.spark, self._path(f"train/{COMPARISON_OUTPUT}"), output_dir).saved(output_dir)
 
     def _record(self, finished: list[str]) -> None:
         write_json(self.spark, self._path("progress.json"), {"settings": self._settings(), "finished": finished})
 
     def _settings(self) -> dict:
-        return {"source": self.source.rstrip("/"), "seed": self.seed, "all_columns": self.all_columns}
+        loading = {"source": self.source.rstrip("/"), "seed": self.seed, "all_columns": self.all_columns}
+        return loading | asdict(self.recipe)
 
     def _path(self, name: str) -> str:
         return f"{self.study_dir}/{name}"
@@ -119,12 +117,13 @@ def run_study(
     seed: int = DEFAULT_SEED,
     stage: str = "",
     all_columns: bool = False,
+    recipe: Recipe = DEFAULT_RECIPE,
 ) -> Reports:
     """Run or resume the whole study on raw captures, or run one stage: validate, preprocess, verify, train, report.
 
     The study uses the 45 standard features, or with ``all_columns`` whatever numeric columns the files hold.
     """
-    study = Study(spark, source, study_dir, seed, all_columns)
+    study = Study(spark, source, study_dir, seed, all_columns, recipe)
     if stage:
         study.run_stage(stage)
     else:
@@ -135,6 +134,9 @@ def run_study(
     return Reports(**scores, progress=lambda: local_frame(spark, states, "stage string, finished boolean"))
 
 
-def captures_to_model_report(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def captures_to_model_report(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, recipe: Recipe = DEFAULT_RECIPE, output_dir: str = ""
+) -> DataFrame:
     """Every baseline's cross-validated F1 per category, from a whole study of the raw captures."""
-    return run_study(spark, table_path(data_dir, "capture_lines"), scratch_folder(spark, "study"), seed)["scores"]
+    source = table_path(data_dir, "capture_lines")
+    return run_study(spark, source, output_folder(spark, output_dir), seed, recipe=recipe)["scores"]

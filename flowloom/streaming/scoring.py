@@ -10,13 +10,14 @@ from flowloom.functions.columns import quoted
 from flowloom.functions.labels import with_labels
 from flowloom.models.examples import Examples
 from flowloom.models.forest import ForestModel, fit_forest
+from flowloom.models.recipe import DEFAULT_RECIPE, Recipe
 from flowloom.operators.preparation import Preparation
 from flowloom.plans.reports import Reports
 from flowloom.schema import DEFAULT_SEED
 from flowloom.sources.files import exists
 from flowloom.sources.flows import open_flows
 from flowloom.sources.tables import table_path
-from flowloom.sources.workspace import scratch_folder
+from flowloom.sources.workspace import output_folder
 from flowloom.streaming.runtime import append_rows, first_arrivals, read_stream
 
 
@@ -34,14 +35,21 @@ def prepare_arrivals(
 
 
 def classify_arrivals(
-    spark: SparkSession, source: str, stored_flows: str, output_dir: str, seed: int = DEFAULT_SEED, follow: bool = False
+    spark: SparkSession,
+    source: str,
+    stored_flows: str,
+    output_dir: str,
+    seed: int = DEFAULT_SEED,
+    follow: bool = False,
+    recipe: Recipe = DEFAULT_RECIPE,
 ) -> Reports:
     """Append each arriving flow's predicted category once to ``predictions.parquet``."""
     preparation = _saved_preparation(spark, stored_flows, output_dir)
     if exists(spark, ForestModel.path_in(output_dir)):
         model = ForestModel.load(spark, output_dir)
     else:
-        with Examples(preparation.apply(with_labels(open_flows(spark, stored_flows)))) as examples:
+        stored = preparation.apply(with_labels(open_flows(spark, stored_flows)))
+        with Examples(stored, recipe=recipe, seed=seed) as examples:
             model = fit_forest(examples, seed=seed)
         model.save(spark, output_dir)
     classified = model.classify(preparation.apply(with_labels(first_arrivals(read_stream(spark, source)))))
@@ -50,14 +58,16 @@ def classify_arrivals(
     return Reports(table=lambda: table)
 
 
-def stream_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_preprocess(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Every incoming flow, streamed through the scaling and protocol vocabulary of the stored flows."""
-    return prepare_arrivals(spark, *_sources(data_dir), scratch_folder(spark, "arrivals"))["features"]
+    return prepare_arrivals(spark, *_sources(data_dir), output_folder(spark, output_dir))["features"]
 
 
-def stream_classify(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def stream_classify(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, recipe: Recipe = DEFAULT_RECIPE, output_dir: str = ""
+) -> DataFrame:
     """Every incoming flow's own category and the answer of a forest grown on the stored flows."""
-    reports = classify_arrivals(spark, *_sources(data_dir), scratch_folder(spark, "answers"), seed)
+    reports = classify_arrivals(spark, *_sources(data_dir), output_folder(spark, output_dir), seed, recipe=recipe)
     return reports["table"].drop("confidence")
 
 

@@ -119,16 +119,17 @@ def test_verifying_faulty_split_files_warns_and_goes_on(spark, tmp_path, caplog)
     assert "Split 'train': 1 missing cells, 1 bad indicator cells" in caplog.text
     assert_rows(reports["missing_cells"], [("train", "tot_size", 1), ("val", "tot_size", 1)])
     assert ("train", "Proto_6", [0.5, 1.0], 1, 1, "FAIL") in rows_of(reports["indicators"])
-    assert reports["columns"].count() == 5
+    assert reports["columns"].count() == 3 * 5
 
 
-def test_the_pilot_reads_only_train_and_scales_its_times(spark, tmp_path):
+def test_the_pilot_reads_only_train_and_scales_only_what_grows(spark, tmp_path):
     rows = "".join(f"{n % 7},{'DoS' if n % 7 else 'Benign'},x\n" for n in range(20_000))
     folder = write_files(tmp_path, {"train.csv": "pkts.per s,category,attack_type\n" + rows})
     estimate = training.run_pilot(spark, folder)["estimate"].toPandas()
     assert list(estimate.base_model) == ["SGD", "RF", "LSTM"]
     assert (set(estimate.sample_rows), set(estimate.scale_factor)) == ({10_000}, {2})
-    np.testing.assert_allclose(estimate.projected_minutes, estimate.pilot_seconds / 30)
+    np.testing.assert_allclose(estimate.projected_minutes, (2 * estimate.pilot_seconds - estimate.fixed_seconds) / 60)
+    assert estimate.fixed_seconds.between(0, estimate.pilot_seconds).all()
     with pytest.raises(InputError, match="neither val nor val.csv"):
         training.train_baselines(spark, folder, str(tmp_path / "out"))
 

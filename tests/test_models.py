@@ -16,6 +16,7 @@ from flowloom.models.examples import Examples
 from flowloom.models.forest import ForestModel, fit_forest
 from flowloom.models.linear import PENALTY, fit_linear
 from flowloom.models.network import Weights, fit_network
+from flowloom.models.recipe import Recipe
 from flowloom.plans import ablation, training
 from flowloom.schema import BASE_MODELS, CATEGORIES, FEATURES
 from flowloom.sources.tables import local_frame, table_path
@@ -144,9 +145,9 @@ def test_a_trial_never_learns_from_its_own_fold_or_from_val(clouds):
     spoiled = folded.withColumn("x", F.expr("if(fold_no = 2, -50 * x, x)"))
 
     def fitted(train, val):
-        with Examples(train, val) as examples, shards.sharded(examples) as packed:
+        with Examples(train, val, recipe=Recipe(max_depth=3)) as examples, shards.sharded(examples) as packed:
             (linear,), (network,) = fit_linear(packed, [2]), fit_network(packed, [2], epochs=1)
-            answers = sorted(rows_of(fit_forest(examples, 2, trees=3, max_depth=3).classify(clouds)))
+            answers = sorted(rows_of(fit_forest(examples, 2, trees=3).classify(clouds)))
         return linear.coefficients.tolist(), network.weights.vector.tolist(), answers
 
     assert fitted(folded, None) == fitted(spoiled, clouds.selectExpr("-1 - row_id row_id", "category", "-x x", "y"))
