@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flowloom.errors import InputError
 from flowloom.llm.boosting import BoostedTrees, fit_boosted_trees
 from flowloom.llm.dom import HEADINGS, Dom, node_features, node_tokens
-from flowloom.llm.frames import stored, text_of, with_fields
+from flowloom.llm.frames import bounded_sample, stored, text_of, with_fields
 from flowloom.llm.page_layouts import labelled_page
 from flowloom.llm.tasks import map_texts
 
@@ -42,7 +42,7 @@ def fit_extractor(
     """
     given = F.col(main_text) if main_text else F.lit(None)
     sample = pages.select(text_of("html").alias("html"), given.cast("string").alias("main_text"))
-    sample = sample.orderBy(F.xxhash64(F.lit(seed), "html")).limit(sample_pages)
+    sample = bounded_sample(sample, "html", sample_pages, seed)
     seeds = pages.sparkSession.range(layouts).select(F.xxhash64(F.lit(seed), "id").cast("string").alias("seed"))
     made_up = map_texts(F.col("seed"), _layouts, "html string, main_text string")
     examples = stored(sample.unionByName(with_fields(seeds, made_up).drop("seed")), "pages")

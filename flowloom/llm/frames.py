@@ -10,6 +10,7 @@ from flowloom.sources.workspace import scratch_folder, scratch_scope
 
 SALTS = 1024
 TILE_KEYS = ("low_block", "high_block")
+_OVERSAMPLING = 4
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -39,6 +40,17 @@ def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     return stored(rows.groupBy(key).agg(F.min_by(whole, order).alias("row")).select("row.*"), "identified")
 
 
+def bounded_sample(rows: DataFrame, key: str, most: int, seed: int) -> DataFrame:
+    """At most ``most`` rows with distinct keys: those whose seeded hash is least.
+
+    A filter on the hash comes first, so that the task that takes the least does not get ``most`` rows from
+    every partition of a large table.
+    """
+    draw = F.xxhash64(F.lit(seed), key)
+    share = _OVERSAMPLING * most / max(rows.count(), 1)
+    return rows.filter(draw / 2.0**64 + 0.5 <= share).dropDuplicates([key]).orderBy(draw).limit(most)
+
+
 def text_of(name: str = "text") -> Column:
     """A text column as valid Unicode, with null as the empty text."""
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowloom.errors import InputError
+from flowloom.functions.columns import digest
 from flowloom.llm.components import compare_in_tiles, connected_components, label_copies, smallest_reachable
-from flowloom.llm.frames import identified, join_summary, stored, summarize
+from flowloom.llm.frames import bounded_sample, identified, join_summary, stored, summarize
 from flowloom.llm.tasks import map_groups
 
 log = logging.getLogger(__name__)
@@ -72,13 +73,14 @@ def link_similar_vectors(embeddings: DataFrame, descent: Descent = Descent()) ->
     tiles, which takes time, but no memory, by the square of the component's size.
     """
     vector = F.col("embedding")
-    usable = F.forall(vector, lambda part: F.abs(part) < float("inf")) & F.exists(vector, lambda part: part != 0)
+    finite = F.forall(vector, lambda part: F.abs(part) < float("inf"))
+    usable = (finite & F.exists(vector, lambda part: part != 0) & F.col("label").isNotNull()).eqNullSafe(True)
     rows = identified(embeddings, "vec_id", "embedding").select(
         F.col("vec_id").cast("long").alias("id"),
         F.xxhash64("label", F.size(vector)).alias("space"),
         vector.alias("vector"),
-        F.unhex(F.md5(F.to_json(F.struct("label", vector)))).alias("fingerprint"),
-        (usable & F.col("label").isNotNull()).alias("usable"),
+        F.struct(*digest(usable, F.col("label"), vector)).alias("fingerprint"),
+        usable.alias("usable"),
     )
     first = [F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")]
     distinct = stored(summarize(rows.filter("usable"), ["fingerprint", "space"], ["id"], *first), "vectors")
@@ -204,7 +206,7 @@ def _best_entries(entries: DataFrame, descent: Descent) -> DataFrame:
 
 def _true_link_counts(nodes: DataFrame, descent: Descent) -> DataFrame:
     """By brute force against all vectors, the links of each audited vector that has any."""
-    sample = nodes.orderBy(F.xxhash64(F.lit(descent.seed), "id")).limit(descent.audit_queries)
+    sample = bounded_sample(nodes, "id", descent.audit_queries, descent.seed)
     queries, threshold = sample.select("id", "space", "vector").toArrow(), descent.threshold
     spaces = queries["space"].to_numpy()
 

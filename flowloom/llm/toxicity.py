@@ -4,15 +4,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowloom.llm.frames import stored, text_of, with_fields
+from flowloom.llm.frames import bounded_sample, stored, text_of, with_fields
 from flowloom.llm.language import MAX_LANGUAGES
 from flowloom.llm.tasks import map_texts
 from flowloom.llm.text_cnn import TextCnn, hashed_words, train_network
-from flowloom.sources.tables import collect_at_most
+from flowloom.sources.tables import collect_at_most, local_frame
 
 DEFAULT_THRESHOLD = 0.5
 CALIBRATION_SHARE = 10
 _SCORE_STEPS = 1000
+_BYTES_PER_WORD = 8
 
 
 def fit_toxicity_model(
@@ -30,23 +31,13 @@ def fit_toxicity_model(
     labelled id in ``CALIBRATION_SHARE`` is left to ``calibrate_thresholds``. Null labels are ignored, and of
     several labels for an id the highest counts. Without both classes the model gives a constant score.
     """
-    order = F.xxhash64(F.lit(seed), "doc_id")
-    usable = _known_labels(labels).filter(~_for_calibration())
-    drawn = [usable.filter(F.col("toxic") == label).orderBy(order).limit(examples_per_class) for label in (0, 1)]
-    sample = documents.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+    usable = stored(_known_labels(labels).filter(~_for_calibration()), "labels")
+    clean, toxic = (bounded_sample(usable.filter(f"toxic = {no}"), "doc_id", examples_per_class, seed) for no in (0, 1))
+    sample = documents.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     hashed = map_texts(text_of(), lambda texts: [[words.tobytes() for words in hashed_words(texts)]], "words binary")
     examples = with_fields(sample, hashed).select(F.xxhash64(F.lit(seed), "words").alias("key"), "words", "toxic")
     distinct = examples.groupBy("key").agg(F.first("words").alias("words"), F.max("toxic").alias("toxic"))
-    examples = stored(distinct, "examples")
-
-    sizes = sorted(examples.select("key", "toxic", F.length("words") / 8).collect())
-    by_class = [[size for size in sizes if size.toxic == label] for label in (0, 1)]
-    chosen, room = set(), max_words
-    for _, (key, _, n_words) in sorted(entry for members in by_class for entry in enumerate(members)):
-        if n_words <= room:
-            chosen.add(key)
-            room -= n_words
-    rows = sorted(row for row in examples.toLocalIterator() if row.key in chosen)
+    rows = sorted(_within_words(stored(distinct, "examples"), max_words).collect())
     texts = [np.frombuffer(row.words, np.int32).reshape(-1, 2) for row in rows]
     return train_network(texts, np.array([row.toxic for row in rows], int), steps, seed)
 
@@ -90,6 +81,18 @@ def flag_toxic(scored: DataFrame, thresholds: dict[str, float]) -> DataFrame:
     return scored.withColumns({"threshold": threshold, "flagged": F.col("score") >= threshold})
 
 
+def _within_words(examples: DataFrame, max_words: int) -> DataFrame:
+    """Whole examples, taken from the two classes in turn, as far as they fit into ``max_words``."""
+    sizes = sorted(examples.select("key", "toxic", F.length("words") / _BYTES_PER_WORD).collect())
+    by_class = [[size for size in sizes if size.toxic == label] for label in (0, 1)]
+    chosen, room = [], max_words
+    for _, (key, _, n_words) in sorted(entry for members in by_class for entry in enumerate(members)):
+        if n_words <= room:
+            chosen.append((key,))
+            room -= n_words
+    return examples.join(local_frame(examples.sparkSession, chosen, "key long"), "key", "left_semi")
+
+
 def _known_labels(labels: DataFrame) -> DataFrame:
     toxic = F.col("toxic").cast("int")
     return labels.filter(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
