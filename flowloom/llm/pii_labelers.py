@@ -73,6 +73,7 @@ FINDERS = (
         "email", r"(?i)(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++", r"[\[(]"
     ),
     Finder("ip", r"\b\p{XDigit}{1,4}(?::\p{XDigit}{1,4}){7}\b", r"\d"),
+    Finder("card", r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)", r"\d"),
     Finder("phone", r"(?<![\w.+-])(?:(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|0\d(?:[ .]\d\d){4})(?!\d)", r"\d"),
     Finder("ssn", r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])", r"\d"),
     Finder("iban", r"\b[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?\b", r"\d"),

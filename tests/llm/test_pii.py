@@ -15,6 +15,7 @@ from tests.support import assert_rows
 REDACTED = {
     "😀é ann.b@mail.example.com, 10.0.0.7!": "😀é [EMAIL], [IP]!",
     "pay 4111 1111 1111 1111 or ring +1 (202) 555-0143": "pay [CARD] or ring [PHONE]",
+    "4111111111111111 5500000000000004 12/30": "[CARD] [CARD] 12/30",
     "user1.2.3.4@example.org twice": "[EMAIL] twice",
     "write to jo [at] example [dot] com": "write to [EMAIL]",
     "Phone: 202-555-0143. SSN 123-45-6789": "Phone: [PHONE]. SSN [SSN]",
