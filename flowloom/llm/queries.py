@@ -87,10 +87,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     held_out = _in_fold(0, of=5)
     labels = read_table(spark, data_dir, "labels").filter(~held_out)
-    scored = score_toxicity(documents, fit_toxicity_model(documents, labels))
-    scored = stored(scored.select("doc_id", "lang", "score"), "scores")
+    model = fit_toxicity_model(documents, labels)
+    scored = stored(score_toxicity(documents, model).select("doc_id", "lang", "score"), "scores")
     predicted = (F.col("score") >= 0.5).cast("int")
-    return flag_toxic(scored, calibrate_thresholds(scored, labels)).select(
+    return flag_toxic(scored, calibrate_thresholds(scored, labels, model.fitted_ids)).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "threshold", "flagged"
     )
 

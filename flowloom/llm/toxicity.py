@@ -1,7 +1,11 @@
 """Scoring toxicity with a convolutional classifier, and calibrating its thresholds by language."""
 
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.llm.frames import bounded_sample, stored, text_of, with_fields
@@ -16,6 +20,14 @@ _SCORE_STEPS = 1000
 _BYTES_PER_WORD = 8
 
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The network, and the documents that it was fitted on, whose scores would flatter a calibration."""
+
+    network: TextCnn
+    fitted_ids: tuple[int, ...]
+
+
 def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
@@ -23,55 +35,66 @@ def fit_toxicity_model(
     max_words: int = 8_000_000,
     steps: int = 1000,
     seed: int = 42,
-) -> TextCnn:
+) -> ToxicityModel:
     """Train on the whole texts of documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
     Fitting is bounded: a seeded hash draws at most ``examples_per_class`` documents of each class, copies
     count once, and texts are taken in turn from both classes while they fit into ``max_words``. One
-    labelled id in ``CALIBRATION_SHARE`` is left to ``calibrate_thresholds``. Null labels are ignored, and of
-    several labels for an id the highest counts. Without both classes the model gives a constant score.
+    labelled id in ``CALIBRATION_SHARE`` is never drawn, so that ``calibrate_thresholds`` always has unseen
+    texts. Null labels are ignored, and of several labels for an id the highest counts. Without both classes
+    the model gives a constant score.
     """
-    usable = stored(_known_labels(labels).filter(~_for_calibration()), "labels")
+    reserved = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(CALIBRATION_SHARE)) == 0
+    usable = stored(_known_labels(labels).filter(~reserved), "labels")
     clean, toxic = (bounded_sample(usable.filter(f"toxic = {no}"), "doc_id", examples_per_class, seed) for no in (0, 1))
     sample = documents.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     hashed = map_texts(text_of(), lambda texts: [[words.tobytes() for words in hashed_words(texts)]], "words binary")
-    examples = with_fields(sample, hashed).select(F.xxhash64(F.lit(seed), "words").alias("key"), "words", "toxic")
-    distinct = examples.groupBy("key").agg(F.first("words").alias("words"), F.max("toxic").alias("toxic"))
+    distinct = (
+        with_fields(sample, hashed)
+        .groupBy(F.xxhash64(F.lit(seed), "words").alias("key"))
+        .agg(F.first("words").alias("words"), F.max("toxic").alias("toxic"), F.collect_set("doc_id").alias("ids"))
+    )
     rows = sorted(_within_words(stored(distinct, "examples"), max_words).collect())
     texts = [np.frombuffer(row.words, np.int32).reshape(-1, 2) for row in rows]
-    return train_network(texts, np.array([row.toxic for row in rows], int), steps, seed)
+    network = train_network(texts, np.array([row.toxic for row in rows], int), steps, seed)
+    return ToxicityModel(network, tuple(doc_id for row in rows for doc_id in row.ids))
 
 
-def score_toxicity(documents: DataFrame, model: TextCnn) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, to every row. Only the whole ``text`` is read, and nothing is shuffled.
 
     Null and empty texts get the score of a text without known words. Repeated rows and null ids are scored
     like any other, and an empty table stays empty.
     """
-    score = map_texts(text_of(), lambda texts: [model.probabilities(hashed_words(texts))], "score double")
+    network = model.network
+    score = map_texts(text_of(), lambda texts: [network.probabilities(hashed_words(texts))], "score double")
     return with_fields(documents, score)
 
 
-def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int = 10) -> dict[str, float]:
-    """For each ``lang``, the threshold with the best F1 over all labelled documents that fitting left aside.
+def calibrate_thresholds(
+    scored: DataFrame, labels: DataFrame, fitted_ids: Sequence[int] = (), min_examples: int = 10
+) -> dict[str, float]:
+    """For each ``lang``, the threshold with the best F1, from score histograms of all labelled documents.
 
-    Of equally good thresholds the one nearest to 0.5 wins. A language with fewer than ``min_examples`` such
-    documents of either class, and the null language, get none.
+    All of them give the sizes of the classes, and all but the ``fitted_ids`` give the error rates. Of equally
+    good thresholds the one nearest to 0.5 wins. A language with fewer than ``min_examples`` unseen documents
+    of either class, and the null language, get none.
     """
-    known = scored.select("doc_id", "lang", "score").join(_known_labels(labels).filter(_for_calibration()), "doc_id")
-    step = F.floor(F.col("score") * _SCORE_STEPS).alias("step")
-    counts = known.filter("lang IS NOT NULL").groupBy("lang", step).agg(F.sum("toxic"), F.count("*"))
-    grid = counts.select("lang").distinct().selectExpr("lang", f"explode(sequence(0, {_SCORE_STEPS}))", "0", "0")
-    counts = counts.union(grid).toDF("lang", "step", "toxic", "n").groupBy("lang", "step").sum("toxic", "n")
-
-    language = Window.partitionBy("lang")
-    from_here_up = language.orderBy(F.desc("step"))
-    positives, total = F.sum("sum(toxic)").over(language), F.sum("sum(n)").over(language)
-    f1 = F.try_divide(2 * F.sum("sum(toxic)").over(from_here_up), F.sum("sum(n)").over(from_here_up) + positives)
-    merit = F.struct(f1, -F.abs(F.col("step") - DEFAULT_THRESHOLD * _SCORE_STEPS), "step")
-    curve = counts.select("lang", merit.alias("merit"), F.least(positives, total - positives).alias("rarer"))
-    best = curve.filter(F.col("rarer") >= min_examples).groupBy("lang").agg(F.max("merit")["step"] / _SCORE_STEPS)
-    return dict(collect_at_most(best, MAX_LANGUAGES, "languages"))
+    fitted = local_frame(scored.sparkSession, [(doc_id, 1) for doc_id in set(fitted_ids)], "doc_id long, fitted int")
+    known = scored.select("doc_id", "lang", "score").dropna().join(_known_labels(labels), "doc_id")
+    counts = (
+        known.join(fitted, "doc_id", "left")
+        .groupBy("lang", F.coalesce("fitted", F.lit(0)), "toxic", F.floor(F.col("score") * _SCORE_STEPS))
+        .count()
+    )
+    histograms = defaultdict(lambda: np.zeros((2, 2, _SCORE_STEPS + 1)))
+    for lang, *cell, count in collect_at_most(counts, MAX_LANGUAGES * _SCORE_STEPS, "languages times scores"):
+        histograms[lang][tuple(cell)] = count
+    return {
+        lang: _best_threshold(unseen, (unseen + seen).sum(axis=1))
+        for lang, (unseen, seen) in histograms.items()
+        if unseen.sum(axis=1).min() >= min_examples
+    }
 
 
 def flag_toxic(scored: DataFrame, thresholds: dict[str, float]) -> DataFrame:
@@ -81,6 +104,14 @@ def flag_toxic(scored: DataFrame, thresholds: dict[str, float]) -> DataFrame:
     return scored.withColumns({"threshold": threshold, "flagged": F.col("score") >= threshold})
 
 
+def _best_threshold(histograms: np.ndarray, class_sizes: np.ndarray) -> float:
+    from_here_up = histograms[:, ::-1].cumsum(axis=1)[:, ::-1]
+    false_alarms, caught = from_here_up / from_here_up[:, :1] * class_sizes[:, None]
+    f1 = 2 * caught / (caught + false_alarms + class_sizes[1])
+    best = np.flatnonzero(f1 == f1.max()) / _SCORE_STEPS
+    return float(best[np.abs(best - DEFAULT_THRESHOLD).argmin()])
+
+
 def _within_words(examples: DataFrame, max_words: int) -> DataFrame:
     """Whole examples, taken from the two classes in turn, as far as they fit into ``max_words``."""
     sizes = sorted(examples.select("key", "toxic", F.length("words") / _BYTES_PER_WORD).collect())
@@ -96,7 +127,3 @@ def _within_words(examples: DataFrame, max_words: int) -> DataFrame:
 def _known_labels(labels: DataFrame) -> DataFrame:
     toxic = F.col("toxic").cast("int")
     return labels.filter(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
-
-
-def _for_calibration() -> Column:
-    return F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(CALIBRATION_SHARE)) == 0

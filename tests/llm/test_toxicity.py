@@ -57,12 +57,13 @@ def test_odd_rows(spark, odd_documents, no_documents, model):
 
 def test_each_language_gets_the_threshold_that_suits_it(spark):
     levels = {"en": (0.1, 0.9), "de": (0.05, 0.25), "fr": (0.75, 0.95), None: (0.75, 0.95), "rare": (0.75, 0.95)}
-    langs = [lang for lang in levels for _ in range(20 if lang == "rare" else 600)]
+    langs = [lang for lang in levels for _ in range(18 if lang == "rare" else 600)]
     rows = [(key, lang, levels[lang][key % 2], key % 2) for key, lang in enumerate(langs)]
     scored = local_frame(spark, rows, "doc_id long, lang string, score double, toxic int")
     thresholds = calibrate_thresholds(scored, scored)
     assert thresholds == {"en": 0.5, "de": 0.25, "fr": 0.751}
     assert flag_toxic(scored, thresholds).where("length(lang) = 2 AND int(flagged) != toxic").isEmpty()
+    assert calibrate_thresholds(scored, scored, fitted_ids=range(590)).keys() == {"de", "fr"}
 
 
 def test_wider_filters_learn_word_order():
@@ -74,8 +75,8 @@ def test_wider_filters_learn_word_order():
 
 
 def test_a_step_follows_the_gradient_and_chunks_do_not_matter(model, monkeypatch):
-    texts, network = hashed_words([TEXTS[0]]), copy.deepcopy(model)
-    network.output_bias -= np.log(model.probabilities(texts) / (1 - model.probabilities(texts)))
+    texts, network = hashed_words([TEXTS[0]]), copy.deepcopy(model.network)
+    network.output_bias -= np.log(network.probabilities(texts) / (1 - network.probabilities(texts)))
     stepped = copy.deepcopy(network)
     stepped.descend(texts, np.array([0]), rate=1e-4)
     parts = ("embeddings", "filters", "filter_bias", "output", "output_bias")
