@@ -49,7 +49,8 @@ class Dom:
             self._read(page)
         self.parent, self.depth, self.end, self.link_chars = np.array(self._places).T
         self.roots = np.flatnonzero(self.depth == 0)
-        self.root = self.roots[np.cumsum(self.depth == 0) - 1]
+        self.page = np.cumsum(self.depth == 0) - 1
+        self.children = np.bincount(self.parent, self.depth > 0, len(self.tags))
         self.chars = np.array([len(text) for text in self.texts])
 
     def subtree_sum(self, values: np.ndarray) -> np.ndarray:
@@ -119,52 +120,70 @@ def node_tokens(tag: str, attributes: str) -> list[str]:
 
 def node_features(dom: Dom, token_scores: Mapping[str, float]) -> np.ndarray:
     """A row per feature and a column per node. ``token_scores`` are the log-odds of content for known tokens."""
-    elements = list(zip(dom.tags, dom.attributes, strict=True))
-    scored = {}
-    for element in set(elements):
-        tag_score, *scores = (token_scores.get(token, 0.0) for token in node_tokens(*element))
-        scored[element] = (tag_score, min([0, *scores]), max([0, *scores]), element[0] in HEADINGS, element[0] == "h1")
-    tag_score, worst_token, best_token, heading, title = np.array([scored[element] for element in elements]).T
-
-    parent, nodes, is_text = dom.parent, np.arange(len(elements)), dom.chars > 0
-    chars, blocks = dom.subtree_sum(dom.chars), dom.subtree_sum(is_text)
-    link_density = dom.subtree_sum(dom.link_chars) / np.maximum(chars, 1)
-    page_share = chars / np.maximum(chars[dom.root], 1)
-    children = np.bincount(parent, dom.depth > 0, len(nodes))
-    titles_before = np.cumsum(title)
-
-    # A node's prose is the unlinked text of its own paragraphs. A page's core is the node with most of it.
-    container = np.where(blocks[parent] <= children[parent], parent[parent], parent)
-    prose = np.bincount(container, dom.chars - dom.link_chars, len(nodes))
-    prose_share = prose / np.maximum(np.maximum.reduceat(prose, dom.roots), 1)[np.cumsum(dom.depth == 0) - 1]
-    core = (prose_share == 1).astype(float)
-    holds_core, holds_title = dom.subtree_sum(core) > 0, dom.subtree_sum(title) > 0
-    own = [tag_score, worst_token, best_token, heading, link_density, page_share, prose_share, holds_core, holds_title]
-    return np.array(
-        [
-            *own,
-            *(values[parent] for values in own),
-            *(values[parent[parent]] for values in (tag_score, link_density, prose_share, holds_core, holds_title)),
-            dom.along_ancestors(np.minimum, tag_score),
-            dom.along_ancestors(np.minimum, np.where(holds_core & holds_title, 0, worst_token)),
-            dom.along_ancestors(np.maximum, np.where(dom.depth > 0, tag_score, 0)),
-            dom.along_ancestors(np.maximum, best_token),
-            dom.along_ancestors(np.maximum, core),
-            dom.depth - dom.along_ancestors(np.maximum, dom.depth * holds_title),
-            dom.depth - dom.along_ancestors(np.maximum, dom.depth * holds_core),
-            titles_before - titles_before[dom.root],
-            is_text,
-            dom.depth,
-            chars,
-            blocks,
-            chars / np.maximum(blocks, 1),
-            chars / (dom.end - nodes),
-            children,
-            children[parent],
-            chars[parent] / np.maximum(children[parent], 1),
-            chars / np.maximum(chars[parent], 1),
-            (nodes - parent) / (dom.end[parent] - parent),
-            dom.end[parent] - dom.end,
-        ],
-        np.float32,
-    )
+    markup = _markup_features(dom, token_scores)
+    layout = _layout_features(dom, markup["is_title"])
+    features = markup | layout
+    features |= {f"parent_{name}": values[dom.parent] for name, values in features.items()}
+    features |= {f"grandparent_{name}": values[dom.parent[dom.parent]] for name, values in layout.items()}
+    features |= _inherited_features(dom, features) | _size_features(dom)
+    return np.array(list(features.values()), np.float32)
+
+
+def _markup_features(dom: Dom, token_scores: Mapping[str, float]) -> dict[str, np.ndarray]:
+    """What a node's tag and attribute tokens say."""
+    elements, described = list(zip(dom.tags, dom.attributes, strict=True)), {}
+    for tag, attributes in set(elements):
+        tag_score, *scores = (token_scores.get(token, 0.0) for token in node_tokens(tag, attributes))
+        described[tag, attributes] = (tag_score, min([0, *scores]), max([0, *scores]), tag in HEADINGS, tag == "h1")
+    columns = np.array([described[element] for element in elements]).T
+    return dict(zip(("tag_score", "worst_token", "best_token", "is_heading", "is_title"), columns, strict=True))
+
+
+def _layout_features(dom: Dom, is_title: np.ndarray) -> dict[str, np.ndarray]:
+    """How text and links are spread. A node's prose is the unlinked text of its own paragraphs; the core has most."""
+    parent, chars, blocks = dom.parent, dom.subtree_sum(dom.chars), dom.subtree_sum(dom.chars > 0)
+    container = np.where(blocks[parent] <= dom.children[parent], parent[parent], parent)
+    prose = np.bincount(container, dom.chars - dom.link_chars, len(parent))
+    prose_share = prose / np.maximum(np.maximum.reduceat(prose, dom.roots), 1)[dom.page]
+    return {
+        "link_density": dom.subtree_sum(dom.link_chars) / np.maximum(chars, 1),
+        "page_share": chars / np.maximum(chars[dom.roots[dom.page]], 1),
+        "prose_share": prose_share,
+        "holds_core": dom.subtree_sum(prose_share == 1) > 0,
+        "holds_title": dom.subtree_sum(is_title) > 0,
+    }
+
+
+def _inherited_features(dom: Dom, own: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """What a node's ancestors say, and how far it lies from the title and the core."""
+    wraps_article, titles_so_far = own["holds_core"] & own["holds_title"], np.cumsum(own["is_title"])
+    return {
+        "worst_tag_above": dom.along_ancestors(np.minimum, own["tag_score"]),
+        "best_tag_above": dom.along_ancestors(np.maximum, np.where(dom.depth > 0, own["tag_score"], 0)),
+        "worst_token_above": dom.along_ancestors(np.minimum, np.where(wraps_article, 0, own["worst_token"])),
+        "best_token_above": dom.along_ancestors(np.maximum, own["best_token"]),
+        "inside_core": dom.along_ancestors(np.maximum, own["prose_share"] == 1),
+        "depth": dom.depth,
+        "levels_from_title": dom.depth - dom.along_ancestors(np.maximum, dom.depth * own["holds_title"]),
+        "levels_from_core": dom.depth - dom.along_ancestors(np.maximum, dom.depth * own["holds_core"]),
+        "titles_before": titles_so_far - titles_so_far[dom.roots[dom.page]],
+    }
+
+
+def _size_features(dom: Dom) -> dict[str, np.ndarray]:
+    """The size and density of a node's subtree, and its standing among its siblings."""
+    parent, nodes = dom.parent, np.arange(len(dom.parent))
+    chars, blocks = dom.subtree_sum(dom.chars), dom.subtree_sum(dom.chars > 0)
+    return {
+        "is_text": dom.chars > 0,
+        "chars": chars,
+        "blocks": blocks,
+        "children": dom.children,
+        "chars_per_block": chars / np.maximum(blocks, 1),
+        "chars_per_node": chars / (dom.end - nodes),
+        "siblings": dom.children[parent],
+        "mean_sibling_chars": chars[parent] / np.maximum(dom.children[parent], 1),
+        "share_among_siblings": chars / np.maximum(chars[parent], 1),
+        "place_among_siblings": (nodes - parent) / (dom.end[parent] - parent),
+        "later_sibling_nodes": dom.end[parent] - dom.end,
+    }
