@@ -1,9 +1,12 @@
 """Vectorised 64-bit hashes of words and of runs of values, equal on every machine."""
 
+import re
 from collections.abc import Sequence
 
 import numpy as np
 
+STEM_LETTERS = 5
+_STRETCH = re.compile(r".{1,500000}[^\W_]*", re.DOTALL)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 
@@ -37,23 +40,24 @@ class RunHashes:
 
 
 class Words:
-    """The lower-cased runs of letters and digits of several texts. Text ``i`` owns ``bounds[i]:bounds[i + 1]``."""
+    """The lower-cased runs of letters and digits of several texts. Text ``i`` owns ``bounds[i]:bounds[i + 1]``.
+
+    Characters are worked off in stretches, so a very long text costs memory only by its number of words.
+    """
 
     def __init__(self, texts: Sequence[str]) -> None:
         lowered = [text.lower() for text in texts]
-        characters = code_points(" ".join(lowered))
-        edges = np.flatnonzero(np.diff(np.char.isalnum(characters.view("U1")), prepend=False, append=False))
-        self._starts, self._ends = edges[::2], edges[1::2]
-        self._runs = RunHashes(characters)
-        self.bounds = np.searchsorted(self._starts, np.cumsum([0, *(len(text) + 1 for text in lowered)]))
+        found = [_words_of(stretch) for stretch in _STRETCH.finditer(" ".join(lowered) + " ")]
+        starts, self._hashes, self._stem_hashes = map(np.concatenate, zip(*found, strict=True))
+        self.bounds = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in lowered)]))
 
     def hashes(self) -> np.ndarray:
         """One hash per word."""
-        return self._runs.between(self._starts, self._ends)
+        return self._hashes
 
-    def stem_hashes(self, letters: int) -> np.ndarray:
-        """One hash per word, shared by the words that begin with the same ``letters`` characters."""
-        return mixed(self._runs.between(self._starts, np.minimum(self._ends, self._starts + letters)))
+    def stem_hashes(self) -> np.ndarray:
+        """One hash per word, shared by the words that begin with the same ``STEM_LETTERS`` characters."""
+        return mixed(self._stem_hashes)
 
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -61,5 +65,13 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
 
 
+def _words_of(stretch: re.Match) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    characters = code_points(stretch[0])
+    edges = np.flatnonzero(np.diff(np.char.isalnum(characters.view("U1")), prepend=False, append=False))
+    starts, ends, runs = edges[::2], edges[1::2], RunHashes(characters)
+    stem_ends = np.minimum(ends, starts + STEM_LETTERS)
+    return stretch.start() + starts, runs.between(starts, ends), runs.between(starts, stem_ends)
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))

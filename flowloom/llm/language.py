@@ -25,6 +25,7 @@ MAX_LANGUAGES = 500
 LONGEST_NGRAM = 4
 _SPECTRUM_BITS = 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_STRETCH_CHARS = 1 << 18
 _KERNEL_ROWS = 128
 _FITTING_TASKS = 32
 
@@ -98,10 +99,7 @@ def ngram_presence(texts: Sequence[str]) -> np.ndarray:
     """Which hashed n-grams each text holds. Case is ignored, and all between two words counts as one space."""
     present = np.zeros((len(texts), 1 << _SPECTRUM_BITS), bool)
     for row, text in zip(present, texts, strict=True):
-        characters = code_points(f" {text.lower()} ")
-        letter = np.char.isalpha(characters.view("U1"))
-        if letter.any():
-            symbols = np.where(letter, characters, np.uint32(ord(" ")))[letter | np.append(True, letter[:-1])]
+        for symbols in _symbols(text) if any(map(str.isalpha, text)) else ():
             hashes = np.zeros(len(symbols) + 1, np.uint32)
             for offset in range(LONGEST_NGRAM):
                 hashes = ((hashes ^ (hashes >> 15))[:-1] + symbols[offset:]) * _MULTIPLIER
@@ -109,6 +107,16 @@ def ngram_presence(texts: Sequence[str]) -> np.ndarray:
     return present
 
 
+def _symbols(text: str) -> Iterator[np.ndarray]:
+    """A whole text as letters and single spaces, in stretches that overlap enough to hold every n-gram."""
+    padded, symbols = f" {text.lower()} ", code_points("")
+    for start in range(0, len(padded), _STRETCH_CHARS):
+        characters = np.append(symbols[-LONGEST_NGRAM:], code_points(padded[start : start + _STRETCH_CHARS]))
+        letter = np.char.isalpha(characters.view("U1"))
+        symbols = np.where(letter, characters, np.uint32(ord(" ")))[letter | np.append(True, letter[:-1])]
+        yield symbols
+
+
 def _whole_and_excerpt(texts: list[str]) -> list[list[bytes]]:
     excerpts = []
     for text in texts:

@@ -15,7 +15,6 @@ DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 _SPAN = max(WIDTHS)
-_STEM_LETTERS = 5
 _CHUNK_WORDS = 1 << 14
 # Negative and positive texts in a batch, whatever their shares in the data.
 _BATCH_TEXTS = (12, 4)
@@ -73,7 +72,7 @@ class TextCnn:
 def hashed_words(texts: Sequence[str]) -> list[np.ndarray]:
     """For each text, two buckets per word: its own and its stem's, which its inflections share."""
     words = Words(texts)
-    buckets = (np.column_stack([words.hashes(), words.stem_hashes(_STEM_LETTERS)]) % BUCKETS).astype(np.int32)
+    buckets = (np.column_stack([words.hashes(), words.stem_hashes()]) % BUCKETS).astype(np.int32)
     return [buckets[start:end] for start, end in pairwise(words.bounds)]
 
 

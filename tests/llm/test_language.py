@@ -36,7 +36,10 @@ def test_held_out_labels_are_never_read(spark, small_dir, tmp_path):
     assert_rows(queries.document_languages(spark, str(tmp_path)).drop("score"), expected)
 
 
-def test_the_kernel_counts_shared_ngrams_once():
+@pytest.mark.parametrize("stretch_chars", [2, 1000])
+def test_the_kernel_counts_shared_ngrams_once(monkeypatch, stretch_chars):
+    monkeypatch.setattr("flowloom.llm.language._STRETCH_CHARS", stretch_chars)
+
     def spectrum(text):
         return {text[at : at + length] for length in range(1, 5) for at in range(len(text) - length + 1)}
 
