@@ -12,7 +12,7 @@ class Recipe:
     learn from a stratified sample of that size; they are still scored on all held-out rows.
     """
 
-    max_depth: int = 16
+    max_depth: int = 12
     max_bins: int = 32
     batch_rows: int = 64
     max_train_rows: int = 0
