@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flowloom.llm.decontamination import find_contamination
 from flowloom.llm.frames import identified, join_findings, stored_alone
 from flowloom.llm.jaccard_join import join_similar_texts
-from flowloom.llm.language import fit_language_model, identify_languages
+from flowloom.llm.language import UNDETERMINED, fit_language_model, identify_languages
 from flowloom.llm.mixing import cyclic_weights, mix_sources
 from flowloom.llm.pii import find_personal_data, redact
 from flowloom.llm.positional_index import build_index
@@ -25,10 +25,14 @@ MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or resemble no language of the corpus; fill in a null ``lang``."""
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    accepted = identify_languages(rows, fit_language_model(docs)).filter(F.col("score") >= MIN_LANGUAGE_SCORE)
-    labelled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
+    """Drop texts that are null, have no letter or resemble no language of the corpus; fill in a null ``lang``.
+
+    If no document has a ``lang`` to learn from, all texts with a letter stay as they are.
+    """
+    model = fit_language_model(docs)
+    rows = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
+    accepted = rows.filter(F.col("score") >= MIN_LANGUAGE_SCORE if model.languages else F.col("text").rlike(r"\p{L}"))
+    labelled = F.col("row").withField("lang", F.coalesce("row.lang", F.nullif("lang_pred", F.lit(UNDETERMINED))))
     return accepted.select(labelled.alias("row")).select("row.*")
 
 

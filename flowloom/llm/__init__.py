@@ -1,8 +1,9 @@
 """Preparing a text corpus for language-model training: extraction, filtering, deduplication and mixing.
 
 Operators that judge one text at a time add their columns to every input row, in place of any columns
-of the same names. Operators that relate rows to each other return one row per id; ``frames.identified``
-says what becomes of null and repeated ids. Nothing else in Flowloom imports this package.
+of the same names. Operators that relate rows to each other return one row per integer id;
+``frames.identified`` says what becomes of null and repeated ids. Nothing else in Flowloom imports this
+package.
 """
 
 import sys

@@ -53,7 +53,8 @@ def fit_language_model(
     """
     labelled = documents.select(text_of().alias("text"), F.col("lang").cast("string"))
     labelled = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = dict(collect_at_most(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
+    distinct_texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
+    counts = dict(collect_at_most(distinct_texts, MAX_LANGUAGES, "languages"))
     languages = tuple(sorted(counts))
     if not languages:
         return LanguageModel((), np.zeros((1 << _SPECTRUM_BITS, 0), np.float32))

@@ -63,3 +63,8 @@ def test_odd_rows(odd_documents, no_documents, model):
     assert predictions(no_documents, model) == {}
     assert set(predictions(odd_documents, fit_language_model(no_documents)).values()) == {("und", 0.0)}
     assert fit_language_model(odd_documents).languages == ("en",)
+
+
+def test_a_language_that_consists_of_copies_is_still_learned(spark):
+    copies = spark.range(5000).selectExpr("id AS doc_id", "'the same words' AS text", "'en' AS lang")
+    assert predictions(copies.limit(1), fit_language_model(copies, examples_per_language=5))[0][0] == "en"

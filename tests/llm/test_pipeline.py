@@ -84,3 +84,9 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, folder, odd_documents
     if name != "mixing":
         assert result.dtypes == odd_documents.dtypes and result.where("score != 'extra' OR row != 'extra'").isEmpty()
     assert apply_stage(spark, no_documents, folder).isEmpty()
+
+
+def test_without_any_language_label_only_texts_without_letters_go(spark, folder, outputs):
+    unlabelled = outputs[0].where("lang IS NULL")
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, folder)
+    assert_rows(kept, rows_of(unlabelled.where("doc_id != 60")))
