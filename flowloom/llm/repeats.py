@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowloom.errors import InputError
-from flowloom.llm.frames import identified, join_summary, stored, summarize
+from flowloom.llm.frames import identified, join_findings, join_summary, stored, summarize
 from flowloom.llm.hashing import ranges
 from flowloom.llm.suffix_buckets import anchors, bucket_pointers
 from flowloom.llm.tasks import map_groups, text_slices
@@ -53,8 +53,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, bucket_spans: int
         return F.substring("content", resume + 1, run["start"] - resume).cast("string")
 
     closed = F.array_append("removed", F.struct(F.length("content").alias("start"), F.lit(0).alias("end")))
-    joined = contents.join(removed, "doc_id", "left").withColumn("removed", F.coalesce("removed", F.array()))
-    return joined.select(
+    joined = join_findings(contents, removed, "doc_id", "left")
+    return joined.withColumn("removed", F.coalesce("removed", F.array())).select(
         "doc_id",
         F.length("content").cast("long").alias("n_bytes"),
         "removed",
@@ -130,7 +130,7 @@ def _with_content(spans: DataFrame, contents: DataFrame, min_bytes: int) -> Data
         return span.withField("content", F.substring("content", span["start"] + 1, span["n_windows"] + min_bytes - 1))
 
     wanted = spans.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("spans"))
-    return contents.join(wanted, "doc_id").select(F.inline(F.transform("spans", with_bytes)))
+    return join_findings(contents, wanted, "doc_id").select(F.inline(F.transform("spans", with_bytes)))
 
 
 def _split(spans: DataFrame, leads: int, min_bytes: int) -> DataFrame:
