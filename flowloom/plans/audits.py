@@ -66,9 +66,10 @@ def audit_anomalies(spark: SparkSession, source: str, output_dir: str) -> Report
     )
     write_csv(extremes, output_dir, "top_header_length")
     shown = [name for name in SHOWN_FEATURES if name in flows.columns]
+    unruly = flows.select("source_file", *[name for name in UNRULY_FEATURES if name in flows.columns])
     reports = {
         "extreme_flows": lambda: extremes.select("flow_id", "rank_no", "source_file", "attack_type", *shown),
-        "file_percentiles": lambda: _percentiles_per_file(flows),
+        "file_percentiles": lambda: _percentiles_per_file(stage(unruly, "unruly") if captures else unruly),
     }
     if captures:
         reports["header_order"] = lambda: capture_checks.header_order_differences(captures)

@@ -93,9 +93,9 @@ class Captures:
         opening = F.struct((F.col("first_filled_no") + F.col("shift")).alias("line_no"), "first_text")
         file = Window.partitionBy("file_path")
         splits = (
-            sizes.withColumn("shift", shift)
+            sizes.withColumns({"shift": shift, "line_count": F.sum("split_lines").over(file)})
             .where(F.col("first_filled_no").isNotNull())
-            .select("*", F.min(opening).over(file).alias("header"), F.sum("split_lines").over(file).alias("line_count"))
+            .withColumn("header", F.min(opening).over(file))
             .select(
                 *_SPLIT,
                 "split_lines",

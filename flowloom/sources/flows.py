@@ -30,12 +30,14 @@ class OwnColumns(NamedTuple):
 def open_flows(spark: SparkSession, source: str, keep_text: bool = False) -> DataFrame:
     """Rows of ``flow_id``, ``source_file`` and features from a table or a capture folder, for jobs of many passes.
 
-    A folder gives its numeric columns, and with ``keep_text`` also those that hold text.
+    A folder is parsed once into a staged table of its numeric columns, and with ``keep_text`` its others too.
     """
     if not is_table(source):
-        return parse_flows(open_captures(spark, source), keep_text)
+        return stage(parse_flows(open_captures(spark, source), keep_text), "flows")
     table = open_table(spark, source)
-    return table if "flow_id" in table.columns else with_flow_id(table)
+    if "flow_id" in table.columns:
+        return table
+    return _with_flow_id(table, table.groupBy("file_path").agg(F.max("line_no").alias("file_lines")))
 
 
 def read_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +57,10 @@ def scan_flows(spark: SparkSession, source: str, features: Sequence[str] | None
 
 
 def parse_flows(captures: Captures, keep_text: bool = False) -> DataFrame:
-    """Parse the captures once into a staged table of the columns that they really have."""
+    """The flows of a folder's captures with the columns that they really have, parsed whenever they are read."""
     numeric, text = own_columns(captures, keep_text)
-    return with_flow_id(stage(captures.flows(numeric, text), "flows"))
+    lengths = captures.headers.selectExpr("file_path", "line_count AS file_lines")
+    return _with_flow_id(captures.flows(numeric, text), lengths)
 
 
 def parsed_tables(captures: Captures, all_columns: bool = False, keep_text: bool = False) -> dict[str, DataFrame]:
@@ -93,9 +96,8 @@ def own_columns(captures: Captures, keep_text: bool = False) -> OwnColumns:
     return columns
 
 
-def with_flow_id(rows: DataFrame) -> DataFrame:
+def _with_flow_id(rows: DataFrame, lengths: DataFrame) -> DataFrame:
     """Replace ``file_path`` and ``line_no`` by a unique ``flow_id`` that rises in their order."""
-    lengths = rows.groupBy("file_path").agg(F.max("line_no").alias("file_lines"))
     starts = materialize(with_sum_before(lengths, "file_start", F.col("file_lines"), [], ["file_path"]))
     numbered = join_lookup(rows, starts, ["file_path"], "file_lines")
     flow_id = (F.col("file_start") + F.col("line_no")).alias("flow_id")
