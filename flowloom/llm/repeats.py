@@ -8,6 +8,7 @@ suffixes by bucket-pointer refinement. A bucket too large for a task is first sp
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -27,6 +28,7 @@ _SPAN = "doc_id bigint, start int, n_windows int, lead int, bucket bigint, finge
 _PLACE = ["doc_id", "start"]
 _RUN = ["doc_id", "start", "n_windows"]
 _PACK_SPANS = 64
+_STRETCH_WINDOWS = 1 << 19
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 400, bucket_spans: int = 1024) -> DataFrame:
@@ -84,28 +86,46 @@ def _repeated_windows(contents: DataFrame, min_bytes: int, bucket_spans: int) ->
 
 
 def _initial_spans(contents: DataFrame, min_bytes: int, choices: int) -> DataFrame:
-    def spans_of(ids: np.ndarray, texts: list[bytes]) -> list[np.ndarray]:
-        data, sizes = b"".join(texts), np.array([len(text) for text in texts])
-        offsets = np.cumsum(sizes) - sizes
-        grams, chosen = anchors(data, min_bytes - choices + 1, choices)
-        begins = np.append(True, chosen[1:] != chosen[:-1])
-        begins[offsets] = True
-        starts = np.flatnonzero(begins)
-        owners = np.searchsorted(offsets, starts, side="right") - 1
-        ends = np.minimum(np.append(starts[1:], len(chosen)), (offsets + sizes - min_bytes + 1)[owners])
-        starts, ends, owners = (values[starts < ends] for values in (starts, ends, owners))
-        pieces = zip(starts.tolist(), (ends + min_bytes - 1).tolist(), strict=True)
-        fingerprints = np.array([xxhash.xxh3_64_intdigest(data[start:end]) for start, end in pieces], np.uint64)
-        places = np.array([starts - offsets[owners], ends - starts, chosen[starts] - starts], np.int32)
-        return [ids[owners], *places, grams[chosen[starts]].view(np.int64), fingerprints.view(np.int64)]
-
-    def cut(batches):
+    """The spans of all documents. A long document is read in stretches that overlap by all but one byte of a window."""
+
+    def stretch(start: Column) -> Column:
+        content = F.substring("content", start + 1, _STRETCH_WINDOWS + min_bytes - 1)
+        return F.struct(start.alias("start"), content.alias("content"))
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             for part in text_slices(batch["content"]):
-                columns = spans_of(batch["doc_id"][part].to_numpy(), batch["content"][part].to_pylist())
-                yield pa.record_batch(columns, [*_RUN, "lead", "bucket", "fingerprint"])
-
-    return contents.mapInArrow(cut, _SPAN)
+                yield _spans_of(batch[part], min_bytes, choices)
+
+    starts = F.sequence(F.lit(0), F.length("content") - min_bytes, F.lit(_STRETCH_WINDOWS))
+    return contents.select("doc_id", F.inline(F.transform(starts, stretch))).mapInArrow(cut, _SPAN)
+
+
+def _spans_of(stretches: pa.RecordBatch, min_bytes: int, choices: int) -> pa.RecordBatch:
+    """Lay some stretches end to end, and cut their windows wherever the chosen q-gram or the stretch changes."""
+    texts = stretches["content"].to_pylist()
+    data, sizes = b"".join(texts), np.array([len(text) for text in texts])
+    offsets = np.cumsum(sizes) - sizes
+    grams, chosen = anchors(data, min_bytes - choices + 1, choices)
+    begins = np.append(True, chosen[1:] != chosen[:-1])
+    begins[offsets] = True
+    starts = np.flatnonzero(begins)
+    owners = np.searchsorted(offsets, starts, side="right") - 1
+    # Windows that reach into the next stretch are no windows of any text.
+    ends = np.minimum(np.append(starts[1:], len(chosen)), (offsets + sizes - min_bytes + 1)[owners])
+    starts, ends, owners = [values[starts < ends] for values in (starts, ends, owners)]
+    pieces = zip(starts.tolist(), (ends + min_bytes - 1).tolist(), strict=True)
+    fingerprints = np.array([xxhash.xxh3_64_intdigest(data[start:end]) for start, end in pieces], np.uint64)
+    return pa.record_batch(
+        {
+            "doc_id": stretches["doc_id"].take(owners),
+            "start": (starts + (stretches["start"].to_numpy() - offsets)[owners]).astype(np.int32),
+            "n_windows": (ends - starts).astype(np.int32),
+            "lead": (chosen[starts] - starts).astype(np.int32),
+            "bucket": grams[chosen[starts]].view(np.int64),
+            "fingerprint": fingerprints.view(np.int64),
+        }
+    )
 
 
 def _triage(spans: DataFrame) -> tuple[DataFrame, DataFrame]:

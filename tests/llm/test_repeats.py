@@ -30,7 +30,9 @@ def test_the_query_matches_brute_force(spark, small_dir):
     assert_rows(queries.repeated_substrings(spark, small_dir), expected)
 
 
-def test_the_edges_of_a_repeat(spark):
+@pytest.mark.parametrize("stretch_windows", [37, 10_000])
+def test_the_edges_of_a_repeat(spark, monkeypatch, stretch_windows):
+    monkeypatch.setattr("flowloom.llm.repeats._STRETCH_WINDOWS", stretch_windows)
     enough, too_short, halved = prose(1, 99)[:400], prose(2, 99)[:399], prose(3, 99)[:500]
     texts = [f"é{enough}A", f"ũ{enough}B", f"1{too_short}2", f"3{too_short}4", halved, halved[:250], halved[250:]]
     texts += ["y" * 400, "z" * 401, "abc" * 200, prose(4, 80) + "|" + prose(4, 80), enough + prose(4, 80)]
