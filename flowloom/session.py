@@ -17,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM does not compile larger methods; beyond this size Spark then generates several small ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs repeat their plans over passes and rounds, and need more than the 100 classes that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column is slow for tables this wide.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
