@@ -20,6 +20,7 @@ TOKEN = r"[^\x20\x09-\x0D]+"
 _STRETCHES = 4096
 _TICKET_CELLS = 4096
 _SWAP_ROUNDS = 48
+_SLOTS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -109,7 +110,9 @@ def mix_sources(
     placed = sizes.join(stretches, ["key", "stretch"]).withColumn("start", F.col("stretch_start") + within)
     placed = stored(placed.select("doc_id", "key", "key.source", "size", "source_size", "target", "start"), "layout")
 
-    slots = _slots(_shard_counts(sources, shard_blocks, seed), sources, block_words, seed)
+    n_slots, n_sources = sources.agg(F.coalesce(F.sum("n_slots"), F.lit(0)), F.count("*")).first()
+    counts = _shard_counts(sources, n_slots, n_sources, shard_blocks, seed)
+    slots = stored(_slots(counts, sources, n_slots, block_words, seed), "slots")
     return Mixture(
         documents, placed, sources.select("key.source", "source_size", "target"), _pieces(placed, slots, block_words)
     )
@@ -159,10 +162,9 @@ def _quotas(sources: DataFrame, block_words: int) -> DataFrame:
     return sources.withColumn("first_ticket", _sum_before("n_slots", Window.orderBy("key")))
 
 
-def _shard_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
+def _shard_counts(sources: DataFrame, n_slots: int, n_sources: int, shard_blocks: int, seed: int) -> DataFrame:
     """Multinomial counts per shard and source: every slot draws a ticket, and a source owns one per slot it fills."""
     sources = sources.filter("n_slots > 0")
-    n_slots, n_sources = sources.agg(F.coalesce(F.sum("n_slots"), F.lit(0)), F.count("*")).first()
     width = max(n_slots // max(n_sources, _TICKET_CELLS), 1)
     cells = f"explode(sequence(first_ticket DIV {width}, (first_ticket + n_slots - 1) DIV {width})) AS cell"
     tickets = sources.sparkSession.range(n_slots).selectExpr(
@@ -177,11 +179,13 @@ def _shard_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame
     return drawn.groupBy("shard", "key").count().union(closing)
 
 
-def _slots(counts: DataFrame, sources: DataFrame, block_words: int, seed: int) -> DataFrame:
+def _slots(counts: DataFrame, sources: DataFrame, n_slots: int, block_words: int, seed: int) -> DataFrame:
     """One row per slot: the ``block`` that fills it, and how many words its source's target still allows."""
     first_draw = _sum_before("count", Window.partitionBy("key").orderBy("shard"))
     runs = counts.withColumn("first_draw", first_draw).join(sources, "key").filter("first_draw < n_slots")
-    draws = runs.repartition("shard").selectExpr(
+    # Spark would size the tasks by the few rows of counts, not by the slots that they stand for.
+    tasks = counts.sparkSession.sparkContext.defaultParallelism + n_slots // _SLOTS_PER_TASK
+    draws = runs.repartition(tasks, "shard").selectExpr(
         "*", "explode(sequence(first_draw, least(first_draw + count, n_slots) - 1)) AS draw"
     )
     epoch, index = F.expr("draw DIV n_blocks"), F.col("draw") % F.col("n_blocks")
