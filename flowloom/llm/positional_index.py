@@ -9,23 +9,17 @@ from flowloom.llm.frames import identified, stored, text_of
 from flowloom.operators.joins import join_lookup, likely_matches, table_bytes
 from flowloom.sources.workspace import scratch_folder
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[a-zA-Z0-9\x80-\x{10FFFF}]++"
 _ZONE_WORDS = 64
 _CANDIDATE = ["phrase_id", "doc_id", "start", "length"]
 
-# Terms are stored as dictionary codes, and ids and positions as differences.
-_POSTINGS_FORMAT = {
-    "compression": "zstd",
-    "parquet.writer.version": "v2",
-    "parquet.dictionary.page.size": str(16 << 20),
-    "parquet.enable.dictionary#doc_id": "false",
-    "parquet.enable.dictionary#position": "false",
-}
+# A corpus has too many terms for Parquet's dictionaries to pay off; plain pages are faster to write and to read.
+_POSTINGS_FORMAT = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 
 
 def terms_of(text: Column) -> Column:
     """The words of a text with A to Z lower-cased. Of ASCII, only letters and digits belong to words."""
-    return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(WORD), 0)
+    return F.transform(_words(text), _lowered)
 
 
 def build_index(documents: DataFrame, path: str | None = None) -> DataFrame:
@@ -37,7 +31,8 @@ def build_index(documents: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = documents.sparkSession
     path = path or scratch_folder(spark, "postings")
-    postings = identified(documents).select("doc_id", F.posexplode_outer(terms_of(text_of())).alias("position", "term"))
+    words = identified(documents).select("doc_id", F.posexplode_outer(_words(text_of())).alias("position", "term"))
+    postings = words.withColumn("term", _lowered(F.col("term")))
     postings.write.options(**_POSTINGS_FORMAT).parquet(path)
     return spark.read.schema(postings.schema).parquet(path)
 
@@ -67,12 +62,22 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
     return stored(complete.unionByName(short), "matches")
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
+
+
+def _lowered(word: Column) -> Column:
+    """``lower`` is several times faster than ``translate``, but would also change letters beyond ASCII."""
+    only_a_to_z = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(word) == F.octet_length(word), F.lower(word)).otherwise(only_a_to_z)
+
+
 def _slots_by_rarity(postings: DataFrame, phrases: DataFrame) -> DataFrame:
     """Each term of each phrase, ranked by its frequency in the corpus. Phrases with an absent term are left out."""
     slots = phrases.select("phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
     frequencies = _among(postings, slots, "term").groupBy("term").agg(F.count("*").alias("frequency"))
     phrase = Window.partitionBy("phrase_id")
-    ranked = slots.join(frequencies, "term").withColumns(
+    ranked = join_lookup(slots, stored(frequencies, "frequencies"), ["term"], "frequency").withColumns(
         {"rank": F.row_number().over(phrase.orderBy("frequency", "offset")), "present": F.count("*").over(phrase)}
     )
     return stored(ranked.filter("present = length").drop("present"), "slots")
