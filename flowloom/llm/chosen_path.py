@@ -9,13 +9,14 @@ from collections.abc import Sequence
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.llm.frames import join_summary, stored, summarize
 
 TOKENS = 128
 _EXPECTED_DEPTH = 4
+_MEASURED_TOKENS = 48
 
 
 def leaf_buckets(sets: DataFrame, threshold: float, target_recall: float, leaf_size: int, seed: int) -> DataFrame:
@@ -56,32 +57,47 @@ def recall(depths: Sequence[int], threshold: float, target_recall: float) -> flo
 
 
 def _split_recursively(sets: DataFrame, runs: range, threshold: float, leaf_size: int, seed: int) -> list[DataFrame]:
-    """The leaves of each level. Only ids travel between levels, and a bucket is never gathered to be split.
+    """The leaves of each level. A bucket is never gathered in a task to be measured or split.
 
     A bucket samples 1 / ``threshold`` token positions on average, and for each its sets go to the child of
-    their token there. Lone sets drop out and small buckets are leaves. So is a bucket that kept a
-    ``threshold`` share of its parent: its sets are alike on average, and splitting would only lose pairs.
+    their token there. Lone sets drop out. If a bucket's sets have a mean similarity ``s``, splitting spares
+    each of them a share ``1 - s / threshold`` of its comparisons. The bucket is a leaf if those are no more
+    than ``leaf_size``: because it is small, or because its sets are all alike.
     """
     signatures = sets.select("id", "signature")
     roots = F.array(*[F.xxhash64(F.lit(seed), F.lit(run)) for run in runs])
-    members = signatures.select("*", F.explode(roots).alias("bucket"), F.lit(None).cast("long").alias("size"))
-    levels = []
-    while True:
-        chance = F.pmod(F.xxhash64("bucket"), F.lit(1 << 20)) / (1 << 20)
-        branches = members.withColumn("branch", F.explode(F.sequence(F.lit(1), F.floor(1 / threshold + chance))))
-        token = F.col("signature")[F.pmod(F.xxhash64("bucket", "branch"), F.lit(TOKENS))]
-        children = branches.select("id", F.xxhash64("bucket", "branch", token).alias("bucket"), "size")
-
-        size = F.count("*")
-        is_leaf = (size <= leaf_size) | F.coalesce(size >= threshold * F.max("size"), F.lit(False))
-        buckets = summarize(children, ["bucket"], ["id"], size.alias("n_sets"), is_leaf.alias("is_leaf"))
-        placed = join_summary(children.drop("size"), buckets.filter("n_sets > 1"), ["bucket"], ["id"])
-        placed = stored(placed.withColumnRenamed("n_sets", "size"), "buckets")
-        levels.append(placed.filter("is_leaf").drop("is_leaf"))
-        members = placed.filter("NOT is_leaf")
-        if members.isEmpty():
-            return levels
-        members = members.join(signatures, "id")
+    members, levels = signatures.withColumn("bucket", F.explode(roots)), []
+    while not levels or not members.isEmpty():
+        children = _children(members, threshold)
+        sizes = summarize(children, ["bucket"], ["id"], F.count("*").alias("size")).filter("size > 1")
+        placed = stored(join_summary(children, sizes, ["bucket"], ["id"]), "buckets")
+        is_small = F.col("size") <= leaf_size
+        if placed.filter(~is_small).isEmpty():
+            return [*levels, placed]
+
+        large = placed.filter(~is_small).join(signatures, "id")
+        spared = F.count("*") * (1 - _mean_similarity() / threshold)
+        verdicts = summarize(large, ["bucket"], ["id"], (spared <= leaf_size).alias("is_leaf"))
+        large = stored(join_summary(large, verdicts, ["bucket"], ["id"]), "large-buckets")
+        levels.append(placed.filter(is_small).unionByName(large.filter("is_leaf").select(*placed.columns)))
+        members = large.filter("NOT is_leaf")
+    return levels
+
+
+def _children(members: DataFrame, threshold: float) -> DataFrame:
+    chance = F.pmod(F.xxhash64("bucket"), F.lit(1 << 20)) / (1 << 20)
+    branches = members.withColumn("branch", F.explode(F.sequence(F.lit(1), F.floor(1 / threshold + chance))))
+    token = F.col("signature")[F.pmod(F.xxhash64("bucket", "branch"), F.lit(TOKENS))]
+    return branches.select("id", F.xxhash64("bucket", "branch", token).alias("bucket"))
+
+
+def _mean_similarity() -> Column:
+    """Aggregate: the mean similarity of all pairs of a bucket's sets, estimated from the last bit of some tokens.
+
+    Read as -1 or 1, the bits of two sets have an expected product equal to their similarity.
+    """
+    squares = [f"pow(avg(2 * (signature[{position}] & 1) - 1), 2)" for position in range(_MEASURED_TOKENS)]
+    return F.expr(f"({' + '.join(squares)}) / {_MEASURED_TOKENS}")
 
 
 def _agreement_chances(similarity: float) -> np.ndarray:
