@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flowloom.errors import InputError
 from flowloom.llm.chosen_path import TOKENS, fewest_agreements, leaf_buckets
 from flowloom.llm.components import compare_in_tiles, connected_components, label_copies
-from flowloom.llm.frames import identified, join_summary, stored, summarize, text_of, with_fields
+from flowloom.llm.frames import identified, join_findings, join_summary, stored, summarize, text_of, with_fields
 from flowloom.llm.hashing import RunHashes, Words, ranges
 from flowloom.llm.tasks import map_texts, text_slices
 
@@ -52,9 +52,9 @@ def join_similar_texts(
     sketched = with_fields(documents, map_texts(text_of(), lambda texts: _sketch(texts, shingle_words, seed), schema))
     sketches = stored(sketched.withColumn("has_text", F.col("text").isNotNull()).drop("text"), "sketches")
 
-    first = [F.min("id").alias("id"), F.count("*").alias("copies"), F.max("n_shingles").alias("n_shingles")]
-    distinct = stored(summarize(sketches.filter("has_text"), ["fingerprint"], ["id"], *first), "distinct")
-    sets = stored(sketches.join(distinct, "id", "left_semi").select("id", "signature", "sketch"), "sets")
+    of_any_copy = [F.first(name).alias(name) for name in ("n_shingles", "signature", "sketch")]
+    of_all_copies = [F.min("id").alias("id"), F.count("*").alias("copies")]
+    sets = stored(summarize(sketches.filter("has_text"), ["fingerprint"], ["id"], *of_all_copies, *of_any_copy), "sets")
 
     leaves = leaf_buckets(sets, threshold, target_recall, leaf_size, seed).join(sets.select("id", "sketch"), "id")
     fewest = fewest_agreements(threshold, target_recall)
@@ -65,18 +65,19 @@ def join_similar_texts(
         lambda tile, left, right: _agreements(tile, left, right) >= fewest,
     )
 
-    members = connected_components(candidates.select("id", "root")).join(distinct.drop("fingerprint", "salts"), "id")
+    members = connected_components(candidates.select("id", "root"))
+    members = members.join(sets.select("id", "copies", "n_shingles"), "id")
     blocks = F.ceil(F.greatest(F.count("*") / leaf_size, F.sum("n_shingles") / _BLOCK_SHINGLES))
     groups = summarize(members, ["component"], ["id"], F.least(blocks, F.count("*")).alias("blocks"))
-    members = join_summary(members, groups, ["component"], ["id"]).join(documents.withColumn("text", text_of()), "id")
+    members = join_summary(members, groups, ["component"], ["id"])
     links = compare_in_tiles(
-        members,
+        join_findings(documents, members, "id").withColumn("text", text_of()),
         "component",
         F.col("blocks"),
         lambda tile, left, right: _similarities(tile["text"], left, right, shingle_words) >= threshold,
     )
     links = stored(links, "verified")
-    labelled = label_copies(sketches, distinct, links, connected_components(links.select("id", "root")))
+    labelled = label_copies(sketches, sets, links, connected_components(links.select("id", "root")))
     return labelled.selectExpr("id AS doc_id", "component AS class_id", "n_links", "id = component AS kept")
 
 
