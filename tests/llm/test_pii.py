@@ -1,5 +1,6 @@
 """Personal data. Every name, address and number here is made up for the tests."""
 
+import re
 from random import Random
 
 import numpy as np
@@ -53,13 +54,16 @@ def test_very_long_runs_and_very_many_spans(spark):
     assert_rows(redact(documents, find_personal_data(documents)), expected)
 
 
-def test_the_query_lists_base_spans_and_adds_none_to_plain_prose(spark, data_dir):
+def test_the_query_lists_base_spans_and_adds_only_valid_cards_that_stand_side_by_side(spark, data_dir):
+    def listed(spans):
+        return ",".join(f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda span: span[1]))
+
     expected = []
     for doc_id, text in column_by_id(data_dir, "documents", "text").items():
-        spans = brute_force.base_spans(text)
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        counts = [sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
-        expected.append((doc_id, *counts, brute_force.sha256(listed), listed))
+        base = brute_force.base_spans(text)
+        cards = [("card", *number.span()) for number in re.finditer(r"\d+", text) if brute_force.base_spans(number[0])]
+        counts = [sum(span[0] == kind for span in base) for kind in ("email", "ip", "card", "phone")]
+        expected.append((doc_id, *counts, brute_force.sha256(listed(base)), listed(dict.fromkeys(base + cards))))
     assert_rows(queries.personal_data_spans(spark, data_dir), expected)
 
 
