@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowloom.functions.columns import IS_FINITE
+from flowloom.operators.joins import join_lookup
 from flowloom.operators.metrics import class_report, confusion
-from flowloom.schema import CATEGORIES, PATIENCE
+from flowloom.operators.ordering import with_sums_before
+from flowloom.schema import BENIGN_CATEGORY, CATEGORIES, PATIENCE
+from flowloom.sources.workspace import materialize, stage
 
 EPOCH = ("training_id", "epoch_no")
 SMALLEST_SCORE = 1e-7
@@ -70,3 +73,43 @@ def stopping_points(losses: DataFrame, patience: int = PATIENCE) -> DataFrame:
             *[F.max_by(source, F.when(improves, step)).alias(name) for name, source in best.items()],
         )
     )
+
+
+def best_epoch_scores(logged: DataFrame) -> DataFrame:
+    """The usable rows of the epoch that early stopping keeps in each training."""
+    losses = materialize(loss_per_epoch(logged))
+    best = stopping_points(losses).selectExpr("training_id", "best_epoch AS epoch_no")
+    kept = materialize(losses.join(best, list(EPOCH)).select(*EPOCH, "scored_rows"))
+    return join_lookup(usable_scores(logged), kept, EPOCH, "scored_rows").drop("scored_rows")
+
+
+def alert_curve(scored: DataFrame) -> DataFrame:
+    """The ROC curve of each epoch in some usable scores: a row alerts if its Benign score is at most ``threshold``.
+
+    Every distinct score is a point. A rate is null without attacks or without benign rows, and ``roc_auc``
+    counts ties half. Points are summed in ordered ranges, so one training may hold most of the rows.
+    """
+    threshold = F.expr(f"get(scores, {CATEGORIES.index(BENIGN_CATEGORY)}) + 0F").alias("threshold")
+    is_benign = F.col("true_category") == BENIGN_CATEGORY
+    steps = scored.groupBy(*EPOCH, threshold).agg(
+        F.count_if(~is_benign).alias("attacks"), F.count_if(is_benign).alias("benign")
+    )
+    amounts = {"points_below": F.lit(1), "attacks_below": F.col("attacks"), "benign_below": F.col("benign")}
+    points = stage(with_sums_before(steps, EPOCH, ["threshold"], **amounts), "points")
+    totals = points.groupBy(*EPOCH).agg(
+        F.count("*").alias("all_points"),
+        F.sum("attacks").alias("all_attacks"),
+        F.sum("benign").alias("all_benign"),
+        F.expr("sum(benign * (attacks_below + attacks / 2)) AS ordered_pairs"),
+    )
+    return join_lookup(points, materialize(totals), EPOCH, "all_points").selectExpr(
+        "training_id",
+        "points_below + 1 AS point_no",
+        "epoch_no",
+        "threshold",
+        "attacks_below + attacks AS detected_attacks",
+        "benign_below + benign AS false_alarms",
+        "try_divide(detected_attacks, all_attacks) AS detection_rate",
+        "try_divide(false_alarms, all_benign) AS false_alarm_rate",
+        "try_divide(ordered_pairs, double(all_attacks) * all_benign) AS roc_auc",
+    )

@@ -31,7 +31,12 @@ def sum_before(amount: Column, keys: Sequence[str], order: Order) -> Column:
 
 
 def with_sum_before(rows: DataFrame, name: str, amount: Column, keys: Sequence[str], order: Order) -> DataFrame:
-    """Add the sum of ``amount`` over the earlier rows of a group of any size.
+    """Add the sum of ``amount`` over the earlier rows of a group of any size."""
+    return with_sums_before(rows, keys, order, **{name: amount})
+
+
+def with_sums_before(rows: DataFrame, keys: Sequence[str], order: Order, **amounts: Column) -> DataFrame:
+    """``with_sum_before`` for several named amounts at once.
 
     The rows are cut into ordered ranges. Each range is summed on its own and then shifted by the
     total of the ranges before it, of which there is one row per shuffle partition.
@@ -40,8 +45,10 @@ def with_sum_before(rows: DataFrame, name: str, amount: Column, keys: Sequence[s
     range_keys = [*keys, "range_no"]
     starts = (
         ranged.groupBy(*range_keys)
-        .agg(F.sum(amount).alias("range_total"))
-        .select(*range_keys, sum_before(F.col("range_total"), keys, ["range_no"]).alias("range_start"))
+        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+        .select(*range_keys, *[sum_before(F.col(name), keys, ["range_no"]).alias(f"{name}_start") for name in amounts])
     )
-    total = F.col("range_start") + sum_before(amount, range_keys, order)
-    return ranged.join(starts, range_keys).select(*rows.columns, total.alias(name))
+    totals = [
+        (F.col(f"{name}_start") + sum_before(amount, range_keys, order)).alias(name) for name, amount in amounts.items()
+    ]
+    return ranged.join(starts, range_keys).select(*rows.columns, *totals)

@@ -86,5 +86,11 @@ def early_stopping_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     return epochs.stopping_points(epoch_loss_curve(spark, data_dir))
 
 
+def alert_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attacks caught and the false alarms raised by each training's kept network, at every alert threshold."""
+    kept = epochs.best_epoch_scores(read_table(spark, data_dir, "epoch_scores"))
+    return epochs.alert_curve(kept).withColumnRenamed("epoch_no", "best_epoch")
+
+
 def _class_report(predictions: DataFrame) -> DataFrame:
     return metrics.class_report(metrics.confusion(metrics.scored_once(predictions), EVALUATION), EVALUATION)

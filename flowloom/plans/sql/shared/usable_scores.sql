@@ -1,4 +1,4 @@
-SELECT training_id, epoch_no, true_category,
+SELECT training_id, epoch_no, true_category, scores[1] AS benign_score,
        categories[list_position(scores, list_max(scores))] AS predicted_category,
        scores[list_position(categories, true_category)]::DOUBLE AS true_score
 FROM (SELECT *, ['Benign', 'DDoS', 'DoS', 'MQTT', 'Recon', 'Spoofing'] AS categories FROM epoch_scores)
