@@ -174,16 +174,22 @@ class Captures:
             "coalesce(rejected_lines, 0) AS rejected_lines",
         )
 
-    def flows(self, columns: Mapping[str, str] = STANDARD_HEADERS, text_headers: Sequence[str] = ()) -> DataFrame:
+    def flows(
+        self,
+        columns: Mapping[str, str] = STANDARD_HEADERS,
+        text_headers: Sequence[str] = (),
+        text_names: Sequence[str] = (),
+    ) -> DataFrame:
         """One labelled row per data line. ``columns`` maps each numeric output column to its header.
 
         A number is null if its cell is missing or text, or if the line or the file lacks it. The cells
-        under ``text_headers`` follow as strings.
+        under ``text_headers`` follow as strings, named ``text_names`` or else like their headers.
         """
         places = {f"text_at_{index}": _position_of(F.lit(header)) for index, header in enumerate(text_headers)}
         parsed = with_labels(self.parsed(list(columns.values()), **places).withColumn("source_file", base_name()))
         values = [f"get(chosen_numbers, {index}) AS {quoted(name)}" for index, name in enumerate(columns)]
-        texts = [f"get(line_cells, {at}) AS {quoted(name)}" for at, name in zip(places, text_headers, strict=True)]
+        named = zip(places, text_names or text_headers, strict=True)
+        texts = [f"get(line_cells, {at}) AS {quoted(name)}" for at, name in named]
         return parsed.withColumn("line_cells", cells.data_cells(F.col("line_text"))).selectExpr(
             "file_path", "line_no", "source_file", *LABEL_COLUMNS, *values, *texts
         )

@@ -52,7 +52,7 @@ def scan_flows(spark: SparkSession, source: str, features: Sequence[str] | None
     captures = open_captures(spark, source)
     if features is None:
         return captures.flows(own_columns(captures).numeric)
-    standard = _standard_columns(_header_names(captures))
+    standard = _standard_columns(header_names(captures))
     return captures.flows({name: header for name, header in standard.items() if name in features})
 
 
@@ -79,11 +79,11 @@ def parsed_tables(captures: Captures, all_columns: bool = False, keep_text: bool
 
 def own_columns(captures: Captures, keep_text: bool = False) -> OwnColumns:
     """The standard headers present and all others that never hold text, and with ``keep_text`` also the rest."""
-    names = _header_names(captures)
+    names = header_names(captures)
     columns, others = OwnColumns(_standard_columns(names), []), sorted(names - set(FEATURE_OF_HEADER))
     if not others:
         return columns
-    textual = {row.column_name for row in text_cells(captures).select("column_name").distinct().collect()}
+    textual = headers_with_text(captures)
     for header in others:
         if header.lower() in {"", *RESERVED_COLUMNS, *map(str.lower, [*columns.numeric, *columns.text])}:
             logger.warning("Column %r has no name of its own and is left out", header)
@@ -96,6 +96,20 @@ def own_columns(captures: Captures, keep_text: bool = False) -> OwnColumns:
     return columns
 
 
+def header_names(captures: Captures) -> set[str]:
+    """Every name that any capture's header has."""
+    return _collected_names(column_names(captures))
+
+
+def headers_with_text(captures: Captures) -> set[str]:
+    """The headers under which any data row holds text."""
+    return _collected_names(text_cells(captures).select("column_name").distinct())
+
+
+def _collected_names(names: DataFrame) -> set[str]:
+    return {row.column_name for row in collect_at_most(names, MAX_COLUMNS, "column names")}
+
+
 def _with_flow_id(rows: DataFrame, lengths: DataFrame) -> DataFrame:
     """Replace ``file_path`` and ``line_no`` by a unique ``flow_id`` that rises in their order."""
     starts = materialize(with_sum_before(lengths, "file_start", F.col("file_lines"), [], ["file_path"]))
@@ -104,9 +118,5 @@ def _with_flow_id(rows: DataFrame, lengths: DataFrame) -> DataFrame:
     return numbered.select(flow_id, "*").drop("file_path", "line_no", "file_lines", "file_start")
 
 
-def _header_names(captures: Captures) -> set[str]:
-    return {row.column_name for row in collect_at_most(column_names(captures), MAX_COLUMNS, "column names")}
-
-
 def _standard_columns(headers: set[str]) -> dict[str, str]:
     return {feature: header for feature, header in STANDARD_HEADERS.items() if header in headers}

@@ -25,7 +25,12 @@ def write_splits(rows: DataFrame, columns: Sequence[str], output_dir: str, origi
     written = [f"{quoted(name)} AS {quoted(spelled.get(name, name))}" for name in columns]
     parts = {name: rows.where(F.col("split_name") == name).selectExpr(*written) for name in SPLIT_NAMES}
     concurrently(rows.sparkSession, [partial(write_csv, part, output_dir, name) for name, part in parts.items()])
-    write_json(rows.sparkSession, _text_list(output_dir), [name for name in text_columns(rows) if name in columns])
+    note_text_columns(rows.sparkSession, output_dir, [name for name in text_columns(rows) if name in columns])
+
+
+def note_text_columns(spark: SparkSession, folder: str, headers: Sequence[str]) -> None:
+    """Record which columns of a folder's splits hold text on purpose, so that readers take them for no inputs."""
+    write_json(spark, _text_list(folder), [FEATURE_OF_HEADER.get(header, header) for header in headers])
 
 
 def read_split_files(spark: SparkSession, folder: str, names: Sequence[str] = SPLIT_NAMES) -> dict[str, DataFrame]:

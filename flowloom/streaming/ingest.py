@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from flowloom.sources.workspace import materialize, output_folder, scratch_scope
 from flowloom.streaming.runtime import for_each_batch, read_stream
 
 POLL_SECONDS = 10
+MAX_BATCHES = 256
 
 
 def watch_captures(
@@ -26,7 +28,7 @@ def watch_captures(
     output_dir: str,
     follow: bool = False,
     all_columns: bool = False,
-    max_batches: int = 256,
+    max_batches: int = MAX_BATCHES,
 ) -> Reports:
     """Append each new capture in a landing folder to a flow table, and its broken lines to a quarantine.
 
@@ -36,9 +38,27 @@ def watch_captures(
     batch whenever it has ``max_batches``.
     """
     tables = BatchedTables(spark, output_dir)
+    append_arrivals(source, tables, partial(parsed_tables, all_columns=all_columns), follow, max_batches)
+    return Reports(
+        captures=lambda: _stored_per_capture(tables),
+        flows=lambda: tables.read("flows"),
+        quarantine=lambda: tables.read("quarantine"),
+        losses=lambda: tables.read("losses"),
+    )
+
+
+def append_arrivals(
+    source: str,
+    tables: BatchedTables,
+    parse: Callable[[Captures], dict[str, DataFrame]],
+    follow: bool,
+    max_batches: int,
+) -> None:
+    """Commit what ``parse`` makes of each arrival of captures as one batch of ``tables``, exactly once."""
+    spark = tables.spark
 
     def store(captures: Captures, files: DataFrame, batch_no: int) -> None:
-        tables.append(batch_no, parsed_tables(captures, all_columns) | {"files": files}, max_batches)
+        tables.append(batch_no, parse(captures) | {"files": files}, max_batches)
 
     def store_lines(lines: DataFrame, batch_no: int) -> None:
         if not tables.is_repeat(batch_no):
@@ -46,15 +66,9 @@ def watch_captures(
             store(captures, captures.headers.select("file_path"), batch_no)
 
     if is_table(source):
-        for_each_batch(read_stream(spark, source, files_per_batch=None), store_lines, output_dir, follow)
+        for_each_batch(read_stream(spark, source, files_per_batch=None), store_lines, tables.folder, follow)
     else:
         _poll(LandingFolder(spark, source), tables, store, follow)
-    return Reports(
-        captures=lambda: _stored_per_capture(tables),
-        flows=lambda: tables.read("flows"),
-        quarantine=lambda: tables.read("quarantine"),
-        losses=lambda: tables.read("losses"),
-    )
 
 
 def stream_capture_ingest(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
