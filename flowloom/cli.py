@@ -12,12 +12,15 @@ from flowloom.plans import (
     ablation,
     audits,
     exploration,
+    features,
     incremental,
     loading,
+    own_columns,
     preprocessing,
     results,
     study,
     training,
+    triage,
     verification,
 )
 from flowloom.plans.reports import Reports
@@ -25,7 +28,7 @@ from flowloom.queries import run_query
 from flowloom.session import build_session
 from flowloom.sources.tables import write_table
 from flowloom.sources.workspace import scratch_scope
-from flowloom.streaming import ingest, monitors, scoring
+from flowloom.streaming import ingest, monitors, scoring, widening
 
 JOBS: dict[str, Callable[..., Reports]] = {
     "inventory": loading.take_inventory,
@@ -38,6 +41,8 @@ JOBS: dict[str, Callable[..., Reports]] = {
     "audit-leakage": audits.audit_leakage,
     "audit-protocol": audits.audit_protocol,
     "audit-anomalies": audits.audit_anomalies,
+    "audit-redundancy": features.audit_redundancy,
+    "audit-drift": features.audit_drift,
     "ablate-header-length": ablation.ablate_header_length,
     "ablate-suspects": ablation.ablate_suspects,
     "sample": preprocessing.draw_sample,
@@ -45,16 +50,22 @@ JOBS: dict[str, Callable[..., Reports]] = {
     "encode-protocols": preprocessing.encode_protocols,
     "preprocess": preprocessing.preprocess,
     "split-captures": preprocessing.split_captures,
+    "preprocess-as-headed": own_columns.preprocess_as_headed,
     "verify": verification.verify,
     "encode": training.encode,
     "pilot": training.run_pilot,
     "train": training.train_baselines,
+    "train-on-flows": training.train_on_flows,
     "save-forest": training.save_forest,
     "score-test": training.score_test_split,
+    "evaluate-unseen": triage.evaluate_unseen_captures,
+    "save-triage-model": triage.save_triage_model,
+    "triage": triage.triage,
     "compare": results.compare_predictions,
     "report": results.report_cross_validation,
     "study": study.run_study,
     "watch-captures": ingest.watch_captures,
+    "watch-all-cells": widening.watch_all_cells,
     "watch-counts": monitors.monitor_hourly_counts,
     "watch-statistics": monitors.monitor_statistics,
     "watch-quality": monitors.monitor_quality,

@@ -10,26 +10,30 @@ from flowloom.plans import (
     ablation,
     audits,
     exploration,
+    features,
     incremental,
     loading,
+    own_columns,
     preprocessing,
     results,
     study,
     training,
+    triage,
     verification,
 )
 from flowloom.plans.reports import Reports
-from flowloom.streaming import ingest, monitors, scoring
+from flowloom.streaming import ingest, monitors, scoring, widening
 
-_BATCH = (loading, incremental, exploration, audits, preprocessing, verification, training, ablation, results, study)
-_STREAMING = (ingest, monitors, scoring)
+_DATA = (loading, incremental, exploration, audits, features, preprocessing, own_columns, verification)
+_MODELS = (training, ablation, triage, results, study)
+_STREAMING = (ingest, widening, monitors, scoring)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every named query by its name."""
     return {
         name: function
-        for module in _BATCH + _STREAMING
+        for module in _DATA + _MODELS + _STREAMING
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")

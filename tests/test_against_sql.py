@@ -20,6 +20,7 @@ ROWS_WITHOUT_INPUT = {
     "feature_distinct_counts": 45,
     "constant_feature_scan": 45,
     "label_information": 45,
+    "feature_redundancy_audit": 990,
 }
 
 
