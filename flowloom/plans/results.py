@@ -7,6 +7,7 @@ from flowloom.operators import epochs, experiments, metrics
 from flowloom.operators.metrics import EVALUATION
 from flowloom.plans.reports import Reports
 from flowloom.sources.comparisons import COMPARISON_OUTPUT, open_comparison
+from flowloom.sources.files import vacated
 from flowloom.sources.tables import open_table, read_table, table_path, write_csv
 from flowloom.sources.workspace import materialize, output_folder
 
@@ -16,7 +17,7 @@ def report_cross_validation(spark: SparkSession, source: str, output_dir: str) -
     lines = materialize(experiments.cross_validation_report(open_comparison(spark, source)))
     tables = experiments.markdown_tables(lines)
     sections = tables.select(F.format_string("## Experiment %d\n\n%s\n", "experiment_id", "markdown"))
-    sections.write.mode("overwrite").text(f"{output_dir}/markdown")
+    sections.write.text(vacated(spark, f"{output_dir}/markdown"))
     return Reports(lines=lambda: lines, markdown=lambda: tables)
 
 

@@ -7,14 +7,14 @@ from pyspark.sql.types import StructType
 
 from flowloom.errors import InputError
 from flowloom.session import concurrently
-from flowloom.sources.files import literal_path, read_json, write_json
+from flowloom.sources.files import literal_path, read_json, vacated, write_json
 
 
 class BatchedTables:
     """Tables in one folder that take each batch together.
 
     A batch is written to ``<table>/batch_no=<n>`` and counts only once ``manifest.json`` names it.
-    A job that stops before then writes the same partitions again when it restarts, so rows are
+    A job that stops before then sets that attempt aside and writes the batch again, so rows are
     neither lost nor doubled. A batch may bring new columns, which are null in the others. One writer
     at a time may use the folder.
     """
@@ -67,7 +67,7 @@ class BatchedTables:
         return self.spark.read.schema(schema).option("basePath", f"{self.folder}/{name}").parquet(*paths)
 
     def _write(self, name: str, rows: DataFrame, batch_no: int) -> None:
-        rows.write.mode("overwrite").parquet(self._path(name, batch_no))
+        rows.write.parquet(vacated(self.spark, self._path(name, batch_no)))
 
     def _path(self, name: str, batch_no: int) -> str:
         return f"{self.folder}/{name}/batch_no={batch_no}"

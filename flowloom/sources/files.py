@@ -2,6 +2,7 @@
 
 import json
 import re
+import time
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -11,8 +12,10 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from flowloom.errors import InputError
 from flowloom.session import concurrently
 
+SUPERSEDED = "_superseded"
 _LISTING_THREADS = 8
 _FOLDERS_PER_ROUND = 2_000
 
@@ -58,6 +61,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def vacated(spark: SparkSession, path: str) -> str:
+    """``path``, free for a new output. What lay there is kept, dated, in the folder ``_superseded`` beside it.
+
+    Spark's overwrite mode would delete it, whoever made it, before the new output is known to succeed.
+    """
+    file_system, location = hadoop_path(spark, path)
+    if file_system.exists(location):
+        version = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        kept = location.getParent().suffix(f"/{SUPERSEDED}/{version}/{location.getName()}")
+        if not (file_system.mkdirs(kept.getParent()) and file_system.rename(location, kept)):
+            raise InputError(f"{path} exists and cannot be set aside; choose another output folder")
+    return path
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a JSON file, or ``None`` if there is no such file."""
     file_system, location = hadoop_path(spark, path)

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowloom.errors import InputError
-from flowloom.sources.files import literal_path
+from flowloom.sources.files import literal_path, vacated
 
 # RFC 4180 quoting, and labels keep their outer spaces.
 CSV_OPTIONS = {
@@ -48,9 +48,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Write the named Parquet table in place of an earlier one, and return it as stored."""
+    """Write the named Parquet table and return it as stored. An earlier one is set aside, as by ``vacated``."""
     path = table_path(output_dir, name)
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(vacated(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
@@ -60,8 +60,8 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, output_dir: str, name: str) -> None:
-    """Write the named CSV output, a folder of part files with headers, in place of an earlier one."""
-    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{output_dir}/{name}")
+    """Write the named CSV output, a folder of part files with headers. An earlier one is set aside."""
+    rows.write.options(**CSV_OPTIONS).csv(vacated(rows.sparkSession, f"{output_dir}/{name}"))
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
