@@ -2,7 +2,8 @@
 
 Random-hyperplane trees give every vector a first list of neighbours. Each round then introduces the
 neighbours of a vector to each other and keeps the best. A list that holds nothing but links is saturated
-and doubles in length. An audit against brute force decides when the graph is good enough.
+and doubles in length; where the longest is not enough, exact comparison takes over. An audit against brute
+force decides when the graph is good enough.
 """
 
 import logging
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 
 from flowloom.errors import InputError
 from flowloom.functions.columns import digest
-from flowloom.llm.components import compare_in_tiles, connected_components, label_copies, smallest_reachable
+from flowloom.llm.components import connected_components, label_copies, smallest_reachable
 from flowloom.llm.frames import bounded_sample, identified, join_summary, stored, summarize
-from flowloom.llm.tasks import map_groups
+from flowloom.llm.tasks import map_block_pairs, map_groups
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +26,8 @@ log = logging.getLogger(__name__)
 _ENTRY = "id bigint, neighbour bigint, cosine double, bridge boolean"
 _TREE_DEPTH = 48
 _SETTLED_SHARE = 0.001
+# Widens the reach of a ball by more than rounding can take from it.
+_COSINE_SLACK = 1e-5
 
 
 @dataclass(frozen=True)
@@ -52,8 +55,9 @@ class Descent:
 class VectorLinks:
     """``vectors`` has per ``vec_id`` its ``n_links``, its ``component_id`` and whether it is ``kept``.
 
-    ``edges`` holds the links (``id``, ``neighbour``, ``cosine``) in the final lists of the distinct vectors,
-    and ``recall`` is the share of the audited vectors' links that those lists hold, as far as they have room.
+    ``edges`` holds the links (``id``, ``neighbour``, ``cosine``) in the final lists of the distinct vectors.
+    ``recall`` is the mean share of an audited vector's true links that ``n_links`` counts. Links to its own
+    copies need no search and are left out of that share.
     """
 
     vectors: DataFrame
@@ -69,8 +73,9 @@ def link_similar_vectors(embeddings: DataFrame, descent: Descent = Descent()) ->
     are linked to each other. ``vec_id`` is treated as in ``identified``, other columns are ignored, and an
     empty table stays empty. The search fails if ``max_rounds`` do not reach the target recall.
 
-    No link is lost to the longest list: where one is still saturated, its component is compared exactly in
-    tiles, which takes time, but no memory, by the square of the component's size.
+    No link is lost to the longest list: where one is still saturated, its component is compared exactly, in
+    tiles, with itself and with every other vector of its label that lies near enough to link with it. That
+    takes time, but no memory, by the square of the component's size.
     """
     vector = F.col("embedding")
     finite = F.forall(vector, lambda part: F.abs(part) < float("inf"))
@@ -86,48 +91,64 @@ def link_similar_vectors(embeddings: DataFrame, descent: Descent = Descent()) ->
     distinct = stored(summarize(rows.filter("usable"), ["fingerprint", "space"], ["id"], *first), "vectors")
     nodes = distinct.select("id", "space", "vector", "copies")
 
-    graph, recall = _descend(nodes, descent)
+    truth = _true_link_counts(nodes, descent)
+    graph = _descend(nodes, truth, descent)
     edges = _links(graph, descent)
     reachable = graph.filter(F.col("bridge") | ((F.col("cosine") >= descent.threshold) & ~F.col("saturated")))
     components = connected_components(reachable.select("id", "neighbour"))
-    labelled = label_copies(rows, distinct, _link_counts(nodes, edges, components, descent), components)
+    link_counts, components = _completed(nodes, edges, components, descent)
+    recall = _audit(link_counts, truth)
+    if recall < descent.target_recall:
+        raise InputError(f"Recall is {recall:.3f} after {descent.max_rounds} rounds; allow more rounds or trees")
+    labelled = label_copies(rows, distinct, link_counts, components)
     vectors = labelled.selectExpr("id AS vec_id", "n_links", "component AS component_id", "id = component AS kept")
     return VectorLinks(vectors, edges.select("id", "neighbour", "cosine"), recall)
 
 
-def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
-    """Refine the graph until a round adds next to no links and the audit is met. A failed audit plants more trees."""
-    truth = _true_link_counts(nodes, descent)
+def _descend(nodes: DataFrame, truth: DataFrame, descent: Descent) -> DataFrame:
+    """Refine the graph until a round adds next to no links and the audit is met. A failed audit plants more trees.
+
+    Saturated lists have no say in either, as their vectors are compared exactly afterwards.
+    """
     graph = _best_entries(_tree_neighbours(nodes, descent, 0).withColumn("round", F.lit(0)), descent)
-    recall = _audit(graph, truth, descent)
+    recall = _audit_lists(nodes, graph, truth, descent)
     for round_no in range(1, descent.max_rounds + 1):
         proposals = _neighbours_of_neighbours(nodes, graph, descent, round_no)
         if recall < descent.target_recall:
             proposals = proposals.unionByName(_tree_neighbours(nodes, descent, round_no))
         proposals = proposals.withColumn("round", F.lit(round_no))
         graph = _best_entries(graph.drop("saturated").unionByName(proposals), descent)
-        recall = _audit(graph, truth, descent)
+        recall = _audit_lists(nodes, graph, truth, descent)
         links = _links(graph, descent).filter("NOT saturated")
         new, total = links.agg(F.count_if(F.col("round") == round_no), F.count("*")).first()
         log.info("Round %d added %d of %d links; audited recall %.4f", round_no, new, total, recall)
         if recall >= descent.target_recall and new <= _SETTLED_SHARE * total:
             break
-    if recall < descent.target_recall:
-        raise InputError(f"Recall is {recall:.3f} after {descent.max_rounds} rounds; allow more rounds or trees")
-    return graph, recall
+    return graph
 
 
 def _links(graph: DataFrame, descent: Descent) -> DataFrame:
     return graph.filter(~F.col("bridge") & (F.col("cosine") >= descent.threshold))
 
 
-def _audit(graph: DataFrame, truth: DataFrame, descent: Descent) -> float:
-    """The mean share of their true links that the audited vectors list, as far as the longest list has room."""
-    audited = truth.join(_links(graph, descent).groupBy("id").count(), "id", "left").fillna(0)
-    share_found = F.least(F.col("count") / F.least("n_links", F.lit(descent.max_neighbours)), F.lit(1.0))
+def _audit(link_counts: DataFrame, truth: DataFrame) -> float:
+    """The mean share of their true links that were found for the audited vectors."""
+    audited = truth.join(link_counts.groupBy("id").agg(F.sum("n_links").alias("found")), "id", "left").fillna(0)
+    share_found = F.least(F.col("found") / F.col("n_links"), F.lit(1.0))
     return audited.agg(F.coalesce(F.avg(share_found), F.lit(1.0))).first()[0]
 
 
+def _audit_lists(nodes: DataFrame, graph: DataFrame, truth: DataFrame, descent: Descent) -> float:
+    """``_audit`` of the lists that are not saturated."""
+    edges = _links(graph, descent).join(truth, "id", "left_semi")
+    return _audit(_with_copies(edges, nodes), truth.join(edges.filter("saturated"), "id", "left_anti"))
+
+
+def _with_copies(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each pair whose neighbour is among ``nodes``, the ``n_links`` that its ``id`` has by it."""
+    return pairs.join(nodes.selectExpr("id AS neighbour", "copies AS n_links"), "neighbour").select("id", "n_links")
+
+
 def _tree_neighbours(nodes: DataFrame, descent: Descent, round_no: int) -> DataFrame:
     """Compare the vectors that lie side by side when sorted by their path through random hyperplanes."""
     trees, seed = descent.trees, descent.seed
@@ -216,7 +237,7 @@ def _true_link_counts(nodes: DataFrame, descent: Descent) -> DataFrame:
         if not len(ids):
             return ids, ids
         linked = _cosines(_matrix(own["vector"].combine_chunks()), _matrix(block["vector"])) >= threshold
-        counts = (linked & (ids[:, None] != block["id"].to_numpy())).sum(axis=1)
+        counts = (linked & (ids[:, None] != block["id"].to_numpy())) @ block["copies"].to_numpy()
         return ids[counts > 0], counts[counts > 0]
 
     blocks = nodes.sortWithinPartitions("space")
@@ -224,23 +245,90 @@ def _true_link_counts(nodes: DataFrame, descent: Descent) -> DataFrame:
     return stored(counts.groupBy("id").agg(F.sum("n_links").alias("n_links")), "audit")
 
 
-def _link_counts(nodes: DataFrame, edges: DataFrame, components: DataFrame, descent: Descent) -> DataFrame:
-    """Links per vector, copies counted: from the lists, or exactly in components where a list overflows."""
+def _completed(
+    nodes: DataFrame, edges: DataFrame, components: DataFrame, descent: Descent
+) -> tuple[DataFrame, DataFrame]:
+    """Links per vector, copies counted, and the components, both with the links for which the lists had no room.
+
+    A component with a saturated list is cut into balls of about ``group_size`` vectors. Every link with an end
+    in a ball is found by exact comparison, and the lists give the rest.
+    """
+    pairs = edges.select("id", "neighbour").union(edges.select("neighbour", "id")).distinct()
+    if edges.filter("saturated").isEmpty():
+        return _with_copies(pairs, nodes), components
+
     saturated = edges.groupBy("id").agg(F.max("saturated").alias("saturated"))
     members = components.join(saturated, "id", "left").fillna(False)
-    blocks = F.when(F.max("saturated"), F.ceil(F.count("*") / descent.group_size)).alias("blocks")
-    members = join_summary(components, summarize(members, ["component"], ["id"], blocks), ["component"], ["id"])
-    members = stored(members.join(nodes, "id"), "members")
+    balls = F.when(F.max("saturated"), F.ceil(F.count("*") / descent.group_size)).alias("balls")
+    members = join_summary(components, summarize(members, ["component"], ["id"], balls), ["component"], ["id"])
+    own_ball = F.when(F.col("balls").isNotNull(), F.xxhash64("component", F.pmod(F.xxhash64("id"), "balls")))
+    members = stored(members.select("id", "component", own_ball.alias("own_ball")), "members")
+    placed = nodes.join(members, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+    exact = stored(_links_of_balls(placed, descent), "exact-links")
+    pairs = pairs.join(members.filter("own_ball IS NOT NULL"), "id", "left_anti")
+    listed = _with_copies(pairs, placed.filter("own_ball IS NULL"))
+    merges = exact.filter("component != root").select("component", "root")
+    if not merges.isEmpty():
+        components = connected_components(components.union(merges))
+    return exact.select("id", "n_links").union(listed), components
+
+
+def _links_of_balls(placed: DataFrame, descent: Descent) -> DataFrame:
+    """Compare the vectors of each ball with all in its reach, every pair once.
+
+    Returns a row for each pair of blocks in which a vector has links: ``id``, ``n_links``, its ``component``
+    and ``root``, the smallest component that it reaches there.
+    """
     threshold = descent.threshold
 
-    def linked(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        vectors = _matrix(tile["vector"])
-        return _cosines(vectors[left], vectors[right]) >= threshold
-
-    exact = compare_in_tiles(members.filter("blocks IS NOT NULL"), "component", F.col("blocks"), linked)
-    pairs = edges.select("id", "neighbour").union(edges.select("neighbour", "id")).distinct()
-    listed = pairs.join(members.filter("blocks IS NULL").selectExpr("id AS neighbour", "copies"), "neighbour")
-    return exact.select("id", "n_links").union(listed.select("id", "copies"))
+    def compare(hosts: pa.RecordBatch, guests: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        at_home = guests["at_home"].to_numpy(zero_copy_only=False)
+        once = ~at_home | (hosts["id"].to_numpy()[:, None] < guests["id"].to_numpy())
+        linked = once & (_cosines(_matrix(hosts["vector"]), _matrix(guests["vector"])) >= threshold)
+        n_links = np.append(linked @ guests["copies"].to_numpy(), hosts["copies"].to_numpy() @ linked)
+        ids, components = (np.append(hosts[name].to_numpy(), guests[name].to_numpy()) for name in ("id", "component"))
+        rows, columns = np.nonzero(linked)
+        roots = smallest_reachable(components, rows, len(hosts) + columns)
+        return tuple(column[n_links > 0] for column in (ids, n_links, components, roots))
+
+    hosts = placed.filter("own_ball IS NOT NULL").withColumnRenamed("own_ball", "ball")
+    guests = stored(_within_reach(hosts, placed, descent), "reach").join(placed, "id")
+    # The ends of a link between two balls are each in reach of the other's ball, so one direction is enough.
+    guests = guests.filter("own_ball IS NULL OR own_ball <= ball")
+    shared = ["ball", "id", "vector", "copies", "component"]
+    sides = hosts.select(*shared), guests.selectExpr(*shared, "own_ball <=> ball AS at_home")
+    schema = "id bigint, n_links bigint, component bigint, root bigint"
+    return map_block_pairs(*sides, "ball", compare, schema, descent.group_size)
+
+
+def _within_reach(members: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame:
+    """Each ``ball`` with the ``id`` of every vector of its space that could link with one of its ``members``.
+
+    Angles obey the triangle inequality, so such a vector is no farther from the ball's centroid than the
+    ball's radius and the angle of the threshold together.
+    """
+    link_angle = np.arccos(np.clip(descent.threshold, -1, 1))
+
+    def describe(ball: pa.Table) -> pa.Table:
+        vectors = _matrix(ball["vector"].combine_chunks())
+        centroid = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).mean(axis=0, keepdims=True)
+        # Vectors that cancel out have no mean direction. The bound holds around any centre.
+        centre = centroid if np.linalg.norm(centroid) > _COSINE_SLACK else vectors[:1]
+        radius = np.arccos(np.clip(_cosines(centre, vectors).min(), -1, 1))
+        least_cosine = np.cos(min(radius + link_angle, np.pi)) - _COSINE_SLACK
+        columns = [ball["ball"][:1], ball["space"][:1], centre.tolist(), [least_cosine]]
+        return pa.table(columns, names=["id", "space", "centre", "least_cosine"])
+
+    def reach(balls: pa.RecordBatch, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        cosines = _cosines(_matrix(balls["centre"]), _matrix(block["vector"]))
+        rows, columns = np.nonzero(cosines >= balls["least_cosine"].to_numpy()[:, None])
+        return balls["id"].to_numpy()[rows], block["id"].to_numpy()[columns]
+
+    schema = "id bigint, space bigint, centre array<double>, least_cosine double"
+    balls = stored(members.select("ball", "space", "vector").groupBy("ball").applyInArrow(describe, schema), "balls")
+    vectors = nodes.select("id", "space", "vector")
+    return map_block_pairs(balls, vectors, "space", reach, "ball bigint, id bigint", descent.group_size)
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:

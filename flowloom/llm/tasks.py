@@ -2,7 +2,7 @@
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from flowloom.llm.frames import join_summary, summarize
+
 _SLICE_BYTES = 1 << 18
 _ROW_BYTES = 1 << 11
 _OUTPUT_ROWS = 1 << 16
+# A row is shuffled once per tile that it takes part in, so each side of a tile holds several blocks.
+_BLOCKS_PER_SIDE = 8
 
 
 def map_texts(text: Column, compute: Callable[[list], Sequence], schema: str) -> Column:
@@ -73,6 +77,43 @@ def map_groups(
     return rows.mapInArrow(run, schema)
 
 
+def map_block_pairs(
+    hosts: DataFrame,
+    guests: DataFrame,
+    key: str,
+    compute: Callable[[pa.RecordBatch, pa.RecordBatch], Sequence[np.ndarray]],
+    schema: str,
+    most: int,
+) -> DataFrame:
+    """Apply ``compute`` to blocks of hosts and guests, so that each host meets each guest of its ``key`` once.
+
+    A block has ``most`` rows at most. Both sides are dealt into tiles by their ``id``, so either may have any size.
+    """
+
+    def compute_tile(tile: pa.RecordBatch) -> list[np.ndarray]:
+        sides = tile.filter(tile["host"]), tile.filter(pc.invert(tile["host"]))
+        blocks = [[side.slice(start, most) for start in range(0, len(side), most)] for side in sides]
+        results = [compute(*pair) for pair in product(*blocks)]
+        return [np.concatenate(column) for column in zip(*results, strict=True)] or [np.empty(0)]
+
+    host, side_rows = F.col("host"), _BLOCKS_PER_SIDE * most
+    rows = hosts.withColumn("host", F.lit(True))
+    rows = rows.unionByName(guests.withColumn("host", F.lit(False)), allowMissingColumns=True)
+    host_parts = F.ceil(F.count_if(host) / side_rows).alias("host_parts")
+    guest_parts = F.ceil(F.count_if(~host) / side_rows).alias("guest_parts")
+    sizes = summarize(rows, [key], ["id"], host_parts, guest_parts).filter("host_parts > 0 AND guest_parts > 0")
+    placed = join_summary(rows, sizes, [key], ["id"]).selectExpr(
+        "*",
+        f"pmod(xxhash64({key}, id), if(host, host_parts, guest_parts)) AS own_part",
+        "explode(sequence(0, if(host, guest_parts, host_parts) - 1)) AS other_part",
+    )
+    tiles = placed.selectExpr(
+        *rows.columns, "if(host, own_part, other_part) AS host_part", "if(host, other_part, own_part) AS guest_part"
+    )
+    keys = [key, "host_part", "guest_part"]
+    return map_groups(tiles.repartition(*keys).sortWithinPartitions(*keys), keys, compute_tile, schema)
+
+
 def tile_sides(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The row numbers of the two blocks that a tile compares; both are the same where a block meets itself."""
     side = tile["side"].to_numpy()

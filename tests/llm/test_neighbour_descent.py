@@ -61,3 +61,26 @@ def test_odd_rows(spark):
     assert (16, 1, 15, False) in expected, "a cosine of exactly 0.98 links"
     assert_rows(link_similar_vectors(embeddings).vectors, expected)
     assert link_similar_vectors(embeddings.limit(0)).vectors.isEmpty()
+
+
+def test_two_groups_that_fill_their_own_lists_are_linked_to_each_other(spark):
+    random, size = np.random.default_rng(0), Descent().group_size
+    one, across = np.linalg.qr(random.normal(size=(32, 2)))[0].T
+    centres = np.repeat([one, math.cos(0.19) * one + math.sin(0.19) * across], size, axis=0)
+    vectors = centres + random.normal(0, 1e-6, centres.shape)
+    rows = [(vec_id, vector.tolist(), 1) for vec_id, vector in enumerate(vectors)]
+    links = link_similar_vectors(local_frame(spark, rows, EMBEDDINGS))
+    found = set(rows_of(links.vectors.select("n_links", "component_id")))
+    assert (found, links.vectors.where("kept").count(), links.recall) == ({(2 * size - 1, 0)}, 1, 1.0)
+
+
+def test_saturated_groups_reach_lone_vectors_and_copies_of_their_label_only(spark):
+    random = np.random.default_rng(0)
+    groups = [angle + random.normal(0, 1e-4, count) for angle, count in [(0, 150), (0.19, 24), (0.57, 24), (2, 16)]]
+    angles = [*np.concatenate(groups), *groups[0][:3], 0.38, 0.38, -0.2003, 2.19, 2.21, 4]
+    placed = [(angle, 1) for angle in angles] + [(angle, 2) for angle in np.arange(200) * math.tau / 200]
+    rows = [(vec_id, [math.cos(angle), math.sin(angle)], label) for vec_id, (angle, label) in enumerate(placed)]
+    cramped = Descent(neighbours=2, max_neighbours=4, group_size=8)
+    links = link_similar_vectors(local_frame(spark, rows, EMBEDDINGS), cramped)
+    assert_rows(links.vectors, brute_force.cosine_classes(rows))
+    assert links.recall == 1.0
