@@ -36,7 +36,8 @@ class Descent:
 
     Lists start at ``neighbours`` entries and double up to ``max_neighbours``. In a round a vector visits up
     to ``visits`` of its forward and reverse neighbours. No task compares more than ``group_size`` vectors
-    with each other at once. ``audit_queries`` vectors are compared with all others to measure recall.
+    with each other at once. To measure recall, every vector whose id is divisible by ``audit_every`` is compared
+    with all others. So are ``audit_queries`` random ones, for tables that have few such ids.
     """
 
     threshold: float = 0.98
@@ -49,6 +50,7 @@ class Descent:
     target_recall: float = 0.99
     max_rounds: int = 30
     seed: int = 42
+    audit_every: int = 50
 
 
 @dataclass(frozen=True)
@@ -57,12 +59,12 @@ class VectorLinks:
 
     ``edges`` holds the links (``id``, ``neighbour``, ``cosine``) in the final lists of the distinct vectors.
     ``recall`` is the mean share of an audited vector's true links that ``n_links`` counts. Links to its own
-    copies need no search and are left out of that share.
+    copies need no search and are left out of that share. It is ``None`` if no audited vector has another link.
     """
 
     vectors: DataFrame
     edges: DataFrame
-    recall: float
+    recall: float | None
 
 
 def link_similar_vectors(embeddings: DataFrame, descent: Descent = Descent()) -> VectorLinks:
@@ -88,17 +90,18 @@ def link_similar_vectors(embeddings: DataFrame, descent: Descent = Descent()) ->
         usable.alias("usable"),
     )
     first = [F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")]
-    distinct = stored(summarize(rows.filter("usable"), ["fingerprint", "space"], ["id"], *first), "vectors")
+    audited = F.bool_or(F.col("id") % descent.audit_every == 0).alias("audited")
+    distinct = stored(summarize(rows.filter("usable"), ["fingerprint", "space"], ["id"], *first, audited), "vectors")
     nodes = distinct.select("id", "space", "vector", "copies")
 
-    truth = _true_link_counts(nodes, descent)
+    truth = _true_link_counts(distinct, descent)
     graph = _descend(nodes, truth, descent)
     edges = _links(graph, descent)
     reachable = graph.filter(F.col("bridge") | ((F.col("cosine") >= descent.threshold) & ~F.col("saturated")))
     components = connected_components(reachable.select("id", "neighbour"))
     link_counts, components = _completed(nodes, edges, components, descent)
     recall = _audit(link_counts, truth)
-    if recall < descent.target_recall:
+    if _falls_short(recall, descent):
         raise InputError(f"Recall is {recall:.3f} after {descent.max_rounds} rounds; allow more rounds or trees")
     labelled = label_copies(rows, distinct, link_counts, components)
     vectors = labelled.selectExpr("id AS vec_id", "n_links", "component AS component_id", "id = component AS kept")
@@ -114,15 +117,15 @@ def _descend(nodes: DataFrame, truth: DataFrame, descent: Descent) -> DataFrame:
     recall = _audit_lists(nodes, graph, truth, descent)
     for round_no in range(1, descent.max_rounds + 1):
         proposals = _neighbours_of_neighbours(nodes, graph, descent, round_no)
-        if recall < descent.target_recall:
+        if _falls_short(recall, descent):
             proposals = proposals.unionByName(_tree_neighbours(nodes, descent, round_no))
         proposals = proposals.withColumn("round", F.lit(round_no))
         graph = _best_entries(graph.drop("saturated").unionByName(proposals), descent)
         recall = _audit_lists(nodes, graph, truth, descent)
         links = _links(graph, descent).filter("NOT saturated")
         new, total = links.agg(F.count_if(F.col("round") == round_no), F.count("*")).first()
-        log.info("Round %d added %d of %d links; audited recall %.4f", round_no, new, total, recall)
-        if recall >= descent.target_recall and new <= _SETTLED_SHARE * total:
+        log.info("Round %d added %d of %d links; audited recall %s", round_no, new, total, recall)
+        if not _falls_short(recall, descent) and new <= _SETTLED_SHARE * total:
             break
     return graph
 
@@ -131,14 +134,18 @@ def _links(graph: DataFrame, descent: Descent) -> DataFrame:
     return graph.filter(~F.col("bridge") & (F.col("cosine") >= descent.threshold))
 
 
-def _audit(link_counts: DataFrame, truth: DataFrame) -> float:
-    """The mean share of their true links that were found for the audited vectors."""
+def _audit(link_counts: DataFrame, truth: DataFrame) -> float | None:
+    """The mean share of their true links that were found for the audited vectors, if they have any."""
     audited = truth.join(link_counts.groupBy("id").agg(F.sum("n_links").alias("found")), "id", "left").fillna(0)
     share_found = F.least(F.col("found") / F.col("n_links"), F.lit(1.0))
-    return audited.agg(F.coalesce(F.avg(share_found), F.lit(1.0))).first()[0]
+    return audited.agg(F.avg(share_found)).first()[0]
 
 
-def _audit_lists(nodes: DataFrame, graph: DataFrame, truth: DataFrame, descent: Descent) -> float:
+def _falls_short(recall: float | None, descent: Descent) -> bool:
+    return recall is not None and recall < descent.target_recall
+
+
+def _audit_lists(nodes: DataFrame, graph: DataFrame, truth: DataFrame, descent: Descent) -> float | None:
     """``_audit`` of the lists that are not saturated."""
     edges = _links(graph, descent).join(truth, "id", "left_semi")
     return _audit(_with_copies(edges, nodes), truth.join(edges.filter("saturated"), "id", "left_anti"))
@@ -225,23 +232,20 @@ def _best_entries(entries: DataFrame, descent: Descent) -> DataFrame:
     return stored(kept.withColumn("saturated", saturated).drop("rank", "n_links"), "graph")
 
 
-def _true_link_counts(nodes: DataFrame, descent: Descent) -> DataFrame:
-    """By brute force against all vectors, the links of each audited vector that has any."""
-    sample = bounded_sample(nodes, "id", descent.audit_queries, descent.seed)
-    queries, threshold = sample.select("id", "space", "vector").toArrow(), descent.threshold
-    spaces = queries["space"].to_numpy()
+def _true_link_counts(distinct: DataFrame, descent: Descent) -> DataFrame:
+    """By brute force against all vectors, the links of each audited vector that has any, copies counted."""
+    threshold = descent.threshold
 
-    def count_links(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        own = queries.filter(spaces == block["space"][0].as_py())
-        ids = own["id"].to_numpy()
-        if not len(ids):
-            return ids, ids
-        linked = _cosines(_matrix(own["vector"].combine_chunks()), _matrix(block["vector"])) >= threshold
+    def count_links(queries: pa.RecordBatch, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        ids = queries["id"].to_numpy()
+        linked = _cosines(_matrix(queries["vector"]), _matrix(block["vector"])) >= threshold
         counts = (linked & (ids[:, None] != block["id"].to_numpy())) @ block["copies"].to_numpy()
         return ids[counts > 0], counts[counts > 0]
 
-    blocks = nodes.sortWithinPartitions("space")
-    counts = map_groups(blocks, ["space"], count_links, "id bigint, n_links bigint", descent.group_size)
+    nodes = distinct.select("id", "space", "vector", "copies", "audited")
+    drawn = bounded_sample(nodes, "id", descent.audit_queries, descent.seed).filter("NOT audited")
+    audited = stored(nodes.filter("audited").unionByName(drawn), "audited")
+    counts = map_block_pairs(audited, nodes, "space", count_links, "id bigint, n_links bigint", descent.group_size)
     return stored(counts.groupBy("id").agg(F.sum("n_links").alias("n_links")), "audit")
 
 

@@ -71,9 +71,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vector's near duplicates and their component, with the recall that the audit measured."""
+    """Every vector's near duplicates and their component, with the audited recall, or null if unmeasured."""
     links = link_similar_vectors(read_table(spark, data_dir, "embeddings"))
-    return links.vectors.withColumn("audited_recall", F.lit(links.recall))
+    return links.vectors.withColumn("audited_recall", F.lit(links.recall).cast("double"))
 
 
 def source_mix_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,3 +84,19 @@ def test_saturated_groups_reach_lone_vectors_and_copies_of_their_label_only(spar
     links = link_similar_vectors(local_frame(spark, rows, EMBEDDINGS), cramped)
     assert_rows(links.vectors, brute_force.cosine_classes(rows))
     assert links.recall == 1.0
+
+
+def test_every_fiftieth_id_is_audited_even_as_a_copy(spark):
+    vectors = np.random.default_rng(0).normal(size=(300, 32))
+    vectors[150], vectors[8] = vectors[7], vectors[7] + 0.01
+    rows = [(vec_id, vector.tolist(), 1) for vec_id, vector in enumerate(vectors)]
+    blind = Descent(trees=1, group_size=1, audit_queries=1, max_rounds=0)
+    with pytest.raises(InputError, match="Recall is 0.000"):
+        link_similar_vectors(local_frame(spark, rows, EMBEDDINGS), blind)
+
+
+def test_an_audit_that_meets_no_link_reports_no_recall(spark, tmp_path):
+    rows = [(vec_id, vector.tolist(), 1) for vec_id, vector in enumerate(np.eye(4))]
+    write_table(local_frame(spark, rows, EMBEDDINGS), str(tmp_path), "embeddings")
+    recalls = queries.embedding_duplicates(spark, str(tmp_path)).select("audited_recall")
+    assert (recalls.dtypes, rows_of(recalls)) == ([("audited_recall", "double")], [(None,)] * 4)
