@@ -11,13 +11,10 @@ from flowloom.functions.cells import MISSING_WORDS
 from flowloom.functions.columns import feature_columns, indicator_columns, quoted, string_array
 from flowloom.functions.labels import label_rows
 from flowloom.functions.numbers import rounded_percent
-from flowloom.operators.ordering import top_ranked_per_group
 from flowloom.operators.quantiles import QUARTILES, percentiles
 from flowloom.operators.reshape import name_features, to_cells
 from flowloom.schema import LABEL_COLUMNS
 
-# A one-byte indicator cannot take more values. One that was scaled by mistake can, and shows its smallest.
-LISTED_VALUES = 256
 _NOT_BINARY = "({0} IS NULL OR {0} NOT IN (0, 1))"
 _FILLED_CELL = f"if(trim({{0}}) IN {('', *MISSING_WORDS)}, NULL, {{0}})"
 
@@ -121,24 +118,19 @@ def label_shares(labels: DataFrame) -> DataFrame:
 def indicator_values(prepared: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     """The values found in each indicator column of each split, and whether they are only 0 and 1.
 
-    ``found_values`` holds the smallest ``LISTED_VALUES``: integers for integer columns, and doubles for
-    columns read from CSV. The counts cover all rows. With ``cells``, a split has only its own columns.
+    ``found_values`` holds every distinct non-null value, ascending: integers for integer columns, and doubles
+    for columns read from CSV. With ``cells``, a split has only its own columns.
     """
     indicators, column = indicator_columns(prepared), ["split_name", "position"]
     fractional = any(isinstance(prepared.schema[name].dataType, FractionalType) for name in indicators)
     value = F.col("value").cast("double" if fractional else "int")
     counts = to_cells(prepared, indicators, ["split_name"]).groupBy(*column, "value").count()
-    smallest = top_ranked_per_group(counts, column, [F.asc_nulls_last("value"), "count"], LISTED_VALUES)
     totals = counts.groupBy(*column).agg(
+        F.sort_array(F.collect_list(value)).alias("found_values"),
         F.expr("sum(if(value = 1, count, 0))").alias("one_rows"),
         F.expr(f"sum(if({_NOT_BINARY.format('value')}, count, 0))").alias("bad_rows"),
     )
-    found = (
-        smallest.groupBy(*column)
-        .agg(F.sort_array(F.collect_list(value)).alias("found_values"))
-        .join(totals, column)
-        .withColumn("status", F.when(F.col("bad_rows") == 0, "PASS").otherwise("FAIL"))
-    )
+    found = totals.withColumn("status", F.when(F.col("bad_rows") == 0, "PASS").otherwise("FAIL"))
     named = name_features(found, indicators, "column_name")
     return named if cells is None else named.join(cells, ["split_name", "column_name"], "left_semi")
 

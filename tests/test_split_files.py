@@ -1,6 +1,5 @@
 """Each CSV split is verified by its own header. The files are made up for the tests, and faulty on purpose."""
 
-from flowloom.operators import split_checks
 from flowloom.plans.verification import verify
 from tests.support import assert_rows, rows_of, write_files
 
@@ -58,7 +57,8 @@ def test_an_absent_label_is_a_finding_and_breaks_no_report(spark, tmp_path):
     assert [report.count() for report in reports.values()] == [3, 3, 6, 0, 6, 0, 3, 2]
 
 
-def test_a_continuous_indicator_lists_few_values_but_counts_all(spark, tmp_path):
+def test_a_continuous_indicator_lists_and_counts_all_its_values(spark, tmp_path):
     train = CLEAN + "".join(f"1,2,DoS,a,{number}.5\n" for number in range(1000))
     found = verified(spark, tmp_path, train)["indicators"].where("split_name = 'train'").first()
-    assert (len(found.found_values), found.one_rows, found.bad_rows) == (split_checks.LISTED_VALUES, 1, 1000)
+    assert (len(found.found_values), found.one_rows, found.bad_rows) == (1001, 1, 1000)
+    assert found.found_values == sorted([1.0, *(number + 0.5 for number in range(1000))])
