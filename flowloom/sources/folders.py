@@ -3,7 +3,7 @@
 Paths are relative to the landing folder, so results do not change when the folder moves.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import islice
 
@@ -21,17 +21,18 @@ from flowloom.sources.workspace import scratch_folder
 LISTING_PAGE = 100_000
 # Spark's scans pass over files and folders whose names begin like this.
 _HIDDEN_PREFIXES = (".", "_")
+_UPLOAD_SUFFIX = "._COPYING_"
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and ``modified_at`` of all files in a folder and its subfolders.
+def list_files(spark: SparkSession, folder: str, wanted: Callable[[str], bool] = lambda path: True) -> DataFrame:
+    """``file_path`` and ``modified_at`` of all files in a folder and its subfolders, or of the ``wanted`` ones.
 
     Spark's own scans pass over empty and hidden files, which matter here, so the file system's listing
     is paged into a table.
     """
     _require_folder(spark, folder)
     schema = "file_path string, modified_ms long"
-    listing, entries = scratch_folder(spark, "listing"), walk(spark, folder)
+    listing, entries = scratch_folder(spark, "listing"), (entry for entry in walk(spark, folder) if wanted(entry[0]))
     while True:
         page = list(islice(entries, LISTING_PAGE))
         local_frame(spark, page, schema).write.mode("append").parquet(listing)
@@ -41,6 +42,21 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select("file_path", F.timestamp_millis("modified_ms").alias("modified_at"))
 
 
+def is_hidden_capture(path: str) -> bool:
+    """Whether a path is that of a capture which Spark's listing passes over, for its own name or a folder's."""
+    hidden = (name.startswith(_HIDDEN_PREFIXES) or name.endswith(_UPLOAD_SUFFIX) for name in path.split("/"))
+    return path.endswith(CAPTURE_SUFFIX) and any(hidden)
+
+
+def stream_captures(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
+    """The ``file_path`` of every capture that lands in a folder and is not hidden, as a stream. No file is opened."""
+    _require_folder(spark, folder)
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema).options(**options)
+    files = reader.load(literal_path(folder), recursiveFileLookup="true", pathGlobFilter=f"*{CAPTURE_SUFFIX}")
+    return files.select(_relative_path(spark, folder, F.col("_metadata.file_path")).alias("file_path"))
+
+
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of every capture in a folder and its subfolders. Nothing is copied, so files must not change meanwhile.
 

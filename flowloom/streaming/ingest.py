@@ -1,6 +1,6 @@
 """Appending capture files to a typed flow table as they land, each exactly once."""
 
-import time
+import threading
 from collections.abc import Callable
 from functools import partial
 
@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.functions.columns import count_columns, feature_columns
-from flowloom.functions.labels import base_name, category, is_capture
+from flowloom.functions.labels import base_name, category
 from flowloom.plans.reports import Reports
 from flowloom.sources.batches import BatchedTables
-from flowloom.sources.captures import Captures, LandingFolder, in_loads
+from flowloom.sources.captures import FILES_PER_LOAD, Captures, LandingFolder, in_loads
 from flowloom.sources.flows import parsed_tables
-from flowloom.sources.folders import list_files
+from flowloom.sources.folders import is_hidden_capture, list_files, stream_captures
 from flowloom.sources.tables import is_table, table_path
 from flowloom.sources.workspace import materialize, output_folder, scratch_scope
-from flowloom.streaming.runtime import for_each_batch, read_stream
+from flowloom.streaming.runtime import ANY_FILE_AGE, for_each_batch, read_stream, running
 
 POLL_SECONDS = 10
 MAX_BATCHES = 256
@@ -68,7 +68,7 @@ def append_arrivals(
     if is_table(source):
         for_each_batch(read_stream(spark, source, files_per_batch=None), store_lines, tables.folder, follow)
     else:
-        _poll(LandingFolder(spark, source), tables, store, follow)
+        _stream_folder(LandingFolder(spark, source), tables, store, follow)
 
 
 def stream_capture_ingest(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
@@ -76,21 +76,33 @@ def stream_capture_ingest(spark: SparkSession, data_dir: str, output_dir: str =
     return watch_captures(spark, table_path(data_dir, "capture_lines"), output_folder(spark, output_dir))["captures"]
 
 
-def _poll(
+def _stream_folder(
     landing: LandingFolder, tables: BatchedTables, store: Callable[[Captures, DataFrame, int], None], follow: bool
 ) -> None:
-    """Store the listed captures that no batch has recorded. Spark's file stream would miss those with hidden names."""
-    while True:
-        with scratch_scope(landing.spark):
-            new = list_files(landing.spark, landing.path).where(is_capture()).select("file_path")
+    """Store the captures that Spark's file stream announces, and between its batches the hidden ones that it misses.
+
+    Both take turns at the same tables, so a repeated batch is recognised by its files and not by its number.
+    """
+    spark, one_writer = landing.spark, threading.Lock()
+
+    def store_new(arrivals: Callable[[], DataFrame]) -> None:
+        with one_writer, scratch_scope(spark):
+            new = arrivals().select("file_path")
             if tables.batches():
                 new = materialize(new.join(tables.read("files"), "file_path", "left_anti"))
             if not (tables.batches() and new.isEmpty()):
                 for files in in_loads(new):
                     store(landing.only(files), files, tables.batches().stop)
-        if not follow:
-            return
-        time.sleep(POLL_SECONDS)
+
+    hidden = partial(list_files, spark, landing.path, is_hidden_capture)
+    announced = stream_captures(spark, landing.path, maxFilesPerTrigger=FILES_PER_LOAD, **ANY_FILE_AGE)
+    writer = announced.writeStream.foreachBatch(lambda files, _: store_new(lambda: files))
+    with running(spark, writer.trigger(processingTime=f"{POLL_SECONDS} seconds"), tables.folder, follow) as query:
+        while follow and not query.awaitTermination(POLL_SECONDS):
+            store_new(hidden)
+        query.awaitTermination()
+    if not follow:
+        store_new(hidden)
 
 
 def _stored_per_capture(tables: BatchedTables) -> DataFrame:

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowloom.sources.batches import BatchedTables
 from flowloom.sources.files import literal_path
@@ -110,17 +110,24 @@ class KeyedTable:
         return versions.withColumn("age", age).where("age = 1").drop("age", "batch_no")
 
 
-def _run(spark: SparkSession, writer: DataStreamWriter, output_dir: str, follow: bool) -> None:
-    """Process what has arrived and stop, or with ``follow`` run until the query is stopped."""
+@contextmanager
+def running(spark: SparkSession, writer: DataStreamWriter, output_dir: str, follow: bool) -> Iterator[StreamingQuery]:
+    """A started query that is stopped on leaving. Without ``follow`` it ends once it has processed what had arrived."""
     writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint")
     with _STARTING, _stream_defaults(spark):
         query = (writer if follow else writer.trigger(availableNow=True)).start()
     try:
-        query.awaitTermination()
+        yield query
     finally:
         query.stop()
 
 
+def _run(spark: SparkSession, writer: DataStreamWriter, output_dir: str, follow: bool) -> None:
+    """Process what has arrived and stop, or with ``follow`` run until the query is stopped."""
+    with running(spark, writer, output_dir, follow) as query:
+        query.awaitTermination()
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset settings just long enough for a query to start, which is when it copies them."""
