@@ -2,6 +2,9 @@
 
 MLlib's correlation matrix cannot skip a missing cell for only the pairs that it touches. Here each task reduces
 its rows to centred moments by matrix products, and Spark merges one row per task and pair of features.
+
+Rows stay whole. Most features take few values, whose ranks each task looks up in a broadcast of bounded size.
+Only the cells of the other features are joined to their ranks by shuffle.
 """
 
 import sys
@@ -9,11 +12,11 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from flowloom.functions.columns import string_array
+from flowloom.functions.columns import array_of, string_array
 from flowloom.functions.numbers import is_finite
 from flowloom.operators.joins import join_lookup
 from flowloom.operators.ordering import with_sum_before
@@ -24,6 +27,8 @@ from flowloom.sources.workspace import stage
 # The task function travels with its code, so executors do not need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The distinct values, over all features, whose ranks may be broadcast. Each takes 16 bytes.
+BROADCAST_VALUES = 2_000_000
 # Larger values are scaled down to this, so that the sums of their squares stay finite.
 _LARGEST_VALUE = 1e100
 _MEASURES = {"linear_corr": "value", "rank_corr": "rank"}
@@ -40,13 +45,16 @@ def pairwise_correlations(flows: DataFrame, columns: Sequence[str]) -> DataFrame
     null if either feature is constant in the pair's rows. ``flow_id`` must be unique.
     """
     columns = sorted(columns)
-    cells = to_cells(spread(flows, "flow_id"), columns, ["flow_id"]).where(is_finite(F.col("value")))
-    ranks = stage(_mean_ranks(cells), "ranks")
-    origins, divisors = _conditioning(ranks, len(columns))
+    flows = spread(flows, "flow_id")
+    ranks = stage(_mean_ranks(_finite_cells(flows, columns)), "ranks")
+    features = _feature_summaries(ranks)
+    origins, divisors = _conditioning(features, len(columns))
 
-    ranked = join_lookup(cells, ranks, ["position", "value"], "count")
-    rows = ranked.groupBy("flow_id").agg(F.collect_list(F.struct("position", "value", "rank")).alias("cells"))
-    found = _merged(rows.mapInArrow(lambda batches: _task_moments(batches, origins, divisors), _MOMENTS))
+    fitting = np.count_nonzero(np.cumsum([feature.value_count for feature in features]) <= BROADCAST_VALUES)
+    positions = [feature.position for feature in features]
+    lookups = flows.sparkSession.sparkContext.broadcast(_lookups(ranks, positions[:fitting]))
+    rows = _with_joined_ranks(flows, columns, ranks, positions[fitting:])
+    found = _merged(rows.mapInArrow(lambda batches: _task_moments(batches, lookups, origins, divisors), _MOMENTS))
 
     names = string_array(columns)
     pairs = local_frame(flows.sparkSession, np.transpose(np.triu_indices(len(columns), 1)).tolist(), "a int, b int")
@@ -58,20 +66,56 @@ def pairwise_correlations(flows: DataFrame, columns: Sequence[str]) -> DataFrame
     )
 
 
+def _finite_cells(flows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return to_cells(flows, columns, ["flow_id"]).where(is_finite(F.col("value")))
+
+
 def _mean_ranks(cells: DataFrame) -> DataFrame:
     counts = cells.groupBy("position", "value").count()
     placed = with_sum_before(counts, "below", F.col("count"), ["position"], ["value"])
     return placed.selectExpr("position", "value", "count", "below + (count + 1) / 2 AS rank")
 
 
-def _conditioning(ranks: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _feature_summaries(ranks: DataFrame) -> list[Row]:
+    """Each feature with finite values, those with the fewest distinct ones first, and its extreme magnitudes."""
+    summaries = ranks.groupBy("position").agg(
+        F.count("*").alias("value_count"),
+        F.min(F.when(F.col("value") >= 0, F.col("value"))).alias("above_zero"),
+        F.max(F.when(F.col("value") < 0, F.col("value"))).alias("below_zero"),
+        F.max(F.abs("value")).alias("largest"),
+    )
+    nearest = "if(above_zero < -below_zero OR below_zero IS NULL, above_zero, below_zero) AS nearest"
+    return sorted(summaries.selectExpr("value_count", "position", nearest, "largest").collect())
+
+
+def _lookups(ranks: DataFrame, positions: list[int]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """The ascending values of the features at the given positions, with their ranks."""
+    table = ranks.where(F.col("position").isin(positions)).select("position", "value", "rank").toArrow()
+    owners, values, found = (column.to_numpy() for column in table.sort_by("value").columns)
+    return {position: (values[owners == position], found[owners == position]) for position in positions}
+
+
+def _with_joined_ranks(flows: DataFrame, columns: Sequence[str], ranks: DataFrame, positions: list[int]) -> DataFrame:
+    """Each row's ``values``, and as ``cells`` its ranks in the features at the given positions, if there are any."""
+    values = array_of("double({0})", columns).cast("array<double>").alias("values")
+    if not positions:
+        return flows.select(values)
+    cells = _finite_cells(flows, [columns[position] for position in positions])
+    cells = cells.withColumn("position", F.get(F.lit(positions), "position"))
+    ranked = join_lookup(cells, ranks.where(F.col("position").isin(positions)), ["position", "value"], "count")
+    # A row's cells lie in different tasks, so they travel bare and are gathered only afterwards.
+    by_row = ranked.select("flow_id", "position", "rank").repartition("flow_id").groupBy("flow_id")
+    gathered = by_row.agg(F.collect_list(F.struct("position", "rank")).alias("cells"))
+    return flows.select("flow_id", values).join(gathered, "flow_id", "left").drop("flow_id")
+
+
+def _conditioning(features: Sequence[Row], width: int) -> tuple[np.ndarray, np.ndarray]:
     """What to subtract from each feature after dividing it by what. Neither changes a correlation.
 
     The origin is the value nearest to 0, which takes a common offset away and costs no value its digits.
     """
     origins, divisors = np.zeros(width), np.ones(width)
-    extremes = [F.min(F.struct(F.abs("value"), "value"))["value"], F.max(F.abs("value"))]
-    for position, nearest, largest in ranks.groupBy("position").agg(*extremes).collect():
+    for _, position, nearest, largest in features:
         divisors[position] = max(largest / _LARGEST_VALUE, 1)
         origins[position] = nearest / divisors[position]
     return origins, divisors
@@ -106,16 +150,25 @@ class _Moments:
         return pa.record_batch({"measure": pa.repeat(measure, len(a))} | shared | own)
 
 
+def _values_and_ranks(batch: pa.RecordBatch, lookups: dict, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices with a column per feature. A cell that is not finite has rank 0."""
+    values = batch["values"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), width)
+    ranks = np.zeros_like(values)
+    for position, (known, known_ranks) in lookups.items():
+        ranks[:, position] = known_ranks.take(known.searchsorted(values[:, position]), mode="clip")
+    if "cells" in batch.column_names:
+        cells, owners = batch["cells"].flatten(), batch["cells"].value_parent_indices().to_numpy()
+        ranks[owners, cells.field("position").to_numpy()] = cells.field("rank").to_numpy()
+    return values, np.where(np.isfinite(values), ranks, 0)
+
+
 def _task_moments(
-    batches: Iterable[pa.RecordBatch], origins: np.ndarray, divisors: np.ndarray
+    batches: Iterable[pa.RecordBatch], lookups: Broadcast, origins: np.ndarray, divisors: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Reduce a task's rows, taking together those that lack the same features. Most lack none."""
     moments = {field: _Moments(len(divisors)) for field in _MEASURES.values()}
     for batch in filter(len, batches):
-        cells = batch["cells"].flatten()
-        at = np.repeat(np.arange(len(batch)), batch["cells"].value_lengths()), cells.field("position").to_numpy()
-        values, ranks = np.zeros((2, len(batch), len(divisors)))
-        values[at], ranks[at] = cells.field("value").to_numpy(), cells.field("rank").to_numpy()
+        values, ranks = _values_and_ranks(batch, lookups.value, len(divisors))
         values, present = values / divisors - origins, ranks > 0
         patterns = np.unique(np.packbits(present, axis=1), axis=0, return_inverse=True)[1].ravel()
         for rows in np.split(np.argsort(patterns), np.cumsum(np.bincount(patterns))[:-1]):
